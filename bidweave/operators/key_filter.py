@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidweave.operators.skew import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup_join
+from bidweave.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from bidweave.sources.files import Files
 from bidweave.sources.partitions import overwrite_folder
 
@@ -44,10 +44,10 @@ class KeyFilter:
         overwrite_folder(self.words.sortWithinPartitions("word")).parquet(folder)
         Files(self.words.sparkSession, folder).write_note("_filter.json", {"size": self.size})
 
-    def keep(self, rows: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    def keep(self, rows: DataFrame, key: str, max_broadcast_words: int = MAX_BROADCAST_ROWS) -> DataFrame:
         """The rows whose key may be in the filter: all that are, and few others."""
         located = _locate(rows, key, self.size)
-        if self.size * ROW_OVERHEAD_BYTES <= max_broadcast_bytes:
+        if self.size <= max_broadcast_words:
             probed = located.join(F.broadcast(self.words), "word")
         else:
             probed = lookup_join(located, self.words, ["word"])

@@ -10,59 +10,58 @@ from pyspark.sql import functions as F
 
 from bidweave.functions.clock import hour_label
 from bidweave.functions.records import append_section
-from bidweave.operators.skew import MAX_BROADCAST_BYTES, lookup_join, salted_join
+from bidweave.operators.range_join import each_hour, range_join
+from bidweave.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from bidweave.periods import check_lookback
 
 DEFAULT_LOOKBACK = 3
 KEY_AND_HOUR = ["uuid", "hour"]
 
 
+def with_served_hours(bids: DataFrame, lookback: int = DEFAULT_LOOKBACK, min_lag: int = 0) -> DataFrame:
+    """Add the ``first_hour`` and ``last_hour`` of the conversions that each bid can serve."""
+    check_lookback(lookback, min_lag)
+    return bids.withColumns({"first_hour": F.col("bid_hour") + min_lag, "last_hour": F.col("bid_hour") + lookback})
+
+
 def offer_bids(bids: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
-    """Each bid once for every conversion ``hour`` that it can serve, which makes the match an equi-join."""
-    check_lookback(lookback)
-    return bids.withColumn("hour", F.explode(F.sequence("bid_hour", F.col("bid_hour") + lookback)))
+    """Each bid once for every conversion ``hour`` that it can serve. Meant for narrow rows."""
+    return each_hour(with_served_hours(bids, lookback))
 
 
-def prefilter_bids(
-    bids: DataFrame,
-    conversions: DataFrame,
-    lookback: int = DEFAULT_LOOKBACK,
-    min_lag: int = 0,
-    key_bytes: int | None = None,
+def match_conversions(
+    conversions: DataFrame, bids: DataFrame, lookback: int = DEFAULT_LOOKBACK, min_lag: int = 0
 ) -> DataFrame:
-    """Each bid once for every ``hour`` in which some conversion matches it.
+    """One row per matching pair, and one with a null ``bid`` per conversion without a match.
 
-    The result is that of :func:`offer_bids` without the offers nobody takes, so a long lookback does
-    not multiply the bids that are shuffled. If the caller has measured ``skew.key_set_bytes`` and they
-    are few enough, the keys are broadcast and the bids are filtered where they are read.
+    Each side is shuffled once, over any number of hours.
     """
-    check_lookback(lookback, min_lag)
-    wanted = conversions.groupBy("uuid").agg(F.collect_set("hour").alias("wanted_hours"))
-    if key_bytes is not None and key_bytes <= MAX_BROADCAST_BYTES:
-        known = bids.join(F.broadcast(wanted), "uuid")
-    else:
-        known = lookup_join(bids, wanted, ["uuid"])
-    served = F.sequence(F.col("bid_hour") + min_lag, F.col("bid_hour") + lookback)
-    offers = known.withColumn("hour", F.explode(served))
-    return offers.where(F.array_contains("wanted_hours", F.col("hour"))).drop("wanted_hours")
+    return attach_bids(conversions, with_served_hours(bids, lookback, min_lag))
 
 
-def attach_bids(conversions: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row per matching pair, and one with a null ``bid`` per conversion without a match."""
+def attach_bids(conversions: DataFrame, served: DataFrame) -> DataFrame:
+    """:func:`match_conversions` for bids that already say which hours they serve."""
     lines = conversions.select(*KEY_AND_HOUR, "pday", "phour", "line")
-    return salted_join(lines, offers.select(*KEY_AND_HOUR, "bid"), KEY_AND_HOUR, "left")
+    return range_join(lines, served.select("uuid", "first_hour", "last_hour", "bid"), ["uuid"], "left").drop("hour")
 
 
-def match_conversions(
-    conversions: DataFrame,
-    bids: DataFrame,
-    lookback: int = DEFAULT_LOOKBACK,
-    min_lag: int = 0,
-    key_bytes: int | None = None,
-) -> DataFrame:
-    """The left join of conversions to the bids that they match, over any number of hours."""
-    offers = prefilter_bids(bids.select("uuid", "bid_hour", "bid"), conversions, lookback, min_lag, key_bytes)
-    return attach_bids(conversions, offers)
+def thin_bids(bids: DataFrame, conversions: DataFrame, conversion_count: int) -> DataFrame:
+    """Drop bids whose uuid no conversion has where they are read, before the match shuffles them.
+
+    Only hashes are broadcast, so ``conversion_count`` bounds their size however long a uuid is. With
+    too many conversions the bids stay as they are. The match gives the same rows either way.
+    """
+    if conversion_count > MAX_BROADCAST_ROWS:
+        return bids
+    hashes = conversions.select(F.xxhash64("uuid").alias("uuid_hash"))
+    return bids.join(F.broadcast(hashes), F.xxhash64("uuid") == F.col("uuid_hash"), "left_semi")
+
+
+def wanted_bids(bids: DataFrame, conversions: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+    """Each bid once for every ``hour`` in which some conversion matches it."""
+    wanted = conversions.groupBy("uuid").agg(F.collect_set("hour").alias("wanted_hours"))
+    offers = offer_bids(lookup_join(bids, wanted, ["uuid"]), lookback)
+    return offers.where(F.array_contains("wanted_hours", F.col("hour"))).drop("wanted_hours")
 
 
 def matched_lines(pairs: DataFrame) -> DataFrame:

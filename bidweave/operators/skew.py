@@ -1,14 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-judges by input bytes, so it misses a key whose few rows multiply. The joins here count the keys
-first, which runs a Spark job when they are called, and salt just the heavy ones.
+judges by input bytes, so it misses a key whose few rows multiply. The joins here first estimate the
+size of each key, which runs a Spark job when they are called, and salt just the heavy ones. The
+estimate only decides which task a row goes to: the result is always that of the plain join.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
@@ -16,98 +18,123 @@ from bidweave.sources.literals import literal_rows
 
 # The rows that one key may bring to, or produce in, a single task.
 ROWS_PER_TASK = 100_000
+# A key is cut into about this many parts at most, which is more than a large cluster has cores.
+MAX_PARTS = 20_000
 # At most this many keys are salted, which bounds their broadcast. Any other key then has less than
 # this fraction of the work and is joined in the ordinary way.
 MAX_HEAVY_KEYS = 10_000
+# How often the estimate should get to see a key that is only just heavy.
+SIGHTINGS = 10
+
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
+# How many rows of one or two numbers fit in a broadcast.
+MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // ROW_OVERHEAD_BYTES
 
 
-def key_set_bytes(key: str) -> Column:
-    """Aggregate: an upper bound on the size of a text column's values as a broadcast set."""
-    return F.zeroifnull(F.sum(F.octet_length(key) + ROW_OVERHEAD_BYTES))
-
-
-def heavy_keys(
-    left: DataFrame, right: DataFrame | None, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> list[Row]:
-    """The keys whose join is too much for one task, with their ``left_rows`` and ``right_rows``.
+class Cut(NamedTuple):
+    """Into how many parts the left and the right rows of a heavy key are divided."""
 
-    Without ``right``, every key is taken to have one row on that side.
-    """
-    if right is None:
-        sizes = left.groupBy(*on).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
-    else:
-        sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-        sizes = sides.groupBy(*on).agg(
-            F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
-        )
-    work = F.expr("greatest(left_rows, 1) * CAST(greatest(right_rows, 1) AS double)")
-    return sizes.where(work > rows_per_task).orderBy(work.desc()).limit(MAX_HEAVY_KEYS).collect()
+    key: tuple
+    left_parts: int
+    right_parts: int
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join on non-null keys that may be heavy on either side or on both.
-
-    A heavy key's left and right rows are each cut into parts, and every left part meets every right
-    part in a task of its own. The rows are exactly those of the plain join.
-    """
+    """An ``inner`` or ``left`` join on keys that may be heavy on either side or on both."""
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    return _join_in_parts(left, right, on, how, heavy_keys(left, right, on, rows_per_task), rows_per_task)
+    return join_in_parts(left, right, on, how, cut_heavy_keys(left, right, on, rows_per_task))
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key; ``how`` may also be ``left_semi`` or ``left_anti``."""
-    return _join_in_parts(rows, table, on, how, heavy_keys(rows, None, on, rows_per_task), rows_per_task)
+    return join_in_parts(rows, table, on, how, cut_heavy_keys(rows, None, on, rows_per_task))
 
 
 def broadcast_or_salt(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Join to a table that is usually small: measure it, and broadcast it only if it is."""
+    """A :func:`lookup_join` to a table that is usually small: measure it, and broadcast it only if it is."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
     if (table.select(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+        return _join(rows, F.broadcast(table), on, how)
+    return lookup_join(rows, table, on, how)
+
 
+def cut_heavy_keys(
+    left: DataFrame, right: DataFrame | None, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> list[Cut]:
+    """The keys whose join is too much for one task. Without ``right``, each key has one row on that side.
 
-def _parts(own_rows: int, other_rows: int, rows_per_task: int) -> int:
-    """Into how many parts to cut one side. Parts are square when both sides are large, which copies least."""
-    part_rows = max(math.isqrt(rows_per_task), rows_per_task // max(other_rows, 1))
-    return max(math.ceil(own_rows / part_rows), 1)
+    Sizes are scaled up from one row in ``weight``, so that the search shuffles next to nothing. A side
+    on which a key was not seen may still hold about ``weight`` rows of it, and is never cut.
+    """
+    weight = max((rows_per_task if right is None else math.isqrt(rows_per_task)) // SIGHTINGS, 1)
+    keys = left.select(*on, F.lit(True).alias("is_left"))
+    if right is not None:
+        keys = keys.union(right.select(*on, F.lit(False)))
+
+    def estimate(on_side: Column) -> Column:
+        return F.greatest(F.count_if(on_side), F.lit(1)) * weight
+
+    right_rows = F.lit(1) if right is None else estimate(~F.col("is_left"))
+    work = F.col("left_rows") * F.col("right_rows").cast("double")
+    heavy = (
+        keys.sample(1 / weight, seed=0)
+        .groupBy(*on)
+        .agg(estimate(F.col("is_left")).alias("left_rows"), right_rows.alias("right_rows"))
+        .where(work > rows_per_task)
+        .orderBy(work.desc())
+        .limit(MAX_HEAVY_KEYS)
+    )
+    return [_cut(row[: len(on)], row.left_rows, row.right_rows, rows_per_task) for row in heavy.collect()]
 
 
-def _join_in_parts(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, heavy: list[Row], rows_per_task: int
+def join_in_parts(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, cuts: list[Cut], residual: Column | None = None
 ) -> DataFrame:
-    if not heavy:
-        return left.join(right, list(on), how)
-
-    cuts = literal_rows(
-        left.sparkSession,
-        [
-            (*key, _parts(left_rows, right_rows, rows_per_task), _parts(right_rows, left_rows, rows_per_task))
-            for *key, left_rows, right_rows in heavy
-        ],
-        f"{left.select(*on).schema.toDDL()}, _left_parts int, _right_parts int",
-    )
+    """Join so that every left part of a cut key meets every right part in a task of its own.
+
+    A ``residual`` condition must hold for all pairs of a key whose right side is cut.
+    """
+    if not cuts:
+        return _join(left, right, on, how, residual)
+
+    schema = f"{left.select(*on).schema.toDDL()}, _left_parts int, _right_parts int"
+    parts = F.broadcast(literal_rows(left.sparkSession, [(*key, *counts) for key, *counts in cuts], schema))
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        cut = rows.join(F.broadcast(cuts), list(on), "left").fillna(1, ["_left_parts", "_right_parts"])
-        own_part = cut.withColumn(f"_{own}_part", salt(F.col(f"_{own}_parts"), *rows.columns))
-        return own_part.withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)))
-
-    joined = place(left, "left", "right").join(
-        place(right, "right", "left").drop("_left_parts", "_right_parts").withColumn("_found", F.lit(True)),
-        [*on, "_left_part", "_right_part"],
-        how,
-    )
+        cut = _join(rows, parts, on, "left").fillna(1, ["_left_parts", "_right_parts"])
+        in_own_part = cut.withColumn(f"_{own}_part", salt(F.col(f"_{own}_parts"), *rows.columns))
+        return in_own_part.withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)))
+
+    placed_right = place(right, "right", "left").drop("_left_parts", "_right_parts").withColumn("_found", F.lit(True))
+    joined = _join(place(left, "left", "right"), placed_right, [*on, "_left_part", "_right_part"], how, residual)
     if how == "left":
         # A key whose right side is cut does have right rows; a miss there is only an empty part.
         joined = joined.where(F.col("_found") | (F.col("_right_parts") == 1))
     return joined.drop("_left_part", "_right_part", "_left_parts", "_right_parts", "_found")
+
+
+def _cut(key: tuple, left_rows: int, right_rows: int, rows_per_task: int) -> Cut:
+    """Parts are square when both sides are large, which copies the fewest rows."""
+    pairs_per_part = max(rows_per_task, left_rows * right_rows // MAX_PARTS)
+
+    def parts(own_rows: int, other_rows: int) -> int:
+        return math.ceil(own_rows / max(math.isqrt(pairs_per_part), pairs_per_part // other_rows))
+
+    return Cut(key, parts(left_rows, right_rows), parts(right_rows, left_rows))
+
+
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, residual: Column | None = None) -> DataFrame:
+    """A join by column names that keeps the left columns in their order and allows a further condition."""
+    twins = {name: f"_twin_{name}" for name in on}
+    conditions = [F.col(name) == F.col(twin) for name, twin in twins.items()]
+    if residual is not None:
+        conditions.append(residual)
+    return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())

@@ -1,15 +1,23 @@
 """The match job: enrich each hour's conversions with their bids and replace the hour's output."""
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.execution import cached, concurrently
-from bidweave.functions.clock import hour_label, hour_number, hour_number_at, in_hours
+from bidweave.functions.clock import hour_number_at, in_hours
 from bidweave.operators.logs import VIDEO, accepted, decode_bids, decode_conversions, is_video, rejected
-from bidweave.operators.match import DEFAULT_LOOKBACK, attach_bids, matched_lines, prefilter_bids, unmatched_lines
-from bidweave.operators.skew import key_set_bytes
+from bidweave.operators.match import (
+    DEFAULT_LOOKBACK,
+    attach_bids,
+    matched_lines,
+    thin_bids,
+    unmatched_lines,
+    with_served_hours,
+)
 from bidweave.periods import MATCH_DELAY_HOURS, check_lookback, hours_between, lookback_hours, parse_hour
 from bidweave.sources.hour_folders import HourFolders, bid_folders, conversion_folders
 from bidweave.sources.journal import unfinished_steps
@@ -21,13 +29,17 @@ HOURS_PER_STEP = 168
 
 @dataclass(frozen=True)
 class MatchFolders:
-    """The roots that the match reads and writes. The logs may share one; each output needs its own."""
+    """The roots that the match reads and writes. The logs may share one; each output needs its own.
+
+    A ``log_suffix`` such as ``.lzo`` keeps out index files and files that a collector is still writing.
+    """
 
     conversion_root: str
     bid_root: str
     matched_root: str
     unmatched_root: str
     quarantine_root: str
+    log_suffix: str = ""
     max_matched_files: int = 20
 
     def __post_init__(self):
@@ -42,11 +54,11 @@ class MatchFolders:
 
     @property
     def conversions(self) -> HourFolders:
-        return conversion_folders(self.conversion_root)
+        return conversion_folders(self.conversion_root, self.log_suffix)
 
     @property
     def bids(self) -> HourFolders:
-        return bid_folders(self.bid_root)
+        return bid_folders(self.bid_root, self.log_suffix)
 
     @property
     def matched(self) -> HourFolders:
@@ -84,13 +96,15 @@ class MatchOptions:
 
 @dataclass(frozen=True)
 class HourReport:
-    """What an hour's input held. ``short_bids`` covers its whole lookback; a failed hour keeps its old output."""
+    """What an hour read and wrote. ``short_bids`` covers its whole lookback; a failed hour keeps its old output."""
 
     hour: str
     conversion_lines: int
     short_conversions: int
     short_bids: int
     failed: bool
+    matched_lines: int = 0
+    unmatched_lines: int = 0
 
 
 class ShortLinesError(Exception):
@@ -156,7 +170,7 @@ def match_logs(
 
     With ``as_scheduled``, an hour sees only the lines that had landed when its scheduled run began.
     """
-    spark = conversion_log.sparkSession
+    hours = sorted(set(hours))
     bid_hours = options.bid_hours(hours)
     conversions = decode_conversions(conversion_log.where(in_hours(hours)))
     conversions = conversions.select("uuid", "hour", "landed_at", *REJECT_COLUMNS)
@@ -169,90 +183,67 @@ def match_logs(
     )
 
     with cached(conversions), cached(bids):
-        reports, key_bytes = _inspect(conversions, bids, hours, options)
-        passed = [report.hour for report in reports if not report.failed]
-        seen = ~_missed_by_schedule() if as_scheduled else F.lit(True)
-        keyed = accepted(conversions).where(seen & in_hours(passed))
-
-        def write_pairs() -> None:
-            usable = accepted(bids).drop(*REJECT_COLUMNS)
-            offers = prefilter_bids(usable, keyed, options.lookback, options.min_lag, key_bytes).where(seen)
-            with cached(attach_bids(keyed, offers).drop("uuid", "hour")) as pairs:
-                pairs.count()
-                concurrently(
-                    spark,
-                    lambda: folders.matched.replace(matched_lines(pairs), passed),
-                    lambda: folders.unmatched.replace(unmatched_lines(pairs), passed),
-                )
-
-        concurrently(
-            spark,
-            write_pairs,
+        reports = _inspect(conversions, bids, hours, options)
+        passed = [report for report in reports if not report.failed]
+        written, *_ = concurrently(
+            conversion_log.sparkSession,
+            lambda: _write(_pair(conversions, bids, passed, options, as_scheduled), folders, passed),
             lambda: folders.quarantine.replace(CONVERSION_LOG, rejected(conversions), hours),
             lambda: folders.quarantine.replace(BID_LOG, rejected(bids), bid_hours),
         )
-    return reports
+    return [
+        replace(report, matched_lines=written["matched", hour], unmatched_lines=written["unmatched", hour])
+        for hour, report in zip(hours, reports)
+    ]
 
 
-def hours_with_late_files(
-    conversion_files: DataFrame, bid_files: DataFrame, options: MatchOptions = MatchOptions()
-) -> list[str]:
-    """The conversion hours whose scheduled run began before a file that it reads had landed.
+def first_hour_in_time() -> Column:
+    """The number of the first hour whose scheduled run begins after a line's file has landed."""
+    return hour_number_at(F.col("landed_at")) - MATCH_DELAY_HOURS + 1
 
-    Takes log tables, or file listings from ``HourFolders.files``.
-    """
 
-    def last_landing(files: DataFrame, is_conversion: bool, first_lag: int, last_lag: int) -> DataFrame:
-        folder = files.groupBy("pday", "phour").agg(F.max("landed_at").alias("landed_at"))
-        served = F.explode(F.sequence(hour_number() + first_lag, hour_number() + last_lag))
-        return folder.select(served.alias("hour"), "landed_at", F.lit(is_conversion).alias("is_conversion"))
-
-    late = (
-        last_landing(conversion_files, True, 0, 0)
-        .union(last_landing(bid_files, False, options.min_lag, options.lookback))
-        .groupBy("hour")
-        .agg((F.bool_or("is_conversion") & F.bool_or(_missed_by_schedule())).alias("late"))
-        .where("late")
+def _inspect(conversions: DataFrame, bids: DataFrame, hours: list[str], options: MatchOptions) -> list[HourReport]:
+    """Judge each hour by its input, in the pass that also fills both caches."""
+    counts = _count_by_hour(
+        (conversions, F.when(F.isnull("reason"), "conversion").otherwise("short_conversion")),
+        (rejected(bids), F.lit("short_bid")),
     )
-    return sorted(hour for (hour,) in late.select(hour_label(F.col("hour"))).collect())
-
-
-def rerun_late_hours(
-    spark: SparkSession, folders: MatchFolders, since: str | None = None, options: MatchOptions = MatchOptions()
-) -> list[HourReport]:
-    """Match again the hours that missed a file, judging by modification times.
-
-    Give the hour of the previous call as ``since`` to consider only the files that landed from then on.
-    """
-    listings = [folders.conversions.files(spark), folders.bids.files(spark)]
-    if since is not None:
-        recent = F.col("landed_at") >= F.lit(parse_hour(since).isoformat()).cast("timestamp_ntz")
-        listings = [files.withColumn("landed_at", F.when(recent, F.col("landed_at"))) for files in listings]
-    return match_hours(spark, folders, hours_with_late_files(*listings, options), options)
-
+    reports = []
+    for hour in hours:
+        short_conversions = counts["short_conversion", hour]
+        short_bids = sum(counts["short_bid", bid_hour] for bid_hour in options.bid_hours([hour]))
+        failed = options.strict and short_conversions + short_bids > 0
+        lines = counts["conversion", hour] + short_conversions
+        reports.append(HourReport(hour, lines, short_conversions, short_bids, failed))
+    return reports
 
-def _missed_by_schedule() -> Column:
-    return hour_number_at(F.col("landed_at")) >= F.col("hour") + MATCH_DELAY_HOURS
 
+def _pair(
+    conversions: DataFrame, bids: DataFrame, passed: list[HourReport], options: MatchOptions, as_scheduled: bool
+) -> DataFrame:
+    conversions = accepted(conversions).where(in_hours([report.hour for report in passed]))
+    bids = thin_bids(accepted(bids), conversions, sum(report.conversion_lines for report in passed))
+    served = with_served_hours(bids, options.lookback, options.min_lag)
+    if as_scheduled:
+        conversions = conversions.where(F.col("hour") >= first_hour_in_time())
+        served = served.withColumn("first_hour", F.greatest("first_hour", first_hour_in_time()))
+    return attach_bids(conversions, served).drop("uuid")
 
-def _inspect(
-    conversions: DataFrame, bids: DataFrame, hours: list[str], options: MatchOptions
-) -> tuple[list[HourReport], int]:
-    """Count both inputs by hour, in the pass that also fills their caches, and size the key set."""
 
-    def per_hour(decoded: DataFrame, log_name: str) -> DataFrame:
-        return decoded.groupBy(F.lit(log_name).alias("log_name"), "pday", "phour").agg(
-            F.count("*").alias("lines"), F.count("reason").alias("short"), key_set_bytes("uuid").alias("key_bytes")
+def _write(pairs: DataFrame, folders: MatchFolders, passed: list[HourReport]) -> Counter:
+    """Replace both outputs and count their lines. The join has succeeded before any old file is touched."""
+    hours = [report.hour for report in passed]
+    with cached(pairs):
+        counts = _count_by_hour((pairs, F.when(F.isnull("bid"), "unmatched").otherwise("matched")))
+        concurrently(
+            pairs.sparkSession,
+            lambda: folders.matched.replace(matched_lines(pairs), hours),
+            lambda: folders.unmatched.replace(unmatched_lines(pairs), hours),
         )
+    return counts
 
-    counts = per_hour(conversions, CONVERSION_LOG).union(per_hour(bids, BID_LOG)).collect()
-    by_folder = {(row.log_name, row.pday + row.phour): row for row in counts}
-
-    def count(log_name: str, folder_hours: list[str], name: str) -> int:
-        return sum(by_folder[log_name, hour][name] for hour in folder_hours if (log_name, hour) in by_folder)
 
-    reports = []
-    for hour in hours:
-        short = count(CONVERSION_LOG, [hour], "short"), count(BID_LOG, options.bid_hours([hour]), "short")
-        reports.append(HourReport(hour, count(CONVERSION_LOG, [hour], "lines"), *short, options.strict and any(short)))
-    return reports, count(CONVERSION_LOG, hours, "key_bytes")
+def _count_by_hour(*classified: tuple[DataFrame, Column]) -> Counter:
+    """The rows per kind and hour, over pairs of a table and the expression that names a row's kind."""
+    kinds = (rows.groupBy(kind, "pday", "phour").count() for rows, kind in classified)
+    return Counter({(kind, pday + phour): rows for kind, pday, phour, rows in reduce(DataFrame.union, kinds).collect()})

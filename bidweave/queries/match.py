@@ -1,6 +1,5 @@
 """The match and publish jobs, and the reports on the match."""
 
-from dataclasses import astuple
 from datetime import datetime
 from functools import reduce
 
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 
 from bidweave.functions.clock import hour_label
 from bidweave.operators import match, match_stats, requests
-from bidweave.operators.logs import parse_bids, parse_conversions, parse_video_bids
+from bidweave.operators.logs import parse_bids, parse_conversions
 from bidweave.plans import match as match_jobs
 from bidweave.plans import publish as publish_jobs
+from bidweave.plans.late_files import hours_with_late_files
 from bidweave.plans.logs import lay_out_logs
 from bidweave.plans.match import MatchFolders, MatchOptions
 from bidweave.plans.retry import recovered_folders, retry_unmatched
@@ -20,7 +20,7 @@ from bidweave.sources.hour_folders import HourFolders, hours_of
 from bidweave.sources.literals import literal_rows
 from bidweave.sources.tables import BID_LOG, CONVERSION_LOG, read_logs, read_table
 from bidweave.sources.topics import MESSAGE_COLUMNS, Topic
-from bidweave.sources.workspace import materialize, new_folder
+from bidweave.sources.workspace import new_folder
 
 # The single-hour queries run at this moment, for the hour two hours before it.
 NOW = datetime(2024, 3, 1, 2, 10)
@@ -44,27 +44,22 @@ def match_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every hour against its own lookback in one restartable run; returns the lines written."""
     folders = _logs_as_folders(spark, data_dir)
     match_jobs.match_backfill(spark, folders, progress=new_folder(spark, "progress"))
-    return _written_lines(spark, folders)
+    return _by_outcome(matched=folders.matched.read(spark), unmatched=folders.unmatched.read(spark))
 
 
 def match_rerun_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each hour as its scheduled run saw it, rerun those that missed a file, and count both outputs."""
     logs = read_logs(spark, data_dir)
     folders = MatchFolders.under(new_folder(spark, "match"))
-    hours = hours_of(logs[0])
-    match_jobs.match_logs(*logs, folders, hours, as_scheduled=True)
-    first = materialize(_count_by_hour(_written_lines(spark, folders), "first_"), "first-run")
-
-    late = match_jobs.hours_with_late_files(*logs)
+    first_runs = match_jobs.match_logs(*logs, folders, hours_of(logs[0]), as_scheduled=True)
+    late = hours_with_late_files(*logs)
     match_jobs.match_logs(*logs, folders, late)
-    final = _count_by_hour(_written_lines(spark, folders), "final_")
-
-    runs = [(hour[:8], hour[8:], hour in late) for hour in hours]
-    return (
-        literal_rows(spark, runs, "pday string, phour string, rerun boolean")
-        .join(first, ["pday", "phour"], "left")
-        .join(final, ["pday", "phour"], "left")
-        .fillna(0)
+
+    return _beside_counts(
+        [(run.hour, run.hour in late, run.matched_lines, run.unmatched_lines) for run in first_runs],
+        "rerun boolean, first_matched bigint, first_unmatched bigint",
+        final_matched=folders.matched.read(spark),
+        final_unmatched=folders.unmatched.read(spark),
     )
 
 
@@ -93,17 +88,13 @@ def match_strict_then_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain over all hours where a short line fails its hour; returns what became of each hour."""
     folders = _logs_as_folders(spark, data_dir)
     topic = Topic(folder=new_folder(spark, "topic"))
-    reports = publish_jobs.backfill_then_publish(spark, folders, topic, options=MatchOptions(strict=True))
-
-    runs = [
-        (hour[:8], hour[8:], "failed" if failed else "published", *short)
-        for hour, _, *short, failed in map(astuple, reports)
-    ]
-    sent = _count_by_hour(_by_outcome(matched=topic.delivered(spark), unmatched=folders.unmatched.read(spark)))
-    return (
-        literal_rows(spark, runs, "pday string, phour string, status string, short_conversions bigint, short_bids bigint")
-        .join(sent.toDF("pday", "phour", "messages", "unmatched_lines"), ["pday", "phour"], "left")
-        .fillna(0)
+    runs = publish_jobs.backfill_then_publish(spark, folders, topic, options=MatchOptions(strict=True))
+
+    return _beside_counts(
+        [(run.hour, "failed" if run.failed else "published", run.short_conversions, run.short_bids) for run in runs],
+        "status string, short_conversions bigint, short_bids bigint",
+        messages=topic.delivered(spark).withColumnRenamed("value", "line"),
+        unmatched_lines=folders.unmatched.read(spark),
     )
 
 
@@ -124,7 +115,7 @@ def match_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def bid_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each conversion hour, the video bids of its lookback whose uuid is among its conversions."""
     conversions, bids = conversions_and_bids(spark, data_dir)
-    offers = match.prefilter_bids(bids.select("uuid", "bid_hour", "bid"), conversions)
+    offers = match.wanted_bids(bids.select("uuid", "bid_hour", "bid"), conversions)
     return offers.select(
         hour_label(F.col("hour")).alias("ptime"), hour_label(F.col("bid_hour")).alias("bid_hour"), "uuid", "bid"
     )
@@ -162,18 +153,15 @@ def _logs_as_folders(spark: SparkSession, data_dir: str) -> MatchFolders:
     return folders
 
 
-def _written_lines(spark: SparkSession, folders: MatchFolders) -> DataFrame:
-    return _by_outcome(matched=folders.matched.read(spark), unmatched=folders.unmatched.read(spark))
-
-
 def _by_outcome(**outputs: DataFrame) -> DataFrame:
-    labelled = (
-        lines.withColumnRenamed("value", "line").select("pday", "phour", F.lit(outcome).alias("outcome"), "line")
-        for outcome, lines in outputs.items()
-    )
-    return reduce(DataFrame.union, labelled)
+    labelled = (lines.withColumn("outcome", F.lit(outcome)) for outcome, lines in outputs.items())
+    return reduce(DataFrame.union, (lines.select("pday", "phour", "outcome", "line") for lines in labelled))
 
 
-def _count_by_hour(lines: DataFrame, prefix: str = "") -> DataFrame:
-    counts = (F.count_if(F.col("outcome") == outcome).alias(prefix + outcome) for outcome in ("matched", "unmatched"))
-    return lines.groupBy("pday", "phour").agg(*counts)
+def _beside_counts(runs: list[tuple], schema: str, **outputs: DataFrame) -> DataFrame:
+    """Each run, given as its hour and the values of ``schema``, beside that hour's lines in each output."""
+    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in outputs)
+    written = _by_outcome(**outputs).groupBy("pday", "phour").agg(*counts)
+    rows = [(hour[:8], hour[8:], *values) for hour, *values in runs]
+    hours = literal_rows(written.sparkSession, rows, f"pday string, phour string, {schema}")
+    return hours.join(written, ["pday", "phour"], "left").fillna(0)

@@ -53,10 +53,6 @@ class Files:
         if self._system.exists(destination) or not self._system.rename(self._path(name), destination):
             raise OSError(f"could not move {self.root}/{name} to {target}")
 
-    def address(self) -> str:
-        """The root in a form that is equal for all spellings of it."""
-        return self._system.makeQualified(self._path("")).toString()
-
     def _path(self, name: str):
         return self._hadoop_path(f"{self.root}/{name}")
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
@@ -25,6 +25,10 @@ FILE_COLUMNS = (
 CONVERSION_PREFIX = "vcvr"
 BID_PREFIX = "impression_bid"
 
+# Collectors write lzop files. Spark ships this codec for them but does not register it.
+LZO_CODEC = "io.airlift.compress.lzo.LzopCodec"
+CODECS_SETTING = "io.compression.codecs"
+
 
 def hour_partitions(hours: list[str]) -> list[tuple[str, str]]:
     """The ``pday`` and ``phour`` of each hour. Anything but a real hour is refused, never made a path."""
@@ -42,12 +46,14 @@ def hours_of(rows: DataFrame) -> list[str]:
 class HourFolders:
     """A tree of hour folders.
 
-    Only files whose names start with ``prefix`` are read, and written files get that prefix. Reading
-    picks the codec by file suffix; ``compression`` and ``max_files`` (per hour) apply to writing.
+    Only files whose names have ``prefix`` and ``suffix`` are read, and written files get that prefix.
+    Reading picks the codec by each file's ending; ``compression`` and ``max_files`` (per hour) apply
+    to writing.
     """
 
     root: str
     prefix: str = ""
+    suffix: str = ""
     compression: str = "none"
     max_files: int | None = None
 
@@ -66,36 +72,49 @@ class HourFolders:
         paths = [f"{self.root}/{name}" for name in names if files.exists(name)]
         if not paths:
             return no_rows(spark, LOG_SCHEMA)
-        reader = spark.read.schema(LINE_SCHEMA).option("basePath", self.root)
-        return reader.text(paths, pathGlobFilter=f"{self.prefix}*").selectExpr("line", *HOUR_COLUMNS, *FILE_COLUMNS)
+        reader = spark.read.schema(LINE_SCHEMA).options(basePath=self.root, **self._read_options(spark))
+        return reader.text(paths).selectExpr("line", *HOUR_COLUMNS, *FILE_COLUMNS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of each file as it lands, in whichever hour's folder."""
-        return spark.readStream.schema(LINE_SCHEMA).text(self.root, pathGlobFilter=f"{self.prefix}*")
+        return spark.readStream.schema(LINE_SCHEMA).options(**self._read_options(spark)).text(self.root)
 
     def files(self, spark: SparkSession) -> DataFrame:
         """One row per file, with the columns of a log table but ``line``. No file is opened."""
         if not Files(spark, self.root).exists():
             return no_rows(spark, LOG_SCHEMA).drop("line")
-        listing = spark.read.load(self.root, "binaryFile", pathGlobFilter=f"{self.prefix}*", recursiveFileLookup=True)
+        listing = spark.read.load(self.root, "binaryFile", recursiveFileLookup=True, **self._read_options(spark))
         folder = {name: F.regexp_extract("path", HOUR_PATH, group) for group, name in enumerate(HOUR_COLUMNS, 1)}
         return listing.withColumns(folder).selectExpr(*HOUR_COLUMNS, *FILE_COLUMNS).where(F.col("pday") != "")
 
     def replace(self, lines: DataFrame, hours: list[str]) -> None:
         """Make ``lines`` the whole content of the folders of ``hours``, even of those that get none."""
-        replace_partitions(self._by_file(lines), self.root, HOUR_COLUMNS, hour_partitions(hours), "text", self._options)
+        partitions = hour_partitions(hours)
+        replace_partitions(self._by_file(lines), self.root, HOUR_COLUMNS, partitions, "text", self._write_options())
 
     def replace_all(self, lines: DataFrame) -> None:
         """Make ``lines`` the whole content of the tree."""
-        overwrite_folder(self._by_file(lines)).partitionBy(*HOUR_COLUMNS).options(**self._options).text(self.root)
+        self._save(overwrite_folder(self._by_file(lines)))
 
     def add(self, lines: DataFrame) -> None:
         """Put ``lines`` into new files beside the existing ones, as a collector does."""
-        self._by_file(lines).write.mode("append").partitionBy(*HOUR_COLUMNS).options(**self._options).text(self.root)
-
-    @property
-    def _options(self) -> dict[str, str]:
-        options = {"compression": self.compression, "mapreduce.output.basename": self.prefix or "part"}
+        self._save(self._by_file(lines).write.mode("append"))
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.partitionBy(*HOUR_COLUMNS).options(**self._write_options()).text(self.root)
+
+    def _read_options(self, spark: SparkSession) -> dict[str, str]:
+        # The last codec named for an ending wins, so one that the cluster has installed takes precedence.
+        installed = spark.sparkContext._jsc.hadoopConfiguration().get(CODECS_SETTING)
+        codecs = f"{LZO_CODEC},{installed}" if installed else LZO_CODEC
+        return {"pathGlobFilter": f"{self.prefix}*{self.suffix}", CODECS_SETTING: codecs}
+
+    def _write_options(self) -> dict[str, str]:
+        options = {
+            "compression": LZO_CODEC if self.compression == "lzo" else self.compression,
+            "zlib.compress.level": "BEST_SPEED",
+            "mapreduce.output.basename": self.prefix or "part",
+        }
         return {**options, "maxRecordsPerFile": "0"} if self.max_files else options
 
     def _by_file(self, lines: DataFrame) -> DataFrame:
@@ -107,14 +126,14 @@ class HourFolders:
         return numbered.repartitionByRange(*HOUR_COLUMNS, "file_number").drop("file_number")
 
 
-def conversion_folders(root: str) -> HourFolders:
+def conversion_folders(root: str, suffix: str = "") -> HourFolders:
     """The conversion log's files under ``root``."""
-    return HourFolders(root, CONVERSION_PREFIX, "gzip")
+    return HourFolders(root, CONVERSION_PREFIX, suffix, "gzip")
 
 
-def bid_folders(root: str) -> HourFolders:
+def bid_folders(root: str, suffix: str = "") -> HourFolders:
     """The bid log's files under ``root``."""
-    return HourFolders(root, BID_PREFIX, "gzip")
+    return HourFolders(root, BID_PREFIX, suffix, "gzip")
 
 
 def _folder_names(hours: list[str]) -> list[str]:
