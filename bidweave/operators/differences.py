@@ -11,11 +11,11 @@ pass, so the work is linear in the rows however many pairs they make.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidweave.execution import concurrently
-from bidweave.operators.skew import ROWS_PER_TASK, heavy_keys
+from bidweave.operators.skew import ROWS_PER_TASK, cut_heavy_keys
 from bidweave.sources.literals import literal_rows
 from bidweave.sources.workspace import materialize
 
@@ -49,13 +49,12 @@ def difference_percentiles(
     sides = left.select(*on, "time").dropna(), right.select(*on, by, "time").dropna()
     left, right = concurrently(spark, *(partial(materialize, side, "times") for side in sides))
 
-    def split_off(rows: DataFrame, keys: list[Row], how: str) -> DataFrame:
-        listed = literal_rows(spark, [key[: len(on)] for key in keys], left.select(*on).schema.toDDL())
+    def split_off(rows: DataFrame, keys: list[tuple], how: str) -> DataFrame:
+        listed = literal_rows(spark, keys, left.select(*on).schema.toDDL())
         return rows.join(F.broadcast(listed), on, how)
 
-    heavy = heavy_keys(left, right, on, rows_per_task)
-    crowded = [key for key in heavy if key.left_rows and key.right_rows]
-    light = [split_off(side, heavy, "left_anti") if heavy else side for side in (left, right)]
+    crowded = [cut.key for cut in cut_heavy_keys(left, right, on, rows_per_task)]
+    light = [split_off(side, crowded, "left_anti") if crowded else side for side in (left, right)]
     histogram = materialize(_difference_counts(*light, on, by), "differences")
 
     groups = (right if crowded else histogram).select(by).distinct()
