@@ -38,11 +38,6 @@ def list_keys(tag_list: Column | str) -> Column:
     return F.array_remove(F.split(tag_list, ","), "")
 
 
-def merge_tag_lists(*tag_lists: Column | str) -> Column:
-    """The union of tag lists, or of arrays of them. Nulls are skipped and nothing is cleaned again."""
-    return F.array_join(F.sort_array(F.array_distinct(list_keys(F.concat_ws(",", *tag_lists)))), ",")
-
-
 def token_key(token: Column | str) -> Column:
     """The key of one token, clean or not."""
     return F.substring_index(token, "=", 1)

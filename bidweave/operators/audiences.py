@@ -34,15 +34,17 @@ def user_clients(effects: DataFrame, measure: str = "imp") -> DataFrame:
 
 def tag_dictionary(effects: DataFrame) -> DataFrame:
     """Every clean key with its rows, its users, and the first and last day on which it occurs."""
-    texts = effects.groupBy(F.nullif("pyid", F.lit("")).alias("pyid"), "pytags").agg(
+    by_text = effects.groupBy("pytags").agg(
         F.count("*").alias("source_rows"), F.min(day_date()).alias("first_day"), F.max(day_date()).alias("last_day")
     )
+    in_rows = by_text.withColumn("tag_key", F.explode(tag_keys("pytags")))
+    in_users = user_tags(effects).select(F.explode("tags").alias("tag_key"), F.lit(True).alias("is_user"))
     return (
-        texts.withColumn("tag_key", F.explode(tag_keys("pytags")))
+        in_rows.unionByName(in_users, allowMissingColumns=True)
         .groupBy("tag_key")
         .agg(
             F.sum("source_rows").alias("source_rows"),
-            F.count_distinct("pyid").alias("users"),
+            F.count("is_user").alias("users"),
             day_label(F.min("first_day")).alias("first_day"),
             day_label(F.max("last_day")).alias("last_day"),
         )

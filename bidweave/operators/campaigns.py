@@ -1,6 +1,6 @@
 """Campaign reports over the effect table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidweave.functions.clock import folder_of, hour_number
@@ -14,21 +14,31 @@ CAMPAIGN = "campaign_division_id"
 def hierarchy_totals(effects: DataFrame) -> DataFrame:
     """Daily measures, distinct users and distinct tag keys at each ``depth`` of the campaign path.
 
-    The source is reduced to the deepest level before it is copied to the six levels. Users and keys
-    stay grouping columns until the last step, so no level collects its members in one place.
+    The source is first reduced to one row per path and user or key. Each user's and each key's paths are
+    then sorted: at a depth where a path still agrees with the one before, that one has counted it
+    already. The distinct counts so become sums, and only these are copied to the six levels.
     """
     leaf = ["pday", *CAMPAIGN_PATH]
     by_user = effects.groupBy(*leaf, F.nullif("pyid", F.lit("")).alias("pyid")).agg(*map(total, MEASURES))
     by_tag = sum_and_unite(effects, leaf[::-1]).select(*leaf, F.explode(list_keys("pytags")).alias("tag_key"))
-    level = ["pday", "depth", *CAMPAIGN_PATH]
+
+    paths = Window.partitionBy("pyid", "tag_key", "pday").orderBy(*CAMPAIGN_PATH)
+    new_from = F.when(F.row_number().over(paths) == 1, 0)
+    for depth, name in enumerate(CAMPAIGN_PATH, 1):
+        new_from = new_from.when(~F.col(name).eqNullSafe(F.lag(name).over(paths)), depth)
+
+    def distinct(name: str) -> Column:
+        return F.sum(F.when(F.col("new_from") <= F.col("depth"), F.col(name)).otherwise(0)).alias(name)
+
     return (
         by_user.unionByName(by_tag, allowMissingColumns=True)
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(CAMPAIGN_PATH)))))
-        .withColumns({name: F.when(F.col("depth") > above, F.col(name)) for above, name in enumerate(CAMPAIGN_PATH)})
-        .groupBy(*level, "pyid", "tag_key")
-        .agg(*map(total, MEASURES))
-        .groupBy(*level)
+        .withColumn("new_from", new_from)
+        .groupBy(*leaf, "new_from")
         .agg(*map(total, MEASURES), F.count("pyid").alias("users"), F.count("tag_key").alias("tag_count"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(CAMPAIGN_PATH)))))
+        .withColumns({name: F.when(F.col("depth") >= depth, F.col(name)) for depth, name in enumerate(CAMPAIGN_PATH, 1)})
+        .groupBy("pday", "depth", *CAMPAIGN_PATH)
+        .agg(*map(total, MEASURES), distinct("users"), distinct("tag_count"))
     )
 
 

@@ -11,17 +11,19 @@ pass, so the work is linear in the rows however many pairs they make.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidweave.execution import concurrently
-from bidweave.operators.skew import ROWS_PER_TASK, cut_heavy_keys
+from bidweave.operators.skew import ROWS_PER_TASK, Cut, cut_heavy_keys, join_in_parts
 from bidweave.sources.literals import literal_rows
 from bidweave.sources.workspace import materialize
 
+# Keys that are heavy on both sides are simply joined if all of them together fill no more tasks than this.
+JOINED_PARTS = 200
 # Times of up to 13 digits all fall in one cell of 2**44.
 TIME_BITS = 44
-# By how many bits a pass refines the cells, with and without heavy keys. Both divide TIME_BITS.
+# By how many bits a pass refines the cells, with and without crowded keys. Both divide TIME_BITS.
 CELL_STEP_BITS = 4
 HISTOGRAM_STEP_BITS = 22
 # Distances this close to the percentile stay in play. With 2, a pass needs no pair that an earlier one dropped.
@@ -37,6 +39,7 @@ def difference_percentiles(
     by: str,
     percents: Sequence[int],
     rows_per_task: int = ROWS_PER_TASK,
+    joined_parts: int = JOINED_PARTS,
 ) -> DataFrame:
     """Percentiles of ``left.time - right.time`` over the pairs with equal ``on``, per ``right[by]``.
 
@@ -53,9 +56,10 @@ def difference_percentiles(
         listed = literal_rows(spark, keys, left.select(*on).schema.toDDL())
         return rows.join(F.broadcast(listed), on, how)
 
-    crowded = [cut.key for cut in cut_heavy_keys(left, right, on, rows_per_task)]
+    cuts = cut_heavy_keys(left, right, on, rows_per_task)
+    crowded = _crowded_keys(cuts, joined_parts)
     light = [split_off(side, crowded, "left_anti") if crowded else side for side in (left, right)]
-    histogram = materialize(_difference_counts(*light, on, by), "differences")
+    histogram = materialize(_difference_counts(*light, on, by, cuts), "differences")
 
     groups = (right if crowded else histogram).select(by).distinct()
     searches = groups.select(
@@ -75,7 +79,7 @@ def difference_percentiles(
         if shift:
             searches = materialize(searches, "searches")
 
-    def outcome(percent: int, name: str):
+    def outcome(percent: int, name: str) -> Column:
         return F.max(F.when(F.col("percent") == percent, F.col(name)))
 
     return (
@@ -88,8 +92,14 @@ def difference_percentiles(
     )
 
 
-def _difference_counts(left: DataFrame, right: DataFrame, on: list[str], by: str) -> DataFrame:
-    pairs = left.withColumnRenamed("time", "left_time").join(right, on)
+def _crowded_keys(cuts: list[Cut], joined_parts: int) -> list[tuple]:
+    """The keys whose pairs grow with the square of their rows, unless they are still few."""
+    parts = {key: left * right for key, left, right in cuts if min(left, right) > 1}
+    return list(parts) if sum(parts.values()) > joined_parts else []
+
+
+def _difference_counts(left: DataFrame, right: DataFrame, on: list[str], by: str, cuts: list[Cut]) -> DataFrame:
+    pairs = join_in_parts(left.withColumnRenamed("time", "left_time"), right, on, "inner", cuts)
     return pairs.groupBy(by, (F.col("left_time") - F.col("time")).alias("difference")).agg(F.count("*").alias("weight"))
 
 

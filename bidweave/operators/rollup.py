@@ -1,12 +1,14 @@
 """The effect rollup: exact sums and the union of tag keys, per user, hour, campaign path and platform."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.functions.clock import day_date
-from bidweave.functions.tags import list_keys, merge_tag_lists, tag_union
+from bidweave.functions.tags import list_keys, tag_keys, tag_union
+from bidweave.operators.skew import split_heavy_groups
 from bidweave.periods import ROLLUP_DELAY_DAYS
 
 CAMPAIGN_PATH = [
@@ -42,8 +44,8 @@ COLUMN_TYPES = {
 }
 ROLLUP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
 
-# A partial tag list above this length travels as single keys, which a set can deduplicate.
-LONG_LIST_BYTES = 512
+# From about this many rows on, a group's tag texts are not gathered in one place.
+HEAVY_GROUP_ROWS = 20_000
 
 
 def total(name: str) -> Column:
@@ -61,25 +63,36 @@ def is_late() -> Column:
     return F.col("loaded_at").cast("date") >= F.date_add(day_date(), ROLLUP_DELAY_DAYS)
 
 
-def sum_and_unite(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+def sum_and_unite(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = (), heavy_rows: int = HEAVY_GROUP_ROWS
+) -> DataFrame:
     """Per group of any size, the sums of ``measures`` and the tag list of ``pytags``.
 
-    A group is first condensed once per input partition, so a heavy group is spread over many tasks and
-    none holds more of its tag texts than one partition had. The second step sees one short list per
-    partition, or single keys, so its memory is bounded by the vocabulary and not by the rows.
+    The result can be fed in again, alone or with further source rows, and gives what all source rows would.
     """
-    partial = (
-        rows.select(*keys, *measures, "pytags", F.spark_partition_id().alias("input_partition"))
-        .groupBy(*keys, "input_partition")
-        .agg(tag_union("pytags").alias("pytags"), *map(total, measures))
-    )
-    pieces = F.when(F.octet_length("pytags") > LONG_LIST_BYTES, list_keys("pytags")).otherwise(F.array("pytags"))
-    return (
-        partial.select(*keys, *measures, F.posexplode(pieces).alias("piece", "tag_list"))
-        .withColumns({name: F.when(F.col("piece") == 0, F.col(name)) for name in measures})
-        .groupBy(*keys)
-        .agg(merge_tag_lists(F.collect_set("tag_list")).alias("pytags"), *map(total, measures))
+    aggregates = [tag_union("pytags").alias("pytags"), *map(total, measures)]
+    parts = bounded_parts(rows, keys, measures, heavy_rows)
+    return reduce(DataFrame.union, (part.groupBy(*keys).agg(*aggregates) for part in parts))
+
+
+def bounded_parts(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], heavy_rows: int = HEAVY_GROUP_ROWS
+) -> list[DataFrame]:
+    """Tables with the groups, sums and tag keys of ``rows``, in which no group is too large for a set.
+
+    Ordinary groups stay as they are. A heavy one is condensed to one row per tag key, first within each
+    task and then spread by key, so it is bounded by the vocabulary even if it had most of the rows.
+    """
+    light, heavy = split_heavy_groups(rows.select(*keys, "pytags", *measures), keys, heavy_rows)
+    if heavy is None:
+        return [light]
+    condensed = (
+        heavy.select(*keys, *measures, F.posexplode_outer(tag_keys("pytags")).alias("place", "tag_key"))
+        .withColumns({name: F.when(F.zeroifnull("place") == 0, F.col(name)) for name in measures})
+        .groupBy(*keys, "tag_key")
+        .agg(F.col("tag_key").alias("pytags"), *map(total, measures))
     )
+    return [light, condensed.select(*light.columns)]
 
 
 def effect_rollup(effects: DataFrame) -> DataFrame:
@@ -92,27 +105,6 @@ def effect_sums(effects: DataFrame) -> DataFrame:
     return effects.groupBy(*KEYS).agg(*map(total, MEASURES))
 
 
-def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """The rollup of the source rows behind two rollups.
-
-    Both sides have one row per group, so the join cannot be skewed. If they carry a ``merge_action``,
-    it becomes ``updated`` where they disagree.
-    """
-    old, new = stored.alias("old"), delta.alias("new")
-    both = old.join(new, [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in KEYS], "full")
-
-    def merged(name: str) -> Column:
-        sides = F.col(f"old.{name}"), F.col(f"new.{name}")
-        if name in KEYS:
-            return F.coalesce(*sides)
-        if name in MEASURES:
-            return F.coalesce(sides[0] + sides[1], *sides).cast(COLUMN_TYPES[name])
-        combined = merge_tag_lists(*sides) if name == "pytags" else F.lit("updated")
-        return F.when(sides[0] != sides[1], combined).otherwise(F.coalesce(*sides))
-
-    return both.select(*(merged(name).alias(name) for name in stored.columns))
-
-
 def daily_campaigns(rollup: DataFrame) -> DataFrame:
     """A rollup condensed to one row per day, advertiser and campaign."""
     keys = ["pday", "client_id", "campaign_division_id"]

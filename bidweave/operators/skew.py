@@ -1,9 +1,9 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Joins and groupings that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-judges by input bytes, so it misses a key whose few rows multiply. The joins here first estimate the
-size of each key, which runs a Spark job when they are called, and salt just the heavy ones. The
-estimate only decides which task a row goes to: the result is always that of the plain join.
+judges by input bytes, so it misses a key whose few rows multiply. The functions here first estimate
+the size of each key, which runs a Spark job when they are called, and spread just the heavy ones. The
+estimate only decides which way a row takes: every row counts, and no result depends on it.
 """
 
 import math
@@ -25,6 +25,8 @@ MAX_PARTS = 20_000
 MAX_HEAVY_KEYS = 10_000
 # How often the estimate should get to see a key that is only just heavy.
 SIGHTINGS = 10
+# Heavy groups are listed by hash bucket, so that the list has at most this many numbers.
+GROUP_BUCKETS = 1 << 20
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
@@ -40,15 +42,6 @@ class Cut(NamedTuple):
     right_parts: int
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """An ``inner`` or ``left`` join on keys that may be heavy on either side or on both."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how}")
-    return join_in_parts(left, right, on, how, cut_heavy_keys(left, right, on, rows_per_task))
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -66,6 +59,33 @@ def broadcast_or_salt(
     return lookup_join(rows, table, on, how)
 
 
+def thin_by_key(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
+    """Drop rows whose ``key`` is not among the ``wanted`` ones where they are read, ahead of an exact join.
+
+    Only hashes are broadcast, so ``wanted_count`` bounds their size however long a key is. If that is
+    too many, the rows stay as they are.
+    """
+    if wanted_count > MAX_BROADCAST_ROWS:
+        return rows
+    hashes = wanted.select(F.xxhash64(key).alias("_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
+def split_heavy_groups(rows: DataFrame, keys: Sequence[str], heavy_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of light groups, and those of groups with about ``heavy_rows`` or more, if there are any.
+
+    A group goes to one side whole. A light one that shares its bucket with a heavy one counts as heavy.
+    """
+    weight = max(heavy_rows // SIGHTINGS, 1)
+    sighted = rows.sample(1 / weight, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
+    buckets = sighted.where(F.col("count") * weight >= heavy_rows).select(F.pmod("group", GROUP_BUCKETS)).distinct()
+    if not (found := buckets.collect()):
+        return rows, None
+    listed = F.broadcast(literal_rows(rows.sparkSession, found, "_bucket bigint"))
+    is_listed = F.pmod(F.xxhash64(*keys), GROUP_BUCKETS) == F.col("_bucket")
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
+
+
 def cut_heavy_keys(
     left: DataFrame, right: DataFrame | None, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> list[Cut]:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,21 +11,16 @@ from pyspark.sql import functions as F
 from bidweave.execution import cached, concurrently
 from bidweave.functions.clock import hour_number_at, in_hours
 from bidweave.operators.logs import VIDEO, accepted, decode_bids, decode_conversions, is_video, rejected
-from bidweave.operators.match import (
-    DEFAULT_LOOKBACK,
-    attach_bids,
-    matched_lines,
-    thin_bids,
-    unmatched_lines,
-    with_served_hours,
-)
+from bidweave.operators.match import DEFAULT_LOOKBACK, attach_bids, matched_lines, unmatched_lines, with_served_hours
+from bidweave.operators.skew import thin_by_key
 from bidweave.periods import MATCH_DELAY_HOURS, check_lookback, hours_between, lookback_hours, parse_hour
 from bidweave.sources.hour_folders import HourFolders, bid_folders, conversion_folders
 from bidweave.sources.journal import unfinished_steps
 from bidweave.sources.quarantine import REJECT_COLUMNS, Quarantine
 from bidweave.sources.tables import BID_LOG, CONVERSION_LOG
 
-HOURS_PER_STEP = 168
+# A backfill saves its progress after as many hours as have this much in their conversion folders.
+STEP_BYTES = 32 << 30
 
 
 @dataclass(frozen=True)
@@ -136,26 +132,22 @@ def match_backfill(
     last: str | None = None,
     options: MatchOptions = MatchOptions(),
     progress: str | None = None,
-    hours_per_step: int = HOURS_PER_STEP,
+    step_bytes: int = STEP_BYTES,
 ) -> list[HourReport]:
     """Match the hours from ``first`` to ``last``, by default all that the conversion log spans.
 
-    Started again with the same ``progress`` folder, it keeps the finished steps and redoes the rest.
+    Started again with the same ``progress`` folder, it keeps the finished hours and redoes the rest.
     """
-    steps = unfinished_steps(spark, progress, hour_range(spark, folders, first, last), hours_per_step)
+    steps = unfinished_steps(spark, progress, hour_sizes(spark, folders, first, last), step_bytes)
     return [report for hours in steps for report in match_hours(spark, folders, hours, options)]
 
 
-def hour_range(spark: SparkSession, folders: MatchFolders, first: str | None, last: str | None) -> list[str]:
-    """The hours between two given ends; with an open end, those that have a conversion folder."""
-    if first is not None and last is not None:
-        return hours_between(first, last)
-    hours = folders.conversions.hours(spark)
-    if first is not None:
-        hours = [hour for hour in hours if parse_hour(hour) >= parse_hour(first)]
-    if last is not None:
-        hours = [hour for hour in hours if parse_hour(hour) <= parse_hour(last)]
-    return hours
+def hour_sizes(spark: SparkSession, folders: MatchFolders, first: str | None, last: str | None) -> dict[str, int]:
+    """The conversion bytes of each hour between two given ends; with an open end, of those with a folder."""
+    hours = folders.conversions.hours(spark) if first is None or last is None else hours_between(first, last)
+    start = datetime.min if first is None else parse_hour(first)
+    end = datetime.max if last is None else parse_hour(last)
+    return folders.conversions.sizes(spark, [hour for hour in hours if start <= parse_hour(hour) <= end])
 
 
 def match_logs(
@@ -222,7 +214,7 @@ def _pair(
     conversions: DataFrame, bids: DataFrame, passed: list[HourReport], options: MatchOptions, as_scheduled: bool
 ) -> DataFrame:
     conversions = accepted(conversions).where(in_hours([report.hour for report in passed]))
-    bids = thin_bids(accepted(bids), conversions, sum(report.conversion_lines for report in passed))
+    bids = thin_by_key(accepted(bids), conversions, "uuid", sum(report.conversion_lines for report in passed))
     served = with_served_hours(bids, options.lookback, options.min_lag)
     if as_scheduled:
         conversions = conversions.where(F.col("hour") >= first_hour_in_time())

@@ -22,5 +22,6 @@ def apply_days(table: UpsertTable, effects: DataFrame, days: list[str]) -> list[
     new_days = table.pending(*days)
     if new_days:
         delta = tag_profiles(effects.where(F.col("pday").isin(new_days)))
-        table.commit(new_days, merge_profiles(table.read(), delta), vacated=table.partitions())
+        merged = merge_profiles(table.read(), delta).hint("rebalance", "last_day")
+        table.commit(new_days, merged, vacated=table.partitions())
     return new_days

@@ -5,29 +5,26 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from bidweave.periods import scheduled_hour
-from bidweave.plans.match import (
-    HOURS_PER_STEP,
-    HourReport,
-    MatchFolders,
-    MatchOptions,
-    hour_range,
-    match_hour,
-    match_hours,
-)
+from bidweave.plans.match import STEP_BYTES, HourReport, MatchFolders, MatchOptions, hour_sizes, match_hour, match_hours
 from bidweave.sources.hour_folders import HourFolders
 from bidweave.sources.journal import unfinished_steps
 from bidweave.sources.topics import SETTING_PREFIX, Topic
 
 
+def monitored_folders(spark: SparkSession, root: str | None = None) -> HourFolders:
+    """The folders to publish from: ``root``, or else those that the session's settings name."""
+    root = root or spark.conf.get(f"{SETTING_PREFIX}.root", None)
+    if not root:
+        raise ValueError(f"name the monitored folder in {SETTING_PREFIX}.root")
+    return HourFolders(root)
+
+
 def publish_hour(spark: SparkSession, hour: str, root: str | None = None, topic: Topic | None = None) -> None:
     """Send every line of one hour's folder, unparsed.
 
     The monitored ``root`` and the ``topic`` default to the session's ``spark.bidweave.publish.*`` settings.
     """
-    root = root or spark.conf.get(f"{SETTING_PREFIX}.root", None)
-    if not root:
-        raise ValueError(f"name the monitored folder in {SETTING_PREFIX}.root")
-    (topic or Topic.from_settings(spark)).send(HourFolders(root).read(spark, [hour]))
+    (topic or Topic.from_settings(spark)).send(monitored_folders(spark, root).read(spark, [hour]))
 
 
 def match_then_publish(
@@ -55,11 +52,11 @@ def backfill_then_publish(
     last: str | None = None,
     options: MatchOptions = MatchOptions(),
     progress: str | None = None,
-    hours_per_step: int = HOURS_PER_STEP,
+    step_bytes: int = STEP_BYTES,
 ) -> list[HourReport]:
     """The chain over a range of hours. An hour that a strict run refuses sends nothing and stops no other."""
     reports = []
-    for hours in unfinished_steps(spark, progress, hour_range(spark, folders, first, last), hours_per_step):
+    for hours in unfinished_steps(spark, progress, hour_sizes(spark, folders, first, last), step_bytes):
         step = match_hours(spark, folders, hours, options)
         topic.send(folders.matched.read(spark, [report.hour for report in step if not report.failed]))
         reports += step

@@ -10,7 +10,8 @@ from bidweave.execution import cached
 from bidweave.functions.clock import in_hours
 from bidweave.functions.records import append_section
 from bidweave.operators.logs import parse_conversions, parse_video_bids
-from bidweave.operators.match import match_conversions, matched_lines, thin_bids
+from bidweave.operators.match import match_conversions, matched_lines
+from bidweave.operators.skew import thin_by_key
 from bidweave.periods import lookback_hours
 from bidweave.plans.match import MatchFolders, MatchOptions
 from bidweave.sources.files import Files
@@ -42,7 +43,7 @@ def retry_unmatched(
     bid_log = folders.bids.read(spark, lookback_hours(hours, lookback, min_lag))
     bids = parse_video_bids(bid_log, first_run.slot_type).select("uuid", "bid_hour", "bid")
 
-    with cached(conversions), cached(thin_bids(bids, conversions, conversions.count())) as candidates:
+    with cached(conversions), cached(thin_by_key(bids, conversions, "uuid", conversions.count())) as candidates:
         with cached(match_conversions(conversions, candidates, lookback, min_lag)) as pairs:
             changed = hours_of(matched_lines(pairs))
             if not changed:

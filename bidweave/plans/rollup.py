@@ -1,18 +1,18 @@
-"""The rollup jobs: write, backfill, restate and upsert the effect rollup."""
+"""The rollup jobs: write, backfill and restate whole days of the effect rollup."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.operators.rollup import KEYS, ROLLUP_SCHEMA, effect_rollup, is_late, merge_rollups
+from bidweave.operators.rollup import KEYS, ROLLUP_SCHEMA, effect_rollup
 from bidweave.periods import days_between, scheduled_days
 from bidweave.sources.day_folders import DayFolders, days_of
 from bidweave.sources.journal import unfinished_steps
-from bidweave.sources.upsert_table import UpsertTable
 
 DEFAULT_PARTITION_COLUMN = "partner_id"
-DAYS_PER_STEP = 7
+# A backfill saves its progress after as many days as have this many source rows between them.
+STEP_ROWS = 2_000_000_000
 
 
 def rollup_folders(root: str, partition_column: str | None = DEFAULT_PARTITION_COLUMN) -> DayFolders:
@@ -47,18 +47,19 @@ def rollup_backfill(
     end: str | None = None,
     partition_column: str | None = DEFAULT_PARTITION_COLUMN,
     progress: str | None = None,
-    days_per_step: int = DAYS_PER_STEP,
+    step_rows: int = STEP_ROWS,
     now: datetime | None = None,
 ) -> list[str]:
     """Roll up the days from ``start`` to before ``end``, by default three and two days back.
 
-    Started again with the same ``progress`` folder, it keeps the finished steps and redoes the rest.
+    Started again with the same ``progress`` folder, it keeps the finished days and redoes the rest.
     Returns the days that this call wrote.
     """
     default_start, default_end = scheduled_days(now)
     days = days_between(default_start if start is None else start, default_end if end is None else end)
+    sizes = dict(effects.where(F.col("pday").isin(days)).groupBy("pday").count().collect()) if len(days) > 1 else {}
     written = []
-    for step in unfinished_steps(effects.sparkSession, progress, days, days_per_step):
+    for step in unfinished_steps(effects.sparkSession, progress, {day: sizes.get(day, 0) for day in days}, step_rows):
         rollup_days(effects, step, root, partition_column)
         written += step
     return written
@@ -71,33 +72,3 @@ def rollup_delivery(
     days = days_of(effects)
     rollup_days(effects, days, root, partition_column)
     return days
-
-
-def late_merge_table(spark: SparkSession, root: str) -> UpsertTable:
-    """A stored rollup whose ``merge_action`` tells what late rows did to each group.
-
-    It is ``kept`` if the group has none, ``inserted`` if it has no others, and ``updated`` otherwise.
-    """
-    return UpsertTable(spark, root, f"{ROLLUP_SCHEMA}, merge_action string", "pday")
-
-
-def store_timely_rows(table: UpsertTable, effects: DataFrame, delivery: str) -> None:
-    """Add the rows of a delivery that were in time for their day's scheduled rollup."""
-    upsert_rollup(table, effects.where(~is_late()), f"timely-{delivery}", merge_action="kept")
-
-
-def merge_late_rows(table: UpsertTable, effects: DataFrame, delivery: str) -> None:
-    """Add the rows of a delivery that came after their day's scheduled rollup."""
-    upsert_rollup(table, effects.where(is_late()), f"late-{delivery}", merge_action="inserted")
-
-
-def upsert_rollup(table: UpsertTable, effects: DataFrame, change: str, merge_action: str | None = None) -> None:
-    """Merge source rows into a stored rollup, unless a change of that name is in it already.
-
-    Only the days of the new rows are read and rewritten, and no earlier source row is needed.
-    """
-    if not table.pending(change):
-        return
-    stored = table.read().where(F.col("pday").isin(days_of(effects)))
-    delta = effect_rollup(effects).withColumn("merge_action", F.lit(merge_action))
-    table.commit([change], merge_rollups(stored, delta))

@@ -1,29 +1,23 @@
 """The rollup as SQL text, from one catalog table into another."""
 
-from pyspark.sql import SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 
 from bidweave.functions.tags import register_tag_functions
-from bidweave.operators.rollup import KEYS, LONG_LIST_BYTES, MEASURES, ROLLUP_SCHEMA
-
-_KEYS = ", ".join(KEYS)
-
-# The two steps of ``operators.rollup.sum_and_unite``: per input partition, then per group.
-INSERT_ROLLUP = f"""
-WITH per_partition AS (
-    SELECT {_KEYS},
-           {", ".join(f"sum({name}) AS {name}" for name in MEASURES)},
-           tag_union(collect_set(pytags)) AS pytags
-    FROM (SELECT *, spark_partition_id() AS input_partition FROM IDENTIFIER(:source))
-    GROUP BY {_KEYS}, input_partition
-)
+from bidweave.operators.rollup import KEYS, MEASURES, ROLLUP_SCHEMA, bounded_parts
+
+INSERT_ROLLUP = """
 INSERT OVERWRITE TABLE IDENTIFIER(:target) BY NAME
-SELECT /*+ REBALANCE(pday) */ {_KEYS},
-       {", ".join(f"sum({name}) FILTER (WHERE piece = 0) AS {name}" for name in MEASURES)},
-       tag_union(collect_set(tag_list)) AS pytags
-FROM per_partition
-LATERAL VIEW posexplode(if(octet_length(pytags) > {LONG_LIST_BYTES}, split(pytags, ','), array(pytags)))
-    AS piece, tag_list
-GROUP BY {_KEYS}
+SELECT /*+ REBALANCE(pday) */
+       pyid, pday, phour, partner_id, client_id,
+       campaign_division_id, sub_campaign_division_id, exe_campaign_division_id, sub_platform,
+       sum(total_cost) AS total_cost, sum(unbid) AS unbid, sum(bid) AS bid,
+       sum(imp) AS imp, sum(click) AS click, sum(reach) AS reach,
+       tag_union(collect_set(pytags)) AS pytags
+FROM IDENTIFIER(:source)
+GROUP BY ALL
 """
 
 
@@ -44,4 +38,9 @@ def fill_rollup_table(spark: SparkSession, source: str, target: str, location: s
     """Replace the days of table ``target`` that the table or view ``source`` has rows for."""
     register_tag_functions(spark)
     create_rollup_table(spark, target, location)
-    spark.sql(INSERT_ROLLUP, args={"source": source, "target": target})
+    view = f"bounded_effects_{uuid.uuid4().hex}"
+    reduce(DataFrame.union, bounded_parts(spark.table(source), KEYS, MEASURES)).createTempView(view)
+    try:
+        spark.sql(INSERT_ROLLUP, args={"source": view, "target": target})
+    finally:
+        spark.catalog.dropTempView(view)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidweave.operators import campaigns, requests, rollup
 from bidweave.plans import rollup as rollup_jobs
 from bidweave.plans.rollup_catalog import fill_rollup_table
+from bidweave.plans.rollup_upsert import running_rollup, upsert_rollup, with_merge_actions
 from bidweave.sources.tables import read_effects, read_table
 from bidweave.sources.workspace import new_folder
 
@@ -45,10 +46,10 @@ def effect_rollup_restated_days(spark: SparkSession, data_dir: str) -> DataFrame
 def effect_rollup_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rollup of the timely rows, then upsert the late ones; returns the store."""
     effects = read_effects(spark, data_dir)
-    table = rollup_jobs.late_merge_table(spark, new_folder(spark, "rollup"))
-    rollup_jobs.store_timely_rows(table, effects, "history")
-    rollup_jobs.merge_late_rows(table, effects, "history")
-    return table.read()
+    table = running_rollup(spark, new_folder(spark, "rollup"))
+    upsert_rollup(table, effects.where(~rollup.is_late()), "timely")
+    upsert_rollup(table, effects.where(rollup.is_late()), "late")
+    return with_merge_actions(table.read())
 
 
 def effect_rollup_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:

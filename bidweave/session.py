@@ -2,23 +2,28 @@
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; the jobs also run in a session that was built elsewhere.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Log lines compress so well that a small shuffle block is still a lot of parsing.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# No result depends on these, and a value that the cluster or ``spark-submit`` has set is kept.
+TUNING = {
+    # Log lines compress so well that a small shuffle block is still a lot of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # By default a set aggregate turns to sorting at 128 groups, which takes twice as long.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def build_session(
     app_name: str = "bidweave", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session; without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

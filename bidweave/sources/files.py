@@ -20,6 +20,11 @@ class Files:
         """Whether there is such a file or folder; without a name, whether the root exists."""
         return self._system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a folder; 0 if there is none."""
+        path = self._path(name)
+        return self._system.getContentSummary(path).getLength() if self._system.exists(path) else 0
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that fit a pattern such as ``pday=*/phour=*``."""
         depth = pattern.count("/") + 1

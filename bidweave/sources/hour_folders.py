@@ -62,6 +62,11 @@ class HourFolders:
         names = Files(spark, self.root).glob(f"pday={'[0-9]' * 8}/phour=[0-9][0-9]")
         return [name.removeprefix("pday=").replace("/phour=", "") for name in names]
 
+    def sizes(self, spark: SparkSession, hours: list[str]) -> dict[str, int]:
+        """The bytes in the folder of each hour."""
+        files = Files(spark, self.root)
+        return {pday + phour: files.size(f"pday={pday}/phour={phour}") for pday, phour in hour_partitions(hours)}
+
     def read(self, spark: SparkSession, hours: list[str] | None = None) -> DataFrame:
         """The lines of ``hours`` (default: all) as a log table. No other hour is listed or opened.
 

@@ -8,22 +8,27 @@ from pyspark.sql import SparkSession
 from bidweave.sources.files import Files
 
 
-def unfinished_steps(spark: SparkSession, progress: str | None, units: list[str], per_step: int) -> Iterator[list[str]]:
-    """Yield the hours or days that are left to do, ``per_step`` at a time.
-
-    A step is noted in the ``progress`` folder when the caller comes back for the next one, so a step
-    that raised stays unfinished. A new folder, or none, starts from the beginning.
+def unfinished_steps(
+    spark: SparkSession, progress: str | None, sizes: dict[str, int], step_size: int
+) -> Iterator[list[str]]:
+    """Yield the hours or days of ``sizes`` that are left to do, as many at a time as reach ``step_size``.
+
+    Large ones thus get a step each, and small ones share the overhead of a run. A step is noted in the
+    ``progress`` folder when the caller comes back for the next one, so a step that raised stays
+    unfinished. A new folder, or none, starts from the beginning.
     """
-    if per_step < 1:
-        raise ValueError(f"a step must hold at least one hour or day, got {per_step}")
     notes = Files(spark, progress) if progress else None
     finished = {unit for name in notes.glob("*.json") for unit in notes.read_note(name)["finished"]} if notes else set()
-    left = [unit for unit in units if unit not in finished]
-    for start in range(0, len(left), per_step):
-        step = left[start : start + per_step]
-        yield step
-        if notes:
-            notes.write_note(f"{step[0]}-{uuid.uuid4().hex}.json", {"finished": step})
+    left = [unit for unit in sizes if unit not in finished]
+    step, size = [], 0
+    for unit in left:
+        step.append(unit)
+        size += sizes[unit]
+        if size >= step_size or unit == left[-1]:
+            yield step
+            if notes:
+                notes.write_note(f"{step[0]}-{uuid.uuid4().hex}.json", {"finished": step})
+            step, size = [], 0
 
 
 class Journal:

@@ -29,7 +29,7 @@ class UpsertTable:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have a folder."""
-        return [name.split("=")[1] for name in Files(self.spark, self.data).glob(f"{self._partition_column}=*")]
+        return self._values_in(self.data)
 
     def pending(self, *changes: str) -> list[str]:
         """Those of ``changes`` that the table lacks, after finishing one that a stop interrupted.
@@ -44,16 +44,25 @@ class UpsertTable:
 
         The ``vacated`` partitions are replaced even if no row falls in them.
         """
-        by_file = rows.select(*self._columns).hint("rebalance", self._partition_column)
-        overwrite_folder(by_file).partitionBy(self._partition_column).parquet(self._journal.staged)
-        self._journal.commit(changes, {"vacated": vacated or []})
+        overwrite_folder(rows.select(*self._columns)).partitionBy(self._partition_column).parquet(self._journal.staged)
+        filled = self._values_in(self._journal.staged)
+        self._journal.commit(changes, {"emptied": [value for value in vacated or [] if value not in filled]})
 
     def _publish(self, staged: str, details: dict) -> None:
-        rows = self.spark.read.schema(self._schema).parquet(staged)
-        overwrite_partitions(rows).partitionBy(self._partition_column).parquet(self.data)
-        staged_files = Files(self.spark, staged)
-        for value in details["vacated"]:
-            name = f"{self._partition_column}={value}"
-            if not staged_files.exists(name):
-                nothing = no_rows(self.spark, self._schema).drop(self._partition_column)
-                overwrite_folder(nothing).parquet(f"{self.data}/{name}")
+        """New partitions are moved in; the others are written over the stored ones."""
+        stored = self.partitions()
+        for value in self._values_in(staged):
+            if value not in stored:
+                Files(self.spark, staged).move(self._folder(value), f"{self.data}/{self._folder(value)}")
+        if self._values_in(staged):
+            rows = self.spark.read.schema(self._schema).parquet(staged)
+            overwrite_partitions(rows).partitionBy(self._partition_column).parquet(self.data)
+        for value in details["emptied"]:
+            nothing = no_rows(self.spark, self._schema).drop(self._partition_column)
+            overwrite_folder(nothing).parquet(f"{self.data}/{self._folder(value)}")
+
+    def _folder(self, value: str) -> str:
+        return f"{self._partition_column}={value}"
+
+    def _values_in(self, root: str) -> list[str]:
+        return [name.split("=")[1] for name in Files(self.spark, root).glob(self._folder("*"))]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidweave.execution import cached, concurrently
 from bidweave.operators.logs import accepted, decode_conversions, rejected
-from bidweave.operators.skew import MAX_BROADCAST_ROWS
+from bidweave.operators.skew import thin_by_key
 from bidweave.sources.quarantine import REJECT_COLUMNS
 from bidweave.streaming.job import StreamJob
 
@@ -25,9 +25,7 @@ class ConversionDedup(StreamJob):
         with cached(decoded.select("event_id", "landed_at", *REJECT_COLUMNS)) as lines:
             events = accepted(lines)
             seen = self._appended("events", EVENT_COLUMNS).where(F.col("batch") < batch_id).select("event_id")
-            if events.count() <= MAX_BROADCAST_ROWS:
-                hashes = events.select(F.xxhash64("event_id").alias("id_hash"))
-                seen = seen.join(F.broadcast(hashes), F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+            seen = thin_by_key(seen, events, "event_id", events.count())
             firsts = events.groupBy("event_id").agg(F.min(F.struct("landed_at", "pday", "phour", "line")).alias("copy"))
             new = firsts.join(seen, "event_id", "left_anti").select("event_id", "copy.*").select(*EVENT_COLUMNS)
             concurrently(

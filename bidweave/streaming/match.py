@@ -1,18 +1,20 @@
 """Matching conversions to bids while both logs arrive, whichever side comes first."""
 
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bidweave.execution import cached, concurrently
 from bidweave.functions.clock import hour_number_at
 from bidweave.operators.logs import accepted, decode_bids, decode_conversions, is_video, rejected
-from bidweave.operators.match import DEFAULT_LOOKBACK, KEY_AND_HOUR, matched_lines, offer_bids
-from bidweave.operators.skew import lookup_join, salted_join
+from bidweave.operators.match import DEFAULT_LOOKBACK, KEY_AND_HOUR, matched_lines, offer_bids, with_served_hours
+from bidweave.operators.range_join import range_join
+from bidweave.operators.skew import lookup_join
 from bidweave.sources.files import Files
 from bidweave.sources.literals import no_rows
 from bidweave.sources.partitions import overwrite_folder
@@ -67,21 +69,19 @@ class MatchStream(StreamJob):
         slot = next(name for name in map(str, count()) if name not in before.slots)
 
         with cached(_classify(batch)) as lines:
-            after = self._advance(before, lines, slot)
+            arrivals = lines.groupBy("log_name", "hour").agg(F.max("complete").alias("complete")).collect()
+            after = self._advance(before, arrivals, slot)
             usable = accepted(lines).where("usable")
-            late = usable.where("late")
-            new = usable.where(~F.col("late")).select(*no_rows(self.spark, HELD_SCHEMA).columns)
+            late = usable.where("late").select("log_name", *LINE_COLUMNS)
             old = self._held(before)
-            outputs = {
-                "matched": lambda: self._new_pairs(old, new),
-                "unmatched": lambda: self._unmatched(old.union(new), after.complete[BID_LOG]),
-                "late_conversion": lambda: late.where(_is_conversion()).select(*LINE_COLUMNS),
-                "late_bid": lambda: late.where(~_is_conversion()).select(*LINE_COLUMNS),
-                "quarantine": lambda: rejected(lines).select("log_name", *REJECT_COLUMNS),
-            }
+            new = usable.where(~F.col("late")).select(*old.columns)
             concurrently(
                 batch.sparkSession,
-                *(lambda name=name: self._append(name, outputs[name](), batch_id) for name in outputs),
+                lambda: self._append("matched", self._new_pairs(old, new, arrivals), batch_id),
+                lambda: self._append("unmatched", self._unmatched(old.union(new), after.complete[BID_LOG]), batch_id),
+                lambda: self._append("late_conversion", late.where(_is_conversion()).drop("log_name"), batch_id),
+                lambda: self._append("late_bid", late.where(~_is_conversion()).drop("log_name"), batch_id),
+                lambda: self._append("quarantine", rejected(lines).select("log_name", *REJECT_COLUMNS), batch_id),
                 lambda: overwrite_folder(new).parquet(f"{self.root}/held/{slot}"),
             )
         self._notes.write_note(f"{batch_id}.json", asdict(after))
@@ -105,11 +105,12 @@ class MatchStream(StreamJob):
     def _progress(self, batch_id: int) -> Progress:
         return Progress(**self._notes.read_note(f"{batch_id}.json")) if batch_id >= 0 else Progress()
 
-    def _advance(self, before: Progress, lines: DataFrame, slot: str) -> Progress:
-        """The progress once ``lines`` are held in ``slot``, without the slots that can no longer match."""
-        arrived = lines.groupBy("log_name").agg(F.max("complete"), F.max("hour")).collect()
-        complete = before.complete | {name: max(hour, before.complete[name]) for name, hour, _ in arrived}
-        slots = before.slots | {slot: max((hour for _, _, hour in arrived), default=BEFORE_ALL_HOURS)}
+    def _advance(self, before: Progress, arrivals: list[Row], slot: str) -> Progress:
+        """The progress once a batch is held in ``slot``, without the slots that can no longer match."""
+        complete = dict(before.complete)
+        for arrival in arrivals:
+            complete[arrival.log_name] = max(complete[arrival.log_name], arrival.complete)
+        slots = before.slots | {slot: max((arrival.hour for arrival in arrivals), default=BEFORE_ALL_HOURS)}
         settled = min(complete.values())
         return Progress(complete, {name: hour for name, hour in slots.items() if hour + self.lookback > settled})
 
@@ -122,21 +123,23 @@ class MatchStream(StreamJob):
         needed = ~_is_conversion() & (F.col("hour") > min(progress.complete.values()) - self.lookback)
         return lines.where(waiting | needed)
 
-    def _offers(self, lines: DataFrame) -> DataFrame:
-        bids = lines.where(~_is_conversion()).select("uuid", F.col("hour").alias("bid_hour"), F.col("text").alias("bid"))
-        return offer_bids(bids, self.lookback).select(*KEY_AND_HOUR, "bid")
+    def _new_pairs(self, old: DataFrame, new: DataFrame, arrivals: list[Row]) -> DataFrame:
+        """New conversions with all bids and old conversions with new bids, as one join on a further key.
 
-    def _new_pairs(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """New conversions with all bids and old conversions with new bids, as one join on a further key."""
-        conversions = _union([_meeting(new, "all bids"), _meeting(old, "new bids")]).where(_is_conversion())
-        offers = _union([_meeting(self._offers(old.union(new)), "all bids"), _meeting(self._offers(new), "new bids")])
-        return matched_lines(salted_join(conversions.withColumnRenamed("text", "line"), offers, [*KEY_AND_HOUR, "meets"]))
+        Of the held lines, only the hours that an arrival of the other log can reach take part.
+        """
+        lags = range(self.lookback + 1)
+        served = {arrival.hour + lag for arrival in arrivals if arrival.log_name == BID_LOG for lag in lags}
+        searched = {arrival.hour - lag for arrival in arrivals if arrival.log_name == CONVERSION_LOG for lag in lags}
+        old_conversions, old_bids = (old.where(F.col("hour").isin(hours)) for hours in (served, searched))
+        conversions = _meeting(all_bids=_conversions(new), new_bids=_conversions(old_conversions))
+        bids = _meeting(all_bids=_bids(old_bids.union(new)), new_bids=_bids(new))
+        return matched_lines(range_join(conversions, with_served_hours(bids, self.lookback), ["uuid", "meets"]))
 
     def _unmatched(self, lines: DataFrame, last_hour: int) -> DataFrame:
         due = lines.where(F.col("hour") <= last_hour)
-        offered = self._offers(due).select(*KEY_AND_HOUR).distinct()
-        missing = lookup_join(due.where(_is_conversion()), offered, KEY_AND_HOUR, "left_anti")
-        return missing.select("pday", "phour", F.col("text").alias("line"))
+        offered = offer_bids(_bids(due), self.lookback).select(*KEY_AND_HOUR).distinct()
+        return lookup_join(_conversions(due), offered, KEY_AND_HOUR, "left_anti").select(*LINE_COLUMNS)
 
 
 def _classify(batch: DataFrame) -> DataFrame:
@@ -157,9 +160,17 @@ def _is_conversion() -> Column:
     return F.col("log_name") == CONVERSION_LOG
 
 
-def _meeting(rows: DataFrame, meets: str) -> DataFrame:
-    return rows.withColumn("meets", F.lit(meets))
+def _conversions(held: DataFrame) -> DataFrame:
+    return held.where(_is_conversion()).select(*KEY_AND_HOUR, "pday", "phour", F.col("text").alias("line"))
 
 
-def _union(frames) -> DataFrame:
+def _bids(held: DataFrame) -> DataFrame:
+    return held.where(~_is_conversion()).select("uuid", F.col("hour").alias("bid_hour"), F.col("text").alias("bid"))
+
+
+def _meeting(**sides: DataFrame) -> DataFrame:
+    return _union(rows.withColumn("meets", F.lit(name)) for name, rows in sides.items())
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

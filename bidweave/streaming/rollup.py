@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidweave.operators.rollup import ROLLUP_SCHEMA
-from bidweave.plans.rollup import upsert_rollup
-from bidweave.sources.upsert_table import UpsertTable
+from bidweave.operators.rollup import COLUMN_TYPES
+from bidweave.plans.rollup_upsert import running_rollup, upsert_rollup
 from bidweave.streaming.job import StreamJob
 
 
@@ -13,10 +12,10 @@ class RollupStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = UpsertTable(spark, f"{root}/rollup", ROLLUP_SCHEMA, "pday")
+        self.table = running_rollup(spark, f"{root}/rollup")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         upsert_rollup(self.table, batch, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(*COLUMN_TYPES)
