@@ -25,14 +25,20 @@ def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS,
     """
     spark = users.sparkSession
     users = materialize(users.where(F.size("tags") > 0).select("pyid", "tags"), "users")
-    if users.isEmpty():
-        overwrite_folder(no_rows(spark, MEANS_SCHEMA)).parquet(means_folder)
-        return no_rows(spark, SEGMENT_SCHEMA)
-
     hashed = HashingTF(inputCol="tags", outputCol="hashed", numFeatures=HASHED_FEATURES).transform(users)
     vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    model = KMeans(k=segments, predictionCol="segment", seed=seed).fit(vectors)
-    members = model.transform(vectors).select("pyid", "tags", "segment")
+    points = materialize(vectors.groupBy("features").count(), "points")
+
+    # Spark's k-means needs at least two centres, and no more than there are different points.
+    centres = min(segments, points.count())
+    if centres == 0:
+        overwrite_folder(no_rows(spark, MEANS_SCHEMA)).parquet(means_folder)
+        return no_rows(spark, SEGMENT_SCHEMA)
+    if centres == 1:
+        members = users.withColumn("segment", F.lit(0))
+    else:
+        model = KMeans(k=centres, weightCol="count", predictionCol="segment", seed=seed).fit(points)
+        members = model.transform(vectors).select("pyid", "tags", "segment")
     overwrite_folder(mean_vectors(members, "segment")).parquet(means_folder)
 
     measured = _with_distances(members, read_means(spark, means_folder))

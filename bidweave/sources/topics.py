@@ -49,7 +49,7 @@ class Topic:
     def send(self, lines: DataFrame) -> None:
         """Send every line. Like a topic, the folder keeps what was sent before."""
         if self.brokers:
-            self._messages(lines).write.format("kafka").mode("append").options(**self._kafka_options).save()
+            self._messages(lines).write.save(format="kafka", mode="append", **self._kafka_options)
         else:
             self._deliver(self._messages(lines), uuid.uuid4().hex)
 

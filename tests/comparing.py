@@ -3,10 +3,13 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidweave.sources.tables import SCHEMAS
 
@@ -31,6 +34,19 @@ def file_states(root: Path | str) -> dict[str, int]:
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task has."""
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in a folder."""
     database = duckdb.connect()

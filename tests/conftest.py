@@ -1,13 +1,16 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from bidweave.plans.match import MatchFolders
 from bidweave.session import build_session
+from bidweave.sources.topics import Topic
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +32,42 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def sample_tables() -> Path:
     """The folder that holds the sample tables in each size."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """In turn, a folder of sample tables, one of edge cases and one of tables without rows."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("sample_tables") / "sf0.001")
+    folder = tmp_path_factory.mktemp(request.param)
+    write_tables(spark, folder, awkward_tables() if request.param == "awkward" else {})
+    return str(folder)
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def folders(tmp_path: Path) -> MatchFolders:
+    """Fresh roots for the match."""
+    return MatchFolders.under(str(tmp_path))
+
+
+@pytest.fixture
+def topic(tmp_path: Path) -> Topic:
+    """A folder that stands in for the brokers."""
+    return Topic(folder=str(tmp_path / "topic"))
