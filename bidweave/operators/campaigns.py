@@ -76,6 +76,27 @@ def frequency_distribution(effects: DataFrame) -> DataFrame:
     )
 
 
+def person_reach(effects: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per campaign, the user ids and the persons that saw its ads, and how often a person did.
+
+    ``clusters`` is the result of ``identity.device_clusters``; a user who is not in it is one person.
+    """
+    return (
+        of_users(effects)
+        .where(F.col("imp") > 0)
+        .groupBy("pyid", CAMPAIGN)
+        .agg(total("imp"))
+        .join(clusters.select("pyid", "cluster_id"), "pyid", "left")
+        .groupBy(CAMPAIGN)
+        .agg(
+            total("imp"),
+            F.count("*").alias("users"),
+            F.count_distinct(F.coalesce("cluster_id", "pyid")).alias("persons"),
+        )
+        .withColumn("person_frequency", F.col("imp") / F.col("persons"))
+    )
+
+
 def spend_pacing(effects: DataFrame) -> DataFrame:
     """Each campaign's spend for all 24 hours of its active days: in the hour, that day and over 24 hours."""
     hour_of_day = F.col("phour").cast("int")

@@ -23,9 +23,10 @@ from bidweave.sources.workspace import materialize
 JOINED_PARTS = 200
 # Times of up to 13 digits all fall in one cell of 2**44.
 TIME_BITS = 44
-# By how many bits a pass refines the cells, with and without crowded keys. Both divide TIME_BITS.
+# By how many bits a pass refines the cells, with and without crowded keys. This bounds the distances
+# that one search has to sort.
 CELL_STEP_BITS = 4
-HISTOGRAM_STEP_BITS = 22
+HISTOGRAM_STEP_BITS = 11
 # Distances this close to the percentile stay in play. With 2, a pass needs no pair that an earlier one dropped.
 MARGIN = 2
 # Stands for the search that stays at distance 0 and so counts the negative differences.
@@ -71,7 +72,7 @@ def difference_percentiles(
     step = CELL_STEP_BITS if crowded else HISTOGRAM_STEP_BITS
     if crowded:
         left, right = [materialize(split_off(side, crowded, "left_semi"), "times") for side in (left, right)]
-    for shift in range(TIME_BITS - step, -1, -step):
+    for shift in reversed(range(0, TIME_BITS, step)):
         distances = _histogram_distances(histogram, searches, by, shift, step)
         if crowded:
             distances = distances.unionByName(_cell_distances(left, right, searches, on, by, shift, step))

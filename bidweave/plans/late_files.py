@@ -3,36 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidweave.functions.clock import hour_label, hour_number
-from bidweave.periods import parse_hour
-from bidweave.plans.match import HourReport, MatchFolders, MatchOptions, first_hour_in_time, match_hours
+from bidweave.functions.clock import folder_of, hour_number, hour_number_at
+from bidweave.periods import MATCH_DELAY_HOURS, parse_hour
+from bidweave.plans.match import HourReport, MatchFolders, MatchOptions, match_hours
+from bidweave.sources.hour_folders import HOUR_COLUMNS, hours_of
 
 
-def hours_with_late_files(
-    conversion_files: DataFrame, bid_files: DataFrame, options: MatchOptions = MatchOptions(), since: str | None = None
-) -> list[str]:
-    """The conversion hours that missed a file of their own, or of any bid folder in their lookback.
+def input_readiness(
+    conversion_files: DataFrame, bid_files: DataFrame, options: MatchOptions = MatchOptions()
+) -> DataFrame:
+    """Per conversion hour, when the last file that its match reads had landed (``ready_at``).
 
-    Takes log tables, or file listings from ``HourFolders.files``. With the hour ``since``, only files
-    that landed from then on count as missed.
+    ``needed_delay_hours`` is the fewest whole hours after the hour's start at which a run sees them all.
+    Takes log tables, or file listings from ``HourFolders.files``.
     """
 
     def last_landing(files: DataFrame, is_conversion: bool, first_lag: int, last_lag: int) -> DataFrame:
-        folder = files.groupBy("pday", "phour").agg(F.max("landed_at").alias("landed_at"))
+        folder = files.groupBy(*HOUR_COLUMNS).agg(F.max("landed_at").alias("landed_at"))
         served = F.explode(F.sequence(hour_number() + first_lag, hour_number() + last_lag))
         return folder.select(served.alias("hour"), "landed_at", F.lit(is_conversion).alias("is_conversion"))
 
-    missed = F.col("hour") < first_hour_in_time()
-    if since is not None:
-        missed &= F.col("landed_at") >= F.lit(parse_hour(since).isoformat()).cast("timestamp_ntz")
-    late = (
+    needed_delay = hour_number_at(F.col("ready_at")) + 1 - F.col("hour")
+    return (
         last_landing(conversion_files, True, 0, 0)
         .union(last_landing(bid_files, False, options.min_lag, options.lookback))
         .groupBy("hour")
-        .agg((F.bool_or("is_conversion") & F.bool_or(missed)).alias("late"))
-        .where("late")
+        .agg(F.bool_or("is_conversion").alias("has_conversions"), F.max("landed_at").alias("ready_at"))
+        .where("has_conversions")
+        .withColumns(folder_of(F.col("hour")))
+        .select(*HOUR_COLUMNS, "ready_at", needed_delay.alias("needed_delay_hours"))
     )
-    return sorted(hour for (hour,) in late.select(hour_label(F.col("hour"))).collect())
+
+
+def hours_with_late_files(
+    conversion_files: DataFrame, bid_files: DataFrame, options: MatchOptions = MatchOptions(), since: str | None = None
+) -> list[str]:
+    """The conversion hours that missed a file of their own, or of any bid folder in their lookback.
+
+    With the hour ``since``, only files that landed from then on count as missed.
+    """
+    late = input_readiness(conversion_files, bid_files, options).where(F.col("needed_delay_hours") > MATCH_DELAY_HOURS)
+    if since is not None:
+        late = late.where(F.col("ready_at") >= F.lit(parse_hour(since).isoformat()).cast("timestamp_ntz"))
+    return hours_of(late)
 
 
 def rerun_late_hours(

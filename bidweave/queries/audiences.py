@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidweave.operators import audiences
+from bidweave.operators.campaigns import person_reach
 from bidweave.operators.identity import device_clusters
 from bidweave.operators.logs import parse_bids
 from bidweave.plans.profiles import apply_days, profile_table
@@ -55,3 +56,8 @@ def client_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids linked through shared devices, directly or by chains."""
     return device_clusters(parse_bids(read_table(spark, data_dir, BID_LOG)))
+
+
+def campaign_person_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's reach and frequency in persons, so that ids which share devices count once."""
+    return person_reach(read_effects(spark, data_dir), user_device_clusters(spark, data_dir))

@@ -79,3 +79,10 @@ SELECT r.pyid, min(other) AS cluster_id, count(DISTINCT other) AS cluster_users,
        count(DISTINCT device_id) AS cluster_devices
 FROM reachable r JOIN uses u ON u.pyid = r.other GROUP BY r.pyid
 """
+
+CAMPAIGN_PERSON_REACH = f"""
+SELECT campaign_division_id, CAST(sum(imp) AS BIGINT) AS imp, count(DISTINCT pyid) AS users,
+       count(DISTINCT coalesce(cluster_id, pyid)) AS persons, sum(imp) / persons AS person_frequency
+FROM effect_base LEFT JOIN ({USER_DEVICE_CLUSTERS}) USING (pyid)
+WHERE pyid <> '' AND imp > 0 GROUP BY campaign_division_id
+"""

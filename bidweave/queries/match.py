@@ -11,7 +11,7 @@ from bidweave.operators import match, match_stats, requests
 from bidweave.operators.logs import parse_bids, parse_conversions
 from bidweave.plans import match as match_jobs
 from bidweave.plans import publish as publish_jobs
-from bidweave.plans.late_files import hours_with_late_files
+from bidweave.plans.late_files import hours_with_late_files, input_readiness
 from bidweave.plans.logs import lay_out_logs
 from bidweave.plans.match import MatchFolders, MatchOptions
 from bidweave.plans.retry import recovered_folders, retry_unmatched
@@ -63,6 +63,11 @@ def match_rerun_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each hour's match would have had to wait for all its files, to choose the schedule."""
+    return input_readiness(*read_logs(spark, data_dir)).drop("ready_at")
+
+
 def match_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve or refuse each match launch and count what its run yields."""
     return requests.serve_match_requests(read_table(spark, data_dir, "match_requests"), *read_logs(spark, data_dir))

@@ -41,6 +41,18 @@ SELECT pday, phour,
 FROM hours h
 """
 
+MATCH_INPUT_READINESS = f"""
+WITH {LOGS},
+hours AS (SELECT pday, phour, hour, max(landed_at) AS landed_at FROM conversion_lines GROUP BY ALL),
+ready AS (
+    SELECT h.pday, h.phour, max(greatest(h.landed_at, b.landed_at)) AS ready_at
+    FROM hours h LEFT JOIN bid_lines b ON h.hour - b.hour BETWEEN 0 AND 3 GROUP BY ALL
+)
+SELECT pday, phour,
+       CAST(date_diff('hour', strptime(pday || phour, '%Y%m%d%H'), ready_at) + 1 AS INT) AS needed_delay_hours
+FROM ready
+"""
+
 MATCH_RUN_REQUESTS = f"""
 WITH {LOGS},
 given AS (

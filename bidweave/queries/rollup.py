@@ -21,6 +21,11 @@ def effect_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.effect_rollup(read_effects(spark, data_dir))
 
 
+def effect_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollup's six sums without its tags, which leaves the widest column unread."""
+    return rollup.effect_sums(read_effects(spark, data_dir))
+
+
 def effect_rollup_day(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Run the daily job; returns the day as read back from its ORC folder."""
     root = new_folder(spark, "rollup")

@@ -20,6 +20,8 @@ def _rollup_in_partner_folders(rows: str) -> str:
 
 EFFECT_ROLLUP = _rollup("effect_base")
 
+EFFECT_SUMS = f"SELECT pyid, pday, phour, {', '.join(_PATH)}, sub_platform, {SUMS} FROM effect_base GROUP BY ALL"
+
 EFFECT_ROLLUP_DAY = _rollup_in_partner_folders("FROM effect_base WHERE pday = '20240229'")
 
 EFFECT_ROLLUP_BACKFILL = _rollup_in_partner_folders("FROM effect_base WHERE pday >= '20240226' AND pday < '20240304'")

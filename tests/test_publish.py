@@ -71,6 +71,19 @@ def test_a_failed_hour_sends_nothing_and_stops_no_other(spark, folders, topic):
     assert values(folders.matched.read(spark), "phour") == ["00", "01"]
 
 
+def test_a_watch_may_start_before_the_first_file_lands(spark, tmp_path, topic):
+    (tmp_path / "in").mkdir()
+    monitored = HourFolders(str(tmp_path / "in"))
+    watch = publish_writer(monitored.stream(spark), topic, str(tmp_path / "checkpoint")).start()
+    try:
+        watch.processAllAvailable()
+        monitored.replace(log(spark, [(NEXT, "a")]), [NEXT])
+        watch.processAllAvailable()
+    finally:
+        watch.stop()
+    assert bag(topic.delivered(spark), "pday", "phour", "value") == bag([("20240301", "01", "a")])
+
+
 def test_a_restarted_watch_sends_only_new_files(spark, tmp_path, topic):
     monitored = HourFolders(str(tmp_path / "in"))
 

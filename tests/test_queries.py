@@ -24,6 +24,7 @@ STATEMENTS = {
     match.match_hour: match_sql.MATCH_HOUR,
     match.match_backfill: match_sql.MATCH_BACKFILL,
     match.match_rerun_late_files: match_sql.MATCH_RERUN_LATE_FILES,
+    match.match_input_readiness: match_sql.MATCH_INPUT_READINESS,
     match.match_run_requests: match_sql.MATCH_RUN_REQUESTS,
     match.publish_hour: match_sql.PUBLISH_HOUR,
     match.match_then_publish: match_sql.MATCH_THEN_PUBLISH,
@@ -37,6 +38,7 @@ STATEMENTS = {
     match.lookback_sweep: match_sql.LOOKBACK_SWEEP,
     match.unmatched_reasons: match_sql.UNMATCHED_REASONS,
     rollup.effect_rollup: rollup_sql.EFFECT_ROLLUP,
+    rollup.effect_sums: rollup_sql.EFFECT_SUMS,
     rollup.effect_rollup_day: rollup_sql.EFFECT_ROLLUP_DAY,
     rollup.effect_rollup_backfill: rollup_sql.EFFECT_ROLLUP_BACKFILL,
     rollup.effect_rollup_restated_days: rollup_sql.EFFECT_ROLLUP_RESTATED_DAYS,
@@ -71,6 +73,7 @@ STATEMENTS = {
     audiences.tag_pair_affinity: audiences_sql.TAG_PAIR_AFFINITY,
     audiences.client_audience_overlap: audiences_sql.CLIENT_AUDIENCE_OVERLAP,
     audiences.user_device_clusters: audiences_sql.USER_DEVICE_CLUSTERS,
+    audiences.campaign_person_reach: audiences_sql.CAMPAIGN_PERSON_REACH,
     streams.stream_publish: streams_sql.ALL_MESSAGES,
     streams.stream_match: streams_sql.TIMELY_MATCH,
     streams.stream_effect_rollup: rollup_sql.EFFECT_ROLLUP,
