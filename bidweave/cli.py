@@ -105,7 +105,7 @@ def _folders(args: Namespace) -> MatchFolders:
 
 
 def _options(args: Namespace) -> MatchOptions:
-    return MatchOptions(args.lookback, not args.earlier_hours_only, args.slot_type, args.strict)
+    return MatchOptions(args.lookback, not args.earlier_hours_only, args.slot_type, args.strict, args.parse_tasks)
 
 
 def _report(hours: list[HourReport]) -> None:
@@ -124,6 +124,7 @@ def _match_arguments() -> ArgumentParser:
     shared.add_argument("--earlier-hours-only", action="store_true", help="leave out the bids of the hour itself")
     shared.add_argument("--slot-type", default=VIDEO, help="the slot type of the bids to match (%(default)s)")
     shared.add_argument("--strict", action="store_true", help="let one short line fail its hour")
+    shared.add_argument("--parse-tasks", type=int, help="deal the lines of a few huge files out to this many tasks")
     return shared
 
 

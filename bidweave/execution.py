@@ -20,11 +20,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable) -> list:
+def concurrently(spark: SparkSession, *actions: Callable, at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
     """Run independent actions side by side, so that the last tasks of one do not idle the cluster.
 
     Returns their results in order. A failure is raised once all actions have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -12,7 +12,7 @@ HASHED_FEATURES = 1 << 15
 
 
 def train_classifier(examples: DataFrame, label: str, folder: str, penalty: float) -> None:
-    """Learn the boolean ``label`` from the ``tokens`` column and save the model in ``folder``.
+    """Learn the boolean ``label`` from the ``tokens`` column and save the model in a new ``folder``.
 
     Features are not standardized, so the L2 ``penalty`` holds rare tokens closer to 0 than common ones.
     """
@@ -24,7 +24,7 @@ def train_classifier(examples: DataFrame, label: str, folder: str, penalty: floa
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
         LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(training).write().overwrite().save(folder)
+    Pipeline(stages=stages).fit(training).save(folder)
 
 
 def score(examples: DataFrame, folder: str) -> DataFrame:

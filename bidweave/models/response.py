@@ -29,7 +29,10 @@ def click_examples(effects: DataFrame) -> DataFrame:
 def completion_examples(conversions: DataFrame, bids: DataFrame) -> DataFrame:
     """One example per video bid: what was known when it was bought, and if it was watched to the end."""
     labelled = mark_completed(conversions, bids.select(*KEY_AND_BID_HOUR, "pday", "phour", *BID_FEATURES))
-    return labelled.select("pday", "phour", "uuid", "completed", F.array(*map(_token, BID_FEATURES)).alias("tokens"))
+    # An empty uuid, or the all-zero one of direct deals, changes the odds that any playback finds the bid.
+    labelled = labelled.withColumn("placeholder", F.when(F.col("uuid").rlike(r"\A0*\z"), F.col("uuid")))
+    tokens = F.array(*map(_token, [*BID_FEATURES, "placeholder"]))
+    return labelled.select("pday", "phour", "uuid", "completed", tokens.alias("tokens"))
 
 
 def predict_clicks(effects: DataFrame, cutoff_day: str, model_folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bidweave.models.tag_vectors import mean_vectors
 from bidweave.operators.skew import broadcast_or_salt
 from bidweave.sources.literals import no_rows
-from bidweave.sources.partitions import overwrite_folder
 from bidweave.sources.workspace import materialize
 
 SEGMENTS = 8
@@ -19,7 +18,7 @@ SEGMENT_SCHEMA = "pyid string, tag_count bigint, segment int, distance double"
 
 
 def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
-    """Divide the users with ``tags`` into segments and save each segment's mean.
+    """Divide the users with ``tags`` into segments and save each segment's mean in a new folder.
 
     ``distance`` is the squared distance from a user's vector to the mean of their segment.
     """
@@ -32,14 +31,14 @@ def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS,
     # Spark's k-means needs at least two centres, and no more than there are different points.
     centres = min(segments, points.count())
     if centres == 0:
-        overwrite_folder(no_rows(spark, MEANS_SCHEMA)).parquet(means_folder)
+        no_rows(spark, MEANS_SCHEMA).write.parquet(means_folder)
         return no_rows(spark, SEGMENT_SCHEMA)
     if centres == 1:
         members = users.withColumn("segment", F.lit(0))
     else:
         model = KMeans(k=centres, weightCol="count", predictionCol="segment", seed=seed).fit(points)
         members = model.transform(vectors).select("pyid", "tags", "segment")
-    overwrite_folder(mean_vectors(members, "segment")).parquet(means_folder)
+    mean_vectors(members, "segment").write.parquet(means_folder)
 
     measured = _with_distances(members, read_means(spark, means_folder))
     return measured.select("pyid", "tag_count", "segment", F.col("distances")[F.col("segment")].alias("distance"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from bidweave.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from bidweave.sources.files import Files
-from bidweave.sources.partitions import overwrite_folder
 
 # At most 3.2 stored bytes per key, and about one absent key in 120 passes.
 KEYS_PER_WORD = 5
@@ -40,8 +39,8 @@ class KeyFilter:
         return cls(words, Files(spark, folder).read_note("_filter.json")["size"])
 
     def save(self, folder: str) -> None:
-        """Store the filter in place of an earlier one."""
-        overwrite_folder(self.words.sortWithinPartitions("word")).parquet(folder)
+        """Store the filter in a new folder."""
+        self.words.sortWithinPartitions("word").write.parquet(folder)
         Files(self.words.sparkSession, folder).write_note("_filter.json", {"size": self.size})
 
     def keep(self, rows: DataFrame, key: str, max_broadcast_words: int = MAX_BROADCAST_ROWS) -> DataFrame:

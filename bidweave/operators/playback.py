@@ -73,7 +73,8 @@ def unconverted_bids(conversions: DataFrame, bids: DataFrame, lookback: int = DE
 
 def mark_completed(conversions: DataFrame, bids: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     """Each bid once, with whether it was watched to the end. Pass only the bid columns that are needed."""
-    completions = stages_reached(conversions.where(is_stage("completed")), lookback).select(*KEY_AND_BID_HOUR, "completed")
+    reached = stages_reached(conversions.where(is_stage("completed")), lookback)
+    completions = reached.select(*KEY_AND_BID_HOUR, "completed")
     return lookup_join(bids, completions, KEY_AND_BID_HOUR, "left").fillna(False, ["completed"])
 
 
@@ -101,7 +102,8 @@ def completion_lift(
     ``users`` has each user's ``tags``, as ``audiences.user_tags`` gives them.
     """
     shown = bids.where(F.col("pyid") != "").select(*KEY_AND_BID_HOUR, "pyid")
-    viewers = mark_completed(conversions, shown, lookback).groupBy("pyid").agg(F.bool_or("completed").alias("completed"))
+    marked = mark_completed(conversions, shown, lookback)
+    viewers = marked.groupBy("pyid").agg(F.bool_or("completed").alias("completed"))
     overall_share = viewers.select(F.avg(F.col("completed").cast("int"))).scalar()
     return (
         viewers.join(users, "pyid")

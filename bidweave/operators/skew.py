@@ -33,6 +33,9 @@ ROW_OVERHEAD_BYTES = 48
 # How many rows of one or two numbers fit in a broadcast.
 MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // ROW_OVERHEAD_BYTES
 
+PART = ("_left_part", "_right_part")
+PART_COUNTS = ("_left_parts", "_right_parts")
+
 
 class Cut(NamedTuple):
     """Into how many parts the left and the right rows of a heavy key are divided."""
@@ -46,7 +49,9 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key; ``how`` may also be ``left_semi`` or ``left_anti``."""
-    return join_in_parts(rows, table, on, how, cut_heavy_keys(rows, None, on, rows_per_task))
+    if cuts := cut_heavy_keys(rows, None, on, rows_per_task):
+        return _join(*_in_parts(rows, table, on, cuts), [*on, *PART], how).drop(*PART, *PART_COUNTS)
+    return _join(rows, table, on, how)
 
 
 def broadcast_or_salt(
@@ -118,27 +123,32 @@ def cut_heavy_keys(
 def join_in_parts(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, cuts: list[Cut], residual: Column | None = None
 ) -> DataFrame:
-    """Join so that every left part of a cut key meets every right part in a task of its own.
+    """An ``inner`` or ``left`` join in which the pairs of a cut key are formed part by part in many tasks.
 
     A ``residual`` condition must hold for all pairs of a key whose right side is cut.
     """
     if not cuts:
         return _join(left, right, on, how, residual)
+    left, right = _in_parts(left, right, on, cuts)
+    # A fixed number of tasks, since Spark would broadcast or merge inputs that are small but multiply.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = left.repartition(tasks, *on, *PART)
+    joined = _join(spread, right.withColumn("_found", F.lit(True)), [*on, *PART], how, residual)
+    # A key whose right side is cut does have right rows; a miss there is only an empty part.
+    return joined.where(F.col("_found") | (F.col("_right_parts") == 1)).drop("_found", *PART, *PART_COUNTS)
+
 
+def _in_parts(left: DataFrame, right: DataFrame, on: Sequence[str], cuts: list[Cut]) -> tuple[DataFrame, DataFrame]:
+    """Put each row into one part of its own side, and copy it to every part of the other side."""
     schema = f"{left.select(*on).schema.toDDL()}, _left_parts int, _right_parts int"
     parts = F.broadcast(literal_rows(left.sparkSession, [(*key, *counts) for key, *counts in cuts], schema))
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        cut = _join(rows, parts, on, "left").fillna(1, ["_left_parts", "_right_parts"])
+        cut = _join(rows, parts, on, "left").fillna(1, PART_COUNTS)
         in_own_part = cut.withColumn(f"_{own}_part", salt(F.col(f"_{own}_parts"), *rows.columns))
         return in_own_part.withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)))
 
-    placed_right = place(right, "right", "left").drop("_left_parts", "_right_parts").withColumn("_found", F.lit(True))
-    joined = _join(place(left, "left", "right"), placed_right, [*on, "_left_part", "_right_part"], how, residual)
-    if how == "left":
-        # A key whose right side is cut does have right rows; a miss there is only an empty part.
-        joined = joined.where(F.col("_found") | (F.col("_right_parts") == 1))
-    return joined.drop("_left_part", "_right_part", "_left_parts", "_right_parts", "_found")
+    return place(left, "left", "right"), place(right, "right", "left").drop(*PART_COUNTS)
 
 
 def _cut(key: tuple, left_rows: int, right_rows: int, rows_per_task: int) -> Cut:

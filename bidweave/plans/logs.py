@@ -1,5 +1,8 @@
 """Jobs that turn raw log lines into typed tables, or into a cleaner log."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +10,9 @@ from bidweave.execution import concurrently
 from bidweave.functions.clock import folder_of, hour_number
 from bidweave.operators.logs import accepted, decode_bids, decode_conversions, rejected
 from bidweave.plans.match import MatchFolders
-from bidweave.sources.hour_folders import bid_folders
-from bidweave.sources.partitions import overwrite_folder
+from bidweave.sources.files import read_folder
+from bidweave.sources.hour_folders import HourFolders, bid_folders, hours_of
+from bidweave.sources.partitions import overwrite_partitions
 from bidweave.sources.quarantine import Quarantine
 from bidweave.sources.tables import BID_LOG, CONVERSION_LOG
 from bidweave.sources.workspace import materialize
@@ -30,52 +34,57 @@ BID_TABLE = [
 
 
 def lay_out_logs(conversion_log: DataFrame, bid_log: DataFrame, folders: MatchFolders) -> None:
-    """Export two log tables as the compressed hour folders that the match reads."""
-    concurrently(
-        conversion_log.sparkSession,
-        lambda: folders.conversions.replace_all(conversion_log),
-        lambda: folders.bids.replace_all(bid_log),
-    )
+    """Add the lines of two log tables, as compressed files, to the hour folders that the match reads."""
+    writes = partial(folders.conversions.add, conversion_log), partial(folders.bids.add, bid_log)
+    # Two writes to one root would share Spark's staging folder.
+    one_root = folders.conversion_root.rstrip("/") == folders.bid_root.rstrip("/")
+    concurrently(conversion_log.sparkSession, *writes, at_once=1 if one_root else len(writes))
 
 
 def write_conversion_table(log: DataFrame, root: str, quarantine: Quarantine) -> DataFrame:
-    """Replace the typed conversion table, set the short lines aside, and return the table."""
+    """Replace the log's days in the typed conversion table, set the short lines aside, and return the table."""
     decoded = decode_conversions(log).withColumnRenamed("uuid", "bid_uuid")
-    return _write_typed(decoded, CONVERSION_LOG, CONVERSION_TABLE, root, quarantine)
+    return _write_typed(decoded, CONVERSION_TABLE, root, partial(_set_aside, log, decoded, CONVERSION_LOG, quarantine))
 
 
 def write_bid_table(log: DataFrame, root: str, quarantine: Quarantine) -> DataFrame:
-    """Replace the typed bid table, set the short lines aside, and return the table."""
-    return _write_typed(decode_bids(log), BID_LOG, BID_TABLE, root, quarantine)
+    """Replace the log's days in the typed bid table, set the short lines aside, and return the table."""
+    decoded = decode_bids(log)
+    return _write_typed(decoded, BID_TABLE, root, partial(_set_aside, log, decoded, BID_LOG, quarantine))
 
 
 def quarantine_short_lines(conversion_log: DataFrame, bid_log: DataFrame, quarantine: Quarantine) -> None:
-    """Replace the quarantine with the short lines of both logs."""
+    """Replace the quarantine of both logs' hours with their short lines."""
     concurrently(
         conversion_log.sparkSession,
-        lambda: quarantine.replace(CONVERSION_LOG, rejected(decode_conversions(conversion_log))),
-        lambda: quarantine.replace(BID_LOG, rejected(decode_bids(bid_log))),
+        partial(_set_aside, conversion_log, decode_conversions(conversion_log), CONVERSION_LOG, quarantine),
+        partial(_set_aside, bid_log, decode_bids(bid_log), BID_LOG, quarantine),
     )
 
 
 def compact_bid_log(log: DataFrame, root: str) -> DataFrame:
-    """Write the bid log under ``root`` with each line once, in the first hour that held it.
+    """Make the hour folders under ``root`` hold each line of the bid log once, in the first hour that had it.
 
     Returns the kept lines with the number of ``copies`` that each had.
     """
+    spark, compact = log.sparkSession, bid_folders(root)
+    stored = compact.hours(spark)
+    if stored and not HourFolders(root).files(spark).where(~F.col("file_name").startswith(compact.prefix)).isEmpty():
+        raise ValueError(f"the hour folders under {root} would be replaced, but they also hold other files than bids")
+
     distinct = log.groupBy("line").agg(F.min(hour_number()).alias("hour"), F.count("*").alias("copies"))
     kept = distinct.withColumns(folder_of(F.col("hour"))).select("pday", "phour", "line", "copies")
     kept = materialize(kept, "distinct-bids")
-    bid_folders(root).replace_all(kept)
+    compact.replace(kept, stored)
     return kept
 
 
-def _write_typed(decoded: DataFrame, log_name: str, columns: list[str], root: str, quarantine: Quarantine) -> DataFrame:
+def _set_aside(log: DataFrame, decoded: DataFrame, log_name: str, quarantine: Quarantine) -> None:
+    quarantine.replace(log_name, rejected(decoded), hours_of(log))
+
+
+def _write_typed(decoded: DataFrame, columns: list[str], root: str, set_aside: Callable[[], None]) -> DataFrame:
     spark = decoded.sparkSession
     table = accepted(decoded).select("pday", "phour", *columns)
-    concurrently(
-        spark,
-        lambda: overwrite_folder(table).partitionBy("pday").parquet(root),
-        lambda: quarantine.replace(log_name, rejected(decoded)),
-    )
-    return spark.read.schema(table.schema).parquet(root).select(*table.columns)
+    concurrently(spark, lambda: overwrite_partitions(table).partitionBy("pday").parquet(root), set_aside)
+    return read_folder(spark, root, table.schema.toDDL()).select(*table.columns)

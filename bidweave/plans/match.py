@@ -71,12 +71,17 @@ class MatchFolders:
 
 @dataclass(frozen=True)
 class MatchOptions:
-    """Which bids a run considers, and whether a short line fails its hour (``strict``) or is only set aside."""
+    """Which bids a run considers, and whether a short line fails its hour (``strict``) or is only set aside.
+
+    A compressed file is read by one task. Where a log comes in a few huge files, ``parse_tasks`` deals
+    the lines out to that many tasks before they are parsed, at the price of a shuffle.
+    """
 
     lookback: int = DEFAULT_LOOKBACK
     include_current_hour: bool = True
     slot_type: str = VIDEO
     strict: bool = False
+    parse_tasks: int | None = None
 
     def __post_init__(self):
         check_lookback(self.lookback, self.min_lag)
@@ -122,6 +127,8 @@ def match_hours(
 ) -> list[HourReport]:
     """Match any set of hours in one pass that reads each needed file once."""
     logs = folders.conversions.read(spark, hours), folders.bids.read(spark, options.bid_hours(hours))
+    if options.parse_tasks:
+        logs = [log.repartition(options.parse_tasks) for log in logs]
     return match_logs(*logs, folders, hours, options)
 
 

@@ -45,7 +45,8 @@ counted AS (
     FROM audiences JOIN user_keys USING (pyid) JOIN key_sizes USING (tag_key) GROUP BY ALL HAVING holders >= 5
 )
 SELECT client_id,
-       CAST(row_number() OVER (PARTITION BY client_id ORDER BY holders / n DESC, holders DESC, tag_key) AS INT) AS tag_rank,
+       CAST(row_number() OVER (PARTITION BY client_id ORDER BY holders / n DESC, holders DESC, tag_key) AS INT)
+           AS tag_rank,
        tag_key, holders AS users, (holders / members) / (n / (SELECT count(*) FROM users)) AS lift
 FROM counted QUALIFY tag_rank <= 10
 """

@@ -78,8 +78,10 @@ counted AS (
     FROM effect_base GROUP BY ALL
 )
 SELECT coalesce(l.pday, e.pday) AS pday, coalesce(l.phour, e.phour) AS phour,
-       coalesce(l.partner_id, e.partner_id) AS partner_id, coalesce(l.imp, 0) AS log_imp, coalesce(e.imp, 0) AS effect_imp,
-       CAST(coalesce(l.cost, 0) AS DECIMAL(28, 2)) AS log_cost, CAST(coalesce(e.cost, 0) AS DECIMAL(28, 2)) AS effect_cost,
+       coalesce(l.partner_id, e.partner_id) AS partner_id,
+       coalesce(l.imp, 0) AS log_imp, coalesce(e.imp, 0) AS effect_imp,
+       CAST(coalesce(l.cost, 0) AS DECIMAL(28, 2)) AS log_cost,
+       CAST(coalesce(e.cost, 0) AS DECIMAL(28, 2)) AS effect_cost,
        CASE WHEN e.pday IS NULL THEN 'log_only' WHEN l.pday IS NULL THEN 'effect_only'
             WHEN l.imp = e.imp AND l.cost = e.cost THEN 'equal' ELSE 'different' END AS status
 FROM logged l FULL JOIN counted e

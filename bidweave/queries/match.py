@@ -76,7 +76,7 @@ def match_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_hour(spark: SparkSession, data_dir: str, hour: str = HOUR) -> DataFrame:
     """Send one hour's folder of the conversion log; returns the delivered messages."""
     monitored = HourFolders(new_folder(spark, "monitored"))
-    monitored.replace_all(read_table(spark, data_dir, CONVERSION_LOG))
+    monitored.add(read_table(spark, data_dir, CONVERSION_LOG))
     topic = Topic(folder=new_folder(spark, "topic"))
     publish_jobs.publish_hour(spark, hour, monitored.root, topic)
     return topic.delivered(spark).select(*MESSAGE_COLUMNS)

@@ -121,7 +121,8 @@ FROM (SELECT DISTINCT pday || phour AS ptime, hour, uuid FROM conversions) c JOI
 
 MATCH_LATEST_BID = f"""
 WITH {LOGS}, numbered AS (SELECT *, row_number() OVER () AS id FROM conversions)
-SELECT c.pday, c.phour, c.line, count(b.bid) OVER (PARTITION BY c.id) AS candidates, b.pday || b.phour AS bid_hour, b.bid
+SELECT c.pday, c.phour, c.line, count(b.bid) OVER (PARTITION BY c.id) AS candidates,
+       b.pday || b.phour AS bid_hour, b.bid
 FROM numbered c LEFT JOIN video_bids b ON {MATCHES}
 QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY b.hour DESC, b.bid_ms DESC NULLS LAST, b.bid DESC) = 1
 """

@@ -25,7 +25,9 @@ clickers AS (
     FROM (SELECT DISTINCT client_id, pyid FROM effect_base WHERE click > 0 AND client_id IS NOT NULL)
     WHERE pyid IN (SELECT pyid FROM weights)
 ),
-profiles AS (SELECT client_id, tag_key, sum(weight / members) AS share FROM clickers JOIN weights USING (pyid) GROUP BY ALL),
+profiles AS (
+    SELECT client_id, tag_key, sum(weight / members) AS share FROM clickers JOIN weights USING (pyid) GROUP BY ALL
+),
 scores AS (
     SELECT client_id, pyid, round(sum(share * weight), 9) AS similarity
     FROM profiles JOIN weights USING (tag_key) GROUP BY ALL

@@ -107,10 +107,13 @@ FROM per_user WHERE frequency >= 1 GROUP BY campaign_division_id, frequency
 """
 
 CAMPAIGN_SPEND_PACING = f"""
-WITH spent AS (SELECT campaign_division_id, pday, {HOUR} AS hour, sum(total_cost) AS cost FROM effect_base GROUP BY ALL),
+WITH spent AS (
+    SELECT campaign_division_id, pday, {HOUR} AS hour, sum(total_cost) AS cost FROM effect_base GROUP BY ALL
+),
+active AS (SELECT DISTINCT campaign_division_id, pday FROM spent),
 grid AS (
     SELECT *, {HOUR} AS hour
-    FROM (SELECT *, printf('%02d', unnest(range(24))) AS phour FROM (SELECT DISTINCT campaign_division_id, pday FROM spent))
+    FROM (SELECT *, printf('%02d', unnest(range(24))) AS phour FROM active)
 )
 SELECT g.campaign_division_id, g.pday, g.phour,
        CAST(coalesce(sum(cost) FILTER (s.hour = g.hour), 0) AS DECIMAL(28, 2)) AS hour_cost,

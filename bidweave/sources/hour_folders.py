@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
 from bidweave.periods import parse_hour
 from bidweave.sources.files import Files
 from bidweave.sources.literals import no_rows
-from bidweave.sources.partitions import overwrite_folder, replace_partitions
+from bidweave.sources.partitions import replace_partitions
 from bidweave.sources.tables import LOG_SCHEMA
 
 HOUR_COLUMNS = ("pday", "phour")
@@ -97,16 +97,10 @@ class HourFolders:
         partitions = hour_partitions(hours)
         replace_partitions(self._by_file(lines), self.root, HOUR_COLUMNS, partitions, "text", self._write_options())
 
-    def replace_all(self, lines: DataFrame) -> None:
-        """Make ``lines`` the whole content of the tree."""
-        self._save(overwrite_folder(self._by_file(lines)))
-
     def add(self, lines: DataFrame) -> None:
         """Put ``lines`` into new files beside the existing ones, as a collector does."""
-        self._save(self._by_file(lines).write.mode("append"))
-
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.partitionBy(*HOUR_COLUMNS).options(**self._write_options()).text(self.root)
+        writer = self._by_file(lines).write.mode("append").partitionBy(*HOUR_COLUMNS)
+        writer.options(**self._write_options()).text(self.root)
 
     def _read_options(self, spark: SparkSession) -> dict[str, str]:
         # The last codec named for an ending wins, so one that the cluster has installed takes precedence.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidweave.sources.files import read_folder
 from bidweave.sources.hour_folders import HOUR_COLUMNS, hour_partitions
-from bidweave.sources.partitions import overwrite_folder, replace_partitions
+from bidweave.sources.partitions import replace_partitions
 
 REJECT_COLUMNS = ("pday", "phour", "file_name", "reason", "line")
 
@@ -20,14 +20,10 @@ class Quarantine:
 
     root: str
 
-    def replace(self, log_name: str, rejects: DataFrame, hours: list[str] | None = None) -> None:
-        """Store the rejects of ``hours`` (default: of the whole log) in place of earlier ones."""
+    def replace(self, log_name: str, rejects: DataFrame, hours: list[str]) -> None:
+        """Store the rejects of ``hours`` in place of earlier ones."""
         rows = rejects.select(*REJECT_COLUMNS).hint("rebalance", *HOUR_COLUMNS)
-        folder = f"{self.root}/log_name={log_name}"
-        if hours is None:
-            overwrite_folder(rows).partitionBy(*HOUR_COLUMNS).parquet(folder)
-        else:
-            replace_partitions(rows, folder, HOUR_COLUMNS, hour_partitions(hours), "parquet")
+        replace_partitions(rows, f"{self.root}/log_name={log_name}", HOUR_COLUMNS, hour_partitions(hours), "parquet")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored reject, with the name of its log."""

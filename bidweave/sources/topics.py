@@ -44,7 +44,8 @@ class Topic:
             return spark.conf.get(f"{SETTING_PREFIX}.{name}", None)
 
         producers = setting("maxProducers")
-        return cls(setting("topic") or DEFAULT_TOPIC, setting("brokers"), setting("folder"), producers and int(producers))
+        name = setting("topic") or DEFAULT_TOPIC
+        return cls(name, setting("brokers"), setting("folder"), int(producers) if producers else None)
 
     def send(self, lines: DataFrame) -> None:
         """Send every line. Like a topic, the folder keeps what was sent before."""

@@ -20,6 +20,7 @@ TOKENS = [
 ]
 TIMES = ["", "soon", "1709251200", " 709251200000", "١٧٠٩٢٥١٢٠٠٠٠٠", "0000000000001", "9999999999999"]
 PRICES = ["", "0", "12", "007", "999999999", "1000000000", "-5", "1.5", " 3", "${PRICE}"]
+DAYS = ["20240225", "20240228", "20240229", "20240301", "20240303", "20240304"]
 HOURS = [shift_hour(HOUR, lag) for lag in (-26, -25, -24, -5, -4, -3, -1, 0, 0, 1, 3, 24, 25, 70)]
 # In the other hours no line is cut, so that a strict run has something to publish.
 DAMAGED_HOURS = {shift_hour(HOUR, -3), HOUR}
@@ -42,10 +43,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {
         CONVERSION_LOG: rows(_log_row, 500, _conversion),
         BID_LOG: rows(_log_row, 400, _impression),
-        "effect_base": rows(_effect_row, 1500, ["20240225", "20240228", "20240229", "20240301", "20240303", "20240304"]),
+        "effect_base": rows(_effect_row, 1500, DAYS),
         "effect_restated": rows(_effect_row, 12, ["20240229", "20240310"]),
         "match_requests": _requests(
-            [None, "", HOUR, f"{HOUR}\n", "2024030201", "2024030124", "2023022900", "20240301", "1999123123", "٢٠٢٤٠٣٠١٠٠"],
+            [None, "", HOUR, f"{HOUR}\n", "2024030201", "2024030124", "2023022900", "20240301", "1999123123", "٢" * 10],
             [None, "", "0", "02", "23", "99", "100", "-1", " 2"],
         ),
         "rollup_requests": _requests(*[[None, "", "20240228", "20240229", "20240305", "20240230", "2024-3-1"]] * 2),

@@ -73,7 +73,7 @@ def log(spark: SparkSession, lines: Iterable[tuple]) -> DataFrame:
 
 
 def lay_out(spark: SparkSession, folders: MatchFolders, conversions: Iterable[tuple], bids: Iterable[tuple]) -> None:
-    """Make conversion lines and bids, each given behind its hour, the whole content of the log folders."""
+    """Add conversion lines and bids, each given behind its hour, to the log folders."""
     lay_out_logs(log(spark, conversions), log(spark, [(hour, impression(text)) for hour, text in bids]), folders)
 
 
@@ -92,4 +92,5 @@ def effects(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 def clean_keys(*texts: str | None) -> list[str]:
     """The sorted clean keys of tag texts, by the plain wording of the rule."""
     keys = {token.partition("=")[0] for text in texts for token in (text or "").split(",")}
-    return sorted(key for key in keys if max(key, default=" ") > " " and "''" not in key and not set(key) & set(".$#|:"))
+    not_blank = (key for key in keys if max(key, default=" ") > " ")
+    return sorted(key for key in not_blank if "''" not in key and not set(key) & set(".$#|:"))

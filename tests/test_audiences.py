@@ -27,7 +27,8 @@ def test_shared_users_equal_the_count_of_all_pairs(spark, min_users, strip_items
     pairs = Counter(pair for items in sets for pair in combinations(items, 2))
     expected = [(a, b, sizes[a], sizes[b], both) for (a, b), both in pairs.items() if both >= min_users]
 
-    users = literal_rows(spark, [(str(pyid), items) for pyid, items in enumerate(sets)], "pyid string, tags array<string>")
+    rows = [(str(pyid), items) for pyid, items in enumerate(sets)]
+    users = literal_rows(spark, rows, "pyid string, tags array<string>")
     assert bag(shared_users(users, "tags", min_users, strip_items)) == bag(expected)
 
 
@@ -54,7 +55,7 @@ def test_clusters_follow_chains_and_hubs(spark, settle_links):
 
 def test_each_day_enters_the_profiles_once_in_any_order(spark, tmp_path):
     days = {"20240228": "a,b", "20240229": "a=1,a", "20240301": "a,c"}
-    rows = effects(spark, [{"pday": pday, "pyid": pyid, "pytags": tags} for pday, tags in days.items() for pyid in ("u", "")])
+    rows = effects(spark, [{"pday": pday, "pyid": pyid, "pytags": days[pday]} for pday in days for pyid in ("u", "")])
     table = profile_table(spark, str(tmp_path))
     first, second, third = days
 
@@ -62,4 +63,5 @@ def test_each_day_enters_the_profiles_once_in_any_order(spark, tmp_path):
     with stopped_at(upsert_table, "no_rows"):
         apply_days(table, rows, [third])
     assert apply_days(table, rows, [third, first, first, second]) == [first]
-    assert bag(table.read()) == bag([("u", "a", first, third, 3), ("u", "b", first, first, 1), ("u", "c", third, third, 1)])
+    expected = [("u", "a", first, third, 3), ("u", "b", first, first, 1), ("u", "c", third, third, 1)]
+    assert bag(table.read()) == bag(expected)

@@ -1,6 +1,8 @@
 """Percentiles of time differences against the sorted list of all pairs."""
 
+from bisect import bisect_left
 from collections import defaultdict
+from math import ceil
 from random import Random
 
 import pytest
@@ -13,14 +15,18 @@ PERCENTS = (1, 50, 99, 100)
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"rows_per_task": 100}, {"rows_per_task": 100, "joined_parts": 0}], ids=["plain", "salted", "searched"]
+    "limits",
+    [{}, {"rows_per_task": 100}, {"rows_per_task": 100, "joined_parts": 0}],
+    ids=["plain", "salted", "searched"],
 )
 def test_percentiles_equal_those_of_all_pairs(spark, limits):
     random = Random(3)
 
     def time() -> int | None:
         spread = random.choice([3, 3, 1000, 10**7])
-        return random.choice([None, 0, 10**13 - 1]) if random.random() < 0.1 else 2**40 + random.randint(-spread, spread)
+        if random.random() < 0.1:
+            return random.choice([None, 0, 10**13 - 1])
+        return 2**40 + random.randint(-spread, spread)
 
     keys = ["crowded"] * 70 + [""] * 30 + ["a", "b", "c", None] * 3
     left = [(key, time()) for key in keys + ["left only"] * 150]
@@ -33,11 +39,14 @@ def test_percentiles_equal_those_of_all_pairs(spark, limits):
             if key == other and None not in (key, group, left_time, right_time):
                 differences[group].append(left_time - right_time)
     expected = [
-        (group, len(found), sum(value < 0 for value in found), *(found[-(-len(found) * p // 100) - 1] for p in PERCENTS))
+        (group, len(found), bisect_left(found, 0), *(found[ceil(len(found) * p / 100) - 1] for p in PERCENTS))
         for group, found in ((group, sorted(found)) for group, found in differences.items())
     ]
 
-    sides = literal_rows(spark, left, "key string, time long"), literal_rows(spark, right, "key string, by string, time long")
+    sides = (
+        literal_rows(spark, left, "key string, time long"),
+        literal_rows(spark, right, "key string, by string, time long"),
+    )
     assert bag(difference_percentiles(*sides, ["key"], "by", PERCENTS, **limits)) == bag(expected)
 
 
@@ -46,4 +55,5 @@ def test_ten_billion_pairs_are_never_formed(spark):
     left = spark.range(n).selectExpr("'' AS key", "id + 7 AS time")
     right = spark.range(n).selectExpr("'' AS key", "'web' AS by", "id AS time")
     negative = (n - 8) * (n - 7) // 2
-    assert bag(difference_percentiles(left, right, ["key"], "by", [50, 100])) == bag([("web", n * n, negative, 7, n + 6)])
+    percentiles = difference_percentiles(left, right, ["key"], "by", [50, 100])
+    assert bag(percentiles) == bag([("web", n * n, negative, 7, n + 6)])

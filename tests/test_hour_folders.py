@@ -16,7 +16,7 @@ LINES = ["", "", " padded\t", 'a"b\\c', "\x00\x01\x02\x03", "周末 \x85", "x"
 @pytest.mark.parametrize(("compression", "suffix"), [("none", ".txt"), ("gzip", ".gz"), ("lzo", ".lzo")])
 def test_lines_come_back_unchanged(spark, tmp_path, compression, suffix):
     store = HourFolders(str(tmp_path / "log"), "vcvr", suffix, compression)
-    store.replace_all(log(spark, [(NEXT, line) for line in LINES]))
+    store.add(log(spark, [(NEXT, line) for line in LINES]))
     assert bag(store.read(spark), "pday", "phour", "line") == bag(("20240301", "08", line) for line in LINES)
 
 
@@ -39,7 +39,7 @@ def test_only_the_named_hours_and_files_are_opened(spark, tmp_path):
 def test_whole_days_and_single_hours_are_read_together(spark, tmp_path):
     store = HourFolders(str(tmp_path / "log"))
     hours = ["2024022922", "2024022923", HOUR, "2024030123", "2024030200"]
-    store.replace_all(log(spark, zip(hours, hours)))
+    store.add(log(spark, zip(hours, hours)))
     read = store.read(spark, hours_between(hours[1], hours[3]))
     assert store.hours(spark) == hours
     assert bag(read, "pday", "phour", "line") == bag((hour[:8], hour[8:], hour) for hour in hours[1:4])

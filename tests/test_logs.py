@@ -1,8 +1,10 @@
 """Decoding log lines by position. The cut and malformed lines are made up."""
 
+import pytest
+
 from bidweave.operators.logs import decode_bids, decode_conversions, parse_video_bids
 from bidweave.plans.logs import compact_bid_log, write_bid_table, write_conversion_table
-from bidweave.sources.hour_folders import bid_folders
+from bidweave.sources.hour_folders import bid_folders, conversion_folders
 from bidweave.sources.quarantine import Quarantine
 from tests.comparing import bag, values
 from tests.rows import HOUR, bid, conversion, impression, log
@@ -43,7 +45,7 @@ def test_only_the_exact_slot_type_is_video(spark):
 
 
 def test_numbers_are_plain_ascii_digits(spark):
-    prices = {"007": 7, "999999999": 999999999, "1000000000": None, "-1": None, " 1": None, "1.0": None, "٣": None, "": None}
+    prices = {"007": 7, "999999999": 999999999, **dict.fromkeys(["1000000000", "-1", " 1", "1.0", "٣", ""])}
     decoded = decode_bids(in_one_hour(spark, [impression(bid(price, price=price)) for price in prices]))
     assert dict(decoded.select("uuid", "paid_price").collect()) == prices
 
@@ -66,3 +68,11 @@ def test_compaction_replaces_its_output_with_a_readable_log(spark, tmp_path):
 
     assert bag(kept) == bag([("20240229", "23", "a", 3), ("20240301", "00", "A", 1), ("20240301", "00", "", 1)])
     assert bag(bid_folders(root, ".gz").read(spark), "pday", "phour", "line") == bag(kept.drop("copies"))
+
+
+def test_compaction_refuses_a_root_that_holds_another_log(spark, tmp_path):
+    conversions = conversion_folders(str(tmp_path))
+    conversions.add(log(spark, [(HOUR, "kept")]))
+    with pytest.raises(ValueError, match="other files"):
+        compact_bid_log(log(spark, [(HOUR, "a")]), str(tmp_path))
+    assert values(conversions.read(spark)) == ["kept"]

@@ -44,13 +44,12 @@ def test_an_hour_is_matched_and_its_short_lines_are_set_aside(spark, folders):
     )
 
 
-def test_a_rerun_replaces_the_hour_even_with_nothing(spark, folders):
-    others = [(NEXT, conversion("a"))]
-    lay_out(spark, folders, [(HOUR, conversion("a")), (HOUR, conversion("b")), (HOUR, ""), *others], [(HOUR, bid("a"))])
+def test_a_rerun_replaces_the_hour_even_with_nothing(spark, folders, tmp_path):
+    conversions = [(HOUR, conversion("a")), (HOUR, conversion("b")), (HOUR, ""), (NEXT, conversion("a"))]
+    lay_out(spark, folders, conversions, [(HOUR, bid("a"))])
     match_backfill(spark, folders)
 
-    lay_out(spark, folders, others, [])
-    match_hour(spark, folders, HOUR)
+    match_hour(spark, replace(folders, conversion_root=str(tmp_path / "no conversions")), HOUR)
     assert output(spark, folders) == (bag([("01", pair("a"))]), bag([]))
     assert folders.quarantine.read(spark).isEmpty()
 
@@ -62,6 +61,12 @@ def test_options_choose_the_bids(spark, folders):
     assert values(folders.matched.read(spark)) == [enriched(conversion("a"), bid("a", "banner"))]
 
 
+def test_the_logs_may_share_a_root_and_be_dealt_out(spark, folders):
+    shared = replace(folders, bid_root=folders.conversion_root)
+    lay_out(spark, shared, [(HOUR, conversion("a"))] * 50, [(HOUR, bid("a"))])
+    assert match_hour(spark, shared, HOUR, MatchOptions(parse_tasks=4)) == HourReport(HOUR, 50, 0, 0, False, 50, 0)
+
+
 def test_a_strict_failure_keeps_the_old_output(spark, folders):
     lay_out(spark, folders, [(HOUR, conversion("a")), (HOUR, conversion("b"))], [(HOUR, bid("a")), (BEFORE, "cut")])
     match_hour(spark, folders, HOUR)

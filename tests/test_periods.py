@@ -11,7 +11,8 @@ from bidweave.sources.literals import literal_rows
 from tests.comparing import bag
 from tests.rows import after, log
 
-NOT_HOURS = ["", "20240301", "20240301000", "2024030124", "2023022900", "0000010100", " 024030100", "2024030100\n", "٢" * 10]
+MISWRITTEN = ["", "20240301", "20240301000", " 024030100", "2024030100\n", "٢" * 10]
+NOT_HOURS = [*MISWRITTEN, "2024030124", "2023022900", "0000010100"]
 
 
 def test_lookback_crosses_a_leap_day_and_a_year():

@@ -97,4 +97,5 @@ def test_a_restarted_watch_sends_only_new_files(spark, tmp_path, topic):
         watch()
     watch()
     watch()
-    assert bag(topic.delivered(spark), "phour", "value") == bag([("01", "a"), ("01", "a"), ("01", ""), ("05", "years late")])
+    expected = [("01", "a"), ("01", "a"), ("01", ""), ("05", "years late")]
+    assert bag(topic.delivered(spark), "phour", "value") == bag(expected)

@@ -26,7 +26,8 @@ def root(tmp_path) -> str:
 
 @pytest.fixture
 def three_days(spark):
-    return effects(spark, [{"pday": pday, "partner_id": partner, "imp": 1} for pday in DAYS for partner in ("007", "b")])
+    partners = ("007", "b")
+    return effects(spark, [{"pday": pday, "partner_id": partner, "imp": 1} for pday in DAYS for partner in partners])
 
 
 def stored(spark, root):
@@ -112,7 +113,12 @@ def test_a_stopped_and_repeated_merge_adds_nothing_twice(spark, root, stop):
 
     assert file_states(f"{table.data}/pday={DAYS[0]}") == untouched
     assert bag(with_merge_actions(table.read()), "pyid", "imp", "pytags", "merge_action") == bag(
-        [("both", 2, "a,b", "updated"), ("timely", 1, "", "kept"), ("earlier", None, "", "kept"), ("late", 3, "", "inserted")]
+        [
+            ("both", 2, "a,b", "updated"),
+            ("timely", 1, "", "kept"),
+            ("earlier", None, "", "kept"),
+            ("late", 3, "", "inserted"),
+        ]
     )
 
 
@@ -129,4 +135,5 @@ def test_refilling_a_catalog_table_replaces_only_the_days_in_the_source(spark, t
 
     table = spark.table(target)
     assert values(table, "pday") == sorted(DAYS * 2)
-    assert bag(table.where("pday = '20240229'"), "partner_id", "imp", "pytags") == bag([("", 100_000, "a,b"), (None, 5, "")])
+    refilled = table.where("pday = '20240229'")
+    assert bag(refilled, "partner_id", "imp", "pytags") == bag([("", 100_000, "a,b"), (None, 5, "")])

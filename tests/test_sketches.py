@@ -30,12 +30,13 @@ def test_the_prefilter_keeps_every_wanted_bid_and_few_others(spark, data_dir):
 @pytest.mark.parametrize("max_broadcast_words", [0, 1_000_000])
 def test_a_stored_filter_is_small_and_selective(spark, tmp_path, max_broadcast_words):
     keys = spark.range(200_000).withColumn("key", F.col("id").cast("string"))
-    KeyFilter.build(keys.where("id < 100000"), "key").save(str(tmp_path))
-    passed = KeyFilter.load(spark, str(tmp_path)).keep(keys, "key", max_broadcast_words)
+    folder = str(tmp_path / "filter")
+    KeyFilter.build(keys.where("id < 100000"), "key").save(folder)
+    passed = KeyFilter.load(spark, folder).keep(keys, "key", max_broadcast_words)
 
     present, absent = passed.select(F.count_if(F.col("id") < 100_000), F.count_if(F.col("id") >= 100_000)).first()
     assert present == 100_000 and absent < 1500
-    assert sum(Path(tmp_path, name).stat().st_size for name in file_states(tmp_path)) < 4 * 100_000
+    assert sum(Path(folder, name).stat().st_size for name in file_states(folder)) < 4 * 100_000
 
 
 def test_campaign_users_are_close(spark, data_dir):
@@ -61,7 +62,8 @@ def test_large_days_merge_without_counting_a_user_twice(spark):
 def test_tag_audiences_are_close_for_every_key_and_platform(spark, data_dir):
     tags = exact(data_dir, "SELECT tag_key, list(pyid) FROM user_keys GROUP BY ALL")
     platforms = exact(
-        data_dir, "SELECT sub_platform, list(pyid) FROM effect_base WHERE pyid <> '' AND sub_platform NOTNULL GROUP BY ALL"
+        data_dir,
+        "SELECT sub_platform, list(pyid) FROM effect_base WHERE pyid <> '' AND sub_platform NOTNULL GROUP BY ALL",
     )
     expected = {
         (tag, platform): pytest.approx(len({*holders} & {*visitors}), abs=0.02 * len({*holders, *visitors}) + 2)
@@ -74,9 +76,11 @@ def test_tag_audiences_are_close_for_every_key_and_platform(spark, data_dir):
 
 def test_large_audiences_intersect_within_two_percent(spark):
     users = spark.range(300_000).selectExpr(
-        "string(id) AS pyid", "if(id < 100000, 'early', 'late') AS pytags", "if(id < 150000, 'web', 'app') AS sub_platform"
+        "string(id) AS pyid",
+        "if(id < 100000, 'early', 'late') AS pytags",
+        "if(id < 150000, 'web', 'app') AS sub_platform",
     )
-    stored = [materialize(summarize(users), "sketches") for summarize in (sketches.tag_sketches, sketches.platform_sketches)]
+    stored = [materialize(sketch(users), "sketches") for sketch in (sketches.tag_sketches, sketches.platform_sketches)]
     estimates = {row[:2]: row.users for row in sketches.tag_platform_estimates(*stored).collect()}
     expected = {("early", "web"): 100_000, ("early", "app"): 0, ("late", "web"): 50_000, ("late", "app"): 150_000}
     assert estimates == pytest.approx(expected, abs=0.02 * 150_000)

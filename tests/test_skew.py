@@ -18,7 +18,7 @@ from bidweave.sources.literals import literal_rows
 from tests.comparing import bag, largest_share, plan_of, values
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def as_with_large_tables(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -30,7 +30,7 @@ def keyed(spark, **counts):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("rows_per_task", [4, 900, 100_000])
-def test_range_join_equals_the_nested_loop(spark, how, rows_per_task):
+def test_range_join_equals_the_nested_loop(spark, as_with_large_tables, how, rows_per_task):
     random = Random(rows_per_task)
     hours = [-25, -1, 0, 22, 23, 23, 23, 23, 24, 25, 49]
     light = [None, *(f"key{number}" for number in range(20))]
@@ -63,13 +63,13 @@ def test_the_pairs_of_one_key_are_formed_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_the_plain_join(spark, how):
+def test_lookup_join_equals_the_plain_join(spark, as_with_large_tables, how):
     rows = keyed(spark, found=300, missing=300, rare=1, absent=2)
     table = keyed(spark, found=1, rare=1, unused=1).withColumn("value", F.upper("key"))
     assert bag(lookup_join(rows, table, ["key"], how, rows_per_task=20)) == bag(rows.join(table, "key", how))
 
 
-def test_even_identical_rows_are_spread(spark):
+def test_even_identical_rows_are_spread(spark, as_with_large_tables):
     copies = spark.range(0, 6400, numPartitions=64).select(F.lit("a").alias("key"))
     assert largest_share(lookup_join(copies, keyed(spark, a=1), ["key"], rows_per_task=50)) < 0.4
 
@@ -86,14 +86,14 @@ def test_groups_are_split_whole(spark):
     assert split_heavy_groups(rows, ["key"], heavy_rows=100_000)[1] is None
 
 
-def test_a_table_is_broadcast_only_while_it_is_small(spark):
+def test_a_table_is_broadcast_only_while_it_is_small(spark, as_with_large_tables):
     rows, table = keyed(spark, a=3, b=1), keyed(spark, a=1)
     small, large = (broadcast_or_salt(rows, table, ["key"], max_bytes=limit) for limit in (1000, 10))
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert values(small, "key") == values(large, "key") == ["a"] * 3
 
 
-def test_rows_are_thinned_without_a_shuffle_or_not_at_all(spark):
+def test_rows_are_thinned_without_a_shuffle_or_not_at_all(spark, as_with_large_tables):
     rows, wanted = keyed(spark, a=2, b=1), keyed(spark, a=3)
     thinned = thin_by_key(rows, wanted, "key", wanted_count=3)
     assert values(thinned, "key") == ["a", "a"]

@@ -125,7 +125,7 @@ def test_a_late_event_bridges_two_sessions_across_midnight(spark, root):
 
     def sessions() -> list[tuple]:
         rows = job.read().select("start_ms", "end_ms", "events").collect()
-        return sorted(((start - MIDNIGHT_MS) // MINUTE_MS, (end - MIDNIGHT_MS) // MINUTE_MS, n) for start, end, n in rows)
+        return sorted((*((time - MIDNIGHT_MS) // MINUTE_MS for time in span), events) for *span, events in rows)
 
     job = ViewingSessions(spark, root)
     deliver(job, at(-40, -30, 30, 61, 3000))
