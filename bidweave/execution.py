@@ -1,4 +1,4 @@
-"""Helpers for jobs that run several Spark actions on the same data."""
+"""Helpers for jobs that run several Spark actions on the same data, under the library's tuning."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -7,17 +7,20 @@ from contextlib import contextmanager
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from bidweave.session import tuned
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lineage stays, so lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with tuned(rows.sparkSession):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def concurrently(spark: SparkSession, *actions: Callable, at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
@@ -25,6 +28,6 @@ def concurrently(spark: SparkSession, *actions: Callable, at_once: int = MAX_CON
 
     Returns their results in order. A failure is raised once all actions have ended.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    with tuned(spark), ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidweave.functions.clock import folder_of, hour_number
-from bidweave.functions.tags import list_keys
+from bidweave.functions.tags import tag_keys
 from bidweave.operators.audiences import of_users
-from bidweave.operators.rollup import CAMPAIGN_PATH, MEASURES, MONEY, sum_and_unite, total, total_or_zero
+from bidweave.operators.rollup import CAMPAIGN_PATH, MEASURES, MONEY, total, total_or_zero
 
 CAMPAIGN = "campaign_division_id"
 
@@ -20,7 +20,7 @@ def hierarchy_totals(effects: DataFrame) -> DataFrame:
     """
     leaf = ["pday", *CAMPAIGN_PATH]
     by_user = effects.groupBy(*leaf, F.nullif("pyid", F.lit("")).alias("pyid")).agg(*map(total, MEASURES))
-    by_tag = sum_and_unite(effects, leaf[::-1]).select(*leaf, F.explode(list_keys("pytags")).alias("tag_key"))
+    by_tag = effects.select(*leaf, F.explode(tag_keys("pytags")).alias("tag_key")).distinct()
 
     paths = Window.partitionBy("pyid", "tag_key", "pday").orderBy(*CAMPAIGN_PATH)
     new_from = F.when(F.row_number().over(paths) == 1, 0)

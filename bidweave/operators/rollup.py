@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.functions.clock import day_date
-from bidweave.functions.tags import list_keys, tag_keys, tag_union
+from bidweave.functions.tags import key_verdict, list_keys, tag_union, token_key
 from bidweave.operators.skew import split_heavy_groups
 from bidweave.periods import ROLLUP_DELAY_DAYS
 
@@ -86,11 +86,12 @@ def bounded_parts(
     light, heavy = split_heavy_groups(rows.select(*keys, "pytags", *measures), keys, heavy_rows)
     if heavy is None:
         return [light]
+    key = token_key("token")
     condensed = (
-        heavy.select(*keys, *measures, F.posexplode_outer(tag_keys("pytags")).alias("place", "tag_key"))
+        heavy.select(*keys, *measures, F.posexplode_outer(F.split("pytags", ",")).alias("place", "token"))
         .withColumns({name: F.when(F.zeroifnull("place") == 0, F.col(name)) for name in measures})
-        .groupBy(*keys, "tag_key")
-        .agg(F.col("tag_key").alias("pytags"), *map(total, measures))
+        .groupBy(*keys, key)
+        .agg(F.when(key_verdict(key) == "kept", key).alias("pytags"), *map(total, measures))
     )
     return [light, condensed.select(*light.columns)]
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidweave.functions.tags import register_tag_functions
 from bidweave.operators.rollup import KEYS, MEASURES, ROLLUP_SCHEMA, bounded_parts
+from bidweave.session import tuned
 
 INSERT_ROLLUP = """
 INSERT OVERWRITE TABLE IDENTIFIER(:target) BY NAME
@@ -41,6 +42,7 @@ def fill_rollup_table(spark: SparkSession, source: str, target: str, location: s
     view = f"bounded_effects_{uuid.uuid4().hex}"
     reduce(DataFrame.union, bounded_parts(spark.table(source), KEYS, MEASURES)).createTempView(view)
     try:
-        spark.sql(INSERT_ROLLUP, args={"source": view, "target": target})
+        with tuned(spark):
+            spark.sql(INSERT_ROLLUP, args={"source": view, "target": target})
     finally:
         spark.catalog.dropTempView(view)

@@ -1,16 +1,26 @@
-"""A Spark session with the settings that the jobs run best under."""
+"""The Spark settings that the jobs run best under. No result depends on them."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
+    # These two let each step of a backfill and each batch of a stream reuse the code that the first compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# No result depends on these, and a value that the cluster or ``spark-submit`` has set is kept.
+# A value that the cluster, ``spark-submit`` or the caller has set always takes precedence.
 TUNING = {
-    # Log lines compress so well that a small shuffle block is still a lot of parsing.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A write to hundreds of folders spends its time opening files, so even few bytes need all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # By default the quiet hours' small files weigh so much that one task gets all files of a peak hour.
+    "spark.sql.files.openCostInBytes": "256k",
+    # The cache's encodings cannot shrink log lines, and trying them is slow.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # By default a set aggregate turns to sorting at 128 groups, which takes twice as long.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -20,10 +30,26 @@ TUNING = {
 def build_session(
     app_name: str = "bidweave", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session; without ``master`` the choice is left to ``spark-submit``."""
+    """Get or create a tuned session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _fill_in_tuning(spark)
     return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Tune a session that was built elsewhere for the length of a block, and leave it as it was."""
+    filled = _fill_in_tuning(spark)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
+def _fill_in_tuning(spark: SparkSession) -> list[str]:
+    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, TUNING[name])
+    return unset

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from bidweave.execution import cached, concurrently
 from bidweave.periods import parse_day
+from bidweave.session import tuned
 from bidweave.sources.files import Files, read_folder
 from bidweave.sources.partitions import overwrite_folder, overwrite_partitions
 
@@ -44,17 +45,19 @@ class DayFolders:
         if not set(self._subfolders) <= set(rows.columns) - {"pday"}:
             raise ValueError(f"cannot split a day by {self.partition_column!r}; the columns are {rows.columns}")
 
-        files = Files(rows.sparkSession, self.root)
+        spark = rows.sparkSession
+        files = Files(spark, self.root)
         stored = [pday for pday in days if files.exists(f"pday={pday}")]
         writes = [partial(self._overwrite_day, rows, pday) for pday in stored]
         if new := [pday for pday in days if pday not in stored]:
             writes.append(partial(self._write_days, rows, new))
-        if len(writes) == 1:
-            writes[0]()
-        elif writes:
-            with cached(rows):
-                rows.count()
-                concurrently(rows.sparkSession, *writes)
+        with tuned(spark):
+            if len(writes) == 1:
+                writes[0]()
+            elif writes:
+                with cached(rows):
+                    rows.count()
+                    concurrently(spark, *writes)
 
     @property
     def _subfolders(self) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
 from bidweave.periods import parse_hour
+from bidweave.session import tuned
 from bidweave.sources.files import Files
 from bidweave.sources.literals import no_rows
 from bidweave.sources.partitions import replace_partitions
@@ -100,7 +101,8 @@ class HourFolders:
     def add(self, lines: DataFrame) -> None:
         """Put ``lines`` into new files beside the existing ones, as a collector does."""
         writer = self._by_file(lines).write.mode("append").partitionBy(*HOUR_COLUMNS)
-        writer.options(**self._write_options()).text(self.root)
+        with tuned(lines.sparkSession):
+            writer.options(**self._write_options()).text(self.root)
 
     def _read_options(self, spark: SparkSession) -> dict[str, str]:
         # The last codec named for an ending wins, so one that the cluster has installed takes precedence.

@@ -1,11 +1,13 @@
 """Replacing partitions of a folder through Spark's overwrite mode."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from bidweave.execution import concurrently
+from bidweave.session import tuned
 from bidweave.sources.files import Files
-from bidweave.sources.literals import no_rows
 
 
 def overwrite_folder(rows: DataFrame) -> DataFrameWriter:
@@ -43,7 +45,10 @@ def replace_partitions(
         stale -= {folder_name(values) for values in rows.select(*columns).distinct().collect()}
 
     options = options or {}
-    overwrite_partitions(rows).partitionBy(*columns).format(file_format).options(**options).save(root)
-    for name in sorted(stale):
-        nothing = no_rows(spark, rows.drop(*columns).schema.toDDL())
-        overwrite_folder(nothing).format(file_format).options(**options).save(f"{root}/{name}")
+    with tuned(spark):
+        overwrite_partitions(rows).partitionBy(*columns).save(root, file_format, **options)
+
+    def empty(name: str) -> None:
+        overwrite_folder(rows.drop(*columns).limit(0)).save(f"{root}/{name}", file_format, **options)
+
+    concurrently(spark, *(partial(empty, name) for name in stale))

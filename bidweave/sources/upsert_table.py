@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bidweave.session import tuned
 from bidweave.sources.files import Files, read_folder
 from bidweave.sources.journal import Journal
 from bidweave.sources.literals import no_rows
@@ -44,8 +45,10 @@ class UpsertTable:
 
         The ``vacated`` partitions are replaced even if no row falls in them.
         """
-        overwrite_folder(rows.select(*self._columns)).partitionBy(self._partition_column).parquet(self._journal.staged)
-        filled = self._values_in(self._journal.staged)
+        staged = self._journal.staged
+        with tuned(rows.sparkSession):
+            overwrite_folder(rows.select(*self._columns)).partitionBy(self._partition_column).parquet(staged)
+        filled = self._values_in(staged)
         self._journal.commit(changes, {"emptied": [value for value in vacated or [] if value not in filled]})
 
     def _publish(self, staged: str, details: dict) -> None:
