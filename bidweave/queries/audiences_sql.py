@@ -73,12 +73,18 @@ USER_DEVICE_CLUSTERS = f"""
 WITH RECURSIVE {LOGS},
 uses AS (SELECT DISTINCT pyid, nullif({at("bid", 2, 1)}, '') AS device_id FROM bids WHERE pyid <> ''),
 links AS (SELECT DISTINCT a.pyid AS a, b.pyid AS b FROM uses a JOIN uses b USING (device_id)),
-reachable(pyid, other) AS (
-    SELECT pyid, pyid FROM uses UNION SELECT r.pyid, l.b FROM reachable r JOIN links l ON r.other = l.a
+labels(pyid, cluster_id) USING KEY (pyid) AS (
+    SELECT DISTINCT pyid, pyid FROM uses
+    UNION ALL
+    SELECT l.b, min(changed.cluster_id)
+    FROM labels changed JOIN links l ON changed.pyid = l.a JOIN recurring.labels known ON known.pyid = l.b
+    WHERE changed.cluster_id < known.cluster_id GROUP BY l.b
+),
+clusters AS (
+    SELECT cluster_id, count(DISTINCT pyid) AS cluster_users, count(DISTINCT device_id) AS cluster_devices
+    FROM labels JOIN uses USING (pyid) GROUP BY cluster_id
 )
-SELECT r.pyid, min(other) AS cluster_id, count(DISTINCT other) AS cluster_users,
-       count(DISTINCT device_id) AS cluster_devices
-FROM reachable r JOIN uses u ON u.pyid = r.other GROUP BY r.pyid
+FROM labels JOIN clusters USING (cluster_id)
 """
 
 CAMPAIGN_PERSON_REACH = f"""

@@ -1,6 +1,5 @@
 """Comparing results as multisets of rows, with each other or with DuckDB."""
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -8,13 +7,12 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.sources.tables import SCHEMAS
 
-DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
-
 
 def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     """The rows with their multiplicities; of a DataFrame, optionally only some columns."""
@@ -58,22 +56,16 @@ def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 def assert_equals_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     """The result has the statement's columns, types and rows; doubles may differ in their last digits."""
+    doubles = [name for name, kind in result.dtypes if kind == "double"]
+    exact = ", ".join(f'"{name}" IS NULL' if name in doubles else f'"{name}"' for name in result.columns)
     with duckdb_over(data_dir) as database:
-        statement = database.sql(sql)
-        assert result.columns == statement.columns
-        assert [DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes] == list(map(str, statement.types))
-        expected = sorted(statement.fetchall(), key=_exact_part)
-    actual = sorted(map(tuple, result.collect()), key=_exact_part)
-    assert len(actual) == len(expected)
-    for actual_row, expected_row in zip(actual, expected):
-        assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
-
-
-def _exact_part(row: Sequence) -> str:
-    return repr([value for value in row if not isinstance(value, float)])
-
-
-def _same(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
-    return actual == expected
+        database.from_arrow(result.toArrow()).to_table("actual")
+        database.sql(sql).to_table("expected")
+        assert database.table("actual").description == database.table("expected").description
+
+        for one, other in (("actual", "expected"), ("expected", "actual")):
+            surplus = database.sql(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 3")
+            assert not surplus.fetchall(), f"only among the {one} rows:\n{surplus}"
+        for name in doubles:
+            sides = (database.table(side).order(exact).select(name).df() for side in ("actual", "expected"))
+            np.testing.assert_allclose(*sides, rtol=1e-9, atol=1e-12, err_msg=name)
