@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bidweave.models.tag_vectors import mean_vectors
@@ -27,14 +27,16 @@ def lookalike_audiences(effects: DataFrame, size: int = AUDIENCE_SIZE, block_ent
     tagged = user_tags(effects).where(F.col("tag_count") > 0).select("pyid", "tags")
     users = materialize(tagged.join(reached, "pyid", "left").join(clicked, "pyid", "left"), "users")
     clickers = users.select(F.explode("clicked").alias("client_id"), "tags")
-    profiles = materialize(mean_vectors(clickers, "client_id"), "profiles")
+    entries = F.collect_list(F.struct("tag_key", "weight")).alias("entries")
+    means = mean_vectors(clickers, "client_id").groupBy("client_id").agg(entries)
+    profiles = materialize(means.selectExpr("client_id", "entries.tag_key AS tags", "entries.weight"), "profiles")
 
     blocks = {
-        "user_block": users.select(F.zeroifnull(F.sum(F.size("tags")))).first()[0] // block_entries + 1,
-        "client_block": profiles.count() // block_entries + 1,
+        name: rows.select(F.zeroifnull(F.sum(F.size("tags")))).first()[0] // block_entries + 1
+        for name, rows in (("user_block", users), ("client_block", profiles))
     }
 
-    def in_blocks(rows: DataFrame, key: str, own: str, other: str):
+    def in_blocks(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.hash(key), blocks[own]))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
@@ -64,8 +66,8 @@ def _block_scorer(size: int):
         reached = contacts.groupby(contacts.to_numpy()).groups
 
         best = []
-        for client, profile in profiles.groupby("client_id"):
-            weights = profile.set_index("tag_key").weight.reindex(vocabulary, fill_value=0.0).to_numpy()
+        for client, keys, mean in zip(profiles.client_id, profiles.tags, profiles.weight):
+            weights = pd.Series(mean, keys).reindex(vocabulary, fill_value=0.0).to_numpy()
             # Nine decimals make equal scores compare as equal, whatever order the sums were taken in.
             similarity = np.round(np.bincount(owners, weights[codes]) / lengths, 9)
             similarity[reached.get(client, [])] = 0

@@ -1,7 +1,8 @@
-"""A Bloom filter kept as a table, so that it can be of any size.
+"""Dropping rows whose key is surely not wanted, before a join shuffles them.
 
-All bits of a key lie in one 64-bit word. Building is therefore one aggregation and probing is one
-equi-join, and the filter is never assembled on a single machine unless it is small.
+The summary of the wanted keys is a Bloom filter kept as a table, so that it can be of any size. All bits
+of a key lie in one 64-bit word. Building is therefore one aggregation and probing is one equi-join, and
+the filter is never assembled on a single machine unless it is small.
 """
 
 from dataclasses import dataclass
@@ -10,12 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidweave.operators.skew import MAX_BROADCAST_ROWS, lookup_join
+from bidweave.operators.skew import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup_join
 from bidweave.sources.files import Files
+from bidweave.sources.literals import literal_rows
 
 # At most 3.2 stored bytes per key, and about one absent key in 120 passes.
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 5
+# A broadcast packs this many words into a row, which makes it 2.2 bytes per key.
+WORDS_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -43,16 +47,41 @@ class KeyFilter:
         self.words.sortWithinPartitions("word").write.parquet(folder)
         Files(self.words.sparkSession, folder).write_note("_filter.json", {"size": self.size})
 
-    def keep(self, rows: DataFrame, key: str, max_broadcast_words: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    @property
+    def broadcast_bytes(self) -> int:
+        """The most that a broadcast of the filter can take."""
+        return (self.size // WORDS_PER_ROW + 1) * (8 * WORDS_PER_ROW + ROW_OVERHEAD_BYTES)
+
+    def keep(self, rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """The rows whose key may be in the filter: all that are, and few others."""
         located = _locate(rows, key, self.size)
-        if self.size <= max_broadcast_words:
-            probed = located.join(F.broadcast(self.words), "word")
+        if self.broadcast_bytes <= max_bytes:
+            row, place = F.expr(f"word DIV {WORDS_PER_ROW}"), (F.col("word") % WORDS_PER_ROW).cast("int")
+            in_order = F.array(*(F.max(F.when(place == index, F.col("bits"))) for index in range(WORDS_PER_ROW)))
+            packed = self.words.groupBy(row.alias("row")).agg(in_order.alias("words"))
+            probed = located.join(F.broadcast(packed), row == F.col("row")).withColumn("bits", F.get("words", place))
         else:
             probed = lookup_join(located, self.words, ["word"])
         return probed.where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")).select(*rows.columns)
 
 
+def thin_by_key(
+    rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Drop most rows whose ``key`` is not ``wanted`` where they are read. Rows with a null key stay.
+
+    At most ``max_bytes`` are broadcast: the hashes of the ``wanted_count`` rows if they fit, or else a
+    :class:`KeyFilter`. If that is too large as well, the rows are left to the exact join that follows.
+    """
+    wanted = wanted.select(key)
+    wanted = wanted.union(literal_rows(rows.sparkSession, [(None,)], wanted.schema.toNullable().toDDL()))
+    if wanted_count * ROW_OVERHEAD_BYTES <= max_bytes:
+        hashes = wanted.select(F.xxhash64(key).alias("_hash"))
+        return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    summary = KeyFilter.build(wanted, key)
+    return summary.keep(rows, key, max_bytes) if summary.broadcast_bytes <= max_bytes else rows
+
+
 def _locate(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Add each key's ``word`` and the ``mask`` of its bits, which come from two independent hashes."""
     hashed = rows.withColumns({"word": F.pmod(F.xxhash64(key), size), "mask": F.xxhash64(F.lit("mask"), key)})

@@ -29,9 +29,8 @@ SIGHTINGS = 10
 GROUP_BUCKETS = 1 << 20
 
 MAX_BROADCAST_BYTES = 64 << 20
+# What a broadcast row takes beside its values, its key included if that is a number.
 ROW_OVERHEAD_BYTES = 48
-# How many rows of one or two numbers fit in a broadcast.
-MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // ROW_OVERHEAD_BYTES
 
 PART = ("_left_part", "_right_part")
 PART_COUNTS = ("_left_parts", "_right_parts")
@@ -64,18 +63,6 @@ def broadcast_or_salt(
     return lookup_join(rows, table, on, how)
 
 
-def thin_by_key(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
-    """Drop rows whose ``key`` is not among the ``wanted`` ones where they are read, ahead of an exact join.
-
-    Only hashes are broadcast, so ``wanted_count`` bounds their size however long a key is. If that is
-    too many, the rows stay as they are.
-    """
-    if wanted_count > MAX_BROADCAST_ROWS:
-        return rows
-    hashes = wanted.select(F.xxhash64(key).alias("_hash"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
-
-
 def split_heavy_groups(rows: DataFrame, keys: Sequence[str], heavy_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of light groups, and those of groups with about ``heavy_rows`` or more, if there are any.
 

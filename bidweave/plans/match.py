@@ -1,18 +1,17 @@
 """The match job: enrich each hour's conversions with their bids and replace the hour's output."""
 
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.execution import cached, concurrently
 from bidweave.functions.clock import hour_number_at, in_hours
+from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.logs import VIDEO, accepted, decode_bids, decode_conversions, is_video, rejected
 from bidweave.operators.match import DEFAULT_LOOKBACK, attach_bids, matched_lines, unmatched_lines, with_served_hours
-from bidweave.operators.skew import thin_by_key
 from bidweave.periods import MATCH_DELAY_HOURS, check_lookback, hours_between, lookback_hours, parse_hour
 from bidweave.sources.hour_folders import HourFolders, bid_folders, conversion_folders
 from bidweave.sources.journal import unfinished_steps
@@ -104,8 +103,8 @@ class HourReport:
     short_conversions: int
     short_bids: int
     failed: bool
-    matched_lines: int = 0
-    unmatched_lines: int = 0
+    matched_lines: int
+    unmatched_lines: int
 
 
 class ShortLinesError(Exception):
@@ -171,69 +170,62 @@ def match_logs(
     """
     hours = sorted(set(hours))
     bid_hours = options.bid_hours(hours)
-    conversions = decode_conversions(conversion_log.where(in_hours(hours)))
-    conversions = conversions.select("uuid", "hour", "landed_at", *REJECT_COLUMNS)
-    short = F.isnotnull("reason")
-    bids = (
-        decode_bids(bid_log.where(in_hours(bid_hours)))
-        .where(short | is_video(options.slot_type))
-        .withColumn("line", F.when(short, F.col("line")))
-        .select("uuid", "bid_hour", "bid", "landed_at", *REJECT_COLUMNS)
-    )
-
-    with cached(conversions), cached(bids):
-        reports = _inspect(conversions, bids, hours, options)
-        passed = [report for report in reports if not report.failed]
-        written, *_ = concurrently(
-            conversion_log.sparkSession,
-            lambda: _write(_pair(conversions, bids, passed, options, as_scheduled), folders, passed),
-            lambda: folders.quarantine.replace(CONVERSION_LOG, rejected(conversions), hours),
-            lambda: folders.quarantine.replace(BID_LOG, rejected(bids), bid_hours),
-        )
+    decoded = decode_conversions(conversion_log.where(in_hours(hours)))
+
+    with cached(decoded.select("uuid", "hour", "landed_at", *REJECT_COLUMNS)) as conversions:
+        keyed, short_conversions = _count_by_hour(conversions, F.isnull("reason"))
+        needed = _video_or_short(bid_log.where(in_hours(bid_hours)), options.slot_type)
+        with cached(thin_by_key(needed, conversions, "uuid", keyed.total() + short_conversions.total())) as bids:
+            _, short_by_folder = _count_by_hour(bids, F.isnull("reason"))
+            short_bids = {hour: sum(short_by_folder[folder] for folder in options.bid_hours([hour])) for hour in hours}
+            passed = [hour for hour in hours if not (options.strict and short_conversions[hour] + short_bids[hour])]
+            (matched, unmatched), *_ = concurrently(
+                conversion_log.sparkSession,
+                lambda: _write(_pair(conversions, bids, passed, options, as_scheduled), folders, passed),
+                lambda: folders.quarantine.replace(CONVERSION_LOG, rejected(conversions), hours),
+                lambda: folders.quarantine.replace(BID_LOG, rejected(bids), bid_hours),
+            )
     return [
-        replace(report, matched_lines=written["matched", hour], unmatched_lines=written["unmatched", hour])
-        for hour, report in zip(hours, reports)
+        HourReport(
+            hour,
+            conversion_lines=keyed[hour] + short_conversions[hour],
+            short_conversions=short_conversions[hour],
+            short_bids=short_bids[hour],
+            failed=hour not in passed,
+            matched_lines=matched[hour],
+            unmatched_lines=unmatched[hour],
+        )
+        for hour in hours
     ]
 
 
-def first_hour_in_time() -> Column:
-    """The number of the first hour whose scheduled run begins after a line's file has landed."""
-    return hour_number_at(F.col("landed_at")) - MATCH_DELAY_HOURS + 1
-
-
-def _inspect(conversions: DataFrame, bids: DataFrame, hours: list[str], options: MatchOptions) -> list[HourReport]:
-    """Judge each hour by its input, in the pass that also fills both caches."""
-    counts = _count_by_hour(
-        (conversions, F.when(F.isnull("reason"), "conversion").otherwise("short_conversion")),
-        (rejected(bids), F.lit("short_bid")),
+def _video_or_short(bid_log: DataFrame, slot_type: str) -> DataFrame:
+    """The bids that may match and, without a key, the lines for the quarantine, so that one scan serves both."""
+    short = F.isnotnull("reason")
+    return (
+        decode_bids(bid_log)
+        .where(short | is_video(slot_type))
+        .withColumns({"uuid": F.when(~short, F.col("uuid")), "line": F.when(short, F.col("line"))})
+        .select("uuid", "bid_hour", "bid", "landed_at", *REJECT_COLUMNS)
     )
-    reports = []
-    for hour in hours:
-        short_conversions = counts["short_conversion", hour]
-        short_bids = sum(counts["short_bid", bid_hour] for bid_hour in options.bid_hours([hour]))
-        failed = options.strict and short_conversions + short_bids > 0
-        lines = counts["conversion", hour] + short_conversions
-        reports.append(HourReport(hour, lines, short_conversions, short_bids, failed))
-    return reports
 
 
 def _pair(
-    conversions: DataFrame, bids: DataFrame, passed: list[HourReport], options: MatchOptions, as_scheduled: bool
+    conversions: DataFrame, bids: DataFrame, hours: list[str], options: MatchOptions, as_scheduled: bool
 ) -> DataFrame:
-    conversions = accepted(conversions).where(in_hours([report.hour for report in passed]))
-    bids = thin_by_key(accepted(bids), conversions, "uuid", sum(report.conversion_lines for report in passed))
-    served = with_served_hours(bids, options.lookback, options.min_lag)
+    conversions = accepted(conversions).where(in_hours(hours))
+    served = with_served_hours(accepted(bids), options.lookback, options.min_lag)
     if as_scheduled:
-        conversions = conversions.where(F.col("hour") >= first_hour_in_time())
-        served = served.withColumn("first_hour", F.greatest("first_hour", first_hour_in_time()))
+        first_hour_in_time = hour_number_at(F.col("landed_at")) - MATCH_DELAY_HOURS + 1
+        conversions = conversions.where(F.col("hour") >= first_hour_in_time)
+        served = served.withColumn("first_hour", F.greatest("first_hour", first_hour_in_time))
     return attach_bids(conversions, served).drop("uuid")
 
 
-def _write(pairs: DataFrame, folders: MatchFolders, passed: list[HourReport]) -> Counter:
+def _write(pairs: DataFrame, folders: MatchFolders, hours: list[str]) -> tuple[Counter, Counter]:
     """Replace both outputs and count their lines. The join has succeeded before any old file is touched."""
-    hours = [report.hour for report in passed]
     with cached(pairs):
-        counts = _count_by_hour((pairs, F.when(F.isnull("bid"), "unmatched").otherwise("matched")))
+        counts = _count_by_hour(pairs, F.isnotnull("bid"))
         concurrently(
             pairs.sparkSession,
             lambda: folders.matched.replace(matched_lines(pairs), hours),
@@ -242,7 +234,9 @@ def _write(pairs: DataFrame, folders: MatchFolders, passed: list[HourReport]) ->
     return counts
 
 
-def _count_by_hour(*classified: tuple[DataFrame, Column]) -> Counter:
-    """The rows per kind and hour, over pairs of a table and the expression that names a row's kind."""
-    kinds = (rows.groupBy(kind, "pday", "phour").count() for rows, kind in classified)
-    return Counter({(kind, pday + phour): rows for kind, pday, phour, rows in reduce(DataFrame.union, kinds).collect()})
+def _count_by_hour(rows: DataFrame, condition: Column) -> tuple[Counter, Counter]:
+    """Per hour, how many rows meet the condition and how many do not."""
+    counts = {True: Counter(), False: Counter()}
+    for holds, pday, phour, count in rows.groupBy(condition, "pday", "phour").count().collect():
+        counts[holds][pday + phour] = count
+    return counts[True], counts[False]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from bidweave.execution import cached
 from bidweave.functions.clock import in_hours
 from bidweave.functions.records import append_section
+from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.logs import parse_conversions, parse_video_bids
 from bidweave.operators.match import match_conversions, matched_lines
-from bidweave.operators.skew import thin_by_key
 from bidweave.periods import lookback_hours
 from bidweave.plans.match import MatchFolders, MatchOptions
 from bidweave.sources.files import Files

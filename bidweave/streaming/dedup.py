@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.execution import cached, concurrently
+from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.logs import accepted, decode_conversions, rejected
-from bidweave.operators.skew import thin_by_key
 from bidweave.sources.quarantine import REJECT_COLUMNS
 from bidweave.streaming.job import StreamJob
 

@@ -27,12 +27,12 @@ def test_the_prefilter_keeps_every_wanted_bid_and_few_others(spark, data_dir):
     assert len(passed) - len(wanted) <= 0.02 * (len(candidates) - len(wanted)) + 5
 
 
-@pytest.mark.parametrize("max_broadcast_words", [0, 1_000_000])
-def test_a_stored_filter_is_small_and_selective(spark, tmp_path, max_broadcast_words):
+@pytest.mark.parametrize("max_bytes", [0, 1_000_000])
+def test_a_stored_filter_is_small_and_selective(spark, tmp_path, max_bytes):
     keys = spark.range(200_000).withColumn("key", F.col("id").cast("string"))
     folder = str(tmp_path / "filter")
     KeyFilter.build(keys.where("id < 100000"), "key").save(folder)
-    passed = KeyFilter.load(spark, folder).keep(keys, "key", max_broadcast_words)
+    passed = KeyFilter.load(spark, folder).keep(keys, "key", max_bytes)
 
     present, absent = passed.select(F.count_if(F.col("id") < 100_000), F.count_if(F.col("id") >= 100_000)).first()
     assert present == 100_000 and absent < 1500

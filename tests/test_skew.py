@@ -5,15 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.range_join import range_join
-from bidweave.operators.skew import (
-    MAX_BROADCAST_ROWS,
-    broadcast_or_salt,
-    cut_heavy_keys,
-    lookup_join,
-    split_heavy_groups,
-    thin_by_key,
-)
+from bidweave.operators.skew import broadcast_or_salt, cut_heavy_keys, lookup_join, split_heavy_groups
 from bidweave.sources.literals import literal_rows
 from tests.comparing import bag, largest_share, plan_of, values
 
@@ -93,9 +87,10 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark, as_with_large_tables
     assert values(small, "key") == values(large, "key") == ["a"] * 3
 
 
-def test_rows_are_thinned_without_a_shuffle_or_not_at_all(spark, as_with_large_tables):
-    rows, wanted = keyed(spark, a=2, b=1), keyed(spark, a=3)
-    thinned = thin_by_key(rows, wanted, "key", wanted_count=3)
-    assert values(thinned, "key") == ["a", "a"]
-    assert "hashpartitioning" not in plan_of(thinned)
-    assert thin_by_key(rows, wanted, "key", wanted_count=MAX_BROADCAST_ROWS + 1) is rows
+@pytest.mark.parametrize(
+    ("max_bytes", "unwanted"), [(100_000, [0]), (5000, range(1, 200)), (100, [9000])], ids=["hashes", "filter", "none"]
+)
+def test_rows_are_thinned_as_far_as_the_broadcast_allows(spark, max_bytes, unwanted):
+    rows = spark.range(-1, 10_000).withColumn("key", F.expr("string(nullif(id, -1))"))
+    kept = values(thin_by_key(rows, rows.where("id BETWEEN 0 AND 999"), "key", 1000, max_bytes), "id")
+    assert kept[:1001] == list(range(-1, 1000)) and len(kept[1001:]) in unwanted
