@@ -1,29 +1,15 @@
 """The jobs as commands for a scheduler. A command that fails, in whole or for some hour, exits with 1."""
 
-import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from bidweave.operators.logs import VIDEO
-from bidweave.operators.match import DEFAULT_LOOKBACK
-from bidweave.periods import scheduled_hour
-from bidweave.plans.late_files import rerun_late_hours
-from bidweave.plans.match import HourReport, MatchFolders, MatchOptions, ShortLinesError, match_backfill, match_hour
-from bidweave.plans.publish import backfill_then_publish, match_then_publish, monitored_folders, publish_hour
-from bidweave.plans.retry import RETRY_LOOKBACK, retry_unmatched
-from bidweave.plans.rollup import DEFAULT_PARTITION_COLUMN, rollup_backfill
-from bidweave.plans.rollup_catalog import fill_rollup_table
+from bidweave.commands import effects, logs, streams
+from bidweave.plans.match import ShortLinesError
 from bidweave.queries.catalog import named_queries
 from bidweave.session import build_session
-from bidweave.sources.tables import EFFECT_SCHEMA
-from bidweave.sources.topics import Topic
-from bidweave.streaming.publish import publish_writer
-
-ROOTS = ("conversions", "bids", "matched", "unmatched", "quarantine")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -37,148 +23,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _match(spark: SparkSession, args: Namespace) -> None:
-    """Append their video bids to one hour's conversions and replace that hour's output."""
-    hour = scheduled_hour() if args.hour is None else args.hour
-    if args.publish:
-        _report([match_then_publish(spark, _folders(args), Topic.from_settings(spark), hour, _options(args))])
-    else:
-        _report([match_hour(spark, _folders(args), hour, _options(args))])
-
-
-def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Match a range of hours in one run."""
-    hours = args.first, args.last, _options(args), args.progress
-    if args.publish:
-        _report(backfill_then_publish(spark, _folders(args), Topic.from_settings(spark), *hours))
-    else:
-        _report(match_backfill(spark, _folders(args), *hours))
-
-
-def _rerun_late(spark: SparkSession, args: Namespace) -> None:
-    """Match again the hours whose scheduled run began before all of their files had landed."""
-    _report(rerun_late_hours(spark, _folders(args), _options(args), args.since))
-
-
-def _retry(spark: SparkSession, args: Namespace) -> None:
-    """Give unmatched conversions a second chance with a longer lookback."""
-    changed = retry_unmatched(spark, _folders(args), args.hours, args.retry_lookback, _options(args))
-    print(json.dumps({"changed_hours": changed}))
-
-
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Send one hour's folder to the topic of the spark.bidweave.publish.* settings."""
-    publish_hour(spark, args.hour, args.root)
-
-
-def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Send each new file of the monitored folder to that topic."""
-    lines = monitored_folders(spark, args.root).stream(spark)
-    writer = publish_writer(lines, Topic.from_settings(spark), args.checkpoint)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
-
-
-def _rollup(spark: SparkSession, args: Namespace) -> None:
-    """Roll up a range of days of the effect table and replace their ORC folders."""
-    effects = spark.table(args.table) if args.table else spark.read.schema(EFFECT_SCHEMA).parquet(args.parquet)
-    days = rollup_backfill(effects, args.output, args.start, args.end, args.partition_column, args.progress)
-    print(json.dumps({"written_days": days}))
-
-
-def _rollup_table(spark: SparkSession, args: Namespace) -> None:
-    """Fill a day-partitioned catalog table with the rollup of another."""
-    fill_rollup_table(spark, args.source, args.target, args.location)
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of Parquet tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
-
-
-def _folders(args: Namespace) -> MatchFolders:
-    return MatchFolders(*(getattr(args, name) for name in ROOTS), log_suffix=args.log_suffix)
-
-
-def _options(args: Namespace) -> MatchOptions:
-    return MatchOptions(args.lookback, not args.earlier_hours_only, args.slot_type, args.strict, args.parse_tasks)
-
-
-def _report(hours: list[HourReport]) -> None:
-    for hour in hours:
-        print(json.dumps(asdict(hour)))
-    if failed := [hour.hour for hour in hours if hour.failed]:
-        raise ShortLinesError(f"short lines failed the hours {', '.join(failed)}")
-
-
-def _match_arguments() -> ArgumentParser:
-    shared = ArgumentParser(add_help=False)
-    for name in ROOTS:
-        shared.add_argument(f"--{name}", required=True, metavar="ROOT")
-    shared.add_argument("--log-suffix", default="", help="read only log files with this ending, such as .lzo")
-    shared.add_argument("--lookback", type=int, default=DEFAULT_LOOKBACK, help="hours of earlier bids (%(default)s)")
-    shared.add_argument("--earlier-hours-only", action="store_true", help="leave out the bids of the hour itself")
-    shared.add_argument("--slot-type", default=VIDEO, help="the slot type of the bids to match (%(default)s)")
-    shared.add_argument("--strict", action="store_true", help="let one short line fail its hour")
-    shared.add_argument("--parse-tasks", type=int, help="deal the lines of a few huge files out to this many tasks")
-    return shared
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("bidweave", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    matching = _match_arguments()
-    chained = ArgumentParser(add_help=False)
-    chained.add_argument("--publish", action="store_true", help="send the matched lines of each hour that succeeds")
-    restartable = ArgumentParser(add_help=False)
-    restartable.add_argument("--progress", metavar="FOLDER", help="a restart with the same folder keeps finished work")
-    monitoring = ArgumentParser(add_help=False)
-    monitoring.add_argument("--root", help="the monitored folder, in place of spark.bidweave.publish.root")
-
-    command("match", _match, matching, chained).add_argument("--hour", help="yyyyMMddHH (two hours ago)")
-
-    backfill = command("backfill", _backfill, matching, chained, restartable)
-    backfill.add_argument("--first", help="yyyyMMddHH (the first hour present)")
-    backfill.add_argument("--last", help="yyyyMMddHH, included (the last hour present)")
-
-    command("rerun-late", _rerun_late, matching).add_argument("--since", help="only files landed from this hour on")
-
-    retry = command("retry", _retry, matching)
-    retry.add_argument("--hours", nargs="+", help="yyyyMMddHH each (all that have an unmatched folder)")
-    retry.add_argument("--retry-lookback", type=int, default=RETRY_LOOKBACK, help="the longer lookback (%(default)s)")
-
-    command("publish", _publish, monitoring).add_argument("hour", help="yyyyMMddHH")
-
-    watch = command("watch", _watch, monitoring)
-    watch.add_argument("checkpoint", help="the folder that remembers which files were sent")
-    watch.add_argument("--every", help="keep running and look this often, such as '1 minute' (once)")
-
-    rollup = command("rollup", _rollup, restartable)
-    source = rollup.add_mutually_exclusive_group(required=True)
-    source.add_argument("--table", help="the effect table's name in the catalog")
-    source.add_argument("--parquet", help="the effect table's folder")
-    rollup.add_argument("--output", required=True, metavar="ROOT")
-    rollup.add_argument("--start", help="yyyyMMdd (three days ago)")
-    rollup.add_argument("--end", help="yyyyMMdd, excluded (two days ago)")
-    rollup.add_argument("--partition-column", default=DEFAULT_PARTITION_COLUMN, help="splits each day (%(default)s)")
-
-    rollup_table = command("rollup-table", _rollup_table)
-    rollup_table.add_argument("source")
-    rollup_table.add_argument("target")
-    rollup_table.add_argument("--location", help="where a new target keeps its files (the warehouse)")
-
+    for group in (logs, effects, streams):
+        group.add_commands(command)
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result (show its first rows)")
     return parser
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of Parquet tables."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Hashing fixes the model's size, needs no vocabulary, and takes any token that it has never seen.
 HASHED_FEATURES = 1 << 15
+# Each pass reads all examples, and held-out accuracy levels off well before this many.
+MAX_PASSES = 30
 
 
 def train_classifier(examples: DataFrame, label: str, folder: str, penalty: float) -> None:
@@ -22,7 +24,7 @@ def train_classifier(examples: DataFrame, label: str, folder: str, penalty: floa
     training = examples.select("tokens", F.col(label).cast("bigint").alias("label")).union(prior)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-        LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=MAX_PASSES),
     ]
     Pipeline(stages=stages).fit(training).save(folder)
 

@@ -125,6 +125,8 @@ def match_hours(
     spark: SparkSession, folders: MatchFolders, hours: list[str], options: MatchOptions = MatchOptions()
 ) -> list[HourReport]:
     """Match any set of hours in one pass that reads each needed file once."""
+    folders.conversions.require(spark)
+    folders.bids.require(spark)
     logs = folders.conversions.read(spark, hours), folders.bids.read(spark, options.bid_hours(hours))
     if options.parse_tasks:
         logs = [log.repartition(options.parse_tasks) for log in logs]

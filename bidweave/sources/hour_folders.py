@@ -58,6 +58,11 @@ class HourFolders:
     compression: str = "none"
     max_files: int | None = None
 
+    def require(self, spark: SparkSession) -> None:
+        """Refuse a missing root. Taken for a log without lines, it would make a job empty its output."""
+        if not Files(spark, self.root).exists():
+            raise ValueError(f"there is no log under {self.root}")
+
     def hours(self, spark: SparkSession) -> list[str]:
         """The hours that have a folder, ascending."""
         names = Files(spark, self.root).glob(f"pday={'[0-9]' * 8}/phour=[0-9][0-9]")
@@ -82,8 +87,9 @@ class HourFolders:
         return reader.text(paths).selectExpr("line", *HOUR_COLUMNS, *FILE_COLUMNS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The lines of each file as it lands, in whichever hour's folder."""
-        return spark.readStream.schema(LINE_SCHEMA).options(**self._read_options(spark)).text(self.root)
+        """The log table as a stream: the lines of each file as it lands, in whichever hour's folder."""
+        reader = spark.readStream.schema(LINE_SCHEMA).options(**self._read_options(spark))
+        return reader.text(self.root).selectExpr("line", *HOUR_COLUMNS, *FILE_COLUMNS)
 
     def files(self, spark: SparkSession) -> DataFrame:
         """One row per file, with the columns of a log table but ``line``. No file is opened."""

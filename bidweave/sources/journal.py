@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -46,7 +47,7 @@ class Journal:
 
     def applied(self, change: str) -> bool:
         """Whether the change of that name is fully published."""
-        return self._files.exists(f"applied/{change}")
+        return self._files.exists(_receipt(change))
 
     def commit(self, changes: list[str], details: dict) -> None:
         """Declare that the staged folder holds the named changes, and publish it with ``details``."""
@@ -60,4 +61,8 @@ class Journal:
         if open_changes:
             self._publish(self.staged, note["details"])
         for change in open_changes:
-            self._files.write_note(f"applied/{change}", {})
+            self._files.write_note(_receipt(change), {})
+
+
+def _receipt(change: str) -> str:
+    return f"applied/{quote(change, safe='')}.json"

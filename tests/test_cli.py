@@ -5,8 +5,13 @@ import uuid
 
 import pytest
 
-from bidweave.cli import ROOTS, main
+from bidweave.cli import main
+from bidweave.commands.logs import ROOTS
+from bidweave.periods import scheduled_hour, shift_hour
 from bidweave.plans.rollup import rollup_folders
+from bidweave.sources.hour_folders import bid_folders
+from bidweave.streaming.dedup import ConversionDedup
+from bidweave.streaming.match import MatchStream
 from tests.comparing import values
 from tests.rows import HOUR, bid, conversion, effects, enriched, lay_out
 
@@ -41,12 +46,38 @@ def test_a_failed_hour_or_a_bad_argument_fails_the_command(roots, capsys):
 def test_recovered_lines_are_published_by_a_watch_once_and_by_hour_again(spark, roots, folders, topic, tmp_path):
     assert main(["rerun-late", *roots]) == main(["retry", *roots]) == 0
     for _ in range(2):
-        assert main(["watch", str(tmp_path / "checkpoint"), "--root", folders.matched_root]) == 0
+        assert main(["stream-publish", "--state", str(tmp_path / "sent"), "--root", folders.matched_root]) == 0
     assert values(topic.delivered(spark), "value") == [PAIR]
     assert main(["publish", HOUR, "--root", folders.matched_root]) == 0
     assert values(topic.delivered(spark), "value") == [PAIR] * 2
 
 
+def test_streams_and_compaction_read_the_log_folders(spark, folders, tmp_path):
+    this_hour = shift_hour(scheduled_hour(), 2)
+    lay_out(spark, folders, [(this_hour, conversion("a"))] * 2, [(this_hour, bid("a"))] * 2)
+    conversions, bids = f"--conversions={folders.conversion_root}", f"--bids={folders.bid_root}"
+    pairs, events, compact = (str(tmp_path / name) for name in ("pairs", "events", "compact"))
+
+    assert main(["stream-match", conversions, bids, "--state", pairs]) == 0
+    assert main(["stream-conversions", "dedup", conversions, "--state", events]) == 0
+    assert main(["compact", bids, "--output", compact]) == 0
+    assert main(["compact", "--bids", str(tmp_path / "mistyped"), "--output", compact]) == 1
+    assert values(MatchStream(spark, pairs).read()) == [PAIR] * 4
+    assert values(ConversionDedup(spark, events).read()) == [conversion("a")]
+    assert bid_folders(compact).read(spark).count() == 1
+
+
+def test_repeated_upserts_count_a_row_once(spark, tmp_path):
+    effects(spark, [{"pyid": "u", "pytags": "a", "imp": 1}]).write.parquet(str(tmp_path / "effects"))
+    source = f"--parquet={tmp_path / 'effects'}"
+    for _ in range(2):
+        assert main(["rollup-merge", "late rows: 3/1", source, f"--output={tmp_path / 'merged'}"]) == 0
+        assert main(["stream-rollup", source, f"--state={tmp_path / 'streamed'}"]) == 0
+        assert main(["profiles", "20240229", source, f"--output={tmp_path / 'profiles'}"]) == 0
+    for table, column in (("merged", "imp"), ("streamed/rollup", "imp"), ("profiles", "active_days")):
+        assert values(spark.read.parquet(str(tmp_path / table / "data")), column) == [1]
+
+
 def test_the_rollup_reads_a_folder_or_a_catalog_table(spark, tmp_path, capsys):
     name, path, root = f"effects_{uuid.uuid4().hex}", str(tmp_path / "effects"), str(tmp_path / "rollup")
     effects(spark, [{"pday": "20240228"}, {"pday": "20240229"}]).write.partitionBy("pday").saveAsTable(name, path=path)

@@ -49,7 +49,11 @@ def test_a_rerun_replaces_the_hour_even_with_nothing(spark, folders, tmp_path):
     lay_out(spark, folders, conversions, [(HOUR, bid("a"))])
     match_backfill(spark, folders)
 
-    match_hour(spark, replace(folders, conversion_root=str(tmp_path / "no conversions")), HOUR)
+    emptied = replace(folders, conversion_root=str(tmp_path / "no conversions"))
+    with pytest.raises(ValueError, match="no log"):
+        match_hour(spark, emptied, HOUR)
+    Path(emptied.conversion_root).mkdir()
+    match_hour(spark, emptied, HOUR)
     assert output(spark, folders) == (bag([("01", pair("a"))]), bag([]))
     assert folders.quarantine.read(spark).isEmpty()
 
