@@ -1,23 +1,28 @@
 """Audience segments: k-means over the users' tag vectors."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidweave.execution import concurrently
 from bidweave.models.tag_vectors import mean_vectors
 from bidweave.operators.skew import broadcast_or_salt
 from bidweave.sources.literals import no_rows
 from bidweave.sources.workspace import materialize
 
 SEGMENTS = 8
+# One start often ends with two audiences in one segment and another split in two.
+STARTS = 4
 # The search runs on hashed keys, which bounds its centres; the saved means use the keys themselves.
 HASHED_FEATURES = 1 << 14
 MEANS_SCHEMA = "segment int, tag_key string, weight double"
 SEGMENT_SCHEMA = "pyid string, tag_count bigint, segment int, distance double"
 
 
-def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
+def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
     """Divide the users with ``tags`` into segments and save each segment's mean in a new folder.
 
     ``distance`` is the squared distance from a user's vector to the mean of their segment.
@@ -36,8 +41,7 @@ def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS,
     if centres == 1:
         members = users.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(k=centres, weightCol="count", predictionCol="segment", seed=seed).fit(points)
-        members = model.transform(vectors).select("pyid", "tags", "segment")
+        members = _best_fit(points, centres, starts).transform(vectors).select("pyid", "tags", "segment")
     mean_vectors(members, "segment").write.parquet(means_folder)
 
     measured = _with_distances(members, read_means(spark, means_folder))
@@ -58,6 +62,12 @@ def assign_segments(users: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
+def _best_fit(points: DataFrame, centres: int, starts: int) -> KMeansModel:
+    searches = (KMeans(k=centres, weightCol="count", predictionCol="segment", seed=seed) for seed in range(starts))
+    fits = concurrently(points.sparkSession, *(partial(search.fit, points) for search in searches))
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _with_distances(users: DataFrame, means: DataFrame) -> DataFrame:
     """Add ``distances``, a map from segment to squared distance: 1 - 2 (user . mean) + |mean|^2."""
     lengths = dict(means.groupBy("segment").agg(F.sum(F.col("weight") ** 2)).collect())

@@ -69,8 +69,9 @@ def compact_bid_log(log: DataFrame, root: str) -> DataFrame:
     """
     spark, compact = log.sparkSession, bid_folders(root)
     stored = compact.hours(spark)
-    if stored and not HourFolders(root).files(spark).where(~F.col("file_name").startswith(compact.prefix)).isEmpty():
-        raise ValueError(f"the hour folders under {root} would be replaced, but they also hold other files than bids")
+    foreign = ~F.col("file_name").startswith(f"{compact.prefix}-")
+    if stored and not HourFolders(root).files(spark).where(foreign).isEmpty():
+        raise ValueError(f"the hour folders under {root} hold other files than those of an earlier compaction")
 
     distinct = log.groupBy("line").agg(F.min(hour_number()).alias("hour"), F.count("*").alias("copies"))
     kept = distinct.withColumns(folder_of(F.col("hour"))).select("pday", "phour", "line", "copies")

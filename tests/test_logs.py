@@ -4,7 +4,7 @@ import pytest
 
 from bidweave.operators.logs import decode_bids, decode_conversions, parse_video_bids
 from bidweave.plans.logs import compact_bid_log, write_bid_table, write_conversion_table
-from bidweave.sources.hour_folders import bid_folders, conversion_folders
+from bidweave.sources.hour_folders import bid_folders
 from bidweave.sources.quarantine import Quarantine
 from tests.comparing import bag, values
 from tests.rows import HOUR, bid, conversion, impression, log
@@ -70,9 +70,11 @@ def test_compaction_replaces_its_output_with_a_readable_log(spark, tmp_path):
     assert bag(bid_folders(root, ".gz").read(spark), "pday", "phour", "line") == bag(kept.drop("copies"))
 
 
-def test_compaction_refuses_a_root_that_holds_another_log(spark, tmp_path):
-    conversions = conversion_folders(str(tmp_path))
-    conversions.add(log(spark, [(HOUR, "kept")]))
+@pytest.mark.parametrize("name", ["vcvr.c1.txt", "impression_bid.c1.txt"])
+def test_compaction_refuses_a_root_with_files_of_a_collector(spark, tmp_path, name):
+    collected = tmp_path / "pday=20240301" / "phour=00" / name
+    collected.parent.mkdir(parents=True)
+    collected.write_text("kept")
     with pytest.raises(ValueError, match="other files"):
         compact_bid_log(log(spark, [(HOUR, "a")]), str(tmp_path))
-    assert values(conversions.read(spark)) == ["kept"]
+    assert collected.read_text() == "kept"
