@@ -11,8 +11,8 @@ PROFILE_SCHEMA = "pyid string, tag_key string, first_day string, last_day string
 
 
 def profile_table(spark: SparkSession, root: str) -> UpsertTable:
-    """The profiles, in folders by the day on which each was last seen, so that recent ones read fast."""
-    return UpsertTable(spark, root, PROFILE_SCHEMA, "last_day")
+    """The profiles, in folders by the month in which each was last seen, so that recent ones read fast."""
+    return UpsertTable(spark, root, f"{PROFILE_SCHEMA}, last_month string", "last_month")
 
 
 def apply_days(table: UpsertTable, effects: DataFrame, days: list[str]) -> list[str]:
@@ -22,6 +22,6 @@ def apply_days(table: UpsertTable, effects: DataFrame, days: list[str]) -> list[
     new_days = table.pending(*days)
     if new_days:
         delta = tag_profiles(effects.where(F.col("pday").isin(new_days)))
-        merged = merge_profiles(table.read(), delta).hint("rebalance", "last_day")
+        merged = merge_profiles(table.read(), delta).withColumn("last_month", F.substring("last_day", 1, 6))
         table.commit(new_days, merged, vacated=table.partitions())
     return new_days

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STARTUP_SETTINGS = {
     # These two let each step of a backfill and each batch of a stream reuse the code that the first compiled.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -24,6 +26,10 @@ TUNING = {
     # By default a set aggregate turns to sorting at 128 groups, which takes twice as long.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Event ids are remembered for good, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

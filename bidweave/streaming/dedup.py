@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from bidweave.execution import cached, concurrently
-from bidweave.operators.key_filter import thin_by_key
+from bidweave.execution import cached
 from bidweave.operators.logs import accepted, decode_conversions, rejected
 from bidweave.sources.quarantine import REJECT_COLUMNS
 from bidweave.streaming.job import StreamJob
@@ -15,24 +15,24 @@ EVENT_COLUMNS = ("event_id", "pday", "phour", "line")
 class ConversionDedup(StreamJob):
     """Appends the first copy of each event id: by landing time, then folder hour, then text.
 
-    The output is its own memory. Of earlier batches only the id column is read, and where the batch's
-    ids are few enough to broadcast, only those that come again are shuffled.
+    ``dropDuplicates`` would keep any one of a batch's copies. So Spark's state store only counts each
+    id's copies, and an id is new when all that it ever had are in the batch, which then picks the first.
     """
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def writer(self, conversion_log: DataFrame) -> DataStreamWriter:
         reason = F.coalesce("reason", F.when(F.col("event_id") == "", "no_event_id"))
-        decoded = decode_conversions(batch).withColumn("reason", reason)
-        with cached(decoded.select("event_id", "landed_at", *REJECT_COLUMNS)) as lines:
-            events = accepted(lines)
-            seen = self._appended("events", EVENT_COLUMNS).where(F.col("batch") < batch_id).select("event_id")
-            seen = thin_by_key(seen, events, "event_id", events.count())
-            firsts = events.groupBy("event_id").agg(F.min(F.struct("landed_at", "pday", "phour", "line")).alias("copy"))
-            new = firsts.join(seen, "event_id", "left_anti").select("event_id", "copy.*").select(*EVENT_COLUMNS)
-            concurrently(
-                batch.sparkSession,
-                lambda: self._append("events", new, batch_id),
-                lambda: self._append("quarantine", rejected(lines).select(*REJECT_COLUMNS), batch_id),
-            )
+        decoded = decode_conversions(conversion_log).withColumn("reason", reason)
+        lines = decoded.select("event_id", "landed_at", *REJECT_COLUMNS)
+        counts = accepted(lines).groupBy("event_id").agg(F.count("*").alias("copies_so_far"))
+        return super().writer(lines.unionByName(counts, allowMissingColumns=True)).outputMode("update")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        copy = F.when(F.isnull("copies_so_far"), F.struct("landed_at", "pday", "phour", "line"))
+        with cached(batch):
+            events = accepted(batch).groupBy("event_id")
+            firsts = events.agg(F.min(copy).alias("first"), (F.count(copy) == F.max("copies_so_far")).alias("is_new"))
+            self._append("events", firsts.where("is_new").select("event_id", "first.*").drop("landed_at"), batch_id)
+            self._append("quarantine", rejected(batch).select(*REJECT_COLUMNS), batch_id)
 
     def read(self) -> DataFrame:
         return self._appended("events", EVENT_COLUMNS).drop("batch")

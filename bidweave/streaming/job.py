@@ -12,9 +12,9 @@ from bidweave.sources.partitions import overwrite_folder
 class StreamJob(ABC):
     """A job whose checkpoint, state and output all lie under one ``root``.
 
-    No row may be dropped for being late, so a watermark could never trim Spark's state store. The
-    jobs keep their state in tables instead, of which a batch reads only what it needs. Spark may
-    hand over a batch again after a stop, so :meth:`process` must be safe to repeat.
+    No row may be dropped for being late, so a watermark could never trim Spark's state store. State
+    that can be filed by time is kept in tables instead, of which a batch reads only what it needs.
+    Spark may hand over a batch again after a stop, so :meth:`process` must be safe to repeat.
     """
 
     def __init__(self, spark: SparkSession, root: str):

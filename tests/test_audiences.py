@@ -64,4 +64,4 @@ def test_each_day_enters_the_profiles_once_in_any_order(spark, tmp_path):
         apply_days(table, rows, [third])
     assert apply_days(table, rows, [third, first, first, second]) == [first]
     expected = [("u", "a", first, third, 3), ("u", "b", first, first, 1), ("u", "c", third, third, 1)]
-    assert bag(table.read()) == bag(expected)
+    assert bag(table.read().drop("last_month")) == bag(expected)

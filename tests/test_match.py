@@ -1,11 +1,15 @@
 """Which conversions and bids make a pair."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidweave.operators.logs import parse_conversions, parse_video_bids
 from bidweave.operators.match import latest_bid, match_conversions, matched_lines, unmatched_lines, wanted_bids
+from bidweave.operators.match_stats import fanout_top_keys, lookback_sweep, match_rate
+from bidweave.operators.playback import playback_funnel, unconverted_bids
 from bidweave.periods import shift_hour
-from tests.comparing import bag, values
+from bidweave.queries.inputs import conversions_and_bids
+from tests.comparing import bag, plan_of, values
 from tests.rows import HOUR, bid, conversion, enriched, impression, log
 
 
@@ -36,6 +40,25 @@ def test_a_bid_serves_only_within_the_lookback(spark, lookback, min_lag):
     assert sorted(map(int, values(matched, "uuid"))) == list(range(min_lag, lookback + 1))
 
 
+def test_each_side_is_shuffled_once_and_stays_in_the_jvm(spark, sample_tables, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(match_conversions(*conversions_and_bids(spark, str(sample_tables / "sf0.001"))))
+    assert plan.count("Exchange") == 2
+    assert not any(name in plan for name in ("NestedLoop", "Cartesian", "Python", "file_name", "landed_at"))
+
+
+def test_reports_count_ten_billion_pairs_without_forming_them(spark):
+    def copies(line: str):
+        return log(spark, [(HOUR, line)]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+
+    inputs = parse_conversions(copies(conversion(""))), parse_video_bids(copies(impression(bid(""))))
+    for report in (match_rate, fanout_top_keys, lookback_sweep):
+        assert set(values(report(*inputs), "matched_lines")) == {10**10}
+    assert values(playback_funnel(*inputs), "playbacks") == [1]
+    assert values(unconverted_bids(*inputs), "video_bids") == [100_000]
+    assert bag(latest_bid(*inputs).groupBy("candidates").count()) == bag([(100_000, 100_000)])
+
+
 def test_conversions_never_multiply_a_wanted_bid(spark):
     conversions, bids = sides(spark, ["a", "a", "old"], [(1, bid("a")), (1, bid("a")), (4, bid("old")), (0, bid("b"))])
     assert values(wanted_bids(bids, conversions), "bid") == [bid("a")] * 2

@@ -71,6 +71,17 @@ def test_the_logs_may_share_a_root_and_be_dealt_out(spark, folders):
     assert match_hour(spark, shared, HOUR, MatchOptions(parse_tasks=4)) == HourReport(HOUR, 50, 0, 0, False, 50, 0)
 
 
+def test_a_heavy_key_is_matched_in_full_even_if_every_cached_block_is_lost(spark, folders, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, level: rows)
+    conversions = [(HOUR, conversion("", event_id=number % 250)) for number in range(500)]
+    lay_out(spark, folders, [*conversions, (LATER, conversion(""))], [(BEFORE, bid(""))] * 500)
+
+    runs = match_backfill(spark, folders)
+    assert [(run.matched_lines, run.unmatched_lines) for run in runs] == [(250_000, 0), (0, 1)]
+    assert values(folders.matched.read(spark).groupBy("line").count(), "count") == [1000] * 250
+    assert 1 < len(file_states(folders.matched_root)) <= 20
+
+
 def test_a_strict_failure_keeps_the_old_output(spark, folders):
     lay_out(spark, folders, [(HOUR, conversion("a")), (HOUR, conversion("b"))], [(HOUR, bid("a")), (BEFORE, "cut")])
     match_hour(spark, folders, HOUR)
