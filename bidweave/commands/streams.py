@@ -29,6 +29,7 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
         parser.add_argument("--every", help="keep running and look this often, such as '1 minute' (once)")
     publish.add_argument("--root", help="the monitored folder (spark.bidweave.publish.root)")
     add_roots(match, "conversions", "bids")
+    match.add_argument("--last-run", action="store_true", help="the logs have ended: what still waits is unmatched")
     add_roots(conversions, "conversions")
     conversions.add_argument("job", choices=CONVERSION_JOBS)
     rollup.add_argument("--parquet", required=True, help="the effect table's folder")
@@ -43,7 +44,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _match(spark: SparkSession, args: Namespace) -> None:
     """Match conversions and bids as their files land."""
     logs = conversion_folders(args.conversions, args.log_suffix), bid_folders(args.bids, args.log_suffix)
-    _run(MatchStream(spark, args.state).writer(*(log.stream(spark) for log in logs)), args)
+    job = MatchStream(spark, args.state)
+    _run(job.writer(*(log.stream(spark) for log in logs)), args)
+    if args.last_run:
+        job.close()
 
 
 def _conversions(spark: SparkSession, args: Namespace) -> None:

@@ -1 +1 @@
-"""Models learned from the logs and the effect table with Spark ML."""
+"""Models learned from the logs and the effect table."""

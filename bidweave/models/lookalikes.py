@@ -1,12 +1,15 @@
 """New users for each advertiser: those it has not reached whose tags resemble its clickers' tags."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidweave.models.tag_vectors import mean_vectors
 from bidweave.operators.audiences import user_clients, user_tags
+from bidweave.operators.tiles import TILE, in_blocks, tiled
 from bidweave.sources.workspace import materialize
 
 AUDIENCE_SIZE = 100
@@ -31,19 +34,14 @@ def lookalike_audiences(effects: DataFrame, size: int = AUDIENCE_SIZE, block_ent
     means = mean_vectors(clickers, "client_id").groupBy("client_id").agg(entries)
     profiles = materialize(means.selectExpr("client_id", "entries.tag_key AS tags", "entries.weight"), "profiles")
 
-    blocks = {
-        name: rows.select(F.zeroifnull(F.sum(F.size("tags")))).first()[0] // block_entries + 1
-        for name, rows in (("user_block", users), ("client_block", profiles))
-    }
-
-    def in_blocks(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.hash(key), blocks[own]))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
-
+    user_tiles, profile_tiles = tiled(
+        in_blocks(users.drop("clicked"), "pyid", F.size("tags"), block_entries),
+        in_blocks(profiles, "client_id", F.size("tags"), block_entries),
+    )
     ranking = Window.partitionBy("client_id").orderBy(F.desc("similarity"), "pyid")
     return (
-        in_blocks(users.drop("clicked"), "pyid", "user_block", "client_block")
-        .cogroup(in_blocks(profiles, "client_id", "client_block", "user_block"))
+        user_tiles.groupBy(TILE)
+        .cogroup(profile_tiles.groupBy(TILE))
         .applyInPandas(_block_scorer(size), "client_id string, pyid string, similarity double")
         .withColumn("user_rank", F.row_number().over(ranking))
         .where(F.col("user_rank") <= size)
@@ -51,7 +49,7 @@ def lookalike_audiences(effects: DataFrame, size: int = AUDIENCE_SIZE, block_ent
     )
 
 
-def _block_scorer(size: int):
+def _block_scorer(size: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """The task's function; it closes over plain values only, so executors need not have this package."""
 
     def best_in_block(users: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:

@@ -1,31 +1,92 @@
-"""Combinations of tag keys that enough users share to be sold as an audience."""
+"""Combinations of tag keys that enough users share to be sold as an audience.
 
-from pyspark.ml.fpm import FPGrowth
+Sets are found size by size (Agrawal and Srikant, "Fast algorithms for mining association rules", 1994):
+a set can be frequent only if the two sets without its last and without its second-last key are. Spark's
+FP-growth is not used, because the tree that each of its tasks holds grows with the number of users.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.sources.literals import no_rows
+from bidweave.operators.tiles import TILE, in_blocks, tiled
 from bidweave.sources.workspace import materialize
 
-TAG_SET_SCHEMA = "tag_set string, set_size int, users bigint, support double"
+# About how many of the users' keys, and how many candidate sets, one task holds.
+BLOCK_ENTRIES = 500_000
 
 
-def frequent_tag_sets(users: DataFrame, min_users: int = 10, min_percent: int = 1) -> DataFrame:
-    """Every set of keys, of any size, held by ``min_users`` and by ``min_percent`` of the users with keys.
+def frequent_tag_sets(
+    users: DataFrame, min_users: int = 10, min_percent: int = 1, block_entries: int = BLOCK_ENTRIES
+) -> DataFrame:
+    """Every set of keys, of any size, held by ``min_users`` and by ``min_percent`` of the users with ``tags``.
 
-    Parallel FP-growth drops rare keys first and never lists the subsets of a user's keys.
+    The subsets of a user's keys are never listed: each task counts the candidates in one block of users.
     """
-    baskets = materialize(users.where(F.size("tags") > 0).select("tags"), "baskets")
-    population = baskets.count()
-    needed = max(min_users, -(-population * min_percent // 100))
-    if needed > population:
-        return no_rows(users.sparkSession, TAG_SET_SCHEMA)
-
-    # The miner takes the ceiling of support times population; half a user less absorbs any float error.
-    miner = FPGrowth(itemsCol="tags", minSupport=(needed - 0.5) / population)
-    return miner.fit(baskets).freqItemsets.select(
-        F.array_join(F.sort_array("items"), ",").alias("tag_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("users"),
-        (F.col("freq") / population).alias("support"),
+    tagged = materialize(users.where(F.size("tags") > 0).select("pyid", "tags"), "users")
+    population = tagged.count()
+    user_blocks = in_blocks(tagged, "pyid", F.size("tags"), block_entries)
+
+    def keep_frequent(counts: DataFrame) -> DataFrame:
+        """A set is its ``last`` key and the sorted ``head`` of those before it."""
+        sets = counts.toDF("head", "last", "users").groupBy("head", "last").agg(F.sum("users").alias("users"))
+        enough = (F.col("users") >= max(min_users, 1)) & (F.col("users") * 100 >= population * min_percent)
+        return materialize(sets.where(enough), "tag-sets")
+
+    by_size = [keep_frequent(tagged.select(F.array().cast("array<string>"), F.explode("tags"), F.lit(1)))]
+    while not (candidates := materialize(_candidates(by_size[-1]), "candidates")).isEmpty():
+        user_tiles, candidate_tiles = tiled(user_blocks, in_blocks(candidates, "head", F.size("lasts"), block_entries))
+        counts = (
+            user_tiles.groupBy(TILE)
+            .cogroup(candidate_tiles.groupBy(TILE))
+            .applyInArrow(_holder_counter(), "head array<string>, lasts array<string>, users array<bigint>")
+        )
+        by_size.append(keep_frequent(counts.select("head", F.inline(F.arrays_zip("lasts", "users")))))
+
+    return reduce(DataFrame.union, by_size).select(
+        F.concat_ws(",", "head", "last").alias("tag_set"),
+        (F.size("head") + 1).alias("set_size"),
+        "users",
+        F.try_divide("users", F.lit(population)).alias("support"),
     )
+
+
+def _candidates(frequent: DataFrame) -> DataFrame:
+    """Each frequent set as a ``head``, with the later keys that end a frequent set which begins like it."""
+    return (
+        frequent.groupBy("head")
+        .agg(F.sort_array(F.collect_list("last")).alias("ends"))
+        .select("head", "ends", F.posexplode("ends").alias("place", "last"))
+        .where(F.col("place") + 1 < F.size("ends"))
+        .select(
+            F.array_append("head", F.col("last")).alias("head"),
+            F.slice("ends", F.col("place") + 2, F.size("ends")).alias("lasts"),
+        )
+    )
+
+
+def _holder_counter() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task's function; it is sent by value, so executors need not have this package."""
+
+    def count_holders(users: pa.Table, candidates: pa.Table) -> pa.Table:
+        heads, lasts = candidates["head"].to_pylist(), candidates["lasts"].to_pylist()
+        row_of = {key: row for row, key in enumerate(set().union(*heads, *lasts))}
+        tags = users["tags"].combine_chunks()
+        # One row of bits per key, one bit per user. The keys of no candidate share a spare last row.
+        held = np.zeros((len(row_of) + 1, len(tags)), bool)
+        rows = pc.index_in(tags.flatten(), pa.array(list(row_of), pa.string())).fill_null(len(row_of))
+        held[rows.to_numpy(), pc.list_parent_indices(tags).to_numpy()] = True
+        bits = np.packbits(held, axis=1)
+
+        counts = []
+        for head, endings in zip(heads, lasts):
+            with_head = np.bitwise_and.reduce(bits[[row_of[key] for key in head]])
+            counts.append(np.bitwise_count(bits[[row_of[key] for key in endings]] & with_head).sum(1, np.int64))
+        return candidates.select(["head", "lasts"]).append_column("users", pa.array(counts, pa.list_(pa.int64())))
+
+    return count_holders

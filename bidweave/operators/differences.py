@@ -26,7 +26,7 @@ TIME_BITS = 44
 # By how many bits a pass refines the cells, with and without crowded keys. This bounds the distances
 # that one search has to sort.
 CELL_STEP_BITS = 4
-HISTOGRAM_STEP_BITS = 11
+HISTOGRAM_STEP_BITS = 15
 # Distances this close to the percentile stay in play. With 2, a pass needs no pair that an earlier one dropped.
 MARGIN = 2
 # Stands for the search that stays at distance 0 and so counts the negative differences.
@@ -69,9 +69,11 @@ def difference_percentiles(
         *(F.lit(0).cast("bigint").alias(name) for name in ("centre", "below")),
         F.lit(None).cast("bigint").alias("pairs"),
     )
-    step = CELL_STEP_BITS if crowded else HISTOGRAM_STEP_BITS
     if crowded:
+        step = CELL_STEP_BITS
         left, right = [materialize(split_off(side, crowded, "left_semi"), "times") for side in (left, right)]
+    else:
+        step = HISTOGRAM_STEP_BITS if histogram.count() > rows_per_task else TIME_BITS
     for shift in reversed(range(0, TIME_BITS, step)):
         distances = _histogram_distances(histogram, searches, by, shift, step)
         if crowded:

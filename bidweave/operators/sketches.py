@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bidweave.operators.audiences import of_users, user_tags
 from bidweave.operators.logs import parse_bids, parse_conversions
+from bidweave.operators.tiles import TILE, in_blocks, tiled
 from bidweave.sources.tables import BID_LOG, CONVERSION_LOG
 
 # 16 KiB per sketch at most, with a standard error of 0.8 percent.
@@ -62,21 +63,12 @@ def tag_platform_estimates(tags: DataFrame, platforms: DataFrame) -> DataFrame:
     The answer is a full key-by-platform table. It is filled tile by tile, and a sketch is sent only to
     the tiles of its own row or column, so neither side is broadcast and no task holds more than a tile.
     """
-    tile_rows = tags.count() // TAGS_PER_TILE + 1
-    tile_columns = platforms.count() // PLATFORMS_PER_TILE + 1
-
-    def to_tiles(sketches: DataFrame, name: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-        placed = sketches.withColumn(own[0], F.pmod(F.hash(name), own[1]))
-        spread = placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-        return spread.repartition(tile_rows * tile_columns, "tile_row", "tile_column")
-
-    by_row, by_column = ("tile_row", tile_rows), ("tile_column", tile_columns)
-    users = F.theta_sketch_estimate(F.theta_intersection("tag_sketch", "platform_sketch"))
-    return (
-        to_tiles(tags, "tag_key", by_row, by_column)
-        .join(to_tiles(platforms, "sub_platform", by_column, by_row).hint("merge"), ["tile_row", "tile_column"])
-        .select("tag_key", "sub_platform", users.alias("users"))
+    tag_tiles, platform_tiles = tiled(
+        in_blocks(tags, "tag_key", F.lit(1), TAGS_PER_TILE),
+        in_blocks(platforms, "sub_platform", F.lit(1), PLATFORMS_PER_TILE),
     )
+    users = F.theta_sketch_estimate(F.theta_intersection("tag_sketch", "platform_sketch"))
+    return tag_tiles.join(platform_tiles.hint("merge"), TILE).select("tag_key", "sub_platform", users.alias("users"))
 
 
 def price_quantiles(bids: DataFrame) -> DataFrame:

@@ -233,6 +233,8 @@ def _write(pairs: DataFrame, folders: MatchFolders, hours: list[str]) -> tuple[C
             lambda: folders.matched.replace(matched_lines(pairs), hours),
             lambda: folders.unmatched.replace(unmatched_lines(pairs), hours),
         )
+    for output in (folders.matched, folders.unmatched):
+        output.mark_complete(pairs.sparkSession, hours)
     return counts
 
 

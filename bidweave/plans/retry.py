@@ -67,3 +67,4 @@ def _publish(spark: SparkSession, folders: MatchFolders, staged: str, details: d
     for name in recovered.glob(f"pday=*/phour=*/{recovered_folders(folders).prefix}*"):
         recovered.move(name, f"{folders.matched_root}/{name}")
     folders.unmatched.replace(HourFolders(f"{staged}/outcome=unmatched").read(spark), details["hours"])
+    folders.unmatched.mark_complete(spark, details["hours"])

@@ -58,6 +58,8 @@ class DayFolders:
                 with cached(rows):
                     rows.count()
                     concurrently(spark, *writes)
+        for pday in days:
+            files.mark_complete(f"pday={pday}")
 
     @property
     def _subfolders(self) -> list[str]:

@@ -51,6 +51,10 @@ class Files:
             stream.close()
         self.move(draft, f"{self.root}/{name}")
 
+    def mark_complete(self, name: str) -> None:
+        """Put the ``_SUCCESS`` file that downstream jobs wait for into a folder, which need not exist yet."""
+        self._system.create(self._path(f"{name}/_SUCCESS")).close()
+
     def move(self, name: str, target: str) -> None:
         """Move a file to a path on the same file system where there is none yet."""
         destination = self._hadoop_path(target)

@@ -1,11 +1,13 @@
 """Text lines in ``pday=yyyyMMdd/phour=HH`` folders."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidweave.execution import concurrently
 from bidweave.functions.salt import salt
 from bidweave.periods import parse_hour
 from bidweave.session import tuned
@@ -71,7 +73,7 @@ class HourFolders:
     def sizes(self, spark: SparkSession, hours: list[str]) -> dict[str, int]:
         """The bytes in the folder of each hour."""
         files = Files(spark, self.root)
-        return {pday + phour: files.size(f"pday={pday}/phour={phour}") for pday, phour in hour_partitions(hours)}
+        return {pday + phour: files.size(_folder(pday, phour)) for pday, phour in hour_partitions(hours)}
 
     def read(self, spark: SparkSession, hours: list[str] | None = None) -> DataFrame:
         """The lines of ``hours`` (default: all) as a log table. No other hour is listed or opened.
@@ -104,6 +106,11 @@ class HourFolders:
         partitions = hour_partitions(hours)
         replace_partitions(self._by_file(lines), self.root, HOUR_COLUMNS, partitions, "text", self._write_options())
 
+    def mark_complete(self, spark: SparkSession, hours: list[str]) -> None:
+        """Give each hour a folder with a ``_SUCCESS`` file, which tells an empty result from a missing one."""
+        files = Files(spark, self.root)
+        concurrently(spark, *(partial(files.mark_complete, _folder(*hour)) for hour in hour_partitions(hours)))
+
     def add(self, lines: DataFrame) -> None:
         """Put ``lines`` into new files beside the existing ones, as a collector does."""
         writer = self._by_file(lines).write.mode("append").partitionBy(*HOUR_COLUMNS)
@@ -135,18 +142,22 @@ class HourFolders:
 
 def conversion_folders(root: str, suffix: str = "") -> HourFolders:
     """The conversion log's files under ``root``."""
-    return HourFolders(root, CONVERSION_PREFIX, suffix, "gzip")
+    return HourFolders(root, CONVERSION_PREFIX, suffix, "lzo")
 
 
 def bid_folders(root: str, suffix: str = "") -> HourFolders:
     """The bid log's files under ``root``."""
-    return HourFolders(root, BID_PREFIX, suffix, "gzip")
+    return HourFolders(root, BID_PREFIX, suffix, "lzo")
+
+
+def _folder(pday: str, phour: str) -> str:
+    return f"pday={pday}/phour={phour}"
 
 
 def _folder_names(hours: list[str]) -> list[str]:
     """The fewest folders that hold exactly ``hours``: a whole day is named by its day folder."""
     names = []
     for pday, partitions in groupby(hour_partitions(hours), key=lambda partition: partition[0]):
-        in_day = [f"pday={pday}/phour={phour}" for _, phour in partitions]
+        in_day = [_folder(*partition) for partition in partitions]
         names += [f"pday={pday}"] if len(in_day) == 24 else in_day
     return names

@@ -1,6 +1,8 @@
 """Reading and replacing text in hour folders. The files that are put in by hand are made up."""
 
 import gzip
+from base64 import b85encode
+from random import Random
 
 import pytest
 
@@ -10,7 +12,9 @@ from tests.comparing import bag, file_states, values
 from tests.rows import HOUR, log
 
 NEXT = "2024030108"
-LINES = ["", "", " padded\t", 'a"b\\c', "\x00\x01\x02\x03", "周末 \x85", "x" * 40_000]
+# Spans several compression blocks and does not shrink.
+NOISE = b85encode(Random(0).randbytes(700_000)).decode()
+LINES = ["", "", " padded\t", 'a"b\\c', "\x00\x01\x02\x03", "周末 \x85", "x" * 40_000, NOISE]
 
 
 @pytest.mark.parametrize(("compression", "suffix"), [("none", ".txt"), ("gzip", ".gz"), ("lzo", ".lzo")])

@@ -67,7 +67,7 @@ def test_compaction_replaces_its_output_with_a_readable_log(spark, tmp_path):
     kept = compact_bid_log(log(spark, [(HOUR, "a"), (HOUR, "a"), ("2024022923", "a"), (HOUR, "A"), (HOUR, "")]), root)
 
     assert bag(kept) == bag([("20240229", "23", "a", 3), ("20240301", "00", "A", 1), ("20240301", "00", "", 1)])
-    assert bag(bid_folders(root, ".gz").read(spark), "pday", "phour", "line") == bag(kept.drop("copies"))
+    assert bag(bid_folders(root, ".lzo").read(spark), "pday", "phour", "line") == bag(kept.drop("copies"))
 
 
 @pytest.mark.parametrize("name", ["vcvr.c1.txt", "impression_bid.c1.txt"])

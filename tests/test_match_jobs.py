@@ -99,10 +99,11 @@ def test_an_output_may_not_share_a_root(folders):
         replace(folders, matched_root=folders.unmatched_root)
 
 
-def test_a_backfill_takes_a_range_with_an_open_end(spark, folders):
+def test_a_backfill_marks_each_hour_of_an_open_range_complete(spark, folders):
     lay_out(spark, folders, [(hour, conversion("a")) for hour in (BEFORE, HOUR, LATER)], [])
     assert [report.hour for report in match_backfill(spark, folders, first=HOUR)] == [HOUR, LATER]
-    assert folders.unmatched.hours(spark) == [HOUR, LATER]
+    for root in (folders.matched_root, folders.unmatched_root):
+        assert Files(spark, root).glob("*/*/_SUCCESS") == [f"pday=20240301/phour={h}/_SUCCESS" for h in ("00", "05")]
 
 
 def test_a_restarted_backfill_keeps_finished_hours(spark, folders, tmp_path):

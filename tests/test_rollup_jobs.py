@@ -39,6 +39,7 @@ def test_a_day_is_written_as_orc_by_partner(spark, root):
     rollup_day(effects(spark, rows), "20240229", root)
     assert stored(spark, root) == bag([("20240229", "08", "007", 1), ("20240229", "08", None, 2)])
     assert any(name.startswith("pday=20240229/partner_id=007/") and name.endswith(".orc") for name in file_states(root))
+    assert Files(spark, root).glob("*/_SUCCESS") == ["pday=20240229/_SUCCESS"]
 
 
 def test_a_rerun_empties_its_day_and_leaves_the_others(spark, root, three_days):
