@@ -4,7 +4,7 @@ The counts are the product of the sparse user-item matrix with its transpose. Ea
 own users and emits one sum per pair of items that it saw; Spark adds these up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,16 +70,18 @@ def _strips(sets: DataFrame, frequent: DataFrame, strip_items: int) -> DataFrame
     return small.unionByName(large).select("items")
 
 
-def _pair_counter(strip_items: int):
+def _pair_counter(strip_items: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task's function; it closes over plain values only, so executors need not have this package."""
 
     def multiply(strips: pa.ListArray) -> Iterator[pa.RecordBatch]:
         encoded = strips.flatten().dictionary_encode()
         codes, names = encoded.indices.to_numpy(), encoded.dictionary
         lengths = strips.value_lengths().to_numpy()
+        # The strips lie end to end in ``codes``; each place has ``following`` more items in its own strip.
         following = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes)) - 1
         leading = np.flatnonzero((following > 0) & (np.repeat(lengths, lengths) - following <= strip_items))
         leading = leading[np.argsort(codes[leading], kind="stable")]
+        # One row of the product at a time: all places of one item, and the runs of items behind them.
         for places in np.split(leading, np.flatnonzero(np.diff(codes[leading])) + 1):
             runs = following[places]
             partners = codes[np.repeat(places + 1 - (np.cumsum(runs) - runs), runs) + np.arange(runs.sum())]

@@ -42,7 +42,7 @@ def session_pieces(conversions: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(parts: DataFrame, *aggregates: Column) -> DataFrame:
+def merge_sessions(parts: DataFrame) -> DataFrame:
     """Join a user's sessions and pieces that overlap or lie at most one gap apart."""
     in_time = Window.partitionBy("pyid").orderBy("start_ms")
     reach = F.max("end_ms").over(in_time.rangeBetween(Window.unboundedPreceding, -1)) + SESSION_GAP_MS
@@ -54,7 +54,6 @@ def merge_sessions(parts: DataFrame, *aggregates: Column) -> DataFrame:
             F.max("end_ms").alias("end_ms"),
             F.sum("events").alias("events"),
             F.sum("completes").alias("completes"),
-            *aggregates,
         )
     )
 

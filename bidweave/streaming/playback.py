@@ -1,6 +1,6 @@
 """Live views of playback by the events' own time: counts per window, and viewing sessions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.execution import cached
@@ -26,7 +26,8 @@ class PlaybackCounts(StreamJob):
         changes = self.table.pending(f"batch-{batch_id}")
         if not changes:
             return
-        with cached(window_counts(parse_conversions(batch)).withColumn("day", _day("window_start_ms"))) as counts:
+        day = day_of_milliseconds(F.col("window_start_ms"))
+        with cached(window_counts(parse_conversions(batch)).withColumn("day", day)) as counts:
             stored = self.table.read().where(F.col("day").isin(days_of(counts, "day")))
             sums = [F.sum(name).alias(name) for name in ("events", "starts", "completes", "skips")]
             windows = stored.unionByName(counts).groupBy("day", "window_start_ms", "platform")
@@ -39,8 +40,8 @@ class PlaybackCounts(StreamJob):
 class ViewingSessions(StreamJob):
     """Keeps each user's sessions, stored by the day on which they end.
 
-    A batch reads the sessions that end late enough to touch one of its events, and rewrites only the
-    days on which a session that it changed ends or used to end.
+    A batch merges and rewrites only the days that its events can touch, so one event from a clock that
+    is years off does not make it redo all the days in between.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -52,17 +53,20 @@ class ViewingSessions(StreamJob):
         if not changes:
             return
         with cached(session_pieces(parse_conversions(batch))) as pieces:
-            first_day = pieces.select(day_of_milliseconds(F.min("start_ms") - SESSION_GAP_MS)).first()[0]
-            stored = self.table.read().where(F.col("day") >= F.lit(first_day)).withColumn("is_new", F.lit(False))
-            parts = stored.unionByName(pieces.withColumns({"day": _day("end_ms"), "is_new": F.lit(True)}))
-            changed_days = F.when(F.bool_or("is_new"), F.collect_set("day")).alias("changed_days")
-            with cached(merge_sessions(parts, changed_days).withColumn("day", _day("end_ms"))) as sessions:
-                days = days_of(sessions.select(F.explode("changed_days").alias("day")), "day")
-                self.table.commit(changes, sessions.where(F.col("day").isin(days)), vacated=days)
+            days = self._touched_days(pieces)
+            stored = self.table.read().where(F.col("day").isin(days)).drop("day")
+            sessions = merge_sessions(stored.unionByName(pieces))
+            self.table.commit(changes, sessions.withColumn("day", day_of_milliseconds(F.col("end_ms"))), vacated=days)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
 
-
-def _day(epoch_ms: str) -> Column:
-    return day_of_milliseconds(F.col(epoch_ms))
+    def _touched_days(self, pieces: DataFrame) -> list[str]:
+        """The stored days with a session that runs during a day within one gap of some piece."""
+        edges = F.col("start_ms") - SESSION_GAP_MS, F.col("end_ms") + SESSION_GAP_MS
+        near = days_of(pieces.select(F.explode(F.array(*map(day_of_milliseconds, edges))).alias("day")), "day")
+        if not near:
+            return []
+        later = self.table.read().where(F.col("day") >= near[0])
+        spans = later.groupBy("day").agg(day_of_milliseconds(F.min("start_ms"))).collect()
+        return [last for last, first in spans if any(first <= day <= last for day in near)]

@@ -119,7 +119,7 @@ def test_an_event_passes_once_however_late_its_copy_comes(spark, root):
     assert values(job.rejects(), "reason") == ["no_event_id", "no_field_1"]
 
 
-def test_a_late_event_bridges_two_sessions_across_midnight(spark, root):
+def test_late_events_bridge_sessions_and_join_those_that_end_days_later(spark, root):
     def at(*minutes: int) -> list[tuple]:
         return [(HOUR, conversion("k", time=MIDNIGHT_MS + minute * MINUTE_MS)) for minute in minutes]
 
@@ -135,3 +135,7 @@ def test_a_late_event_bridges_two_sessions_across_midnight(spark, root):
     deliver(job, at(0))
     assert sessions() == [(-40, 30, 4), (61, 61, 1), (3000, 3000, 1)]
     assert file_states(f"{job.table.data}/day=20240303") == untouched != {}
+
+    deliver(job, at(*range(3030, 9001, 30)))
+    deliver(job, at(5000))
+    assert sessions()[2:] == [(3000, 9000, 202)]
