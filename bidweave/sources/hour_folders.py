@@ -85,8 +85,12 @@ class HourFolders:
         paths = [f"{self.root}/{name}" for name in names if files.exists(name)]
         if not paths:
             return no_rows(spark, LOG_SCHEMA)
-        reader = spark.read.schema(LINE_SCHEMA).options(basePath=self.root, **self._read_options(spark))
-        return reader.text(paths).selectExpr("line", *HOUR_COLUMNS, *FILE_COLUMNS)
+        reader = spark.read.options(basePath=self.root, **self._read_options(spark))
+        lines = reader.schema("pday string, phour string, line string").text(paths)
+        # Spark moves the partition columns to the end, and finds none if the folders hold no data file.
+        if lines.columns[-1] == "line":
+            return no_rows(spark, LOG_SCHEMA)
+        return lines.selectExpr("line", *HOUR_COLUMNS, *FILE_COLUMNS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The log table as a stream: the lines of each file as it lands, in whichever hour's folder."""

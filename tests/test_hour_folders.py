@@ -54,6 +54,14 @@ def test_a_missing_root_has_no_lines(spark, tmp_path):
     assert store.hours(spark) == store.read(spark).collect() == store.files(spark).collect() == []
 
 
+def test_folders_without_a_fitting_file_have_no_lines(spark, tmp_path):
+    store = conversion_folders(str(tmp_path))
+    store.mark_complete(spark, [HOUR])
+    assert store.read(spark).collect() == store.read(spark, [HOUR]).collect() == store.files(spark).collect() == []
+    bid_folders(str(tmp_path)).add(log(spark, [(NEXT, "bid")]))
+    assert store.read(spark).collect() == store.read(spark, [HOUR, NEXT]).collect() == []
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_replacing_empties_listed_hours_and_leaves_the_others(spark, tmp_path, setting, mode):
     setting("spark.sql.sources.partitionOverwriteMode", mode)

@@ -4,10 +4,12 @@ import os
 from collections import Counter
 from dataclasses import replace
 from datetime import timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from bidweave.operators.key_filter import thin_by_key
 from bidweave.periods import shift_hour
 from bidweave.plans.late_files import rerun_late_hours
 from bidweave.plans.match import HourReport, MatchOptions, ShortLinesError, match_backfill, match_hour
@@ -82,6 +84,16 @@ def test_a_heavy_key_is_matched_in_full_even_if_every_cached_block_is_lost(spark
     assert 1 < len(file_states(folders.matched_root)) <= 20
 
 
+@pytest.mark.parametrize("max_bytes", [1000, 0], ids=["bloom filter", "no broadcast"])
+def test_an_hour_too_large_for_its_key_hashes_gives_the_same_lines(spark, folders, monkeypatch, max_bytes):
+    monkeypatch.setattr("bidweave.plans.match.thin_by_key", partial(thin_by_key, max_bytes=max_bytes))
+    bids = [(BEFORE, "cut"), *((BEFORE, bid(str(key))) for key in range(60, 1000))]
+    lay_out(spark, folders, [(HOUR, conversion(str(key))) for key in range(100)], bids)
+
+    assert match_hour(spark, folders, HOUR) == HourReport(HOUR, 100, 0, 1, False, 40, 60)
+    assert bag(folders.matched.read(spark), "line") == bag((pair(str(key)),) for key in range(60, 100))
+
+
 def test_a_strict_failure_keeps_the_old_output(spark, folders):
     lay_out(spark, folders, [(HOUR, conversion("a")), (HOUR, conversion("b"))], [(HOUR, bid("a")), (BEFORE, "cut")])
     match_hour(spark, folders, HOUR)
@@ -142,7 +154,9 @@ def test_only_hours_that_missed_a_file_are_rerun(spark, folders):
 
 
 @pytest.mark.parametrize(
-    "stop", [(Journal, "commit", 1), (Files, "move", 3), (HourFolders, "replace", 1), (Files, "write_note", 2)], ids=str
+    "stop",
+    [(Journal, "commit", 1), (Files, "move", 3), (HourFolders, "replace", 1), (Files, "write_note", 2)],
+    ids=["staged", "half moved", "moved", "published"],
 )
 def test_a_stopped_and_repeated_retry_loses_and_doubles_nothing(spark, folders, stop):
     old = shift_hour(HOUR, -10)
