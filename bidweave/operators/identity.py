@@ -1,17 +1,14 @@
 """Linking user ids that share devices into clusters, one for each person."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidweave.operators.components import connected_components
 from bidweave.operators.skew import lookup_join
 from bidweave.sources.workspace import materialize
 
-# Once contraction has left no more links than this, one task settles them.
-SETTLE_LINKS = 100_000
 
-
-def device_clusters(bids: DataFrame, settle_links: int = SETTLE_LINKS) -> DataFrame:
+def device_clusters(bids: DataFrame) -> DataFrame:
     """Each user with the smallest pyid, the users and the devices of their cluster."""
     seen = bids.where(F.col("pyid") != "").select("pyid", F.nullif("device_id", F.lit("")).alias("device_id"))
     uses = materialize(seen.distinct(), "device-uses")
@@ -21,7 +18,7 @@ def device_clusters(bids: DataFrame, settle_links: int = SETTLE_LINKS) -> DataFr
     owners = on_device.groupBy("device_id").agg(F.min("pyid").alias("owner"), F.count("*").alias("users"))
     shared = owners.where(F.col("users") > 1).drop("users")
     links = lookup_join(on_device, shared, ["device_id"]).select("pyid", "owner")
-    components = connected_components(links, settle_links).withColumnRenamed("node", "pyid")
+    components = connected_components(links).withColumnRenamed("node", "pyid")
 
     owned = uses.select("pyid", F.lit(0).alias("devices")).union(owners.select("owner", F.lit(1)))
     members = materialize(
@@ -37,58 +34,3 @@ def device_clusters(bids: DataFrame, settle_links: int = SETTLE_LINKS) -> DataFr
         F.sum("devices").alias("cluster_devices"),
     )
     return lookup_join(members.select("pyid", "component"), clusters, ["component"]).drop("component")
-
-
-def connected_components(links: DataFrame, settle_links: int = SETTLE_LINKS) -> DataFrame:
-    """Each ``node`` that is linked to another, with a ``component`` named after one of its members.
-
-    ``links`` has two non-null text columns. Every pass renames each node to the lowest of itself and
-    its neighbours in a fresh pseudo-random order and drops the links that have become loops. That
-    removes a constant share of the nodes, so even a chain takes a logarithmic number of passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    links = _distinct_links(links)
-    renamings = []
-    while links.count() > settle_links:
-        renaming = materialize(_lowest_neighbours(links, seed=len(renamings)), "renaming")
-        renamings.append(renaming)
-        for end in ("a", "b"):
-            links = lookup_join(links, renaming.toDF(end, f"new_{end}"), [end]).drop(end)
-        links = _distinct_links(links)
-
-    components = _settle(links)
-    for renaming in reversed(renamings):
-        resolved = lookup_join(renaming, components.withColumnRenamed("node", "name"), ["name"], "left")
-        components = materialize(resolved.select("node", F.coalesce("component", "name").alias("component")), "nodes")
-    return components
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least(*links.columns).alias("a"), F.greatest(*links.columns).alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ("a", "b")]
-    ends = links.select(F.least(*ranked).alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
-    return ends.groupBy("node").agg(F.min("lowest")["name"].alias("name"))
-
-
-def _settle(links: DataFrame) -> DataFrame:
-    """Union-find over a remainder whose size the caller has checked."""
-
-    def unite(remainder: pd.DataFrame) -> pd.DataFrame:
-        parent = {node: node for node in (*remainder.a, *remainder.b)}
-
-        def root(node: str) -> str:
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(remainder.a, remainder.b):
-            lower, higher = sorted((root(a), root(b)))
-            parent[higher] = lower
-        return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return links.groupBy().applyInPandas(unite, "node string, component string")

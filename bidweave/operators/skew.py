@@ -45,10 +45,18 @@ class Cut(NamedTuple):
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+    max_rows: float = math.inf,
 ) -> DataFrame:
-    """Join ``rows`` to a table that has one row per key; ``how`` may also be ``left_semi`` or ``left_anti``."""
-    if cuts := cut_heavy_keys(rows, None, on, rows_per_task):
+    """Join ``rows`` to a table that has one row per key; ``how`` may also be ``left_semi`` or ``left_anti``.
+
+    A caller who knows that there are at most ``max_rows`` saves the estimate where no key can be heavy.
+    """
+    if max_rows > rows_per_task and (cuts := cut_heavy_keys(rows, None, on, rows_per_task)):
         return _join(*_in_parts(rows, table, on, cuts), [*on, *PART], how).drop(*PART, *PART_COUNTS)
     return _join(rows, table, on, how)
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +29,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table, which cuts lineage and outlives any executor."""
-    folder = new_folder(rows.sparkSession, purpose)
+    return _store(rows, new_folder(rows.sparkSession, purpose))
+
+
+def loop_table(spark: SparkSession, purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for a table that each pass of a loop derives from the pass before.
+
+    Two folders take turns, so a result stays readable only until the next but one is stored.
+    """
+    folders = cycle([new_folder(spark, purpose), new_folder(spark, purpose)])
+    return lambda rows: _store(rows, next(folders))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     with tuned(rows.sparkSession):
-        rows.write.parquet(folder)
+        rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -32,8 +32,7 @@ def test_shared_users_equal_the_count_of_all_pairs(spark, min_users, strip_items
     assert bag(shared_users(users, "tags", min_users, strip_items)) == bag(expected)
 
 
-@pytest.mark.parametrize("settle_links", [0, 20, 100_000])
-def test_clusters_follow_chains_and_hubs(spark, settle_links):
+def test_clusters_follow_chains_and_hubs(spark):
     random = Random(7)
     chain = random.sample(range(100, 999), 60)
     uses = [(str(user), f"link{place + step}") for place, user in enumerate(chain) for step in (0, 1)]
@@ -50,7 +49,7 @@ def test_clusters_follow_chains_and_hubs(spark, settle_links):
     expected = [(user, min(users), len(users), len(devices)) for users, devices in clusters for user in users]
 
     bids = literal_rows(spark, uses, "pyid string, device_id string")
-    assert bag(device_clusters(bids, settle_links)) == bag(expected)
+    assert bag(device_clusters(bids)) == bag(expected)
 
 
 def test_each_day_enters_the_profiles_once_in_any_order(spark, tmp_path):
