@@ -54,7 +54,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key; ``how`` may also be ``left_semi`` or ``left_anti``.
 
-    A caller who knows that there are at most ``max_rows`` saves the estimate where no key can be heavy.
+    A caller who knows that no key has more than ``max_rows`` saves the estimate where none can be heavy.
     """
     if max_rows > rows_per_task and (cuts := cut_heavy_keys(rows, None, on, rows_per_task)):
         return _join(*_in_parts(rows, table, on, cuts), [*on, *PART], how).drop(*PART, *PART_COUNTS)
