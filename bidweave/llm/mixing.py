@@ -103,7 +103,9 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, sources: Column | None = None, size: Column | None = None) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, recipe: Recipe, sources: Column | None = None, size: Column | None = None
+) -> DataFrame:
     """The mix of :func:`plan_mix` itself: one whole row of ``docs`` for every copy that it takes."""
     copies = plan_mix(docs, recipe, sources, size).picks.select("doc_id", F.size("taken_for").alias("copies"))
     copies = materialize(copies.where(F.col("copies") > 0), "copies")

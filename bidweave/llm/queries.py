@@ -1,10 +1,13 @@
 """Ready-to-run forms of the corpus operators, each over the whole ``documents`` table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidweave.llm import exact_dedup, line_rules, mixing, sharding
+from bidweave.llm import bpe, exact_dedup, line_rules, mixing, near_dedup, quality, sanitise, sharding
 from bidweave.llm.documents import read_documents, whole_text
+from bidweave.llm.identifiers import KINDS
+from bidweave.llm.language_model import train_language_model
+from bidweave.llm.shingles import Similarity
 from bidweave.sources.workspace import new_folder
 
 RECIPE = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), epochs=1.5, max_epochs=2)
@@ -47,3 +50,59 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sharding.ShardTable.fill(range(SHARDS))
     stored = sharding.write_shards(read_documents(spark, data_dir), table, new_folder(spark, "shards"))
     return stored.select("doc_id", "slot", "shard", F.octet_length(whole_text()).cast("bigint").alias("n_bytes"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a classifier trained on the corpus's own weak labels."""
+    docs = read_documents(spark, data_dir)
+    return quality.train_quality_model(docs).score(docs).select("doc_id", "quality", "kept")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return bpe.encode(docs, bpe.Vocabulary.load(), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of texts that share 85 percent of their three-word shingles."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=3, min_percent=85))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their places, and all spans that sanitising replaces."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise.sanitise(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the corpus, and under its word counts."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
