@@ -11,8 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.sources.tables import SCHEMAS
-
 
 def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     """The rows with their multiplicities; of a DataFrame, optionally only some columns."""
@@ -48,9 +46,8 @@ def largest_share(rows: DataFrame) -> float:
 def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in a folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
