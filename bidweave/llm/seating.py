@@ -20,8 +20,11 @@ from bidweave.llm.chunks import offsets_of
 # How many table counts compete in one draw, and by what factor each further draw looks closer.
 CANDIDATES = 16
 ZOOM = 4
-# Stirling numbers are exact up to this many customers, and beyond it come from a saddle-point expansion.
+# Stirling numbers are tabulated up to this many customers. Beyond it they come from an alternating series while
+# its terms grow by no more than about exp(SERIES_REACH), and else from a saddle-point expansion.
 EXACT_CUSTOMERS = 512
+SERIES_REACH = 2
+MAX_DISCOUNT = 0.95
 # The strengths that can be drawn, all equally likely beforehand.
 STRENGTHS = np.geomspace(0.1, 1e6, 43)
 
@@ -34,8 +37,8 @@ class PitmanYor:
     strength: float
 
     def __post_init__(self):
-        if not (0 < self.discount < 1 and self.strength > 0):
-            raise ValueError("the discount must lie between 0 and 1, and the strength above 0")
+        if not (0 < self.discount <= MAX_DISCOUNT and self.strength > 0):
+            raise ValueError(f"the discount must be above 0 and at most {MAX_DISCOUNT}, and the strength above 0")
 
     def own_share(self, customers: np.ndarray, tables: np.ndarray, all_customers: np.ndarray) -> np.ndarray:
         """The chance that a new customer joins one of a dish's tables."""
@@ -107,7 +110,11 @@ def log_stirling(customers: np.ndarray, tables: np.ndarray, discount: float) ->
     exact = _exact_log_stirling(discount)
     result = exact[np.minimum(customers, EXACT_CUSTOMERS), np.minimum(tables, EXACT_CUSTOMERS)]
     large = (customers > EXACT_CUSTOMERS) & (tables < customers)
-    result[large] = _saddle_log_stirling(customers[large], tables[large], discount)
+    customers, tables = customers[large], tables[large]
+    few = tables <= (customers / discount) ** discount * (SERIES_REACH / (1 - discount)) ** (1 - discount)
+    beyond = _saddle_log_stirling(customers, tables, discount)
+    beyond[few] = _series_log_stirling(customers[few], tables[few], discount)
+    result[large] = beyond
     return result
 
 
@@ -127,11 +134,20 @@ def _exact_log_stirling(discount: float) -> np.ndarray:
     return table
 
 
-def _saddle_log_stirling(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+def _series_log_stirling(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
     """S(c, t) is c! / t! times the coefficient of z^c in (f(z) / d)^t, where f(z) = 1 - (1 - z)^d.
 
-    At the z that makes c / t the mean size of a table, the sum of the sizes is close to normal.
+    This expands the power by the binomial theorem, with each term relative to the first.
     """
+    k = np.arange(1, 8 * SERIES_REACH / (1 - discount))[:, None]
+    sizes = log_gamma(customers - k * discount) + log_gamma(1 + k * discount)
+    sizes -= log_gamma(k + 1) + log_gamma(np.maximum(tables - k, 0) + 1)
+    terms = (-1) ** (k + 1) * np.sin(np.pi * k * discount) / np.pi * np.exp(sizes - sizes[0])
+    return sizes[0] + np.log(terms.sum(axis=0, where=k <= tables)) - tables * np.log(discount)
+
+
+def _saddle_log_stirling(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """The same coefficient at the z that makes c / t the mean size of a table, where the sizes' sum is near normal."""
 
     def at(log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         log_z, log_rest = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
