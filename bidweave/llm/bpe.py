@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from bidweave.llm.backtracking import BacktrackingEncoder
 from bidweave.llm.chunks import cut_bytes, lists, offsets_of, raw_bytes, slices, text_chunks
-from bidweave.llm.documents import valid_text
+from bidweave.llm.documents import column, valid_text
 from bidweave.llm.pieces import split_pieces
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -130,10 +130,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _convert(rows: DataFrame, name: str, value: Column, added: str, run: Callable, vocabulary: Vocabulary) -> DataFrame:
     """Broadcast the vocabulary without its caches, so that each worker builds its own and keeps them between tasks."""
-    added = StructType.fromDDL(added)
-    rows = rows.drop(*added.names).withColumn(name, value)
-    shared = rows.sparkSession.sparkContext.broadcast(replace(vocabulary))
-    return rows.mapInArrow(lambda batches: run(batches, shared.value), StructType([*rows.drop(name).schema, *added]))
+    shared, added = rows.sparkSession.sparkContext.broadcast(replace(vocabulary)), StructType.fromDDL(added)
+    # The other columns travel under plain names, since ``mapInArrow`` cannot take one with a dot.
+    others = rows.drop(name, *added.names).columns
+    sent = rows.select(*(column(other).alias(f"_{place}") for place, other in enumerate(others)), value.alias(name))
+    converted = sent.mapInArrow(lambda batches: run(batches, shared.value), StructType([*sent.schema[:-1], *added]))
+    return converted.toDF(*others, *added.names)
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
