@@ -15,6 +15,7 @@ from bidweave.streaming.dedup import ConversionDedup
 from bidweave.streaming.match import MatchStream
 from bidweave.streaming.playback import PlaybackCounts, ViewingSessions
 from bidweave.streaming.publish import publish_writer
+from bidweave.streaming.replay import Inbox
 from bidweave.streaming.rollup import RollupStream
 
 CONVERSION_JOBS = {"dedup": ConversionDedup, "counts": PlaybackCounts, "sessions": ViewingSessions}
@@ -58,7 +59,7 @@ def _conversions(spark: SparkSession, args: Namespace) -> None:
 
 def _rollup(spark: SparkSession, args: Namespace) -> None:
     """Keep the rollup current as Parquet files of effect rows land."""
-    effects = spark.readStream.schema(EFFECT_SCHEMA).parquet(args.parquet)
+    effects = Inbox(args.parquet, EFFECT_SCHEMA).stream(spark)
     _run(RollupStream(spark, args.state).writer(effects), args)
 
 

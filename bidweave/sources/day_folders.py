@@ -1,17 +1,15 @@
 """ORC tables in ``pday=yyyyMMdd`` folders."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidweave.execution import cached, concurrently
 from bidweave.periods import parse_day
 from bidweave.session import tuned
 from bidweave.sources.files import Files, read_folder
-from bidweave.sources.partitions import overwrite_folder, overwrite_partitions
+from bidweave.sources.partitions import overwrite_folder, overwrite_with_nothing
 
 
 def days_of(rows: DataFrame, column: str = "pday") -> list[str]:
@@ -37,8 +35,8 @@ class DayFolders:
     def replace(self, rows: DataFrame, days: list[str]) -> None:
         """Make ``rows`` the whole content of ``days``, even of those that get none.
 
-        Days that are new share one write. A stored day is overwritten as a folder of its own, which
-        also takes away the subfolders of values that no longer occur.
+        All days are first written to a staging folder, so a failure in any task leaves the stored ones as they
+        were. Each is then swapped in whole, which takes away the subfolders of values that no longer occur.
         """
         for pday in days:
             parse_day(pday)
@@ -46,29 +44,17 @@ class DayFolders:
             raise ValueError(f"cannot split a day by {self.partition_column!r}; the columns are {rows.columns}")
 
         spark = rows.sparkSession
-        files = Files(spark, self.root)
-        stored = [pday for pday in days if files.exists(f"pday={pday}")]
-        writes = [partial(self._overwrite_day, rows, pday) for pday in stored]
-        if new := [pday for pday in days if pday not in stored]:
-            writes.append(partial(self._write_days, rows, new))
-        with tuned(spark):
-            if len(writes) == 1:
-                writes[0]()
-            elif writes:
-                with cached(rows):
-                    rows.count()
-                    concurrently(spark, *writes)
-        for pday in days:
-            files.mark_complete(f"pday={pday}")
+        files, names = Files(spark, self.root), sorted({f"pday={pday}" for pday in days})
+        by_file = rows.where(F.col("pday").isin(days)).hint("rebalance", "pday", *self._subfolders)
+        with tuned(spark), files.staging() as staged:
+            overwrite_folder(by_file).partitionBy("pday", *self._subfolders).orc(staged.root)
+            for name in names:
+                if files.exists(name):
+                    overwrite_with_nothing(spark, [f"{self.root}/{name}"])
+                for part in staged.glob(f"{name}/*" if files.exists(name) else name):
+                    staged.move(part, f"{self.root}/{part}")
+                files.mark_complete(name)
 
     @property
     def _subfolders(self) -> list[str]:
         return [] if self.partition_column is None else [self.partition_column]
-
-    def _write_days(self, rows: DataFrame, days: list[str]) -> None:
-        by_file = rows.where(F.col("pday").isin(days)).hint("rebalance", "pday", *self._subfolders)
-        overwrite_partitions(by_file).partitionBy("pday", *self._subfolders).orc(self.root)
-
-    def _overwrite_day(self, rows: DataFrame, pday: str) -> None:
-        by_file = rows.where(F.col("pday") == pday).drop("pday").hint("rebalance", *self._subfolders)
-        overwrite_folder(by_file).partitionBy(self._subfolders).orc(f"{self.root}/pday={pday}")

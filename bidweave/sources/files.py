@@ -2,17 +2,25 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from bidweave.sources.literals import no_rows
 
+# By default a stream passes over a file that is a week older than its newest, as one that was renamed or
+# copied with its time can be. A backlog is taken in batches of bounded size, the oldest files first.
+WATCH_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(64 << 30)}
+
 
 class Files:
     """The Hadoop file system that holds ``root``; names are relative to that folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,6 +39,21 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that fits a pattern."""
+        return [status.getLen() for status in self._system.globStatus(self._path(pattern)) or []]
+
+    @contextmanager
+    def staging(self) -> Iterator["Files"]:
+        """A new hidden folder for the length of a block. It stays behind only if the block fails and leaves data."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(name))
+        try:
+            yield Files(self._spark, f"{self.root}/{name}")
+        finally:
+            if not self.size(name):
+                self._system.delete(self._path(name), True)
+
     def read_note(self, name: str) -> dict | None:
         """The content of a note, or ``None`` if it was never written."""
         if not self.exists(name):
@@ -66,6 +89,18 @@ class Files:
         return self._hadoop_path(f"{self.root}/{name}")
 
 
+def watch(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of every file that lands in a folder, however old its modification time."""
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS)
+
+
+def read_partitions(spark: SparkSession, root: str, schema: str, names: list[str]) -> DataFrame:
+    """Those of the named partition folders of a Parquet table that exist. No other is listed."""
+    files = Files(spark, root)
+    paths = [f"{root}/{name}" for name in names if files.exists(name)]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 def read_folder(spark: SparkSession, root: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """A folder of data files, or no rows if nothing was written yet.
 

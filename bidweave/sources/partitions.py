@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from bidweave.execution import concurrently
 from bidweave.session import tuned
 from bidweave.sources.files import Files
+from bidweave.sources.literals import no_rows
 
 
 def overwrite_folder(rows: DataFrame) -> DataFrameWriter:
@@ -20,6 +21,13 @@ def overwrite_partitions(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def overwrite_with_nothing(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Give output folders an empty result that is not marked as complete, so that staged files can move in."""
+    nothing = no_rows(spark, "value int, part int")
+    options = {"partitionBy": "part", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    concurrently(spark, *(partial(overwrite_folder(nothing).save, folder, "parquet", **options) for folder in folders))
+
+
 def replace_partitions(
     rows: DataFrame,
     root: str,
@@ -27,12 +35,13 @@ def replace_partitions(
     partitions: Iterable[Sequence],
     file_format: str,
     options: dict[str, str] | None = None,
+    filled: Iterable[Sequence] | None = None,
 ) -> None:
     """Make ``rows`` the whole content of the listed partitions, in one write, and leave the others.
 
     A dynamic overwrite alone would keep the old files of a partition whose new result is empty, so
-    such a partition is overwritten with that empty result. Finding them reads ``rows`` again, and
-    only when some listed partition exists already. Partition values must need no escaping in a path.
+    such a partition is overwritten with that empty result. Unless the caller names the ``filled`` ones,
+    finding them reads ``rows`` again. Partition values must need no escaping in a path.
     """
     spark = rows.sparkSession
 
@@ -42,7 +51,7 @@ def replace_partitions(
     files = Files(spark, root)
     stale = {name for name in map(folder_name, partitions) if files.exists(name)} if files.exists() else set()
     if stale:
-        stale -= {folder_name(values) for values in rows.select(*columns).distinct().collect()}
+        stale -= set(map(folder_name, rows.select(*columns).distinct().collect() if filled is None else filled))
 
     options = options or {}
     with tuned(spark):

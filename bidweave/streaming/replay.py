@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bidweave.execution import concurrently
 from bidweave.session import tuned
+from bidweave.sources.files import watch
 from bidweave.sources.hour_folders import HourFolders
 
 WAVES = 3
@@ -28,7 +29,7 @@ class Inbox:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of the files, as they arrive."""
-        return spark.readStream.schema(self.schema).parquet(self.root)
+        return watch(spark, self.schema).parquet(self.root)
 
 
 def drain(writer: DataStreamWriter) -> None:
