@@ -1,18 +1,23 @@
 """Text lines in ``pday=yyyyMMdd/phour=HH`` folders."""
 
+import math
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidweave.execution import concurrently
+from bidweave.functions.clock import in_hours
 from bidweave.functions.salt import salt
 from bidweave.periods import parse_hour
 from bidweave.session import tuned
-from bidweave.sources.files import Files
-from bidweave.sources.literals import no_rows
+from bidweave.sources.files import Files, watch
+from bidweave.sources.literals import literal_rows, no_rows
 from bidweave.sources.partitions import replace_partitions
 from bidweave.sources.tables import LOG_SCHEMA
 
@@ -27,6 +32,13 @@ FILE_COLUMNS = (
 # What the collectors' file names start with; both logs may share one hour folder.
 CONVERSION_PREFIX = "vcvr"
 BID_PREFIX = "impression_bid"
+# What a finished file's name ends with. Its index, and a file that is still being written, have a further ending.
+LOG_SUFFIX = ".lzo"
+
+# Readers of text drop this character where a file starts with it.
+BYTE_ORDER_MARK = "\ufeff"
+# Where the files of an hour are limited, it gets one for this many lines until it has them all.
+LINES_PER_FILE = 100_000
 
 # Collectors write lzop files. Spark ships this codec for them but does not register it.
 LZO_CODEC = "io.airlift.compress.lzo.LzopCodec"
@@ -45,6 +57,33 @@ def hours_of(rows: DataFrame) -> list[str]:
     return sorted(pday + phour for pday, phour in rows.select(*HOUR_COLUMNS).distinct().collect())
 
 
+def is_marked() -> Column:
+    """Whether a ``line`` starts with a byte-order mark."""
+    return F.col("line").startswith(BYTE_ORDER_MARK)
+
+
+class Census(NamedTuple):
+    """What a write must know beforehand: the lines of each hour, and the hours in which one :func:`is_marked`."""
+
+    lines: Counter
+    marked_hours: list[str]
+
+    @classmethod
+    def of_counts(cls, counts: Iterable[tuple[str, str, bool, int]]) -> "Census":
+        """From the number of lines for each ``pday``, ``phour`` and whether they are marked."""
+        census = cls(Counter(), [])
+        for pday, phour, marked, lines in counts:
+            if lines:
+                census.lines[pday + phour] += lines
+                census.marked_hours.extend([pday + phour] * marked)
+        return census
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "Census":
+        """By one pass over the lines."""
+        return cls.of_counts(lines.groupBy(*HOUR_COLUMNS, is_marked()).count().collect())
+
+
 @dataclass(frozen=True)
 class HourFolders:
     """A tree of hour folders.
@@ -94,7 +133,7 @@ class HourFolders:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The log table as a stream: the lines of each file as it lands, in whichever hour's folder."""
-        reader = spark.readStream.schema(LINE_SCHEMA).options(**self._read_options(spark))
+        reader = watch(spark, LINE_SCHEMA).options(**self._read_options(spark))
         return reader.text(self.root).selectExpr("line", *HOUR_COLUMNS, *FILE_COLUMNS)
 
     def files(self, spark: SparkSession) -> DataFrame:
@@ -105,19 +144,23 @@ class HourFolders:
         folder = {name: F.regexp_extract("path", HOUR_PATH, group) for group, name in enumerate(HOUR_COLUMNS, 1)}
         return listing.withColumns(folder).selectExpr(*HOUR_COLUMNS, *FILE_COLUMNS).where(F.col("pday") != "")
 
-    def replace(self, lines: DataFrame, hours: list[str]) -> None:
-        """Make ``lines`` the whole content of the folders of ``hours``, even of those that get none."""
-        partitions = hour_partitions(hours)
-        replace_partitions(self._by_file(lines), self.root, HOUR_COLUMNS, partitions, "text", self._write_options())
+    def replace(self, lines: DataFrame, hours: list[str], census: Census | None = None) -> None:
+        """Make ``lines`` the whole content of the folders of ``hours``, even of those that get none.
+
+        Given their ``census``, the lines are computed only once.
+        """
+        partitions, census = hour_partitions(hours), census or Census.of_lines(lines)
+        by_file, filled = self._by_file(lines, census), hour_partitions(list(census.lines))
+        replace_partitions(by_file, self.root, HOUR_COLUMNS, partitions, "text", self._write_options(), filled)
 
     def mark_complete(self, spark: SparkSession, hours: list[str]) -> None:
         """Give each hour a folder with a ``_SUCCESS`` file, which tells an empty result from a missing one."""
         files = Files(spark, self.root)
         concurrently(spark, *(partial(files.mark_complete, _folder(*hour)) for hour in hour_partitions(hours)))
 
-    def add(self, lines: DataFrame) -> None:
+    def add(self, lines: DataFrame, census: Census | None = None) -> None:
         """Put ``lines`` into new files beside the existing ones, as a collector does."""
-        writer = self._by_file(lines).write.mode("append").partitionBy(*HOUR_COLUMNS)
+        writer = self._by_file(lines, census or Census.of_lines(lines)).write.mode("append").partitionBy(*HOUR_COLUMNS)
         with tuned(lines.sparkSession):
             writer.options(**self._write_options()).text(self.root)
 
@@ -128,28 +171,47 @@ class HourFolders:
         return {"pathGlobFilter": f"{self.prefix}*{self.suffix}", CODECS_SETTING: codecs}
 
     def _write_options(self) -> dict[str, str]:
-        options = {
+        return {
             "compression": LZO_CODEC if self.compression == "lzo" else self.compression,
             "zlib.compress.level": "BEST_SPEED",
             "mapreduce.output.basename": self.prefix or "part",
+            "maxRecordsPerFile": "0",
         }
-        return {**options, "maxRecordsPerFile": "0"} if self.max_files else options
 
-    def _by_file(self, lines: DataFrame) -> DataFrame:
-        """Gather a small hour in one task and spread a large one over as many as it may have files."""
+    def _by_file(self, lines: DataFrame, census: Census) -> DataFrame:
+        """The lines in the tasks and the order in which they are written.
+
+        A marked line must not lose its mark by coming first in a file. So all those of an hour share one file,
+        which begins with one of them behind a further mark for the reader to drop.
+        """
         lines = lines.select("line", *HOUR_COLUMNS)
-        if self.max_files is None:
+        if not census.marked_hours:
+            return self._in_tasks(lines, census)
+        leads = F.row_number().over(Window.partitionBy(*HOUR_COLUMNS).orderBy("line")) == 1
+        marked = lines.where(in_hours(census.marked_hours) & is_marked()).withColumn("leads", leads)
+        marked = marked.withColumn("line", F.concat(F.when(F.col("leads"), BYTE_ORDER_MARK).otherwise(""), "line"))
+        in_tasks = self._in_tasks(marked.union(lines.where(~is_marked()).withColumn("leads", F.lit(False))), census)
+        return in_tasks.sortWithinPartitions(*HOUR_COLUMNS, F.desc("leads")).drop("leads")
+
+    def _in_tasks(self, lines: DataFrame, census: Census) -> DataFrame:
+        """Gather a small hour in one task and spread a large one over as many as it may have files."""
+        if self.max_files is None or not census.lines:
             return lines.hint("rebalance", *HOUR_COLUMNS)
-        numbered = lines.withColumn("file_number", salt(self.max_files, "line"))
-        return numbered.repartitionByRange(*HOUR_COLUMNS, "file_number").drop("file_number")
+        files = {hour: min(math.ceil(count / LINES_PER_FILE), self.max_files) for hour, count in census.lines.items()}
+        shares = [(hour[:8], hour[8:], files[hour], end) for hour, end in zip(files, accumulate(files.values()))]
+        shares = literal_rows(lines.sparkSession, shares, "pday string, phour string, files int, last_file int")
+        file_number = F.col("last_file") - F.when(is_marked(), 0).otherwise(salt(F.col("files"), "line"))
+        tasks = min(sum(files.values()), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        numbered = lines.join(F.broadcast(shares), list(HOUR_COLUMNS), "left").withColumn("file_number", file_number)
+        return numbered.repartitionById(tasks, "file_number").select(*lines.columns)
 
 
-def conversion_folders(root: str, suffix: str = "") -> HourFolders:
+def conversion_folders(root: str, suffix: str = LOG_SUFFIX) -> HourFolders:
     """The conversion log's files under ``root``."""
     return HourFolders(root, CONVERSION_PREFIX, suffix, "lzo")
 
 
-def bid_folders(root: str, suffix: str = "") -> HourFolders:
+def bid_folders(root: str, suffix: str = LOG_SUFFIX) -> HourFolders:
     """The bid log's files under ``root``."""
     return HourFolders(root, BID_PREFIX, suffix, "lzo")
 

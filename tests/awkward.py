@@ -24,6 +24,12 @@ DAYS = ["20240225", "20240228", "20240229", "20240301", "20240303", "20240304"]
 HOURS = [shift_hour(HOUR, lag) for lag in (-26, -25, -24, -5, -4, -3, -1, 0, 0, 1, 3, 24, 25, 70)]
 # In the other hours no line is cut, so that a strict run has something to publish.
 DAMAGED_HOURS = {shift_hour(HOUR, -3), HOUR}
+# Lines that start with a byte-order mark: among many others, matched and not, and as the only one of their hour.
+MARKED_CONVERSIONS = [
+    *((HOUR, "\ufeff" + conversion(key)) for key in ("marked", "marked", "without a bid")),
+    (HOUR, "\ufeff\ufeff"),
+    *((shift_hour(HOUR, lag), "\ufeff" + conversion("marked")) for lag in (2, 10, 40)),
+]
 
 
 def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple]]) -> None:
@@ -41,8 +47,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return made + random.choices(made, k=count // 10)
 
     return {
-        CONVERSION_LOG: rows(_log_row, 500, _conversion),
-        BID_LOG: rows(_log_row, 400, _impression),
+        CONVERSION_LOG: rows(_log_row, 500, _conversion) + [log_row(*line) for line in MARKED_CONVERSIONS],
+        BID_LOG: rows(_log_row, 400, _impression) + [log_row(HOUR, "\ufeff" + impression(bid("marked")))],
         "effect_base": rows(_effect_row, 1500, DAYS),
         "effect_restated": rows(_effect_row, 12, ["20240229", "20240310"]),
         "match_requests": _requests(

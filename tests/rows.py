@@ -1,7 +1,10 @@
 """Builders of small inputs. Every id, site and line that they produce is made up for the tests."""
 
-from collections.abc import Iterable
+import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +80,15 @@ def lay_out(spark: SparkSession, folders: MatchFolders, conversions: Iterable[tu
     lay_out_logs(log(spark, conversions), log(spark, [(hour, impression(text)) for hour, text in bids]), folders)
 
 
+@contextmanager
+def landing(root: Path, days_old: int) -> Iterator[None]:
+    """Date back the files that a block adds below a folder, as a copy that keeps their times would."""
+    before, moment = set(root.rglob("*")), (datetime.now() - timedelta(days=days_old)).timestamp()
+    yield
+    for path in set(root.rglob("*")) - before:
+        os.utime(path, (moment, moment))
+
+
 def effect_row(pday: str = "20240229", phour: str = "08", **values) -> tuple:
     """A row of the effect table that is null wherever it may be and no value is given."""
     row = {"pday": pday, "phour": phour, "loaded_at": after(pday + phour, hours=1), **values}

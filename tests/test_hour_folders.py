@@ -24,6 +24,15 @@ def test_lines_come_back_unchanged(spark, tmp_path, compression, suffix):
     assert bag(store.read(spark), "pday", "phour", "line") == bag(("20240301", "08", line) for line in LINES)
 
 
+@pytest.mark.parametrize("max_files", [None, 3])
+def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr("bidweave.sources.hour_folders.LINES_PER_FILE", 10)
+    lines = [(NEXT, "\ufeffalone"), *((HOUR, "\ufeff" * (number % 3) + "x" * (number % 7)) for number in range(90))]
+    store = HourFolders(str(tmp_path), max_files=max_files)
+    store.replace(log(spark, lines), [HOUR, NEXT])
+    assert bag(store.read(spark), "phour", "line") == bag((hour[8:], line) for hour, line in lines)
+
+
 def test_only_the_named_hours_and_files_are_opened(spark, tmp_path):
     files = {
         "phour=00/vcvr.1.gz": gzip.compress(b"conversion\n"),
@@ -37,7 +46,7 @@ def test_only_the_named_hours_and_files_are_opened(spark, tmp_path):
         path.write_bytes(content)
 
     assert values(conversion_folders(str(tmp_path), ".gz").read(spark, [HOUR, NEXT])) == ["conversion"]
-    assert values(bid_folders(str(tmp_path)).read(spark, [HOUR])) == ["bid"]
+    assert values(bid_folders(str(tmp_path), ".gz").read(spark, [HOUR])) == ["bid"]
 
 
 def test_whole_days_and_single_hours_are_read_together(spark, tmp_path):
@@ -74,7 +83,8 @@ def test_replacing_empties_listed_hours_and_leaves_the_others(spark, tmp_path, s
     assert file_states(tmp_path / "pday=20240229") == kept
 
 
-def test_an_hour_never_has_more_files_than_allowed(spark, tmp_path, setting):
+def test_an_hour_never_has_more_files_than_allowed(spark, tmp_path, setting, monkeypatch):
+    monkeypatch.setattr("bidweave.sources.hour_folders.LINES_PER_FILE", 10)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.files.maxRecordsPerFile", "10")
     store = HourFolders(str(tmp_path), max_files=3)
