@@ -24,18 +24,29 @@ def tag_keys(tags: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.coalesce(tags, F.lit("")), F.lit(CLEAN_KEY), 1))
 
 
+def tag_list(tags: Column | str) -> Column:
+    """The tag list of one tag text."""
+    return F.array_join(F.sort_array(tag_keys(tags)), ",")
+
+
 def tag_union(tags: Column | str) -> Column:
     """Aggregate: the tag list of a group's tag texts; empty if they have no clean key.
 
-    Equal texts are parsed once. The group's distinct texts are held in memory, so use
-    :func:`bidweave.operators.rollup.sum_and_unite` where a group can be of any size.
+    Each text is reduced to its keys first, so no value is buffered or shuffled. The group's different key sets
+    are held in memory; use :func:`bidweave.operators.rollup.sum_and_unite` where a group can be of any size.
     """
-    return F.array_join(F.sort_array(tag_keys(F.array_join(F.collect_set(tags), ","))), ",")
+    keys = list_keys(F.array_join(F.collect_set(tag_list(tags)), ","))
+    return F.array_join(F.sort_array(F.array_distinct(keys)), ",")
+
+
+def keys_only_in(listed: Column | str, other: Column | str) -> Column:
+    """The tag list of the keys that one tag list has and another lacks."""
+    return F.array_join(F.array_except(list_keys(listed), list_keys(other)), ",")
 
 
-def list_keys(tag_list: Column | str) -> Column:
+def list_keys(listed: Column | str) -> Column:
     """The keys of a tag list as an array."""
-    return F.array_remove(F.split(tag_list, ","), "")
+    return F.array_remove(F.split(listed, ","), "")
 
 
 def token_key(token: Column | str) -> Column:
@@ -52,17 +63,17 @@ def key_verdict(key: Column) -> Column:
 
 
 def register_tag_functions(spark: SparkSession) -> None:
-    """Offer ``tag_keys(text)`` and ``tag_union(texts)`` to the session's SQL.
+    """Offer ``tag_keys(text)`` and ``tag_union(key_sets)`` to the session's SQL.
 
     Spark allows no aggregate inside a SQL function, so a grouping calls the union as
-    ``tag_union(collect_set(pytags))``. It can stand beside any other aggregate.
+    ``tag_union(collect_set(tag_keys(pytags)))``. It can stand beside any other aggregate.
     """
     pattern = CLEAN_KEY.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION tag_keys(tags STRING) RETURNS ARRAY<STRING>
-            RETURN array_distinct(regexp_extract_all(coalesce(tags, ''), '{pattern}', 1))"""
+            RETURN sort_array(array_distinct(regexp_extract_all(coalesce(tags, ''), '{pattern}', 1)))"""
     )
     spark.sql(
-        """CREATE OR REPLACE TEMPORARY FUNCTION tag_union(texts ARRAY<STRING>) RETURNS STRING
-           RETURN array_join(sort_array(tag_keys(array_join(texts, ','))), ',')"""
+        """CREATE OR REPLACE TEMPORARY FUNCTION tag_union(key_sets ARRAY<ARRAY<STRING>>) RETURNS STRING
+           RETURN array_join(sort_array(array_distinct(flatten(key_sets))), ',')"""
     )

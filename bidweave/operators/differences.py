@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bidweave.execution import concurrently
 from bidweave.operators.skew import ROWS_PER_TASK, Cut, cut_heavy_keys, join_in_parts
 from bidweave.sources.literals import literal_rows
-from bidweave.sources.workspace import materialize
+from bidweave.sources.workspace import loop_table, materialize
 
 # Keys that are heavy on both sides are simply joined if all of them together fill no more tasks than this.
 JOINED_PARTS = 200
@@ -74,13 +74,14 @@ def difference_percentiles(
         left, right = [materialize(split_off(side, crowded, "left_semi"), "times") for side in (left, right)]
     else:
         step = HISTOGRAM_STEP_BITS if histogram.count() > rows_per_task else TIME_BITS
+    store = loop_table(spark, "searches")
     for shift in reversed(range(0, TIME_BITS, step)):
         distances = _histogram_distances(histogram, searches, by, shift, step)
         if crowded:
             distances = distances.unionByName(_cell_distances(left, right, searches, on, by, shift, step))
         searches = _narrow(searches, distances, by, MARGIN if shift else 0)
         if shift:
-            searches = materialize(searches, "searches")
+            searches = store(searches)
 
     def outcome(percent: int, name: str) -> Column:
         return F.max(F.when(F.col("percent") == percent, F.col(name)))

@@ -3,7 +3,7 @@
 On the key alone, a busy key would compare each of its hours with all the others. On key and hour,
 each range would be shuffled once for every hour that it spans. So the join is on the key and a block
 of hours: a day for ordinary keys, which copies hardly any range, and a single hour for keys that
-have a heavy one. The heavy hours are then salted like any heavy key.
+have a heavy one. These keys are then salted as their heaviest hour needs it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.operators.skew import ROWS_PER_TASK, cut_heavy_keys, join_in_parts
+from bidweave.operators.skew import ROWS_PER_TASK, cut_heavy_keys, join_in_parts, lookup_join
 from bidweave.sources.literals import literal_rows
 
 BLOCK_HOURS = 24
@@ -24,21 +24,31 @@ def range_join(
     if how not in ("inner", "left"):
         raise ValueError(f"a range join is inner or left, not {how}")
     ranges = ranges.where(F.col("first_hour") <= F.col("last_hour"))
-    cuts = cut_heavy_keys(rows, each_hour(ranges), [*on, "hour"], rows_per_task)
-    busy_keys = {cut.key[:-1] for cut in cuts}
+    cuts = cut_heavy_keys(rows, each_hour(ranges), on, rows_per_task, per=["hour"])
+    busy_keys = {cut.key for cut in cuts}
 
     def in_blocks(side: DataFrame, block: Column) -> DataFrame:
         return _with_block_length(side, on, busy_keys).withColumn("_block", block).select(*side.columns, "_block")
 
-    return join_in_parts(
+    joined = join_in_parts(
         in_blocks(rows, _block_of("hour")),
         in_blocks(ranges, F.explode(F.sequence(_block_of("first_hour"), _block_of("last_hour")))),
-        [*on, "_block"],
+        on,
         how,
         cuts,
         residual=F.col("hour").between(F.col("first_hour"), F.col("last_hour")),
+        per=["_block"],
     ).drop("_block", "first_hour", "last_hour")
 
+    joined_inner = [cut.key for cut in cuts if cut.right_parts > 1]
+    if how == "inner" or not joined_inner:
+        return joined
+    listed = F.broadcast(literal_rows(rows.sparkSession, joined_inner, rows.select(*on).schema.toDDL()))
+    rows, ranges = (side.join(listed, list(on), "left_semi") for side in (rows, ranges))
+    covered = each_hour(ranges).select(*on, "hour").distinct()
+    misses = lookup_join(rows, covered, [*on, "hour"], "left_anti", rows_per_task)
+    return joined.unionByName(misses, allowMissingColumns=True)
+
 
 def each_hour(ranges: DataFrame) -> DataFrame:
     """Each non-empty range once for every ``hour`` in it."""

@@ -1,14 +1,13 @@
 """The effect rollup: exact sums and the union of tag keys, per user, hour, campaign path and platform."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.functions.clock import day_date
-from bidweave.functions.tags import key_verdict, list_keys, tag_union, token_key
-from bidweave.operators.skew import split_heavy_groups
+from bidweave.functions.tags import keys_only_in, list_keys, tag_keys, tag_list, tag_union
+from bidweave.operators.skew import mark_heavy_groups
 from bidweave.periods import ROLLUP_DELAY_DAYS
 
 CAMPAIGN_PATH = [
@@ -44,7 +43,7 @@ COLUMN_TYPES = {
 }
 ROLLUP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
 
-# From about this many rows on, a group's tag texts are not gathered in one place.
+# From about this many rows on, a group's sets of tag keys are not gathered in one place.
 HEAVY_GROUP_ROWS = 20_000
 
 
@@ -70,30 +69,30 @@ def sum_and_unite(
 
     The result can be fed in again, alone or with further source rows, and gives what all source rows would.
     """
-    aggregates = [tag_union("pytags").alias("pytags"), *map(total, measures)]
-    parts = bounded_parts(rows, keys, measures, heavy_rows)
-    return reduce(DataFrame.union, (part.groupBy(*keys).agg(*aggregates) for part in parts))
+    groups = bounded_groups(rows, keys, measures, heavy_rows).groupBy(*keys)
+    return groups.agg(tag_union("pytags").alias("pytags"), *map(total, measures))
 
 
-def bounded_parts(
+def bounded_groups(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], heavy_rows: int = HEAVY_GROUP_ROWS
-) -> list[DataFrame]:
-    """Tables with the groups, sums and tag keys of ``rows``, in which no group is too large for a set.
+) -> DataFrame:
+    """A table with the groups, sums and tag keys of ``rows``, in which no group is too large for a set.
 
-    Ordinary groups stay as they are. A heavy one is condensed to one row per tag key, first within each
-    task and then spread by key, so it is bounded by the vocabulary even if it had most of the rows.
+    If a sample of the key columns shows no heavy group, these are the rows as they are. Otherwise one
+    pass sums ordinary groups per set of tag keys, and heavy ones per single key. A heavy group is so
+    spread over tasks and bounded by the vocabulary, even if it had most of the rows.
     """
-    light, heavy = split_heavy_groups(rows.select(*keys, "pytags", *measures), keys, heavy_rows)
-    if heavy is None:
-        return [light]
-    key = token_key("token")
-    condensed = (
-        heavy.select(*keys, *measures, F.posexplode_outer(F.split("pytags", ",")).alias("place", "token"))
+    rows = rows.select(*keys, "pytags", *measures)
+    if (marked := mark_heavy_groups(rows, keys, heavy_rows)) is None:
+        return rows
+    pieces = F.when(F.col("is_heavy"), tag_keys("pytags")).otherwise(F.array(tag_list("pytags")))
+    return (
+        marked.select(*keys, *measures, F.posexplode_outer(pieces).alias("place", "pytags"))
         .withColumns({name: F.when(F.zeroifnull("place") == 0, F.col(name)) for name in measures})
-        .groupBy(*keys, key)
-        .agg(F.when(key_verdict(key) == "kept", key).alias("pytags"), *map(total, measures))
+        .groupBy(*keys, "pytags")
+        .agg(F.count("*"), *map(total, measures))
+        .select(*rows.columns)
     )
-    return [light, condensed.select(*light.columns)]
 
 
 def effect_rollup(effects: DataFrame) -> DataFrame:
@@ -106,6 +105,35 @@ def effect_sums(effects: DataFrame) -> DataFrame:
     return effects.groupBy(*KEYS).agg(*map(total, MEASURES))
 
 
+def restatement_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The groups that two deliveries of the same days differ in, with the change in each sum and in the tags.
+
+    As in the stored rollup, an empty ``partner_id`` counts as null. Null measures and absent groups add 0.
+    """
+    is_new = F.col("is_new")
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    both = bounded_groups(both.withColumn("partner_id", F.nullif("partner_id", F.lit(""))), [*KEYS, "is_new"], MEASURES)
+    deltas = [f"{name}_delta" for name in MEASURES]
+    compared = (
+        both.withColumns({name: F.when(is_new, F.col(name)).otherwise(-F.col(name)) for name in MEASURES})
+        .groupBy(*KEYS)
+        .agg(
+            F.when(F.bool_and(is_new), "added").when(F.bool_or(is_new), "changed").otherwise("removed").alias("change"),
+            tag_union(F.when(is_new, F.col("pytags"))).alias("new_tags"),
+            tag_union(F.when(~is_new, F.col("pytags"))).alias("old_tags"),
+            *(total_or_zero(name).alias(delta) for name, delta in zip(MEASURES, deltas)),
+        )
+    )
+    differs = (F.col("new_tags") != F.col("old_tags")) | F.greatest(*(F.col(delta) != 0 for delta in deltas))
+    return compared.where((F.col("change") != "changed") | differs).select(
+        *(name for name in COLUMN_TYPES if name in KEYS),
+        F.col("change").alias("change_type"),
+        *deltas,
+        keys_only_in("new_tags", "old_tags").alias("tags_added"),
+        keys_only_in("old_tags", "new_tags").alias("tags_removed"),
+    )
+
+
 def daily_campaigns(rollup: DataFrame) -> DataFrame:
     """A rollup condensed to one row per day, advertiser and campaign."""
     keys = ["pday", "client_id", "campaign_division_id"]

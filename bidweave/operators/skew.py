@@ -23,6 +23,8 @@ MAX_PARTS = 20_000
 # At most this many keys are salted, which bounds their broadcast. Any other key then has less than
 # this fraction of the work and is joined in the ordinary way.
 MAX_HEAVY_KEYS = 10_000
+# A key that is joined hour by hour is listed once for all its hours, so a long range cannot fill that list.
+HOUR_KEYS = ("hour", "bid_hour")
 # How often the estimate should get to see a key that is only just heavy.
 SIGHTINGS = 10
 # Heavy groups are listed by hash bucket, so that the list has at most this many numbers.
@@ -56,8 +58,10 @@ def lookup_join(
 
     A caller who knows that no key has more than ``max_rows`` saves the estimate where none can be heavy.
     """
-    if max_rows > rows_per_task and (cuts := cut_heavy_keys(rows, None, on, rows_per_task)):
-        return _join(*_in_parts(rows, table, on, cuts), [*on, *PART], how).drop(*PART, *PART_COUNTS)
+    hours = [name for name in on[1:] if name in HOUR_KEYS]
+    key = [name for name in on if name not in hours]
+    if max_rows > rows_per_task and (cuts := cut_heavy_keys(rows, None, key, rows_per_task, per=hours)):
+        return _join(*_in_parts(rows, table, key, cuts), [*on, *PART], how).drop(*PART, *PART_COUNTS)
     return _join(rows, table, on, how)
 
 
@@ -71,33 +75,38 @@ def broadcast_or_salt(
     return lookup_join(rows, table, on, how)
 
 
-def split_heavy_groups(rows: DataFrame, keys: Sequence[str], heavy_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of light groups, and those of groups with about ``heavy_rows`` or more, if there are any.
+def mark_heavy_groups(rows: DataFrame, keys: Sequence[str], heavy_rows: int) -> DataFrame | None:
+    """Add ``is_heavy`` for the groups with about ``heavy_rows`` or more; ``None`` if there is no such group.
 
-    A group goes to one side whole. A light one that shares its bucket with a heavy one counts as heavy.
+    A group is marked whole. A light one that shares its bucket with a heavy one counts as heavy.
     """
     weight = max(heavy_rows // SIGHTINGS, 1)
     sighted = rows.sample(1 / weight, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
     buckets = sighted.where(F.col("count") * weight >= heavy_rows).select(F.pmod("group", GROUP_BUCKETS)).distinct()
     if not (found := buckets.collect()):
-        return rows, None
+        return None
     listed = F.broadcast(literal_rows(rows.sparkSession, found, "_bucket bigint"))
     is_listed = F.pmod(F.xxhash64(*keys), GROUP_BUCKETS) == F.col("_bucket")
-    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
+    return rows.join(listed, is_listed, "left").withColumn("is_heavy", F.isnotnull("_bucket")).drop("_bucket")
 
 
 def cut_heavy_keys(
-    left: DataFrame, right: DataFrame | None, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame,
+    right: DataFrame | None,
+    on: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    per: Sequence[str] = (),
 ) -> list[Cut]:
     """The keys whose join is too much for one task. Without ``right``, each key has one row on that side.
 
     Sizes are scaled up from one row in ``weight``, so that the search shuffles next to nothing. A side
-    on which a key was not seen may still hold about ``weight`` rows of it, and is never cut.
+    on which a key was not seen may still hold about ``weight`` rows of it, and is never cut. If the join
+    is also on the columns ``per``, a key is cut as its busiest values of these need it.
     """
     weight = max((rows_per_task if right is None else math.isqrt(rows_per_task)) // SIGHTINGS, 1)
-    keys = left.select(*on, F.lit(True).alias("is_left"))
+    keys = left.select(*on, *per, F.lit(True).alias("is_left"))
     if right is not None:
-        keys = keys.union(right.select(*on, F.lit(False)))
+        keys = keys.union(right.select(*on, *per, F.lit(False)))
 
     def estimate(on_side: Column) -> Column:
         return F.greatest(F.count_if(on_side), F.lit(1)) * weight
@@ -106,30 +115,36 @@ def cut_heavy_keys(
     work = F.col("left_rows") * F.col("right_rows").cast("double")
     heavy = (
         keys.sample(1 / weight, seed=0)
-        .groupBy(*on)
+        .groupBy(*on, *per)
         .agg(estimate(F.col("is_left")).alias("left_rows"), right_rows.alias("right_rows"))
         .where(work > rows_per_task)
-        .orderBy(work.desc())
-        .limit(MAX_HEAVY_KEYS)
     )
-    return [_cut(row[: len(on)], row.left_rows, row.right_rows, rows_per_task) for row in heavy.collect()]
+    if per:
+        heavy = heavy.groupBy(*on).agg(*(F.max(side).alias(side) for side in ("left_rows", "right_rows")))
+    heaviest = heavy.orderBy(work.desc()).limit(MAX_HEAVY_KEYS).collect()
+    return [_cut(row[: len(on)], row.left_rows, row.right_rows, rows_per_task) for row in heaviest]
 
 
 def join_in_parts(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, cuts: list[Cut], residual: Column | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    cuts: list[Cut],
+    residual: Column | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join in which the pairs of a cut key are formed part by part in many tasks.
+    """An ``inner`` or ``left`` join on ``on`` and ``per``, in which many tasks form the pairs of a cut key.
 
-    A ``residual`` condition must hold for all pairs of a key whose right side is cut.
+    Where a key's right side is cut, a miss in one part means nothing, so that key is always joined ``inner``.
     """
     if not cuts:
-        return _join(left, right, on, how, residual)
+        return _join(left, right, [*on, *per], how, residual)
     left, right = _in_parts(left, right, on, cuts)
     # A fixed number of tasks, since Spark would broadcast or merge inputs that are small but multiply.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = left.repartition(tasks, *on, *PART)
-    joined = _join(spread, right.withColumn("_found", F.lit(True)), [*on, *PART], how, residual)
-    # A key whose right side is cut does have right rows; a miss there is only an empty part.
+    spread = left.repartition(tasks, *on, *per, *PART)
+    joined = _join(spread, right.withColumn("_found", F.lit(True)), [*on, *per, *PART], how, residual)
     return joined.where(F.col("_found") | (F.col("_right_parts") == 1)).drop("_found", *PART, *PART_COUNTS)
 
 

@@ -1,12 +1,11 @@
 """The rollup as SQL text, from one catalog table into another."""
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from bidweave.functions.tags import register_tag_functions
-from bidweave.operators.rollup import KEYS, MEASURES, ROLLUP_SCHEMA, bounded_parts
+from bidweave.operators.rollup import KEYS, MEASURES, ROLLUP_SCHEMA, bounded_groups
 from bidweave.session import tuned
 
 INSERT_ROLLUP = """
@@ -16,7 +15,7 @@ SELECT /*+ REBALANCE(pday) */
        campaign_division_id, sub_campaign_division_id, exe_campaign_division_id, sub_platform,
        sum(total_cost) AS total_cost, sum(unbid) AS unbid, sum(bid) AS bid,
        sum(imp) AS imp, sum(click) AS click, sum(reach) AS reach,
-       tag_union(collect_set(pytags)) AS pytags
+       tag_union(collect_set(tag_keys(pytags))) AS pytags
 FROM IDENTIFIER(:source)
 GROUP BY ALL
 """
@@ -40,7 +39,7 @@ def fill_rollup_table(spark: SparkSession, source: str, target: str, location: s
     register_tag_functions(spark)
     create_rollup_table(spark, target, location)
     view = f"bounded_effects_{uuid.uuid4().hex}"
-    reduce(DataFrame.union, bounded_parts(spark.table(source), KEYS, MEASURES)).createTempView(view)
+    bounded_groups(spark.table(source), KEYS, MEASURES).createTempView(view)
     try:
         with tuned(spark):
             spark.sql(INSERT_ROLLUP, args={"source": view, "target": target})

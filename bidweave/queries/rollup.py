@@ -1,13 +1,15 @@
 """The rollup jobs and the reports on campaigns."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidweave.operators import campaigns, requests, rollup
 from bidweave.plans import rollup as rollup_jobs
 from bidweave.plans.rollup_catalog import fill_rollup_table
 from bidweave.plans.rollup_upsert import running_rollup, upsert_rollup, with_merge_actions
+from bidweave.sources.day_folders import days_of
 from bidweave.sources.tables import read_effects, read_table
 from bidweave.sources.workspace import new_folder
 
@@ -48,6 +50,13 @@ def effect_rollup_restated_days(spark: SparkSession, data_dir: str) -> DataFrame
     return rollup_jobs.rollup_folders(root).read(spark)
 
 
+def effect_restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction feed for the days that were delivered again: groups that appeared, vanished or changed."""
+    restated = read_table(spark, data_dir, "effect_restated")
+    before = read_effects(spark, data_dir).where(F.col("pday").isin(days_of(restated)))
+    return rollup.restatement_changes(before, restated)
+
+
 def effect_rollup_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rollup of the timely rows, then upsert the late ones; returns the store."""
     effects = read_effects(spark, data_dir)
@@ -58,10 +67,14 @@ def effect_rollup_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def effect_rollup_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a day-partitioned catalog table with the rollup in SQL; returns the table."""
-    source, target = (f"{name}_{uuid.uuid4().hex}" for name in ("effect_base", "effect_rollup"))
+    """Fill the folder's own day-partitioned catalog table with the rollup in SQL; returns the table."""
+    folder_id = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    source, target = f"effect_base_{folder_id}", f"effect_rollup_{folder_id}"
     read_effects(spark, data_dir).createTempView(source)
-    fill_rollup_table(spark, source, target, new_folder(spark, "rollup"))
+    try:
+        fill_rollup_table(spark, source, target, new_folder(spark, "rollup"))
+    finally:
+        spark.catalog.dropTempView(source)
     return spark.table(target).select(*rollup.COLUMN_TYPES)
 
 

@@ -3,7 +3,8 @@
 from bidweave.queries.common_sql import COUNTERS, HOUR, KEY_SET, SUMS, TAG_LIST
 
 _PATH = ["partner_id", "client_id", "campaign_division_id", "sub_campaign_division_id", "exe_campaign_division_id"]
-NINE_KEYS = ", ".join([*_PATH, "pday", "phour", "pyid", "sub_platform"])
+_KEYS = [_PATH[0], "pday", "phour", "pyid", *_PATH[1:], "sub_platform"]
+NINE_KEYS = ", ".join(_KEYS)
 IS_LATE = "loaded_at >= strptime(pday, '%Y%m%d') + INTERVAL 3 DAY"
 
 
@@ -30,6 +31,25 @@ EFFECT_ROLLUP_RESTATED_DAYS = _rollup_in_partner_folders(
     "FROM effect_restated UNION ALL FROM effect_base WHERE pday NOT IN (SELECT pday FROM effect_restated)"
 )
 
+
+def _keys_only_in(side: str, other: str) -> str:
+    own, others = (f"string_split(coalesce({name}.pytags, ''), ',')" for name in (side, other))
+    return f"coalesce(array_to_string(list_filter({own}, lambda k: NOT list_contains({others}, k)), ','), '')"
+
+
+EFFECT_RESTATEMENT_CHANGES = f"""
+WITH o AS ({_rollup_in_partner_folders("FROM effect_base WHERE pday IN (SELECT pday FROM effect_restated)")}),
+n AS ({_rollup_in_partner_folders("FROM effect_restated")})
+SELECT {", ".join(f"coalesce(o.{key}, n.{key}) AS {key}" for key in _KEYS)},
+       CASE WHEN o.pday IS NULL THEN 'added' WHEN n.pday IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+       CAST(coalesce(n.total_cost, 0) - coalesce(o.total_cost, 0) AS DECIMAL(28, 2)) AS total_cost_delta,
+       {", ".join(f"coalesce(n.{name}, 0) - coalesce(o.{name}, 0) AS {name}_delta" for name in COUNTERS)},
+       {_keys_only_in("n", "o")} AS tags_added, {_keys_only_in("o", "n")} AS tags_removed
+FROM o FULL JOIN n ON {" AND ".join(f"o.{key} IS NOT DISTINCT FROM n.{key}" for key in _KEYS)}
+WHERE change_type <> 'changed' OR o.pytags <> n.pytags OR total_cost_delta <> 0
+      OR {" OR ".join(f"{name}_delta <> 0" for name in COUNTERS)}
+"""
+
 EFFECT_ROLLUP_MERGE_LATE = _rollup(
     "effect_base",
     f""", CASE WHEN bool_and({IS_LATE}) THEN 'inserted' WHEN bool_or({IS_LATE}) THEN 'updated'

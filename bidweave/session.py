@@ -23,8 +23,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # The cache's encodings cannot shrink log lines, and trying them is slow.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # By default a set aggregate turns to sorting at 128 groups, which takes twice as long.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Event ids are remembered for good, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from bidweave.operators.rollup import COLUMN_TYPES, bounded_parts, effect_rollup, effect_sums, sum_and_unite
+from bidweave.operators.rollup import COLUMN_TYPES, bounded_groups, effect_rollup, effect_sums, sum_and_unite
 from bidweave.sources.literals import literal_rows
 from bidweave.sources.tables import EFFECT_SCHEMA
 from tests.awkward import TOKENS
@@ -50,7 +50,19 @@ def test_heavy_and_light_groups_give_the_same_result(spark, heavy_rows):
 
 def test_a_heavy_group_is_bounded_by_its_keys_however_many_texts_it_has(spark):
     rows = spark.range(200_000).select(F.lit("clone").alias("pyid"), F.format_string("a=%d,b", "id").alias("pytags"))
-    assert [part.count() for part in bounded_parts(rows, ["pyid"], [])] == [0, 2]
+    assert bag(bounded_groups(rows, ["pyid"], [])) == bag([("clone", "a"), ("clone", "b")])
+
+
+def test_tags_are_scanned_once_and_only_keys_are_shuffled_with_a_heavy_group(spark, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, id, -1) AS pyid", "concat('a=', id, ',b') AS pytags")
+    rows.write.parquet(str(tmp_path / "t"))
+
+    united = sum_and_unite(spark.read.parquet(str(tmp_path / "t")), ["pyid"])
+    plan = plan_of(united)
+    assert plan.count("FileScan") == 1 and "BroadcastHashJoin" in plan
+    assert "regexp_extract_all" in plan.rpartition("Exchange hashpartitioning")[2]
+    assert bag(united, "pytags") == {("a,b",): 30_001}
 
 
 def test_a_day_is_pruned_at_the_scan_and_shuffled_once(spark, tmp_path, setting):
@@ -59,7 +71,7 @@ def test_a_day_is_pruned_at_the_scan_and_shuffled_once(spark, tmp_path, setting)
     day = spark.read.schema(EFFECT_SCHEMA).parquet(str(tmp_path / "t")).where(F.col("pday") == "20240229")
 
     plan = plan_of(effect_rollup(day))
-    assert plan.count("Exchange") == 1 and "partial_collect_set" in plan
+    assert plan.count("Exchange") == 1 and "partial_collect_set(array_join(sort_array(" in plan
     assert "20240229" in plan.partition("PartitionFilters")[2]
     assert "loaded_at" not in plan
     assert "pytags" not in plan_of(effect_sums(day))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.range_join import range_join
-from bidweave.operators.skew import broadcast_or_salt, cut_heavy_keys, lookup_join, split_heavy_groups
+from bidweave.operators.skew import broadcast_or_salt, cut_heavy_keys, lookup_join, mark_heavy_groups
 from bidweave.sources.literals import literal_rows
 from tests.comparing import bag, largest_share, plan_of, values
 
@@ -73,11 +73,16 @@ def test_only_the_heavy_side_of_a_heavy_key_is_cut(spark):
     assert sorted(cuts) == [(("a",), 10, 1), (("b",), 4, 4), (("d",), 1, 10)]
 
 
-def test_groups_are_split_whole(spark):
+def test_a_key_is_listed_once_however_many_of_its_hours_are_heavy(spark, monkeypatch):
+    monkeypatch.setattr("bidweave.operators.skew.MAX_HEAVY_KEYS", 2)
+    rows = spark.range(6000).selectExpr("string(id % 2) AS key", "int(id / 120) AS hour")
+    assert sorted(cut_heavy_keys(rows, None, ["key"], 10, per=["hour"])) == [(("0",), 6, 1), (("1",), 6, 1)]
+
+
+def test_groups_are_marked_whole(spark):
     rows = keyed(spark, heavy=2000, light=5)
-    light, heavy = split_heavy_groups(rows, ["key"], heavy_rows=200)
-    assert (bag(light), bag(heavy)) == ({("light",): 5}, {("heavy",): 2000})
-    assert split_heavy_groups(rows, ["key"], heavy_rows=100_000)[1] is None
+    assert bag(mark_heavy_groups(rows, ["key"], heavy_rows=200)) == {("light", False): 5, ("heavy", True): 2000}
+    assert mark_heavy_groups(rows, ["key"], heavy_rows=100_000) is None
 
 
 def test_a_table_is_broadcast_only_while_it_is_small(spark, as_with_large_tables):

@@ -25,7 +25,7 @@ def test_the_union_is_the_same_as_a_column_and_by_name_in_sql(spark):
     rows = [(group, text) for group, (texts, _) in enumerate(UNIONS) for text in texts]
     tagged = literal_rows(spark, rows, "id int, pytags string").repartition(3)
     register_tag_functions(spark)
-    in_sql = spark.sql("SELECT id, tag_union(collect_set(pytags)) FROM {tagged} GROUP BY id", tagged=tagged)
+    in_sql = spark.sql("SELECT id, tag_union(collect_set(tag_keys(pytags))) FROM {tagged} GROUP BY id", tagged=tagged)
 
     expected = dict(enumerate(union for _, union in UNIONS))
     assert dict(tagged.groupBy("id").agg(tag_union("pytags")).collect()) == expected
