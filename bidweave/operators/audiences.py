@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidweave.functions.clock import day_date, day_label
-from bidweave.functions.tags import list_keys, tag_keys
+from bidweave.functions.tags import keys_only_in, list_keys, tag_list
 from bidweave.operators.cooccurrence import shared_users
 from bidweave.operators.rollup import sum_and_unite
 from bidweave.sources.workspace import materialize
@@ -34,10 +34,10 @@ def user_clients(effects: DataFrame, measure: str = "imp") -> DataFrame:
 
 def tag_dictionary(effects: DataFrame) -> DataFrame:
     """Every clean key with its rows, its users, and the first and last day on which it occurs."""
-    by_text = effects.groupBy("pytags").agg(
+    by_keys = effects.groupBy(tag_list("pytags").alias("keys")).agg(
         F.count("*").alias("source_rows"), F.min(day_date()).alias("first_day"), F.max(day_date()).alias("last_day")
     )
-    in_rows = by_text.withColumn("tag_key", F.explode(tag_keys("pytags")))
+    in_rows = by_keys.withColumn("tag_key", F.explode(list_keys("keys")))
     in_users = user_tags(effects).select(F.explode("tags").alias("tag_key"), F.lit(True).alias("is_user"))
     return (
         in_rows.unionByName(in_users, allowMissingColumns=True)
@@ -54,10 +54,6 @@ def tag_dictionary(effects: DataFrame) -> DataFrame:
 def tag_changes(effects: DataFrame) -> DataFrame:
     """The keys that each user gained and lost on a day, against their previous day with rows."""
     days = Window.partitionBy("pyid").orderBy("pday")
-
-    def only_in(tag_list: str, other: str) -> Column:
-        return F.array_join(F.array_except(list_keys(tag_list), list_keys(other)), ",")
-
     return (
         sum_and_unite(of_users(effects), ["pyid", "pday"])
         .withColumns({"previous_day": F.lag("pday").over(days), "earlier": F.lag("pytags", default="").over(days)})
@@ -66,8 +62,8 @@ def tag_changes(effects: DataFrame) -> DataFrame:
             "pyid",
             "pday",
             "previous_day",
-            only_in("pytags", "earlier").alias("added"),
-            only_in("earlier", "pytags").alias("removed"),
+            keys_only_in("pytags", "earlier").alias("added"),
+            keys_only_in("earlier", "pytags").alias("removed"),
         )
     )
 
@@ -88,15 +84,12 @@ def tag_profiles(effects: DataFrame) -> DataFrame:
     )
 
 
-def merge_profiles(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """The profiles over the days of two profile tables that have no day in common."""
-    both = stored.alias("old").join(delta.alias("new"), ["pyid", "tag_key"], "full")
-    return both.select(
-        "pyid",
-        "tag_key",
-        F.least("old.first_day", "new.first_day").alias("first_day"),
-        F.greatest("old.last_day", "new.last_day").alias("last_day"),
-        (F.zeroifnull("old.active_days") + F.zeroifnull("new.active_days")).alias("active_days"),
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """One row per user and key, from rows of profiles that have no day in common."""
+    return profiles.groupBy("pyid", "tag_key").agg(
+        day_label(F.min(day_date("first_day"))).alias("first_day"),
+        day_label(F.max(day_date("last_day"))).alias("last_day"),
+        F.sum("active_days").alias("active_days"),
     )
 
 

@@ -5,23 +5,27 @@ from pyspark.sql import functions as F
 
 from bidweave.operators.audiences import merge_profiles, tag_profiles
 from bidweave.periods import parse_day
-from bidweave.sources.upsert_table import UpsertTable
+from bidweave.sources.upsert_table import MergingTable
 
 PROFILE_SCHEMA = "pyid string, tag_key string, first_day string, last_day string, active_days bigint"
+BUCKETS = 16
 
 
-def profile_table(spark: SparkSession, root: str) -> UpsertTable:
-    """The profiles, in folders by the month in which each was last seen, so that recent ones read fast."""
-    return UpsertTable(spark, root, f"{PROFILE_SCHEMA}, last_month string", "last_month")
+def profile_table(spark: SparkSession, root: str) -> MergingTable:
+    """The profiles, in folders by a ``bucket`` of users that are compacted together."""
+    schema = f"{PROFILE_SCHEMA}, bucket int"
+    return MergingTable(spark, root, schema, ["bucket"], lambda rows: _in_buckets(merge_profiles(rows)))
 
 
-def apply_days(table: UpsertTable, effects: DataFrame, days: list[str]) -> list[str]:
+def apply_days(table: MergingTable, effects: DataFrame, days: list[str]) -> list[str]:
     """Add those of ``days`` that the table lacks, in any order, and return them."""
     for pday in days:
         parse_day(pday)
     new_days = table.pending(*days)
     if new_days:
-        delta = tag_profiles(effects.where(F.col("pday").isin(new_days)))
-        merged = merge_profiles(table.read(), delta).withColumn("last_month", F.substring("last_day", 1, 6))
-        table.commit(new_days, merged, vacated=table.partitions())
+        table.upsert(new_days, _in_buckets(tag_profiles(effects.where(F.col("pday").isin(new_days)))))
     return new_days
+
+
+def _in_buckets(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("bucket", F.pmod(F.hash("pyid"), BUCKETS))

@@ -4,27 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.operators.rollup import COLUMN_TYPES, KEYS, MEASURES, ROLLUP_SCHEMA, is_late, sum_and_unite
-from bidweave.sources.day_folders import days_of
-from bidweave.sources.upsert_table import UpsertTable
+from bidweave.sources.upsert_table import MergingTable
 
+ROW_COUNTS = ("timely_rows", "late_rows")
 
-def running_rollup(spark: SparkSession, root: str) -> UpsertTable:
-    """The rollup by day, with how many source rows of each group came before and after its scheduled run."""
-    return UpsertTable(spark, root, f"{ROLLUP_SCHEMA}, timely_rows bigint, late_rows bigint", "pday")
 
+def running_rollup(spark: SparkSession, root: str) -> MergingTable:
+    """The rollup by hour, with how many source rows of each group came before and after its scheduled run."""
+    schema = ", ".join([ROLLUP_SCHEMA, *(f"{name} bigint" for name in ROW_COUNTS)])
+    return MergingTable(spark, root, schema, ["pday", "phour"], _roll_up)
 
-def upsert_rollup(table: UpsertTable, effects: DataFrame, delivery: str) -> None:
+
+def upsert_rollup(table: MergingTable, effects: DataFrame, delivery: str) -> None:
     """Merge source rows into a :func:`running_rollup`, unless a delivery of that name is in it already.
 
-    Only the days of the new rows are read and rewritten.
+    Only the groups of the new rows are written.
     """
-    if not table.pending(delivery):
-        return
-    counters = {"timely_rows": (~is_late()).cast("bigint"), "late_rows": is_late().cast("bigint")}
-    rows = effects.withColumns(counters).select(*COLUMN_TYPES, *counters)
-    if table.partitions():
-        rows = rows.union(table.read().where(F.col("pday").isin(days_of(effects))))
-    table.commit([delivery], sum_and_unite(rows, KEYS, [*MEASURES, *counters]))
+    if table.pending(delivery):
+        counts = dict(zip(ROW_COUNTS, ((~is_late()).cast("bigint"), is_late().cast("bigint"))))
+        table.upsert([delivery], _roll_up(effects.withColumns(counts)))
+
+
+def _roll_up(rows: DataFrame) -> DataFrame:
+    return sum_and_unite(rows, KEYS, [*MEASURES, *ROW_COUNTS])
 
 
 def with_merge_actions(stored: DataFrame) -> DataFrame:

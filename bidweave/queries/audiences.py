@@ -35,7 +35,7 @@ def user_tag_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_days(table, effects, days[:-2])
     for day in days[-2:]:
         apply_days(table, effects, [day])
-    return table.read().drop("last_month")
+    return table.read().drop("bucket")
 
 
 def client_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:

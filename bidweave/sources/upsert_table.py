@@ -1,36 +1,59 @@
-"""A partitioned table that takes each named change exactly once."""
+"""Partitioned tables that take each named change exactly once, and write its rows once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidweave.session import tuned
-from bidweave.sources.files import Files, read_folder
+from bidweave.sources.files import Files, read_folder, read_partitions
 from bidweave.sources.journal import Journal
-from bidweave.sources.literals import no_rows
-from bidweave.sources.partitions import overwrite_folder, overwrite_partitions
+from bidweave.sources.partitions import overwrite_folder, overwrite_with_nothing
 
+# The values of the partition columns, as text.
+Partition = tuple[str, ...]
 
-class UpsertTable:
-    """Plain Parquet under ``<root>/data``, of which a change rewrites only the partitions it touches.
+# What the name of a file starts with if it was added to a partition that had rows already.
+DELTA_PREFIX = "delta-"
+# Opening a file costs about as much as reading this many bytes.
+FILE_COST_BYTES = 4 << 20
+# However small a partition is, it may gather this many small deltas before they are worth a compaction.
+MIN_DELTAS = 8
 
-    The values of ``partition_column`` must be non-null and need no escaping in a path.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition_column: str):
+class UpsertTable:
+    """Plain Parquet under ``<root>/data``. Partition values must be non-null and need no escaping in a path."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition_columns: Sequence[str]):
         self.spark = spark
         self.data = f"{root}/data"
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._partition_column = partition_column
+        self._partition_columns = partition_columns
         self._journal = Journal(spark, f"{root}/journal", self._publish)
 
     def read(self) -> DataFrame:
         """The table's rows."""
         return read_folder(self.spark, self.data, self._schema).select(*self._columns)
 
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have a folder."""
-        return self._values_in(self.data)
+    def stored(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows in the files of some partitions. No other is listed."""
+        folders = [self._folder(partition) for partition in partitions]
+        return read_partitions(self.spark, self.data, self._schema, folders).select(*self._columns)
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder."""
+        return self._partitions_in(self.data)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` fall in."""
+        return sorted(tuple(map(str, row)) for row in rows.select(*self._partition_columns).distinct().collect())
+
+    def is_in(self, partitions: Iterable[Partition]) -> Column:
+        """Whether a row falls in one of ``partitions``."""
+        return F.concat_ws("/", *self._partition_columns).isin(["/".join(partition) for partition in partitions])
 
     def pending(self, *changes: str) -> list[str]:
         """Those of ``changes`` that the table lacks, after finishing one that a stop interrupted.
@@ -40,32 +63,79 @@ class UpsertTable:
         self._journal.recover()
         return [change for change in dict.fromkeys(changes) if not self._journal.applied(change)]
 
-    def commit(self, changes: list[str], rows: DataFrame, vacated: list[str] | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in; ``rows`` may be derived from the table.
+    def commit(self, changes: list[str], rows: DataFrame, replaced: Sequence[Partition] = ()) -> list[Partition]:
+        """Add ``rows``, which may be derived from the table, in place of all that the ``replaced`` partitions hold.
 
-        The ``vacated`` partitions are replaced even if no row falls in them.
+        Returns the other stored partitions that got rows. No file outside the replaced ones is touched.
         """
-        staged = self._journal.staged
+        by_file = rows.select(*self._columns).hint("rebalance", *self._partition_columns)
         with tuned(rows.sparkSession):
-            overwrite_folder(rows.select(*self._columns)).partitionBy(self._partition_column).parquet(staged)
-        filled = self._values_in(staged)
-        self._journal.commit(changes, {"emptied": [value for value in vacated or [] if value not in filled]})
+            overwrite_folder(by_file).partitionBy(*self._partition_columns).parquet(self._journal.staged)
+        stored, filled = Files(self.spark, self.data), set(self._partitions_in(self._journal.staged))
+        extended = [partition for partition in sorted(filled - set(replaced)) if stored.exists(self._folder(partition))]
+        self._journal.commit(changes, {"replaced": list(replaced), "extended": extended})
+        return extended
 
     def _publish(self, staged: str, details: dict) -> None:
-        """New partitions are moved in; the others are written over the stored ones."""
-        stored = self.partitions()
-        for value in self._values_in(staged):
-            if value not in stored:
-                Files(self.spark, staged).move(self._folder(value), f"{self.data}/{self._folder(value)}")
-        if self._values_in(staged):
-            rows = self.spark.read.schema(self._schema).parquet(staged)
-            overwrite_partitions(rows).partitionBy(self._partition_column).parquet(self.data)
-        for value in details["emptied"]:
-            nothing = no_rows(self.spark, self._schema).drop(self._partition_column)
-            overwrite_folder(nothing).parquet(f"{self.data}/{self._folder(value)}")
-
-    def _folder(self, value: str) -> str:
-        return f"{self._partition_column}={value}"
-
-    def _values_in(self, root: str) -> list[str]:
-        return [name.split("=")[1] for name in Files(self.spark, root).glob(self._folder("*"))]
+        """Move the staged files in. A note keeps a second attempt from emptying folders that the first has filled."""
+        files, extended = Files(self.spark, staged), set(map(self._folder, details["extended"]))
+        if details["replaced"] and not files.exists("_emptied"):
+            overwrite_with_nothing(self.spark, (f"{self.data}/{self._folder(old)}" for old in details["replaced"]))
+            files.write_note("_emptied", {})
+        for path in files.glob(f"{self._any_folder}/part-*"):
+            folder, name = path.rsplit("/", 1)
+            files.move(path, f"{self.data}/{folder}/{DELTA_PREFIX if folder in extended else ''}{name}")
+
+    @property
+    def _any_folder(self) -> str:
+        return self._folder("*" * len(self._partition_columns))
+
+    def _folder(self, partition: Sequence[str]) -> str:
+        return "/".join(f"{column}={value}" for column, value in zip(self._partition_columns, partition))
+
+    def _partitions_in(self, root: str, with_files: str = "") -> list[Partition]:
+        paths = Files(self.spark, root).glob(self._any_folder + with_files)
+        return sorted({tuple(part.split("=")[1] for part in path.split("/") if "=" in part) for path in paths})
+
+
+class MergingTable(UpsertTable):
+    """A table whose rows of one key combine, in any grouping and within their partition, by ``merge``.
+
+    An upsert therefore only adds its rows as delta files, and costs as much as the change and not as the
+    table. A partition is compacted once its deltas cost as much to read as the rest of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        partition_columns: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, root, schema, partition_columns)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        """One row per key. Only partitions with deltas need merging."""
+        rows, with_deltas = super().read(), self._partitions_in(self.data, f"/{DELTA_PREFIX}*")
+        if not with_deltas:
+            return rows
+        return rows.where(~self.is_in(with_deltas)).unionByName(self._merge(rows.where(self.is_in(with_deltas))))
+
+    def upsert(self, changes: list[str], rows: DataFrame) -> None:
+        """Merge ``rows``, of which there is one per key, into the table."""
+        self.compact([partition for partition in self.commit(changes, rows) if self._is_due(partition)])
+
+    def compact(self, partitions: list[Partition] | None = None) -> None:
+        """Rewrite some partitions, by default all with deltas, so that even their files have one row per key."""
+        self._journal.recover()
+        if partitions is None:
+            partitions = self._partitions_in(self.data, f"/{DELTA_PREFIX}*")
+        if partitions:
+            self.commit([f"compaction-{uuid.uuid4().hex}"], self._merge(self.stored(partitions)), partitions)
+
+    def _is_due(self, partition: Partition) -> bool:
+        files = Files(self.spark, f"{self.data}/{self._folder(partition)}")
+        delta_cost = sum(size + FILE_COST_BYTES for size in files.sizes(f"{DELTA_PREFIX}*"))
+        return delta_cost >= max(sum(files.sizes("part-*")), MIN_DELTAS * FILE_COST_BYTES)

@@ -1,18 +1,18 @@
 """Live views of playback by the events' own time: counts per window, and viewing sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.execution import cached
-from bidweave.functions.clock import day_of_milliseconds
+from bidweave.functions.clock import day_of_milliseconds, folder_of
 from bidweave.operators.logs import parse_conversions
 from bidweave.operators.sessions import SESSION_GAP_MS, merge_sessions, session_pieces, window_counts
-from bidweave.sources.day_folders import days_of
-from bidweave.sources.upsert_table import UpsertTable
+from bidweave.sources.upsert_table import MergingTable, UpsertTable
 from bidweave.streaming.job import StreamJob
 
 COUNT_SCHEMA = "window_start_ms bigint, platform string, events bigint, starts bigint, completes bigint, skips bigint"
 SESSION_SCHEMA = "pyid string, start_ms bigint, end_ms bigint, events bigint, completes bigint"
+MILLISECONDS_PER_HOUR = 3_600_000
 
 
 class PlaybackCounts(StreamJob):
@@ -20,53 +20,64 @@ class PlaybackCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = UpsertTable(spark, f"{root}/counts", f"{COUNT_SCHEMA}, day string", "day")
+        self.table = MergingTable(spark, f"{root}/counts", f"{COUNT_SCHEMA}, day string", ["day"], _add_counts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.table.pending(f"batch-{batch_id}")
-        if not changes:
-            return
-        day = day_of_milliseconds(F.col("window_start_ms"))
-        with cached(window_counts(parse_conversions(batch)).withColumn("day", day)) as counts:
-            stored = self.table.read().where(F.col("day").isin(days_of(counts, "day")))
-            sums = [F.sum(name).alias(name) for name in ("events", "starts", "completes", "skips")]
-            windows = stored.unionByName(counts).groupBy("day", "window_start_ms", "platform")
-            self.table.commit(changes, windows.agg(*sums))
+        if changes := self.table.pending(f"batch-{batch_id}"):
+            counts = window_counts(parse_conversions(batch))
+            self.table.upsert(changes, counts.withColumn("day", day_of_milliseconds(F.col("window_start_ms"))))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
 
 
 class ViewingSessions(StreamJob):
-    """Keeps each user's sessions, stored by the day on which they end.
+    """Keeps each user's sessions, in folders by the day and hour of their end and the day of their start.
 
-    A batch merges and rewrites only the days that its events can touch, so one event from a clock that
-    is years off does not make it redo all the days in between.
+    The folders' names thus tell which of them a batch can reach. Only the sessions of its own users near
+    its events are merged with them, and only the folders that held such a session are rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = UpsertTable(spark, f"{root}/sessions", f"{SESSION_SCHEMA}, day string", "day")
+        schema = f"{SESSION_SCHEMA}, day string, hour string, first_day string"
+        self.table = UpsertTable(spark, f"{root}/sessions", schema, ["day", "hour", "first_day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.table.pending(f"batch-{batch_id}")
         if not changes:
             return
-        with cached(session_pieces(parse_conversions(batch))) as pieces:
-            days = self._touched_days(pieces)
-            stored = self.table.read().where(F.col("day").isin(days)).drop("day")
-            sessions = merge_sessions(stored.unionByName(pieces))
-            self.table.commit(changes, sessions.withColumn("day", day_of_milliseconds(F.col("end_ms"))), vacated=days)
+        with cached(session_pieces(parse_conversions(batch))) as pieces, cached(self._within_reach(pieces)) as stored:
+            touched = stored.where("touched")
+            rewritten = self.table.partitions_of(touched)
+            merged = merge_sessions(touched.select(*pieces.columns).union(pieces))
+            others = stored.where(~F.col("touched") & self.table.is_in(rewritten)).drop("touched")
+            filed = merged.withColumns(_folder(F.col("start_ms"), F.col("end_ms")))
+            self.table.commit(changes, filed.unionByName(others), rewritten)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("day", "hour", "first_day")
+
+    def _within_reach(self, pieces: DataFrame) -> DataFrame:
+        """The sessions in the folders that a piece can reach, and whether their user's pieces ``touched`` them."""
+        earliest, latest = F.col("start_ms") - SESSION_GAP_MS, F.col("end_ms") + SESSION_GAP_MS
+        limits = self.table.partitions_of(pieces.withColumns(_folder(latest, earliest)))
+        near = [
+            (*end, start)
+            for *end, start in self.table.partitions()
+            if any(end >= earliest_end and start <= latest_start for *earliest_end, latest_start in limits)
+        ]
+        reach = pieces.groupBy("pyid").agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
+        touched = (F.col("end_ms") >= F.col("earliest")) & (F.col("start_ms") <= F.col("latest"))
+        beside = self.table.stored(near).join(reach, "pyid", "left")
+        return beside.withColumn("touched", F.coalesce(touched, F.lit(False))).drop("earliest", "latest")
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("events", "starts", "completes", "skips"))
+    return counts.groupBy("day", "window_start_ms", "platform").agg(*sums)
+
 
-    def _touched_days(self, pieces: DataFrame) -> list[str]:
-        """The stored days with a session that runs during a day within one gap of some piece."""
-        edges = F.col("start_ms") - SESSION_GAP_MS, F.col("end_ms") + SESSION_GAP_MS
-        near = days_of(pieces.select(F.explode(F.array(*map(day_of_milliseconds, edges))).alias("day")), "day")
-        if not near:
-            return []
-        later = self.table.read().where(F.col("day") >= near[0])
-        spans = later.groupBy("day").agg(day_of_milliseconds(F.min("start_ms"))).collect()
-        return [last for last, first in spans if any(first <= day <= last for day in near)]
+def _folder(start_ms: Column, end_ms: Column) -> dict[str, Column]:
+    day, hour = folder_of(F.floor(end_ms / MILLISECONDS_PER_HOUR)).values()
+    return {"day": day, "hour": hour, "first_day": day_of_milliseconds(start_ms)}

@@ -8,7 +8,7 @@ from bidweave.streaming.job import StreamJob
 
 
 class RollupStream(StreamJob):
-    """Merges each batch's rollup into the stored days that it touches, however old they are."""
+    """Upserts the groups of each batch into the stored hours, however old they are."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

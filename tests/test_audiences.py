@@ -9,10 +9,10 @@ import pytest
 from bidweave.operators.cooccurrence import shared_users
 from bidweave.operators.identity import device_clusters
 from bidweave.plans.profiles import apply_days, profile_table
-from bidweave.sources import upsert_table
+from bidweave.sources.files import Files
 from bidweave.sources.literals import literal_rows
 from tests.awkward import NAMES
-from tests.comparing import bag
+from tests.comparing import bag, file_states
 from tests.rows import effects
 from tests.stopping import stopped_at
 
@@ -59,8 +59,13 @@ def test_each_day_enters_the_profiles_once_in_any_order(spark, tmp_path):
     first, second, third = days
 
     apply_days(table, rows, [second])
-    with stopped_at(upsert_table, "no_rows"):
+    stored = file_states(table.data)
+    with stopped_at(Files, "move", call=2):
         apply_days(table, rows, [third])
     assert apply_days(table, rows, [third, first, first, second]) == [first]
     expected = [("u", "a", first, third, 3), ("u", "b", first, first, 1), ("u", "c", third, third, 1)]
-    assert bag(table.read().drop("last_month")) == bag(expected)
+    assert bag(table.read().drop("bucket")) == bag(expected)
+    assert stored.items() < file_states(table.data).items()
+
+    table.compact()
+    assert bag(spark.read.parquet(table.data).drop("bucket")) == bag(expected)

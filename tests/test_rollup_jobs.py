@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from bidweave.plans.rollup import rollup_backfill, rollup_day, rollup_delivery, rollup_folders
 from bidweave.plans.rollup_catalog import fill_rollup_table
 from bidweave.plans.rollup_upsert import running_rollup, upsert_rollup, with_merge_actions
-from bidweave.sources import upsert_table
 from bidweave.sources.day_folders import DayFolders
 from bidweave.sources.files import Files
 from tests.comparing import bag, file_states, values
@@ -72,6 +71,9 @@ def test_a_run_that_cannot_succeed_keeps_the_old_day(spark, root, three_days):
         rollup_day(three_days, "../..", root)
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
         rollup_day(effects(spark, [{"imp": 2**62}] * 2), "20240229", root)
+    with pytest.raises(Exception, match="TASK_WRITE_FAILED|Mkdirs failed"):
+        rollup_day(effects(spark, [{"partner_id": "a"}, {"partner_id": "x" * 300}]), "20240229", root)
+    assert Files(spark, root).glob("_staging*") == []
     assert file_states(root) == before
 
 
@@ -96,7 +98,7 @@ def test_a_restarted_backfill_keeps_finished_days(spark, root, three_days, tmp_p
 
 @pytest.mark.parametrize(
     "stop",
-    [(Files, "write_note", 1), (Files, "move", 2), (upsert_table, "overwrite_partitions", 1), (Files, "write_note", 2)],
+    [(Files, "write_note", 1), (Files, "move", 2), (Files, "move", 3), (Files, "write_note", 2)],
     ids=["staged", "committed", "half published", "published"],
 )
 def test_a_stopped_and_repeated_merge_adds_nothing_twice(spark, root, stop):
@@ -123,6 +125,29 @@ def test_a_stopped_and_repeated_merge_adds_nothing_twice(spark, root, stop):
     )
 
 
+def test_a_one_row_delivery_adds_one_file_and_touches_no_other(spark, root, three_days):
+    table = running_rollup(spark, root)
+    upsert_rollup(table, three_days, "first")
+    before = file_states(table.data)
+    upsert_rollup(table, effects(spark, [{"partner_id": "b", "imp": 4}]), "second")
+
+    after = file_states(table.data)
+    assert before.items() < after.items() and len(after) == len(before) + 1
+    assert values(table.read(), "imp") == [1, 1, 1, 1, 1, 5]
+
+
+@pytest.mark.parametrize("moves", [4, 5, 6, 7], ids=["staged", "emptied", "noted", "moved"])
+def test_a_compaction_that_is_stopped_loses_and_doubles_nothing(spark, root, monkeypatch, moves):
+    monkeypatch.setattr("bidweave.sources.upsert_table.MIN_DELTAS", 1)
+    table, row = running_rollup(spark, root), effects(spark, [{"imp": 1}])
+    upsert_rollup(table, row, "first")
+    with stopped_at(Files, "move", moves):
+        upsert_rollup(table, row, "second")
+    for delivery in ("second", "third"):
+        upsert_rollup(table, row, delivery)
+    assert values(spark.read.parquet(table.data), "imp") == [3]
+
+
 def test_refilling_a_catalog_table_replaces_only_the_days_in_the_source(spark, three_days):
     source, target = (f"{name}_{uuid.uuid4().hex}" for name in ("source", "target"))
     three_days.write.saveAsTable(source)
