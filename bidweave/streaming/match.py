@@ -1,8 +1,8 @@
 """Matching conversions to bids while both logs arrive, whichever side comes first."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,9 +15,9 @@ from bidweave.operators.logs import accepted, decode_bids, decode_conversions, i
 from bidweave.operators.match import DEFAULT_LOOKBACK, KEY_AND_HOUR, matched_lines, offer_bids, with_served_hours
 from bidweave.operators.range_join import range_join
 from bidweave.operators.skew import lookup_join
-from bidweave.sources.files import Files
-from bidweave.sources.literals import no_rows
-from bidweave.sources.partitions import overwrite_folder
+from bidweave.sources.files import Files, read_partitions
+from bidweave.sources.literals import literal_rows, no_rows
+from bidweave.sources.partitions import overwrite_partitions, overwrite_with_nothing
 from bidweave.sources.quarantine import REJECT_COLUMNS
 from bidweave.sources.tables import BID_LOG, CONVERSION_LOG
 from bidweave.streaming.job import StreamJob
@@ -25,16 +25,20 @@ from bidweave.streaming.job import StreamJob
 GRACE_HOURS = 24
 OUTCOMES = ("matched", "unmatched", "late_conversion", "late_bid")
 LINE_COLUMNS = ("pday", "phour", "line")
-HELD_SCHEMA = "log_name string, uuid string, hour int, pday string, phour string, text string"
+HELD_COLUMNS = ("uuid", "hour", "pday", "phour", "text", "log_name")
+HELD_SCHEMA = "uuid string, hour int, pday string, phour string, text string, slot int, log_name string, batch bigint"
 BEFORE_ALL_HOURS = -(2**30)
 
+# Gives the held lines of a log for a set of hour numbers.
+HeldLines = Callable[[str, set[int]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Progress:
     """What the job knows after a batch.
 
     ``complete`` is, per log, the last hour number whose timely lines have all arrived. ``slots`` names
-    the folders of held lines, each with the last hour in it.
+    the folders of held lines, each with its hour.
     """
 
     complete: dict[str, int] = field(default_factory=lambda: dict.fromkeys((CONVERSION_LOG, BID_LOG), BEFORE_ALL_HOURS))
@@ -46,8 +50,8 @@ class MatchStream(StreamJob):
 
     A line that lands more than a day after its hour began is *late*: it is set aside and never matched.
     Each log arrives in landing order, so its newest landing time tells which of its hours are complete.
-    A conversion is declared unmatched when the bids of its hour are. Timely lines are held in one
-    folder per batch; once none of a folder's hours can match any more, a later batch reuses it.
+    A conversion is declared unmatched when the bids of its hour are. Timely lines are held by hour and
+    log, and a batch reads only the hours it can reach. Once an hour cannot match, a later one takes its folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, lookback: int = DEFAULT_LOOKBACK):
@@ -66,23 +70,24 @@ class MatchStream(StreamJob):
         if self._notes.exists(f"{batch_id}.json"):
             return
         before = self._progress(batch_id - 1)
-        slot = next(name for name in map(str, count()) if name not in before.slots)
 
         with cached(_classify(batch)) as lines:
-            arrivals = lines.groupBy("log_name", "hour").agg(F.max("complete").alias("complete")).collect()
-            after = self._advance(before, arrivals, slot)
-            usable = accepted(lines).where("usable")
-            late = usable.where("late").select("log_name", *LINE_COLUMNS)
-            old = self._held(before)
-            new = usable.where(~F.col("late")).select(*old.columns)
+            hours = lines.groupBy("log_name", "hour")
+            arrivals = hours.agg(F.max("complete").alias("complete"), F.bool_or("held").alias("held")).collect()
+            slots = self._claim_slots(before, {arrival.hour for arrival in arrivals if arrival.held})
+            after = self._advance(before, arrivals, slots)
+            late = accepted(lines).where("usable AND late").select("log_name", *LINE_COLUMNS)
+            new, old = lines.where("held").select(*HELD_COLUMNS), partial(self._held, before, batch_id)
+            pairs = self._new_pairs(old, new, arrivals)
+            unmatched = self._unmatched(old, new, before, after.complete[BID_LOG], arrivals)
             concurrently(
                 batch.sparkSession,
-                lambda: self._append("matched", self._new_pairs(old, new, arrivals), batch_id),
-                lambda: self._append("unmatched", self._unmatched(old.union(new), after.complete[BID_LOG]), batch_id),
+                lambda: self._append("matched", pairs, batch_id),
+                lambda: self._append("unmatched", unmatched, batch_id),
                 lambda: self._append("late_conversion", late.where(_is_conversion()).drop("log_name"), batch_id),
                 lambda: self._append("late_bid", late.where(~_is_conversion()).drop("log_name"), batch_id),
                 lambda: self._append("quarantine", rejected(lines).select("log_name", *REJECT_COLUMNS), batch_id),
-                lambda: overwrite_folder(new).parquet(f"{self.root}/held/{slot}"),
+                lambda: self._hold(new, slots, batch_id),
             )
         self._notes.write_note(f"{batch_id}.json", asdict(after))
 
@@ -91,8 +96,10 @@ class MatchStream(StreamJob):
         batches = len(self._notes.glob("*.json"))
         if not self._notes.exists("closed"):
             self._notes.write_note("closed", {})
-        waiting = self._held(self._progress(batches - 1))
-        self._append("unmatched", self._unmatched(waiting, -BEFORE_ALL_HOURS), batches)
+        last = self._progress(batches - 1)
+        old, nothing = partial(self._held, last, batches), no_rows(self.spark, HELD_SCHEMA).select(*HELD_COLUMNS)
+        unmatched = self._unmatched(old, nothing, last, -BEFORE_ALL_HOURS, [])
+        self._append("unmatched", unmatched, batches)
 
     def read(self) -> DataFrame:
         outputs = (self._appended(name, LINE_COLUMNS).withColumn("outcome", F.lit(name)) for name in OUTCOMES)
@@ -105,41 +112,63 @@ class MatchStream(StreamJob):
     def _progress(self, batch_id: int) -> Progress:
         return Progress(**self._notes.read_note(f"{batch_id}.json")) if batch_id >= 0 else Progress()
 
-    def _advance(self, before: Progress, arrivals: list[Row], slot: str) -> Progress:
-        """The progress once a batch is held in ``slot``, without the slots that can no longer match."""
+    def _claim_slots(self, before: Progress, hours: set[int]) -> dict[str, int]:
+        """The slots with one for each of ``hours``. The lines of a forgotten hour give way when its slot is reused."""
+        free = (name for name in map(str, count()) if name not in before.slots)
+        claimed = dict(zip(free, sorted(hours - set(before.slots.values()))))
+        held = Files(self.spark, f"{self.root}/held")
+        reused = (f"{held.root}/slot={slot}" for slot in claimed if held.exists(f"slot={slot}"))
+        overwrite_with_nothing(self.spark, reused)
+        return before.slots | claimed
+
+    def _advance(self, before: Progress, arrivals: list[Row], slots: dict[str, int]) -> Progress:
+        """The progress after a batch, without the hours that can no longer match."""
         complete = dict(before.complete)
         for arrival in arrivals:
             complete[arrival.log_name] = max(complete[arrival.log_name], arrival.complete)
-        slots = before.slots | {slot: max((arrival.hour for arrival in arrivals), default=BEFORE_ALL_HOURS)}
         settled = min(complete.values())
         return Progress(complete, {name: hour for name, hour in slots.items() if hour + self.lookback > settled})
 
-    def _held(self, progress: Progress) -> DataFrame:
-        """The conversions that still wait for bids, and the bids that these or later ones may need."""
-        if not progress.slots:
-            return no_rows(self.spark, HELD_SCHEMA)
-        lines = self.spark.read.schema(HELD_SCHEMA).parquet(*(f"{self.root}/held/{slot}" for slot in progress.slots))
-        waiting = _is_conversion() & (F.col("hour") > progress.complete[BID_LOG])
-        needed = ~_is_conversion() & (F.col("hour") > min(progress.complete.values()) - self.lookback)
-        return lines.where(waiting | needed)
-
-    def _new_pairs(self, old: DataFrame, new: DataFrame, arrivals: list[Row]) -> DataFrame:
-        """New conversions with all bids and old conversions with new bids, as one join on a further key.
-
-        Of the held lines, only the hours that an arrival of the other log can reach take part.
-        """
-        lags = range(self.lookback + 1)
-        served = {arrival.hour + lag for arrival in arrivals if arrival.log_name == BID_LOG for lag in lags}
-        searched = {arrival.hour - lag for arrival in arrivals if arrival.log_name == CONVERSION_LOG for lag in lags}
-        old_conversions, old_bids = (old.where(F.col("hour").isin(hours)) for hours in (served, searched))
+    def _hold(self, lines: DataFrame, slots: dict[str, int], batch_id: int) -> None:
+        places = literal_rows(lines.sparkSession, list(slots.items()), "slot string, hour int")
+        placed = lines.join(F.broadcast(places), "hour").withColumn("batch", F.lit(batch_id))
+        writer = overwrite_partitions(placed.hint("rebalance", "slot", "log_name"))
+        writer.partitionBy("slot", "log_name", "batch").parquet(f"{self.root}/held")
+
+    def _held(self, progress: Progress, batch_id: int, log_name: str, hours: set[int]) -> DataFrame:
+        """The lines of some hours of a log that earlier batches brought. No other folder is listed."""
+        folders = [f"slot={slot}/log_name={log_name}" for slot, hour in progress.slots.items() if hour in hours]
+        lines = read_partitions(self.spark, f"{self.root}/held", HELD_SCHEMA, folders)
+        return lines.where(F.col("batch") < batch_id).select(*HELD_COLUMNS)
+
+    def _new_pairs(self, old: HeldLines, new: DataFrame, arrivals: list[Row]) -> DataFrame:
+        """New conversions with all bids and old conversions with new bids, as one join on a further key."""
+        old_conversions = old(CONVERSION_LOG, self._reach(_arrived(arrivals, BID_LOG), +1))
+        old_bids = old(BID_LOG, self._reach(_arrived(arrivals, CONVERSION_LOG), -1))
         conversions = _meeting(all_bids=_conversions(new), new_bids=_conversions(old_conversions))
         bids = _meeting(all_bids=_bids(old_bids.union(new)), new_bids=_bids(new))
         return matched_lines(range_join(conversions, with_served_hours(bids, self.lookback), ["uuid", "meets"]))
 
-    def _unmatched(self, lines: DataFrame, last_hour: int) -> DataFrame:
-        due = lines.where(F.col("hour") <= last_hour)
-        offered = offer_bids(_bids(due), self.lookback).select(*KEY_AND_HOUR).distinct()
-        return lookup_join(_conversions(due), offered, KEY_AND_HOUR, "left_anti").select(*LINE_COLUMNS)
+    def _unmatched(
+        self, old: HeldLines, new: DataFrame, before: Progress, last_hour: int, arrivals: list[Row]
+    ) -> DataFrame:
+        """The conversions up to ``last_hour`` that have no bid, but for those that an earlier batch declared."""
+        waiting = {hour for hour in before.slots.values() if before.complete[BID_LOG] < hour <= last_hour}
+        hours = waiting | {hour for hour in _arrived(arrivals, CONVERSION_LOG) if hour <= last_hour}
+        if not hours:
+            return _conversions(new).select(*LINE_COLUMNS).limit(0)
+        due = new.where(F.col("hour") <= last_hour)
+        offered = offer_bids(_bids(due.union(old(BID_LOG, self._reach(hours, -1)))), self.lookback)
+        conversions = _conversions(due.union(old(CONVERSION_LOG, waiting)))
+        unmatched = lookup_join(conversions, offered.select(*KEY_AND_HOUR).distinct(), KEY_AND_HOUR, "left_anti")
+        return unmatched.select(*LINE_COLUMNS)
+
+    def _reach(self, hours: set[int], direction: int) -> set[int]:
+        return {hour + direction * lag for hour in hours for lag in range(self.lookback + 1)}
+
+
+def _arrived(arrivals: list[Row], log_name: str) -> set[int]:
+    return {arrival.hour for arrival in arrivals if arrival.held and arrival.log_name == log_name}
 
 
 def _classify(batch: DataFrame) -> DataFrame:
@@ -153,6 +182,7 @@ def _classify(batch: DataFrame) -> DataFrame:
     # A line that lands exactly on the deadline is timely, so an hour is complete only an instant later.
     complete = hour_number_at(F.col("landed_at") - F.expr("INTERVAL 1 MICROSECOND")) - GRACE_HOURS
     lines = lines.withColumn("complete", complete).withColumn("late", F.col("hour") <= F.col("complete"))
+    lines = lines.withColumn("held", F.isnull("reason") & F.col("usable") & ~F.col("late"))
     return lines.withColumn("line", F.when(F.col("late") | F.isnotnull("reason"), F.col("line")))
 
 

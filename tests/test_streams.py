@@ -1,21 +1,26 @@
 """The streaming jobs batch by batch, and after a stop. Cut lines are made up."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from bidweave.operators.sessions import merge_sessions
 from bidweave.periods import shift_hour
 from bidweave.queries import rollup_sql, streams_sql
 from bidweave.sources.files import Files
+from bidweave.sources.hour_folders import HourFolders
 from bidweave.sources.tables import BID_LOG, CONVERSION_LOG, LOG_SCHEMA, SCHEMAS, read_table
+from bidweave.streaming import playback
 from bidweave.streaming.dedup import ConversionDedup
 from bidweave.streaming.match import MatchStream
 from bidweave.streaming.playback import PlaybackCounts, ViewingSessions
+from bidweave.streaming.publish import publish_writer
 from bidweave.streaming.replay import Inbox, drain, wave_filters
 from bidweave.streaming.rollup import RollupStream
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_equals_sql, bag, file_states, values
-from tests.rows import HOUR, after, bid, conversion, enriched, impression, log
+from tests.rows import HOUR, after, bid, conversion, enriched, impression, landing, log
 from tests.stopping import STOPPED, stopped_at
 
 MIDNIGHT_MS = 1709251200000
@@ -111,6 +116,49 @@ def test_hours_that_can_no_longer_match_are_forgotten(spark, root):
     assert len(list(Path(root, "held").iterdir())) == 2
 
 
+def test_a_batch_reads_only_the_held_hours_that_it_can_reach(spark, root, monkeypatch):
+    job, hours = MatchStream(spark, root), [shift_hour(HOUR, 2 * step) for step in range(8)]
+    for hour in hours:
+        deliver(job, [(hour, conversion("a"))], [(hour, impression(bid("a")))])
+    assert job.read().count() == 15
+
+    read, held = [], MatchStream._held
+    monkeypatch.setattr(MatchStream, "_held", lambda *args: read.append(held(*args)) or read[-1])
+    deliver(job, [(hours[3], conversion("a"), after(hours[-1], hours=1))], [])
+    assert sorted((row.log_name, row.phour) for lines in read for row in lines.collect()) == [
+        (BID_LOG, "04"),
+        (BID_LOG, "06"),
+    ]
+    assert sum(len(lines.inputFiles()) for lines in read) == 2
+    assert job.read().count() == 17
+
+
+@pytest.mark.parametrize("make_folder", [HourFolders, partial(Inbox, schema=LOG_SCHEMA)], ids=["text", "parquet"])
+def test_a_file_that_is_a_month_old_is_taken_after_a_fresh_one(spark, tmp_path, topic, make_folder):
+    folder = make_folder(str(tmp_path / "in"))
+    for line, days_old in (("fresh", 0), ("old", 30)):
+        with landing(tmp_path / "in", days_old):
+            folder.add(log(spark, [(HOUR, line)]))
+        drain(publish_writer(folder.stream(spark), topic, str(tmp_path / "checkpoint")))
+    assert values(topic.delivered(spark), "value") == ["fresh", "old"]
+
+
+def test_only_the_sessions_near_the_events_of_a_batch_are_merged_again(spark, root, monkeypatch):
+    def at(pyid: str, minute: int) -> tuple:
+        return HOUR, conversion("k", time=MIDNIGHT_MS + minute * MINUTE_MS, pyid=pyid)
+
+    job = ViewingSessions(spark, root)
+    deliver(job, [at("u", 10), at("other", 10), at("u", 300)])
+    untouched = file_states(f"{job.table.data}/day=20240301/hour=05")
+
+    merged = []
+    monkeypatch.setattr(playback, "merge_sessions", lambda rows: merged.extend(rows.collect()) or merge_sessions(rows))
+    deliver(job, [at("u", 20)])
+    assert [row.pyid for row in merged] == ["u", "u"]
+    assert bag(job.read(), "pyid", "events") == bag([("u", 2), ("other", 1), ("u", 1)])
+    assert file_states(f"{job.table.data}/day=20240301/hour=05") == untouched != {}
+
+
 def test_an_event_passes_once_however_late_its_copy_comes(spark, root):
     job = ConversionDedup(spark, root)
     deliver(job, [(HOUR, conversion("z", event_id="1")), (HOUR, conversion("z", event_id="")), (HOUR, "cut")])
