@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from bidweave.functions.clock import hour_label
 from bidweave.functions.records import append_section
+from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.range_join import each_hour, range_join
 from bidweave.operators.skew import lookup_join
 from bidweave.periods import check_lookback
+from bidweave.sources.workspace import materialize
 
 DEFAULT_LOOKBACK = 3
 KEY_AND_HOUR = ["uuid", "hour"]
@@ -39,17 +41,24 @@ def match_conversions(
     return attach_bids(conversions, with_served_hours(bids, lookback, min_lag))
 
 
-def attach_bids(conversions: DataFrame, served: DataFrame) -> DataFrame:
-    """:func:`match_conversions` for bids that already say which hours they serve."""
+def attach_bids(conversions: DataFrame, served: DataFrame, how: str = "left") -> DataFrame:
+    """:func:`match_conversions` for bids that already say which hours they serve; ``inner`` gives only the pairs."""
     lines = conversions.select(*KEY_AND_HOUR, "pday", "phour", "line")
-    return range_join(lines, served.select("uuid", "first_hour", "last_hour", "bid"), ["uuid"], "left").drop("hour")
+    return range_join(lines, served.select("uuid", "first_hour", "last_hour", "bid"), ["uuid"], how).drop("hour")
+
+
+def offer_counts(served: DataFrame) -> DataFrame:
+    """For each key and conversion ``hour``, how many ``bids`` serve it."""
+    offers = each_hour(served.where(F.col("first_hour") <= F.col("last_hour")))
+    return offers.groupBy(*KEY_AND_HOUR).agg(F.count("*").alias("bids"))
 
 
 def wanted_bids(bids: DataFrame, conversions: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
-    """Each bid once for every ``hour`` in which some conversion matches it."""
-    wanted = conversions.groupBy("uuid").agg(F.collect_set("hour").alias("wanted_hours"))
-    offers = offer_bids(lookup_join(bids, wanted, ["uuid"]), lookback)
-    return offers.where(F.array_contains("wanted_hours", F.col("hour"))).drop("wanted_hours")
+    """Each bid once for every ``hour`` in which some conversion matches it. Most others go before the shuffle."""
+    wish = F.xxhash64(*KEY_AND_HOUR).alias("wish")
+    wanted = materialize(conversions.select(*KEY_AND_HOUR).distinct(), "wanted-keys")
+    offers = thin_by_key(offer_bids(bids, lookback).select("*", wish), wanted.select(wish), "wish", wanted.count())
+    return lookup_join(offers.drop("wish"), wanted, KEY_AND_HOUR, "left_semi")
 
 
 def matched_lines(pairs: DataFrame) -> DataFrame:

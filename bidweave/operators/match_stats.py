@@ -11,6 +11,9 @@ from bidweave.functions.clock import folder_of
 from bidweave.operators.logs import is_video
 from bidweave.operators.match import DEFAULT_LOOKBACK, KEY_AND_HOUR, offer_bids
 
+# A block of hours is so many lookbacks long, which puts one bid in that many into a second block.
+LOOKBACKS_PER_BLOCK = 4
+
 
 def match_rate(conversions: DataFrame, bids: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     """Per hour and platform, how many conversions find a bid and how many lines result."""
@@ -50,8 +53,15 @@ def lag_profile(conversions: DataFrame, bids: DataFrame, max_lag: int) -> DataFr
     per_hour = conversions.groupBy(*KEY_AND_HOUR).agg(F.count("*").alias("lines"))
     per_bid_hour = bids.groupBy(F.col("uuid").alias("bid_uuid"), "bid_hour").agg(F.count("*").alias("bids"))
     lag = F.col("hour") - F.col("bid_hour")
+
+    # Joining block by block keeps a placeholder key from comparing all its hours with each other in one task.
+    def block(hour: Column) -> Column:
+        return F.floor(hour / (LOOKBACKS_PER_BLOCK * (max_lag + 1)))
+
+    served_blocks = F.sequence(block(F.col("bid_hour")), block(F.col("bid_hour") + max_lag))
+    meets = (F.col("uuid") == F.col("bid_uuid")) & (block(F.col("hour")) == F.col("block")) & lag.between(0, max_lag)
     return (
-        per_hour.join(per_bid_hour, (F.col("uuid") == F.col("bid_uuid")) & lag.between(0, max_lag), "left")
+        per_hour.join(per_bid_hour.withColumn("block", F.explode(served_blocks)), meets, "left")
         .withColumn("lag", lag)
         .withColumn("nearest", F.min("lag").over(Window.partitionBy(*KEY_AND_HOUR)))
         .groupBy("hour", "lag")

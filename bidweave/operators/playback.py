@@ -11,6 +11,7 @@ from bidweave.operators.differences import difference_percentiles
 from bidweave.operators.match import DEFAULT_LOOKBACK, KEY_AND_HOUR, offer_bids
 from bidweave.operators.skew import lookup_join
 from bidweave.periods import check_lookback
+from bidweave.sources.workspace import materialize
 
 # The player's event for each stage of a playback.
 STAGE_EVENTS = {
@@ -103,7 +104,7 @@ def completion_lift(
     """
     shown = bids.where(F.col("pyid") != "").select(*KEY_AND_BID_HOUR, "pyid")
     marked = mark_completed(conversions, shown, lookback)
-    viewers = marked.groupBy("pyid").agg(F.bool_or("completed").alias("completed"))
+    viewers = materialize(marked.groupBy("pyid").agg(F.bool_or("completed").alias("completed")), "viewers")
     overall_share = viewers.select(F.avg(F.col("completed").cast("int"))).scalar()
     return (
         viewers.join(users, "pyid")

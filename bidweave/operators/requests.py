@@ -3,26 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.functions.clock import day_label, folder_of, hour_label, hour_number_at, try_day_date, try_hour_number
+from bidweave.functions.clock import (
+    day_label,
+    folder_of,
+    hour_label,
+    hour_number,
+    hour_number_at,
+    try_day_date,
+    try_hour_number,
+)
 from bidweave.functions.records import digits
+from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.logs import parse_conversions, parse_video_bids
 from bidweave.operators.match import DEFAULT_LOOKBACK
 from bidweave.operators.match_stats import lag_profile, yield_under
 from bidweave.operators.rollup import effect_sums, total
 from bidweave.periods import MATCH_DELAY_HOURS, ROLLUP_DELAY_DAYS
 
-# A launch's ``hours_back`` has at most two digits, and its lookback is one more.
-MAX_LOOKBACK = 100
 # Up to this many days are named in a scan's filter; beyond it the whole table is read.
 MAX_LISTED_DAYS = 4000
 
 
+def requested_hour() -> Column:
+    """The number of the hour that a launch names or, naming none, is scheduled for; null if it is refused."""
+    scheduled = hour_number_at(F.col("submitted_at")) - MATCH_DELAY_HOURS
+    return F.nvl2("begin_time", try_hour_number(F.col("begin_time")), scheduled)
+
+
 def resolve_match_requests(requests: DataFrame) -> DataFrame:
     """Each request's ``hour`` number and ``lookback``; both are null if an argument is refused."""
-    scheduled = hour_number_at(F.col("submitted_at")) - MATCH_DELAY_HOURS
-    hour = F.nvl2("begin_time", try_hour_number(F.col("begin_time")), scheduled)
     lookback = F.nvl2("hours_back", digits(F.col("hours_back"), 1, 2).cast("int") + 1, F.lit(DEFAULT_LOOKBACK))
-    given = requests.select("request_id", hour.alias("hour"), lookback.alias("lookback"))
+    given = requests.select("request_id", requested_hour().alias("hour"), lookback.alias("lookback"))
     valid = F.isnotnull("hour") & F.isnotnull("lookback")
     return given.withColumns({name: F.when(valid, F.col(name)) for name in ("hour", "lookback")})
 
@@ -30,10 +41,12 @@ def resolve_match_requests(requests: DataFrame) -> DataFrame:
 def serve_match_requests(requests: DataFrame, conversion_log: DataFrame, bid_log: DataFrame) -> DataFrame:
     """Per request, its hours and the matched and unmatched lines of its run. Only requested days are read."""
     runs = resolve_match_requests(requests)
-    hours_read = runs.select(F.explode(F.sequence(F.col("hour") - F.col("lookback"), "hour")).alias("read"))
-    requested = _in_days(hours_read.withColumns(folder_of(F.col("read"))))
-    conversions = parse_conversions(conversion_log.where(requested))
-    profile = lag_profile(conversions, parse_video_bids(bid_log.where(requested)), MAX_LOOKBACK)
+    bid_hours = runs.select(F.explode(F.sequence(F.col("hour") - F.col("lookback"), "hour")).alias("hour"))
+    conversion_days, bid_days = (_in_days(hours.withColumns(folder_of(F.col("hour")))) for hours in (runs, bid_hours))
+    launches, longest = runs.select(F.count("*"), F.zeroifnull(F.max("lookback"))).first()
+    requested = conversion_log.where(conversion_days).withColumn("hour", hour_number())
+    conversions = parse_conversions(thin_by_key(requested, runs, "hour", launches))
+    profile = lag_profile(conversions, parse_video_bids(bid_log.where(bid_days)), longest)
 
     done = F.isnotnull("hour")
     return (

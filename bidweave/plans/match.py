@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,22 @@ from bidweave.execution import cached, concurrently
 from bidweave.functions.clock import hour_number_at, in_hours
 from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.logs import VIDEO, accepted, decode_bids, decode_conversions, is_video, rejected
-from bidweave.operators.match import DEFAULT_LOOKBACK, attach_bids, matched_lines, unmatched_lines, with_served_hours
+from bidweave.operators.match import (
+    DEFAULT_LOOKBACK,
+    KEY_AND_HOUR,
+    attach_bids,
+    matched_lines,
+    offer_counts,
+    with_served_hours,
+)
+from bidweave.operators.skew import lookup_join
 from bidweave.periods import MATCH_DELAY_HOURS, check_lookback, hours_between, lookback_hours, parse_hour
-from bidweave.sources.hour_folders import HourFolders, bid_folders, conversion_folders
+from bidweave.sources.hour_folders import LOG_SUFFIX, Census, HourFolders, bid_folders, conversion_folders, is_marked
 from bidweave.sources.journal import unfinished_steps
 from bidweave.sources.quarantine import REJECT_COLUMNS, Quarantine
 from bidweave.sources.tables import BID_LOG, CONVERSION_LOG
 
-# A backfill saves its progress after as many hours as have this much in their conversion folders.
+# A backfill saves its progress after as many hours as read this much of the two logs.
 STEP_BYTES = 32 << 30
 
 
@@ -26,7 +35,7 @@ STEP_BYTES = 32 << 30
 class MatchFolders:
     """The roots that the match reads and writes. The logs may share one; each output needs its own.
 
-    A ``log_suffix`` such as ``.lzo`` keeps out index files and files that a collector is still writing.
+    The ``log_suffix`` keeps out index files and files that a collector is still writing.
     """
 
     conversion_root: str
@@ -34,7 +43,7 @@ class MatchFolders:
     matched_root: str
     unmatched_root: str
     quarantine_root: str
-    log_suffix: str = ""
+    log_suffix: str = LOG_SUFFIX
     max_matched_files: int = 20
 
     def __post_init__(self):
@@ -107,6 +116,13 @@ class HourReport:
     unmatched_lines: int
 
 
+class Output(NamedTuple):
+    """Lines to be written, and what is known about them without computing them."""
+
+    lines: DataFrame
+    census: Census
+
+
 class ShortLinesError(Exception):
     """A strict run met short lines; they are in the quarantine."""
 
@@ -146,16 +162,24 @@ def match_backfill(
 
     Started again with the same ``progress`` folder, it keeps the finished hours and redoes the rest.
     """
-    steps = unfinished_steps(spark, progress, hour_sizes(spark, folders, first, last), step_bytes)
+    steps = unfinished_steps(spark, progress, hour_sizes(spark, folders, first, last, options), step_bytes)
     return [report for hours in steps for report in match_hours(spark, folders, hours, options)]
 
 
-def hour_sizes(spark: SparkSession, folders: MatchFolders, first: str | None, last: str | None) -> dict[str, int]:
-    """The conversion bytes of each hour between two given ends; with an open end, of those with a folder."""
+def hour_sizes(
+    spark: SparkSession, folders: MatchFolders, first: str | None, last: str | None, options: MatchOptions
+) -> dict[str, int]:
+    """For each hour between two ends, the bytes of its conversions and of the bids that no earlier one needs.
+
+    With an open end, only hours with a conversion folder are listed.
+    """
+    folders.conversions.require(spark)
     hours = folders.conversions.hours(spark) if first is None or last is None else hours_between(first, last)
     start = datetime.min if first is None else parse_hour(first)
     end = datetime.max if last is None else parse_hour(last)
-    return folders.conversions.sizes(spark, [hour for hour in hours if start <= parse_hour(hour) <= end])
+    sizes = folders.conversions.sizes(spark, [hour for hour in hours if start <= parse_hour(hour) <= end])
+    unread = folders.bids.sizes(spark, options.bid_hours(list(sizes)))
+    return {hour: size + sum(unread.pop(bids, 0) for bids in options.bid_hours([hour])) for hour, size in sizes.items()}
 
 
 def match_logs(
@@ -183,7 +207,7 @@ def match_logs(
             passed = [hour for hour in hours if not (options.strict and short_conversions[hour] + short_bids[hour])]
             (matched, unmatched), *_ = concurrently(
                 conversion_log.sparkSession,
-                lambda: _write(_pair(conversions, bids, passed, options, as_scheduled), folders, passed),
+                lambda: _write(*_outputs(conversions, bids, passed, options, as_scheduled), folders, passed),
                 lambda: folders.quarantine.replace(CONVERSION_LOG, rejected(conversions), hours),
                 lambda: folders.quarantine.replace(BID_LOG, rejected(bids), bid_hours),
             )
@@ -201,6 +225,27 @@ def match_logs(
     ]
 
 
+def split_by_match(conversions: DataFrame, served: DataFrame) -> tuple[Output, Output]:
+    """The matched and the unmatched lines of conversions, for bids that say which hours they serve.
+
+    Pairs can outnumber both logs by far, so they are left to be formed once, by the write. Their number
+    comes from the counts of the keys, and the unmatched lines from an anti join. Pass cached inputs.
+    """
+    offered = offer_counts(served)
+    keys = conversions.groupBy(*KEY_AND_HOUR, "pday", "phour", is_marked().alias("marked")).count()
+    tally = keys.join(offered, KEY_AND_HOUR, "left").groupBy(F.isnotnull("bids"), "pday", "phour", "marked")
+    counts, pairs, unmatched = concurrently(
+        conversions.sparkSession,
+        tally.agg(F.sum(F.col("count") * F.coalesce("bids", F.lit(1)))).collect,
+        lambda: attach_bids(conversions, served, "inner"),
+        lambda: lookup_join(conversions, offered, KEY_AND_HOUR, "left_anti"),
+    )
+    return (
+        Output(matched_lines(pairs), Census.of_counts(count for found, *count in counts if found)),
+        Output(unmatched, Census.of_counts(count for found, *count in counts if not found)),
+    )
+
+
 def _video_or_short(bid_log: DataFrame, slot_type: str) -> DataFrame:
     """The bids that may match and, without a key, the lines for the quarantine, so that one scan serves both."""
     short = F.isnotnull("reason")
@@ -212,30 +257,29 @@ def _video_or_short(bid_log: DataFrame, slot_type: str) -> DataFrame:
     )
 
 
-def _pair(
+def _outputs(
     conversions: DataFrame, bids: DataFrame, hours: list[str], options: MatchOptions, as_scheduled: bool
-) -> DataFrame:
+) -> tuple[Output, Output]:
     conversions = accepted(conversions).where(in_hours(hours))
     served = with_served_hours(accepted(bids), options.lookback, options.min_lag)
     if as_scheduled:
         first_hour_in_time = hour_number_at(F.col("landed_at")) - MATCH_DELAY_HOURS + 1
         conversions = conversions.where(F.col("hour") >= first_hour_in_time)
         served = served.withColumn("first_hour", F.greatest("first_hour", first_hour_in_time))
-    return attach_bids(conversions, served).drop("uuid")
+    return split_by_match(conversions, served)
 
 
-def _write(pairs: DataFrame, folders: MatchFolders, hours: list[str]) -> tuple[Counter, Counter]:
-    """Replace both outputs and count their lines. The join has succeeded before any old file is touched."""
-    with cached(pairs):
-        counts = _count_by_hour(pairs, F.isnotnull("bid"))
-        concurrently(
-            pairs.sparkSession,
-            lambda: folders.matched.replace(matched_lines(pairs), hours),
-            lambda: folders.unmatched.replace(unmatched_lines(pairs), hours),
-        )
+def _write(matched: Output, unmatched: Output, folders: MatchFolders, hours: list[str]) -> tuple[Counter, Counter]:
+    """Replace both outputs and count their lines. Each keeps its old files until its new ones are all written."""
+    spark = matched.lines.sparkSession
+    concurrently(
+        spark,
+        lambda: folders.matched.replace(matched.lines, hours, matched.census),
+        lambda: folders.unmatched.replace(unmatched.lines, hours, unmatched.census),
+    )
     for output in (folders.matched, folders.unmatched):
-        output.mark_complete(pairs.sparkSession, hours)
-    return counts
+        output.mark_complete(spark, hours)
+    return matched.census.lines, unmatched.census.lines
 
 
 def _count_by_hour(rows: DataFrame, condition: Column) -> tuple[Counter, Counter]:

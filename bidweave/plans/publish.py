@@ -2,8 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bidweave.functions.clock import hour_label
+from bidweave.operators.requests import requested_hour
+from bidweave.operators.skew import broadcast_or_salt
 from bidweave.periods import scheduled_hour
 from bidweave.plans.match import STEP_BYTES, HourReport, MatchFolders, MatchOptions, hour_sizes, match_hour, match_hours
 from bidweave.sources.hour_folders import HourFolders
@@ -12,11 +16,13 @@ from bidweave.sources.topics import SETTING_PREFIX, Topic
 
 
 def monitored_folders(spark: SparkSession, root: str | None = None) -> HourFolders:
-    """The folders to publish from: ``root``, or else those that the session's settings name."""
+    """The folders to publish from: ``root``, or else those that the session's settings name. They must exist."""
     root = root or spark.conf.get(f"{SETTING_PREFIX}.root", None)
     if not root:
         raise ValueError(f"name the monitored folder in {SETTING_PREFIX}.root")
-    return HourFolders(root)
+    monitored = HourFolders(root)
+    monitored.require(spark)
+    return monitored
 
 
 def publish_hour(spark: SparkSession, hour: str, root: str | None = None, topic: Topic | None = None) -> None:
@@ -27,6 +33,25 @@ def publish_hour(spark: SparkSession, hour: str, root: str | None = None, topic:
     (topic or Topic.from_settings(spark)).send(monitored_folders(spark, root).read(spark, [hour]))
 
 
+def publish_requests(requests: DataFrame, root: str | None = None, topic: Topic | None = None) -> DataFrame:
+    """Send the hour of each launch in a table, and return its ``request_id``, ``status`` and ``ptime``.
+
+    A launch is ``refused`` if it names no real hour, and has ``missing_input`` if that hour has no folder;
+    neither stops the others, which are ``sent``. An hour is read once and sent as often as it was requested.
+    """
+    spark = requests.sparkSession
+    topic, monitored = topic or Topic.from_settings(spark), monitored_folders(spark, root)
+    status = F.when(F.isnull("ptime"), "refused").when(F.col("ptime").isin(monitored.hours(spark)), "sent")
+    launches = requests.withColumn("ptime", hour_label(requested_hour()))
+    launches = launches.select("request_id", status.otherwise("missing_input").alias("status"), "ptime")
+
+    senders = launches.where(F.col("status") == "sent").groupBy("ptime").agg(F.collect_list("request_id").alias("ids"))
+    lines = monitored.read(spark, [ptime for (ptime,) in senders.select("ptime").collect()])
+    lines = broadcast_or_salt(lines.withColumn("ptime", F.concat("pday", "phour")), senders, ["ptime"])
+    topic.send(lines.withColumn("request_id", F.explode("ids")))
+    return launches
+
+
 def match_then_publish(
     spark: SparkSession,
     folders: MatchFolders,
@@ -56,7 +81,7 @@ def backfill_then_publish(
 ) -> list[HourReport]:
     """The chain over a range of hours. An hour that a strict run refuses sends nothing and stops no other."""
     reports = []
-    for hours in unfinished_steps(spark, progress, hour_sizes(spark, folders, first, last), step_bytes):
+    for hours in unfinished_steps(spark, progress, hour_sizes(spark, folders, first, last, options), step_bytes):
         step = match_hours(spark, folders, hours, options)
         topic.send(folders.matched.read(spark, [report.hour for report in step if not report.failed]))
         reports += step

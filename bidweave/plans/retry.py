@@ -4,22 +4,21 @@ import uuid
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from bidweave.execution import cached
 from bidweave.functions.clock import in_hours
-from bidweave.functions.records import append_section
 from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.logs import parse_conversions, parse_video_bids
-from bidweave.operators.match import match_conversions, matched_lines
+from bidweave.operators.match import with_served_hours
 from bidweave.periods import lookback_hours
-from bidweave.plans.match import MatchFolders, MatchOptions
+from bidweave.plans.match import MatchFolders, MatchOptions, split_by_match
 from bidweave.sources.files import Files
-from bidweave.sources.hour_folders import HOUR_COLUMNS, HourFolders, hours_of
+from bidweave.sources.hour_folders import HOUR_COLUMNS, HourFolders
 from bidweave.sources.journal import Journal
-from bidweave.sources.partitions import overwrite_folder
+from bidweave.sources.partitions import overwrite_with_nothing
 
 RETRY_LOOKBACK = 24
+RECOVERED_PREFIX = "recovered"
 
 
 def retry_unmatched(
@@ -34,6 +33,7 @@ def retry_unmatched(
     Recovered lines join the matched folders as new files, so nothing matched earlier is rewritten or
     published again. Returns the hours that changed. A retry that was stopped is finished first.
     """
+    folders.bids.require(spark)
     journal = Journal(spark, f"{folders.unmatched_root}/_retry", partial(_publish, spark, folders))
     journal.recover()
 
@@ -44,27 +44,25 @@ def retry_unmatched(
     bids = parse_video_bids(bid_log, first_run.slot_type).select("uuid", "bid_hour", "bid")
 
     with cached(conversions), cached(thin_by_key(bids, conversions, "uuid", conversions.count())) as candidates:
-        with cached(match_conversions(conversions, candidates, lookback, min_lag)) as pairs:
-            changed = hours_of(matched_lines(pairs))
-            if not changed:
-                return []
-            outcome = F.when(F.isnull("bid"), "unmatched").otherwise("recovered").alias("outcome")
-            lines = pairs.where(in_hours(changed)).select(append_section("line", "bid"), outcome, *HOUR_COLUMNS)
-            by_file = lines.hint("rebalance", "outcome", *HOUR_COLUMNS)
-            writer = overwrite_folder(by_file).option("mapreduce.output.basename", recovered_folders(folders).prefix)
-            writer.partitionBy("outcome", *HOUR_COLUMNS).text(journal.staged)
+        recovered, unmatched = split_by_match(conversions, with_served_hours(candidates, lookback, min_lag))
+        changed = sorted(recovered.census.lines)
+        if not changed:
+            return []
+        overwrite_with_nothing(spark, [journal.staged])
+        HourFolders(f"{journal.staged}/recovered", RECOVERED_PREFIX).add(*recovered)
+        HourFolders(f"{journal.staged}/unmatched").add(unmatched.lines.where(in_hours(changed)), unmatched.census)
     journal.commit([uuid.uuid4().hex], {"hours": changed})
     return changed
 
 
 def recovered_folders(folders: MatchFolders) -> HourFolders:
     """The files that retries have added to the matched folders."""
-    return HourFolders(folders.matched_root, prefix="recovered")
+    return HourFolders(folders.matched_root, RECOVERED_PREFIX)
 
 
 def _publish(spark: SparkSession, folders: MatchFolders, staged: str, details: dict) -> None:
-    recovered = Files(spark, f"{staged}/outcome=recovered")
-    for name in recovered.glob(f"pday=*/phour=*/{recovered_folders(folders).prefix}*"):
+    recovered = Files(spark, f"{staged}/recovered")
+    for name in recovered.glob(f"pday=*/phour=*/{RECOVERED_PREFIX}*"):
         recovered.move(name, f"{folders.matched_root}/{name}")
-    folders.unmatched.replace(HourFolders(f"{staged}/outcome=unmatched").read(spark), details["hours"])
+    folders.unmatched.replace(HourFolders(f"{staged}/unmatched").read(spark), details["hours"])
     folders.unmatched.mark_complete(spark, details["hours"])

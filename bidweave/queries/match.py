@@ -82,6 +82,15 @@ def publish_hour(spark: SparkSession, data_dir: str, hour: str = HOUR) -> DataFr
     return topic.delivered(spark).select(*MESSAGE_COLUMNS)
 
 
+def publish_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hour of each launch, failing those without an input folder; counts what each delivered."""
+    monitored = HourFolders(new_folder(spark, "monitored"))
+    monitored.add(read_table(spark, data_dir, CONVERSION_LOG))
+    topic = Topic(folder=new_folder(spark, "topic"))
+    launches = publish_jobs.publish_requests(read_table(spark, data_dir, "match_requests"), monitored.root, topic)
+    return launches.join(topic.delivered_per_request(spark), "request_id", "left").fillna(0, ["messages"])
+
+
 def match_then_publish(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The scheduled chain: match the hour two hours back, then send it; returns the delivered messages."""
     topic = Topic(folder=new_folder(spark, "topic"))

@@ -81,6 +81,20 @@ SELECT CAST(NULL AS VARCHAR) AS key, line AS value, 'vcvr' AS topic
 FROM conversion_log WHERE pday || phour = '2024030100'
 """
 
+PUBLISH_RUN_REQUESTS = """
+WITH given AS (
+    SELECT request_id, coalesce(begin_time, strftime(submitted_at - INTERVAL 2 HOUR, '%Y%m%d%H')) AS typed,
+           try_strptime(typed, '%Y%m%d%H') AS began,
+           if(strftime(began, '%Y%m%d%H') = typed AND year(began) > 0, typed, NULL) AS ptime
+    FROM match_requests
+),
+folders AS (SELECT pday || phour AS ptime, count(*) AS lines FROM conversion_log GROUP BY 1)
+SELECT request_id,
+       CASE WHEN ptime IS NULL THEN 'refused' WHEN lines IS NULL THEN 'missing_input' ELSE 'sent' END AS status,
+       ptime, coalesce(lines, 0) AS messages
+FROM given LEFT JOIN folders USING (ptime)
+"""
+
 MATCH_THEN_PUBLISH = f"""
 WITH {LOGS}, {_OUTCOMES}
 SELECT CAST(NULL AS VARCHAR) AS key, line AS value, 'vcvr' AS topic

@@ -15,7 +15,7 @@ DEFAULT_TOPIC = "vcvr"
 SETTING_PREFIX = "spark.bidweave.publish"
 
 MESSAGE_COLUMNS = ("key", "value", "topic")
-DELIVERY_SCHEMA = "pday string, phour string, key string, value string, topic string, send string"
+DELIVERY_SCHEMA = "pday string, phour string, key string, value string, topic string, request_id bigint, send string"
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,16 @@ class Topic:
 
     def delivered(self, spark: SparkSession) -> DataFrame:
         """The messages in the stand-in folder, with the hour that each line came from."""
+        return self._deliveries(spark).drop("request_id", "send")
+
+    def delivered_per_request(self, spark: SparkSession) -> DataFrame:
+        """How many ``messages`` the stand-in folder has of the lines that were sent with each ``request_id``."""
+        return self._deliveries(spark).groupBy("request_id").agg(F.count("*").alias("messages"))
+
+    def _deliveries(self, spark: SparkSession) -> DataFrame:
         if self.brokers:
             raise ValueError("messages that went to brokers are read with a Kafka consumer")
-        return read_folder(spark, self.folder, DELIVERY_SCHEMA).drop("send")
+        return read_folder(spark, self.folder, DELIVERY_SCHEMA)
 
     @property
     def _kafka_options(self) -> dict[str, str]:
@@ -76,7 +83,7 @@ class Topic:
             {"key": F.lit(None).cast("string"), "value": F.col("line"), "topic": F.lit(self.name)}
         )
         if not self.brokers:
-            return messages.select("pday", "phour", *MESSAGE_COLUMNS)
+            return messages.select("pday", "phour", *MESSAGE_COLUMNS, *{"request_id"}.intersection(lines.columns))
         messages = messages.select(*MESSAGE_COLUMNS)
         return messages.coalesce(self.max_producers) if self.max_producers else messages
 

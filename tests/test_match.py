@@ -70,3 +70,13 @@ def test_the_latest_bid_goes_by_hour_then_time_then_text(spark):
     bids = [(2, bid("a", time="1000000000009")), *((1, text) for text in [winner, *losers])]
     latest = latest_bid(*sides(spark, ["a", "b"], bids))
     assert bag(latest, "candidates", "bid_hour", "bid") == bag([(5, "2024022923", winner), (0, None, None)])
+
+
+def test_wanted_bids_are_thinned_before_their_shuffle(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conversions = parse_conversions(log(spark, [(HOUR, conversion("a"))] * 2))
+    bids = parse_video_bids(log(spark, [(HOUR, impression(bid(key))) for key in "aab"]))
+    wanted = wanted_bids(bids.select("uuid", "bid_hour", "bid"), conversions)
+    before_join, _, below_shuffle = plan_of(wanted).partition("Exchange hashpartitioning")
+    assert "LeftSemi" in before_join and "BroadcastHashJoin" in below_shuffle
+    assert bag(wanted, "uuid") == {("a",): 2}

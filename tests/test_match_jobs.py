@@ -12,12 +12,12 @@ import pytest
 from bidweave.operators.key_filter import thin_by_key
 from bidweave.periods import shift_hour
 from bidweave.plans.late_files import rerun_late_hours
-from bidweave.plans.match import HourReport, MatchOptions, ShortLinesError, match_backfill, match_hour
+from bidweave.plans.match import HourReport, MatchOptions, ShortLinesError, hour_sizes, match_backfill, match_hour
 from bidweave.plans.retry import retry_unmatched
 from bidweave.sources.files import Files
 from bidweave.sources.hour_folders import HourFolders
 from bidweave.sources.journal import Journal
-from tests.comparing import bag, file_states, values
+from tests.comparing import bag, file_states, plan_of, values
 from tests.rows import HOUR, after, bid, conversion, enriched, impression, lay_out
 from tests.stopping import stopped_at
 
@@ -60,6 +60,29 @@ def test_a_rerun_replaces_the_hour_even_with_nothing(spark, folders, tmp_path):
     assert folders.quarantine.read(spark).isEmpty()
 
 
+def test_index_files_and_unfinished_files_are_ignored_by_default(spark, folders):
+    lay_out(spark, folders, [(HOUR, conversion("a"))], [(HOUR, bid("a"))])
+    for root, prefix in ((folders.conversion_root, "vcvr"), (folders.bid_root, "impression_bid")):
+        for ending in ("index", "tmp"):
+            Path(root, "pday=20240301", "phour=00", f"{prefix}.1.lzo.{ending}").write_text("not a line of the log")
+    assert match_hour(spark, folders, HOUR, MatchOptions(strict=True)) == HourReport(HOUR, 1, 0, 0, False, 1, 0)
+
+
+def test_pairs_are_never_cached(spark, folders, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, level: kept.append(plan_of(rows)))
+    lay_out(spark, folders, [(HOUR, conversion("a"))], [(HOUR, bid("a"))])
+    match_hour(spark, folders, HOUR)
+    assert len(kept) == 2 and not any("Inner" in plan or "LeftOuter" in plan for plan in kept)
+
+
+def test_a_backfill_step_counts_the_bytes_of_its_bids_once(spark, folders):
+    lay_out(spark, folders, [(HOUR, conversion("a")), (NEXT, conversion("a"))], [(BEFORE, bid("a")), (NEXT, bid("b"))])
+    conversions, bids = (log.sizes(spark, [BEFORE, HOUR, NEXT]) for log in (folders.conversions, folders.bids))
+    expected = {HOUR: conversions[HOUR] + bids[BEFORE], NEXT: conversions[NEXT] + bids[NEXT]}
+    assert hour_sizes(spark, folders, None, None, MatchOptions()) == expected and bids[BEFORE] > 0
+
+
 def test_options_choose_the_bids(spark, folders):
     bids = [(HOUR, bid("a", "banner", site="same hour")), (BEFORE, bid("a", "banner")), (BEFORE, bid("a"))]
     lay_out(spark, folders, [(HOUR, conversion("a"))], bids)

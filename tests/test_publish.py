@@ -4,10 +4,13 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from bidweave.plans.match import MatchOptions, ShortLinesError, match_backfill
-from bidweave.plans.publish import backfill_then_publish, match_then_publish, publish_hour
+from bidweave.plans.publish import backfill_then_publish, match_then_publish, publish_hour, publish_requests
 from bidweave.sources.hour_folders import HourFolders
+from bidweave.sources.literals import literal_rows
+from bidweave.sources.tables import SCHEMAS
 from bidweave.sources.topics import Topic
 from bidweave.streaming.publish import publish_writer
 from bidweave.streaming.replay import drain
@@ -50,6 +53,36 @@ def test_with_brokers_the_connector_gets_keyless_messages(spark, monkeypatch):
     }
 
 
+def test_with_brokers_a_stream_hands_the_connector_the_same(spark, tmp_path, monkeypatch):
+    handed_over = {}
+    monkeypatch.setattr(DataStreamWriter, "format", lambda writer, name: handed_over.update(format=name) or writer)
+    monkeypatch.setattr(DataStreamWriter, "options", lambda writer, **options: handed_over.update(options) or writer)
+    monitored = HourFolders(str(tmp_path / "in"))
+    monitored.add(log(spark, [(HOUR, "a"), (NEXT, "")]))
+
+    writer = publish_writer(monitored.stream(spark), Topic(brokers="broker.example:9092"), str(tmp_path / "checkpoint"))
+    assert handed_over == {"format": "kafka", "kafka.bootstrap.servers": "broker.example:9092", "kafka.acks": "1"}
+    batches = []
+    drain(writer.foreachBatch(lambda messages, _: batches.append((messages.columns, bag(messages)))))
+    assert batches == [(["key", "value", "topic"], bag([(None, "a", "vcvr"), (None, "", "vcvr")]))]
+
+
+def test_each_launch_is_sent_refused_or_found_without_input(spark, tmp_path, topic):
+    monitored, quiet = HourFolders(str(tmp_path / "in")), "2024030105"
+    monitored.add(log(spark, [(HOUR, "a"), (HOUR, "a"), (HOUR, "")]))
+    monitored.mark_complete(spark, [quiet])
+    typed = [HOUR, None, quiet, NEXT, "2024030124"]
+    rows = [(number, datetime(2024, 3, 1, 2, 59), hour, "junk") for number, hour in enumerate(typed)]
+    requests = literal_rows(spark, rows, SCHEMAS["match_requests"])
+
+    with pytest.raises(ValueError, match="mistyped"):
+        publish_requests(requests, str(tmp_path / "mistyped"), topic)
+    assert bag(publish_requests(requests, monitored.root, topic)) == bag(
+        [(0, "sent", HOUR), (1, "sent", HOUR), (2, "sent", quiet), (3, "missing_input", NEXT), (4, "refused", None)]
+    )
+    assert bag(topic.delivered_per_request(spark)) == bag([(0, 3), (1, 3)])
+
+
 def test_the_chain_sends_the_matched_lines_of_two_hours_ago(spark, folders, topic):
     conversions = [(HOUR, conversion("a")), (HOUR, conversion("b")), (HOUR, "cut"), (NEXT, conversion("a"))]
     lay_out(spark, folders, conversions, [(HOUR, bid("a"))])

@@ -27,6 +27,7 @@ STATEMENTS = {
     match.match_input_readiness: match_sql.MATCH_INPUT_READINESS,
     match.match_run_requests: match_sql.MATCH_RUN_REQUESTS,
     match.publish_hour: match_sql.PUBLISH_HOUR,
+    match.publish_run_requests: match_sql.PUBLISH_RUN_REQUESTS,
     match.match_then_publish: match_sql.MATCH_THEN_PUBLISH,
     match.match_strict_then_publish: match_sql.MATCH_STRICT_THEN_PUBLISH,
     match.unmatched_retry: match_sql.UNMATCHED_RETRY,
@@ -42,6 +43,7 @@ STATEMENTS = {
     rollup.effect_rollup_day: rollup_sql.EFFECT_ROLLUP_DAY,
     rollup.effect_rollup_backfill: rollup_sql.EFFECT_ROLLUP_BACKFILL,
     rollup.effect_rollup_restated_days: rollup_sql.EFFECT_ROLLUP_RESTATED_DAYS,
+    rollup.effect_restatement_changes: rollup_sql.EFFECT_RESTATEMENT_CHANGES,
     rollup.effect_rollup_merge_late: rollup_sql.EFFECT_ROLLUP_MERGE_LATE,
     rollup.effect_rollup_sql_table: rollup_sql.EFFECT_ROLLUP,
     rollup.effect_rollup_run_requests: rollup_sql.EFFECT_ROLLUP_RUN_REQUESTS,
