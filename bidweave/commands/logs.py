@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 from bidweave.operators.logs import VIDEO
 from bidweave.operators.match import DEFAULT_LOOKBACK
 from bidweave.periods import scheduled_hour
+from bidweave.plans.ingest import load_logs
 from bidweave.plans.late_files import rerun_late_hours
 from bidweave.plans.logs import compact_bid_log
 from bidweave.plans.match import HourReport, MatchFolders, MatchOptions, ShortLinesError, match_backfill, match_hour
 from bidweave.plans.publish import backfill_then_publish, match_then_publish, publish_hour
 from bidweave.plans.retry import RETRY_LOOKBACK, retry_unmatched
-from bidweave.sources.hour_folders import bid_folders
+from bidweave.sources.hour_folders import LOG_SUFFIX, bid_folders
 from bidweave.sources.topics import Topic
 
 ROOTS = ("conversions", "bids", "matched", "unmatched", "quarantine")
@@ -46,13 +47,14 @@ def add_commands(command: Callable[..., ArgumentParser]) -> None:
     publish.add_argument("hour", help="yyyyMMddHH")
     publish.add_argument("--root", help="the monitored folder (spark.bidweave.publish.root)")
     add_roots(command("compact", _compact), "bids", "output")
+    add_roots(command("ingest", _ingest), "conversions", "bids", "output")
 
 
 def add_roots(parser: ArgumentParser, *names: str) -> None:
     """Require a root of hour folders for each name."""
     for name in names:
         parser.add_argument(f"--{name}", required=True, metavar="ROOT")
-    parser.add_argument("--log-suffix", default="", help="read only log files with this ending, such as .lzo")
+    parser.add_argument("--log-suffix", default=LOG_SUFFIX, help="the ending of finished log files (%(default)s)")
 
 
 def _match(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +98,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"kept_lines": compact_bid_log(log.read(spark), args.output).count()}))
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Add the lines of every finished log file that is not loaded yet to a table."""
+    print(json.dumps({"load_number": load_logs(spark, args.conversions, args.bids, args.output, args.log_suffix)}))
+
+
 def _folders(args: Namespace) -> MatchFolders:
     return MatchFolders(*(getattr(args, name) for name in ROOTS), log_suffix=args.log_suffix)
 

@@ -12,8 +12,9 @@ from bidweave.plans.rollup import rollup_folders
 from bidweave.sources.hour_folders import bid_folders
 from bidweave.streaming.dedup import ConversionDedup
 from bidweave.streaming.match import MatchStream
+from bidweave.streaming.rollup import RollupStream
 from tests.comparing import values
-from tests.rows import HOUR, bid, conversion, effects, enriched, lay_out
+from tests.rows import HOUR, bid, conversion, effects, enriched, landing, lay_out
 
 PAIR = enriched(conversion("a"), bid("a"))
 
@@ -43,6 +44,23 @@ def test_a_failed_hour_or_a_bad_argument_fails_the_command(roots, capsys):
     assert "yyyyMMddHH" in capsys.readouterr().err
 
 
+def test_a_mistyped_root_fails_the_publish_the_retry_and_the_ingest(roots, tmp_path):
+    mistyped = str(tmp_path / "mistyped")
+    assert main(["publish", HOUR, "--root", mistyped]) == 1
+    assert main(["retry", *roots, "--bids", mistyped]) == 1
+    assert main(["ingest", roots[0], "--bids", mistyped, "--output", str(tmp_path / "table")]) == 1
+    assert not (tmp_path / "table").exists()
+
+
+def test_the_rollup_stream_takes_a_file_that_is_a_month_old(spark, tmp_path):
+    inbox, state = tmp_path / "effects", str(tmp_path / "state")
+    for days_old in (0, 30):
+        with landing(inbox, days_old):
+            effects(spark, [{"imp": 1}]).write.mode("append").parquet(str(inbox))
+        assert main(["stream-rollup", f"--parquet={inbox}", "--state", state]) == 0
+    assert values(RollupStream(spark, state).read(), "imp") == [2]
+
+
 def test_recovered_lines_are_published_by_a_watch_once_and_by_hour_again(spark, roots, folders, topic, tmp_path):
     assert main(["rerun-late", *roots]) == main(["retry", *roots]) == 0
     for _ in range(2):
