@@ -13,18 +13,27 @@ HASHED_FEATURES = 1 << 15
 MAX_PASSES = 30
 
 
-def train_classifier(examples: DataFrame, label: str, folder: str, penalty: float) -> None:
+def train_classifier(
+    examples: DataFrame,
+    label: str,
+    folder: str,
+    penalty: float,
+    features: int = HASHED_FEATURES,
+    max_passes: int = MAX_PASSES,
+) -> None:
     """Learn the boolean ``label`` from the ``tokens`` column and save the model in a new ``folder``.
 
     Features are not standardized, so the L2 ``penalty`` holds rare tokens closer to 0 than common ones.
+    Tokens are hashed into ``features`` weights, and those that collide share one: choose about ten times
+    the number of different tokens. The fit stops when it has converged, or after ``max_passes`` over all examples.
     """
     # One featureless example of each label is a uniform prior on the base rate. It keeps the fit
     # defined for a period with one label only, or with no examples.
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.array().alias("tokens"), F.col("id").alias("label"))
     training = examples.select("tokens", F.col(label).cast("bigint").alias("label")).union(prior)
     stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-        LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=MAX_PASSES),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
+        LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=max_passes),
     ]
     Pipeline(stages=stages).fit(training).save(folder)
 

@@ -35,20 +35,27 @@ def completion_examples(conversions: DataFrame, bids: DataFrame) -> DataFrame:
     return labelled.select("pday", "phour", "uuid", "completed", tokens.alias("tokens"))
 
 
-def predict_clicks(effects: DataFrame, cutoff_day: str, model_folder: str) -> DataFrame:
-    """Train and save the click model, and score the later examples with the saved copy."""
-    return _train_and_score(click_examples(effects), "clicked", CLICK_PENALTY, cutoff_day, model_folder)
+def predict_clicks(effects: DataFrame, cutoff_day: str, model_folder: str, **limits: int) -> DataFrame:
+    """Train and save the click model, and score the later examples with the saved copy.
 
+    ``limits`` are the ``features`` and ``max_passes`` of :func:`train_classifier`.
+    """
+    return _train_and_score(click_examples(effects), "clicked", CLICK_PENALTY, cutoff_day, model_folder, **limits)
 
-def predict_completions(conversions: DataFrame, bids: DataFrame, cutoff_day: str, model_folder: str) -> DataFrame:
-    """Train and save the completion model, and score the later bids with the saved copy."""
+
+def predict_completions(
+    conversions: DataFrame, bids: DataFrame, cutoff_day: str, model_folder: str, **limits: int
+) -> DataFrame:
+    """The same for the completion model, which scores the later bids."""
     examples = completion_examples(conversions, bids)
-    return _train_and_score(examples, "completed", COMPLETION_PENALTY, cutoff_day, model_folder)
+    return _train_and_score(examples, "completed", COMPLETION_PENALTY, cutoff_day, model_folder, **limits)
 
 
-def _train_and_score(examples: DataFrame, label: str, penalty: float, cutoff_day: str, folder: str) -> DataFrame:
+def _train_and_score(
+    examples: DataFrame, label: str, penalty: float, cutoff_day: str, folder: str, **limits: int
+) -> DataFrame:
     examples = materialize(examples, "examples")
-    train_classifier(examples.where(F.col("pday") < cutoff_day), label, folder, penalty)
+    train_classifier(examples.where(F.col("pday") < cutoff_day), label, folder, penalty, **limits)
     return score(examples.where(F.col("pday") >= cutoff_day), folder)
 
 

@@ -2,8 +2,9 @@
 
 from functools import partial
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +17,24 @@ from bidweave.sources.workspace import materialize
 SEGMENTS = 8
 # One start often ends with two audiences in one segment and another split in two.
 STARTS = 4
-# The search runs on hashed keys, which bounds its centres; the saved means use the keys themselves.
-HASHED_FEATURES = 1 << 14
+# Each key is a dimension of the centres, which are broadcast. More keys are refused, never merged or cut off.
+MAX_KEYS = 1_000_000
 MEANS_SCHEMA = "segment int, tag_key string, weight double"
 SEGMENT_SCHEMA = "pyid string, tag_count bigint, segment int, distance double"
 
 
-def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
+def segment_users(
+    users: DataFrame, means_folder: str, segments: int = SEGMENTS, starts: int = STARTS, max_keys: int = MAX_KEYS
+) -> DataFrame:
     """Divide the users with ``tags`` into segments and save each segment's mean in a new folder.
 
     ``distance`` is the squared distance from a user's vector to the mean of their segment.
     """
     spark = users.sparkSession
     users = materialize(users.where(F.size("tags") > 0).select("pyid", "tags"), "users")
-    hashed = HashingTF(inputCol="tags", outputCol="hashed", numFeatures=HASHED_FEATURES).transform(users)
-    vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    points = materialize(vectors.groupBy("features").count(), "points")
+    points = materialize(users.groupBy("tags").count(), "points")
+    if points.select(F.explode("tags")).distinct().count() > max_keys:
+        raise ValueError(f"the users have more than {max_keys} different tag keys")
 
     # Spark's k-means needs at least two centres, and no more than there are different points.
     centres = min(segments, points.count())
@@ -41,7 +44,10 @@ def segment_users(users: DataFrame, means_folder: str, segments: int = SEGMENTS,
     if centres == 1:
         members = users.withColumn("segment", F.lit(0))
     else:
-        members = _best_fit(points, centres, starts).transform(vectors).select("pyid", "tags", "segment")
+        by_key = CountVectorizer(inputCol="tags", outputCol="held", vocabSize=max_keys)
+        as_vectors = Pipeline(stages=[by_key, Normalizer(inputCol="held", outputCol="features")]).fit(points).transform
+        fit = _best_fit(as_vectors(points), centres, starts)
+        members = fit.transform(as_vectors(users)).select("pyid", "tags", "segment")
     mean_vectors(members, "segment").write.parquet(means_folder)
 
     measured = _with_distances(members, read_means(spark, means_folder))

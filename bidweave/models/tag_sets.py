@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidweave.operators.skew import broadcast_or_salt
 from bidweave.operators.tiles import TILE, in_blocks, tiled
-from bidweave.sources.workspace import materialize
+from bidweave.sources.workspace import loop_table, materialize
 
 # About how many of the users' keys, and how many candidate sets, one task holds.
 BLOCK_ENTRIES = 500_000
@@ -30,7 +31,6 @@ def frequent_tag_sets(
     """
     tagged = materialize(users.where(F.size("tags") > 0).select("pyid", "tags"), "users")
     population = tagged.count()
-    user_blocks = in_blocks(tagged, "pyid", F.size("tags"), block_entries)
 
     def keep_frequent(counts: DataFrame) -> DataFrame:
         """A set is its ``last`` key and the sorted ``head`` of those before it."""
@@ -39,7 +39,9 @@ def frequent_tag_sets(
         return materialize(sets.where(enough), "tag-sets")
 
     by_size = [keep_frequent(tagged.select(F.array().cast("array<string>"), F.explode("tags"), F.lit(1)))]
-    while not (candidates := materialize(_candidates(by_size[-1]), "candidates")).isEmpty():
+    user_blocks = in_blocks(_with_frequent_keys(tagged, by_size[0]), "pyid", F.size("tags"), block_entries)
+    store = loop_table(users.sparkSession, "candidates")
+    while not (candidates := store(_candidates(by_size[-1]))).isEmpty():
         user_tiles, candidate_tiles = tiled(user_blocks, in_blocks(candidates, "head", F.size("lasts"), block_entries))
         counts = (
             user_tiles.groupBy(TILE)
@@ -56,6 +58,13 @@ def frequent_tag_sets(
     )
 
 
+def _with_frequent_keys(users: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The users with at least two frequent keys, and only these keys; no other can be in a larger set."""
+    held = users.select("pyid", F.explode("tags").alias("last"))
+    kept = broadcast_or_salt(held, frequent.select("last"), ["last"], "left_semi")
+    return materialize(kept.groupBy("pyid").agg(F.collect_list("last").alias("tags")).where("size(tags) > 1"), "users")
+
+
 def _candidates(frequent: DataFrame) -> DataFrame:
     """Each frequent set as a ``head``, with the later keys that end a frequent set which begins like it."""
     return (
