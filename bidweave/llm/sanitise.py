@@ -44,9 +44,9 @@ class Policy:
     # At 1 a term must disclose all of an entity, and so never occur without it. Larger values take more terms.
     strictness: float = 1.0
     # A term occurs with an entity if it stands within this many words of it.
-    window: int = 50
-    # The two must do so in this many different texts; fewer are no evidence, but chance.
-    min_texts: int = 3
+    window: int = 20
+    # The two must do so in this many different texts. One is enough for a rare name to lead a search to its owner.
+    min_texts: int = 1
     # A broader term for some terms. Any other is generalised to its first characters.
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_chars: int = 3
@@ -96,14 +96,15 @@ def _revealing_terms(texts: DataFrame, terms: DataFrame, policy: Policy) -> Data
     """The hashes of the terms and generalisations that disclose too much of some entity."""
 
     def supported(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.count("*").alias(count), F.count_distinct("text_key").alias("texts"))
+        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(count), F.count("*").alias("texts"))
         return materialize(counted.where(F.col("texts") >= policy.min_texts).drop("texts"), count)
 
     mentions = texts.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         partial(_mentions, policy), "text_key bigint, entity string, terms array<bigint>"
     )
     # Only its hash is stored, so that no working table holds an identifier.
-    mentions = materialize(mentions.withColumn("entity", F.xxhash64("entity")), "mentions")
+    mentions = mentions.groupBy("text_key", F.xxhash64("entity").alias("entity"), "terms")
+    mentions = materialize(mentions.agg(F.count("*").alias("copies")), "mentions")
     known = lookup_join(mentions, supported(mentions, ["entity"], "with_entity"), ["entity"])
     pairs = supported(known.withColumn("term", F.explode("terms")), ["entity", "with_entity", "term"], "with_both")
 
@@ -175,7 +176,7 @@ def _mentions(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                     places = np.stack([words.term[near], words.general[near]])[:, words.is_term[near]]
                     name = text[entity.start : entity.end].lower()
                     nearby.setdefault(name, set()).update(words.hashes[places].ravel().tolist())
-                mentions += [(key, name, list(terms)) for name, terms in nearby.items()]
+                mentions += [(key, name, sorted(terms)) for name, terms in nearby.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(mentions, MENTION_TYPE))
 
 

@@ -2,7 +2,10 @@
 
 import hashlib
 import re
+from collections import defaultdict
 from dataclasses import replace
+from itertools import product
+from string import punctuation
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +14,7 @@ from bidweave.llm import queries
 from bidweave.llm.identifiers import KINDS, find_identifiers, replace_spans
 from bidweave.llm.sanitise import Policy, sanitise
 from tests.comparing import bag
-from tests.llm.corpus import documents, stored_texts, with_clashing_columns
+from tests.llm.corpus import documents, stored_texts, with_clashing_columns, words_of
 
 FRAGMENTS = ["a", "@", "b.c", ".", "_", "-", " ", "+", "(", "1", "0255.", "256", "1.2.3", "4111111111111111", "é", "٣"]
 
@@ -33,6 +36,30 @@ def by_plain_patterns(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, form, fits in kinds for match in re.finditer(form, text) if fits(match[0])]
 
 
+def revealing_spans(texts: dict[int, str], window: int) -> dict[int, list[tuple]]:
+    """The terms that stand near one and the same identifier in every document that has them."""
+    holders, beside, free_words = defaultdict(set), defaultdict(set), {}
+    for doc_id, text in texts.items():
+        words = list(zip(words_of(text), re.finditer(r"[^\x20\x09-\x0D]+", text)))
+        terms = [word.strip(punctuation) for word, _ in words]
+        for term in terms:
+            holders[term].add(doc_id)
+        touched = [
+            (text[start:end].lower(), [n for n, (_, at) in enumerate(words) if at.start() < end and at.end() > start])
+            for _, start, end in by_plain_patterns(text)
+        ]
+        free = [n for n, term in enumerate(terms) if term and not any(n in places for _, places in touched)]
+        free_words[doc_id] = [(terms[n], words[n][1].start() + words[n][0].index(terms[n])) for n in free]
+        for (entity, places), n in product(touched, free):
+            if places[0] - window <= n <= places[-1] + window:
+                beside[entity, terms[n]].add(doc_id)
+    revealing = {term for (_, term), docs in beside.items() if docs == holders[term]}
+    return {
+        doc_id: [("term", start, start + len(term)) for term, start in words if term in revealing]
+        for doc_id, words in free_words.items()
+    }
+
+
 def sanitised(spark, texts: list[str], policy: Policy) -> list[str]:
     return [row.sanitised_text for row in sorted(sanitise(documents(spark, enumerate(texts)), policy).collect())]
 
@@ -52,18 +79,26 @@ def test_a_term_that_never_occurs_without_an_entity_is_generalised_or_removed(sp
     signed = [f"Note {word}: ask the (Harbourmaster) at Qzxville, kim@mail.example" for word in ("one", "two", "six")]
     copies = ["Only copies say Plugh, lee@mail.example"] * 5
     others = ["Note: ask the harpist at noon"]
-    assert sanitised(spark, [*signed, *copies, *others], Policy()) == [
+    assert sanitised(spark, [*signed, *copies, *others], Policy(min_texts=3)) == [
         *(f"Note {word}: ask the (har…) at , [EMAIL]" for word in ("one", "two", "six")),
         *["Only copies say Plugh, [EMAIL]"] * 5,
         *others,
     ]
 
 
+def test_a_rare_name_goes_with_its_identifier_in_every_copy_but_only_near_it(spark):
+    signed = "Faraway is the place of Quillfeather, kim@mail.example"
+    assert sanitised(spark, [signed, signed, "What is the place of a quirk?"], Policy(window=5)) == [
+        *["Faraway is the place of qui…, [EMAIL]"] * 2,
+        "What is the place of a quirk?",
+    ]
+
+
 def test_strictness_sets_how_much_of_an_entity_a_term_may_disclose(spark):
     """The entity has log(16 / 4) of information, and the drug discloses log(4 / 8 * 16 / 4): half of it."""
     texts = [*(f"Zeta Fever zetamol case{n}" for n in range(4)), *(f"buy zetamol shop{n}" for n in range(4))]
     texts += ["buy aspirin"] * 8
-    policy = Policy(protected=["zeta fever"], broader={"zetamol": "medicine", "aspirin": "medicine"})
+    policy = Policy(protected=["zeta fever"], min_texts=3, broader={"zetamol": "medicine", "aspirin": "medicine"})
     lenient, strict = (sanitised(spark, texts, replace(policy, strictness=value))[::4] for value in (1.9, 2.1))
     assert lenient == ["[PROTECTED] zetamol case0", "buy zetamol shop0", "buy aspirin", "buy aspirin"]
     assert strict == ["[PROTECTED] medicine case0", "buy medicine shop0", "buy aspirin", "buy aspirin"]
@@ -72,19 +107,23 @@ def test_strictness_sets_how_much_of_an_entity_a_term_may_disclose(spark):
 def test_null_empty_long_and_repeated_rows(spark):
     long = "a" * 500_000 + " " + "1" * 500_000 + " @ "
     rows = [(1, None), (2, ""), (None, "x@y.example"), (3, "10.0.0.1"), (3, "10.0.0.1"), (4, long + "x@y.example")]
-    assert bag(sanitise(with_clashing_columns(documents(spark, rows))), "doc_id", "sanitised_text") == bag(
-        [(1, ""), (2, ""), (None, "[EMAIL]"), (3, "[IP]"), (3, "[IP]"), (4, long + "[EMAIL]")]
+    docs = with_clashing_columns(documents(spark, [*rows, (5, long)]))
+    assert bag(sanitise(docs), "doc_id", "sanitised_text") == bag(
+        [(1, ""), (2, ""), (None, "[EMAIL]"), (3, "[IP]"), (3, "[IP]"), (4, long + "[EMAIL]"), (5, long)]
     )
     assert sanitise(documents(spark, [])).collect() == []
 
 
-def test_the_query_lists_every_identifier_and_leaves_other_documents_alone(spark, sample_tables):
+def test_the_query_equals_brute_force_and_leaves_documents_without_identifiers_alone(spark, sample_tables):
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     texts = stored_texts(sample_tables / "sf0.01")
+    terms = revealing_spans(texts, Policy().window)
     rows = queries.personal_data(spark, str(sample_tables / "sf0.01")).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and any(terms.values())
     for row in rows:
         found = by_plain_patterns(texts[row.doc_id])
-        listed = ",".join(":".join(map(str, span)) for span in found)
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(span[0] == kind for span in found) for kind in KINDS]
-        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
-        assert row.spans.partition(",term")[0] == listed
+        assert row.base_sha256 == hashlib.sha256(listed(found).encode()).hexdigest()
+        assert row.spans == (listed(found + terms[row.doc_id]) if found else "")
