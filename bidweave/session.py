@@ -1,6 +1,6 @@
 """The Spark settings that the jobs run best under. No result depends on them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -37,14 +37,14 @@ def build_session(
     """Get or create a tuned session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in_tuning(spark)
+    _fill_in(spark, TUNING)
     return spark
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession, tuning: Mapping[str, str] = TUNING) -> Iterator[None]:
     """Tune a session that was built elsewhere for the length of a block, and leave it as it was."""
-    filled = _fill_in_tuning(spark)
+    filled = _fill_in(spark, tuning)
     try:
         yield
     finally:
@@ -52,8 +52,8 @@ def tuned(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _fill_in_tuning(spark: SparkSession) -> list[str]:
-    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
+def _fill_in(spark: SparkSession, tuning: Mapping[str, str]) -> list[str]:
+    unset = [name for name in tuning if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, TUNING[name])
+        spark.conf.set(name, tuning[name])
     return unset
