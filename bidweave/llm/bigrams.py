@@ -1,11 +1,10 @@
-"""Bigram counts as sorted arrays, and the compressed packets in which they are shuffled.
+"""Bigram counts in the cells of a square grid.
 
-One row per token would shuffle many times the corpus. A packet holds all that a chunk of texts has for one
-shard of the vocabulary, at a few bytes per token.
+The vocabulary is cut into *bands* by hash. A bigram's *cell* lies in the row of its context's band and in the
+column of its word's. So even the commonest word is spread over a whole row and column, and a cell needs
+to know only two bands of the vocabulary.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,61 +12,70 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from bidweave.llm.chunks import hash_strings, offsets_of, run_starts, split_words
+from bidweave.llm.chunks import hash_strings, lists, run_starts, split_words
 
-# Words are known by 63-bit hashes. These stand for the end of a text, and for the context of its first token.
-END_WORD = 0
-START_CONTEXT = 0
-
-
-def pack(*arrays: np.ndarray) -> bytes:
-    """Compress integer arrays. Their bytes go by significance, so that small numbers take little room."""
-    header = np.array([len(arrays), *map(len, arrays)], np.int64).tobytes()
-    planes = (np.ascontiguousarray(array, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for array in arrays)
-    return zstandard.compress(b"".join([header, *planes]), 1)
-
-
-def unpack(packet: bytes) -> list[np.ndarray]:
-    """The arrays that :func:`pack` was given."""
-    raw = np.frombuffer(zstandard.decompress(packet), np.int64)
-    lengths, body = raw[1 : raw[0] + 1], raw[raw[0] + 1 :]
-    planes = (body[start:end].view(np.uint8).reshape(8, end - start) for start, end in pairwise(offsets_of(lengths)))
-    return [plane.T.flatten().view(np.int64) for plane in planes]
+# Words are known by 63-bit hashes. This one is the end of a text, and the context of its first token.
+END = 0
 
 
 class Bigrams(NamedTuple):
     """How often each word follows each context.
 
-    ``words`` ascend, and so do ``keys``: a word's place among them times the number of contexts, plus the context.
+    ``contexts`` and ``words`` ascend, and so do ``keys``: a word's place times the number of contexts, plus the
+    context's place.
     """
 
+    contexts: np.ndarray
     words: np.ndarray
     keys: np.ndarray
     counts: np.ndarray
 
-    def to_packet(self, *attached: np.ndarray) -> bytes:
-        """The counts and any further arrays, compressed."""
-        return pack(np.diff(self.words, prepend=0), np.diff(self.keys, prepend=0), self.counts, *attached)
-
     @classmethod
-    def from_packet(cls, packet: bytes) -> tuple["Bigrams", list[np.ndarray]]:
-        """The counts, and the arrays attached to them."""
-        word_steps, key_steps, counts, *attached = unpack(packet)
-        return cls(np.cumsum(word_steps), np.cumsum(key_steps), counts), attached
+    def empty(cls) -> "Bigrams":
+        """No bigram at all."""
+        return cls(*np.zeros((4, 0), np.int64))
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each bigram, the place of its context and that of its word."""
+        return np.divmod(self.keys, len(self.contexts))[::-1]
+
+    def plus(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> "Bigrams":
+        """These counts and further ones, which may come in any order and repeat."""
+        context, word = self.places()
+        contexts, context = _extended(self.contexts, context, contexts)
+        words, word = _extended(self.words, word, words)
+        return Bigrams(contexts, words, *sum_by_key(word * len(contexts) + context, np.append(self.counts, counts)))
 
-    @classmethod
-    def merged(cls, parts: Iterable["Bigrams"], contexts: int) -> "Bigrams":
-        """The sum of any number of counts."""
-        parts = [cls(*np.zeros((3, 0), np.int64)), *parts]
-        words = np.sort(np.concatenate([part.words for part in parts]))
-        words = words[run_starts(words)]
-        keys = np.concatenate([part.keys_among(np.searchsorted(words, part.words), contexts) for part in parts])
-        return cls(words, *sum_by_key(keys, np.concatenate([part.counts for part in parts])))
 
-    def keys_among(self, places: np.ndarray, contexts: int) -> np.ndarray:
-        """The keys in another table, where these words have the given places."""
-        word, context = np.divmod(self.keys, contexts)
-        return places[word] * contexts + context
+def deal_bigrams(chunk: pa.RecordBatch, bands: int, wave: int = 0, waves: int = 1) -> pa.RecordBatch:
+    """A row for each ``cell`` of a wave: its different bigrams, their counts, and the document of each occurrence.
+
+    The tokens of a text are its words, with A to Z in lower case, and then its end.
+    """
+    split = split_words(pc.ascii_lower(chunk["text"]))
+    hashes = np.append((hash_strings(split.vocabulary) >> np.uint64(1)).astype(np.int64), END)
+    vocabulary, ranks = np.unique(hashes, return_inverse=True)
+    band = (vocabulary >> 32) * bands >> 31
+
+    tokens = np.insert(ranks[split.codes], np.cumsum(split.counts), ranks[-1])
+    columns = band[tokens]
+    chosen = np.flatnonzero((np.roll(columns, 1) * bands + columns) % waves == wave)
+    keys = (columns[chosen - 1] * len(vocabulary) + tokens[chosen]) * len(vocabulary) + tokens[chosen - 1]
+    order = np.argsort(keys)
+    chosen, starts = chosen[order], np.flatnonzero(run_starts(keys[order]))
+
+    contexts, words = tokens[chosen[starts] - 1], tokens[chosen[starts]]
+    cells = band[contexts] * bands + band[words]
+    cuts, starts = np.append(np.flatnonzero(run_starts(cells)), len(cells)), np.append(starts, len(chosen))
+    return pa.record_batch(
+        {
+            "cell": cells[cuts[:-1]],
+            "contexts": lists(vocabulary[contexts], cuts),
+            "words": lists(vocabulary[words], cuts),
+            "counts": lists(np.diff(starts).astype(np.int32), cuts),
+            "doc_ids": lists(np.repeat(chunk["doc_id"].to_numpy(), split.counts + 1)[chosen], starts[cuts]),
+        }
+    )
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,34 +86,31 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value in an ascending array, or that array's length if it is not there."""
-    places = np.searchsorted(ordered, wanted)
-    inside = np.flatnonzero(places < len(ordered))
-    places[inside[ordered[places[inside]] != wanted[inside]]] = len(ordered)
-    return places
+    """The place of each wanted value in an ascending array, or -1 if it is not there."""
+    places = np.searchsorted(ordered, wanted, "right") - 1
+    return np.where(ordered[places] == wanted, places, -1) if len(ordered) else places
 
 
-def bigrams_by_shard(texts: pa.Array, contexts: int, shards: int) -> Iterator[tuple[int, Bigrams, np.ndarray]]:
-    """Each shard that some token falls in, with its counts and, in the order of their keys, each token's text.
+def pack(ascending: list[np.ndarray], others: list[np.ndarray]) -> bytes:
+    """Compress integer arrays. Ascending ones are stored as steps, and all bytes go by significance."""
+    arrays = [*(np.diff(array, prepend=0) for array in ascending), *others]
+    header = np.array([len(ascending), len(arrays), *map(len, arrays)], np.int64).tobytes()
+    planes = (np.ascontiguousarray(array, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for array in arrays)
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    return b"".join([stream.compress(header), *map(stream.compress, planes), stream.flush()])
 
-    The tokens of a text are its words, with A to Z in lower case, and then its end.
-    """
-    split = split_words(pc.ascii_lower(texts))
-    hashes = np.append((hash_strings(split.vocabulary) >> np.uint64(1)).astype(np.int64), END_WORD)
-    words, ranks = np.unique(hashes, return_inverse=True)
-    context_of = np.where(words == END_WORD, START_CONTEXT, 1 + words % (contexts - 1))
 
-    tokens = np.insert(ranks[split.codes], np.cumsum(split.counts), ranks[-1])
-    cells = tokens * contexts + context_of[np.roll(tokens, 1)]
-    cells = np.sort(cells * len(texts) + np.repeat(np.arange(len(texts)), split.counts + 1))
-
-    first_words = np.flatnonzero(run_starts(shard_of := (words >> 32) * shards >> 31))
-    cuts = np.searchsorted(cells, first_words[1:] * contexts * len(texts))
-    for shard, own_cells in zip(shard_of[first_words].tolist(), np.split(cells, cuts)):
-        if len(own_cells):
-            keys, rows = np.divmod(own_cells, len(texts))
-            starts = np.flatnonzero(run_starts(keys))
-            word, context = np.divmod(keys[starts], contexts)
-            is_new = run_starts(word)
-            own_keys = (np.cumsum(is_new) - 1) * contexts + context
-            yield shard, Bigrams(words[word[is_new]], own_keys, np.diff(starts, append=len(keys))), rows
+def unpack(packet: bytes) -> list[np.ndarray]:
+    """The arrays that :func:`pack` was given."""
+    stream = zstandard.ZstdDecompressor().stream_reader(packet)
+    n_ascending, n_arrays = np.frombuffer(stream.read(16), np.int64)
+    lengths = np.frombuffer(stream.read(8 * n_arrays), np.int64)
+    planes = (np.frombuffer(stream.read(8 * length), np.uint8).reshape(8, length) for length in lengths)
+    arrays = [plane.T.flatten().view(np.int64) for plane in planes]
+    return [*map(np.cumsum, arrays[:n_ascending]), *arrays[n_ascending:]]
+
+
+def _extended(known: np.ndarray, places: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of ``known`` and ``more``, and where ``known[places]`` and then ``more`` stand in it."""
+    united, moved = np.unique(np.append(known, more), return_inverse=True)
+    return united, np.append(moved[places], moved[len(known) :])

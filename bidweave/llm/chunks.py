@@ -1,7 +1,7 @@
 """Working through a task's texts in chunks of bounded size, as arrays and not word by word."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,8 @@ import xxhash
 
 CHUNK_BYTES = 2 << 20
 
+Batches = Iterable[pa.RecordBatch]
+
 
 class Words(NamedTuple):
     """The words of several texts, one text after the other."""
@@ -26,10 +28,13 @@ class Words(NamedTuple):
 
 def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, each time that the running sum of ``sizes`` passes a multiple of ``limit``."""
-    laps = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(laps)) + 1), len(batch)]):
-        if end > start:
-            yield batch.slice(start, end - start)
+    return _runs(batch, np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit)
+
+
+def groups_of(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of an integer column that the rows are sorted by, with a stream of its rows."""
+    runs = (run for batch in batches for run in _runs(batch, batch[key].to_numpy()))
+    return groupby(runs, lambda run: run[key][0].as_py())
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -89,3 +94,8 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The lists of values between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _runs(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start, end in pairwise([*np.flatnonzero(run_starts(labels)), len(batch)]):
+        yield batch.slice(start, end - start)

@@ -1,42 +1,50 @@
 """Scoring texts with a hierarchical Pitman-Yor bigram model (Teh, 2006).
 
-The model is a table with one row per shard of the vocabulary, and grows with the corpus. Each Gibbs sweep
-reseats all shards side by side and then adds up their totals per restaurant, so a dish sees the others as of
-the sweep before (Newman et al., "Distributed algorithms for topic models", 2009). To be scored, a text's
-tokens travel to their shards, and sums per text travel back. Only the totals, of fixed size, are broadcast.
+The model is two tables that grow with the corpus: a grid of bigram cells, and the bands of the vocabulary.
+A Gibbs sweep reseats all cells side by side, adds up their tables per word, and reseats the parent band by
+band. A dish thus sees the others as of the sweep before (Newman et al., "Distributed algorithms for topic
+models", 2009). To be scored, a text's bigrams travel to their cells, and sums per text travel back.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.llm.bigrams import Bigrams, bigrams_by_shard, pack, sum_by_key, unpack
-from bidweave.llm.chunks import run_starts, scramble, text_chunks
+from bidweave.functions.salt import salt
+from bidweave.llm.bigrams import Bigrams, deal_bigrams
+from bidweave.llm.chunks import Batches, groups_of, text_chunks
 from bidweave.llm.documents import identified, valid_text
-from bidweave.llm.restaurants import Predictor, Shard, Sweep, Totals
+from bidweave.llm.restaurants import Band, Cell, Predictor, Sweep
 from bidweave.llm.seating import PitmanYor
+from bidweave.session import tuned
 from bidweave.sources.literals import literal_rows
 from bidweave.sources.workspace import loop_table, materialize
 
-PACKETS = "shard bigint, part bigint, packet binary"
-SHARDS = f"{PACKETS}, totals binary"
+COUNTS = "cell bigint, contexts array<bigint>, words array<bigint>, counts array<int>"
+QUESTIONS = f"{COUNTS}, doc_ids array<bigint>"
+CELLS = "cell bigint, packet binary"
+BANDS = "band bigint, packet binary, totals array<bigint>, evidence array<double>"
 SUMS = ("n_tokens", "n_known", "unigram_score", "score")
+# What a row is to the cell or band that it is sent to. Rows arrive in this order.
+OWN, ROW, COLUMN, QUESTION = range(4)
 
 CHUNK_BYTES = 8 << 20
-# How many partial results one task adds up.
-FAN_IN = 16
-# One text in this many is looked at to find the shards of very common words, and at most this many are split.
+# One text in this many is looked at to find the cells of very common bigrams, and at most this many are split.
 SIGHTING_RATE = 100
-MAX_SPLIT_SHARDS = 100_000
+MAX_SPLIT_CELLS = 100_000
 # Logarithms are added up as multiples of this, so that the order of addition cannot change a score.
 LOG_UNIT = 2.0**-32
+TUNING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+    # Every step ends in a shared table, so its shuffle files are never needed again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -48,32 +56,32 @@ class Settings:
     parent_level: PitmanYor = PitmanYor(discount=0.6, strength=100)
     burn_in: int = 2
     samples: int = 3
-    # The preceding word chooses among this many restaurants by its hash. Rare words thus share one, which
-    # keeps the totals at a fixed size; the predicted words are all told apart.
-    contexts: int = 1 << 20
-    # The text behind one shard.
-    shard_bytes: int = 20 << 20
-    min_shards: int = 8
+    # The text behind one cell.
+    cell_bytes: int = 20 << 20
+    min_bands: int = 3
+    # Scoring takes the cells in this many turns. Each reads the texts, and needs only its share of shuffle space.
+    waves: int = 3
     seed: int = 0
 
     def __post_init__(self):
-        if self.burn_in < 0 or self.samples < 1 or not 2 <= self.contexts <= 1 << 24:
+        if self.burn_in < 0 or min(self.samples, self.min_bands, self.waves) < 1:
             raise ValueError(f"impossible settings in {self}")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored shards, and what they share for each sample of their seating."""
+    """The stored cells and bands, and what they share for each sample of their seating."""
 
-    shards: DataFrame
-    n_shards: int
+    cells: DataFrame
+    bands: DataFrame
+    n_bands: int
     sweeps: Sequence[Sweep]
     settings: Settings
 
     @property
     def train_tokens(self) -> int:
         """How many tokens the model has learnt from."""
-        return int(Totals.summed([self.sweeps[0].packed_totals], self.settings.contexts).customers.sum())
+        return self.sweeps[0].n_tokens
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each document: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score``, ``perplexity``.
@@ -81,181 +89,190 @@ class LanguageModel:
         ``score`` is the log10 of its probability, each token's being the mean over the sampled seatings.
         ``unigram_score`` is the same under add-one-half word counts. Unknown words count as one further word.
 
-        A null or empty text has one token, its end. Rows that share an id are added up as one document. Rows
-        without an id are left out, and other columns are ignored.
+        A null or empty text has one token, its end, and a long one is scored whole. Rows that share an id are
+        added up as one document. Rows without an id are left out, and other columns are ignored.
         """
-        texts, contexts = _texts(identified(docs)), self.settings.contexts
-        routes = _Routes.plan(texts, self.n_shards, self.settings)
-        questions = texts.mapInArrow(partial(_send, routes, True), PACKETS)
-        copies = routes.with_parts(self.shards.select("shard", "packet"))
-        copies = copies.select("shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "packet")
-
-        answers = routes.grouped(questions).cogroup(routes.grouped(copies))
-        answers = answers.applyInArrow(_answering(self.sweeps, contexts, routes.tasks), "bucket bigint, packet binary")
-        sums = answers.repartition(routes.tasks, "bucket").groupBy("bucket")
-        sums = sums.applyInArrow(_add_answers, ", ".join(f"{name} bigint" for name in ("doc_id", *SUMS)))
+        texts = identified(docs).select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+        splits = self._splits(texts)
+        with tuned(docs.sparkSession, TUNING):
+            waves = [materialize(self._wave(texts, splits, wave), "scores") for wave in range(self.settings.waves)]
+        sums = _per_document(reduce(DataFrame.union, waves))
         scores = sums.withColumns({name: F.col(name) * LOG_UNIT for name in ("unigram_score", "score")})
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
+    def _splits(self, texts: DataFrame) -> dict[int, int]:
+        """Into how many parts to cut the cells with over twice the usual tokens. No score depends on this."""
+        sighted = texts.sample(1 / SIGHTING_RATE, seed=0).mapInArrow(partial(_ask, self.n_bands, 0, 1), QUESTIONS)
+        parts = F.ceil(F.sum(F.size("doc_ids")) * SIGHTING_RATE * 3 / self.settings.cell_bytes).alias("parts")
+        split = sighted.groupBy("cell").agg(parts).where(F.col("parts") > 1)
+        return dict(split.orderBy(F.desc("parts")).limit(MAX_SPLIT_CELLS).collect())
 
-def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
-    """Learn from every token of every row, repeated rows again. The same rows and seed give the same model.
-
-    A model of no rows knows no word, and so gives every text the probability 1.
-    """
-    texts, contexts = _texts(docs), settings.contexts
-    n_shards = max(settings.min_shards, math.ceil(_text_bytes(texts) / settings.shard_bytes))
-    shards = _count(texts, _Routes.plan(texts, n_shards, settings), settings)
-
-    store, random = loop_table(docs.sparkSession, "seating"), np.random.default_rng(settings.seed)
-    sweeps = [Sweep(settings.context_level, settings.parent_level, _add_totals(shards, n_shards, contexts).to_packet())]
-    for number in range(settings.burn_in + settings.samples):
-        shards = store(shards.drop("totals").mapInArrow(partial(_reseat, sweeps[-1], number, settings), SHARDS))
-        totals = _add_totals(shards, n_shards, contexts)
-        level = sweeps[-1].context_level.draw_strength(totals.customers, totals.tables, random)
-        sweeps.append(Sweep(level, settings.parent_level, totals.to_packet()))
-    return LanguageModel(shards, n_shards, sweeps[-settings.samples :], settings)
-
-
-@dataclass(frozen=True)
-class _Routes:
-    """Where packets go. A shard that would get too many tokens is split into ``parts``; no result depends on it."""
-
-    n_shards: int
-    contexts: int
-    parts: Mapping[int, int]
-
-    @classmethod
-    def plan(cls, texts: DataFrame, n_shards: int, settings: Settings) -> "_Routes":
-        """Estimate the shards' tokens. A part may have about twice those of an ordinary shard."""
-        sighted = texts.select("text").sample(1 / SIGHTING_RATE, seed=0)
-        sighted = sighted.mapInArrow(partial(_sight, n_shards, settings.contexts), "shard bigint, tokens bigint")
-        parts = F.ceil(F.sum("tokens") * SIGHTING_RATE * 3 / settings.shard_bytes).alias("parts")
-        split = sighted.groupBy("shard").agg(parts).where(F.col("parts") > 1).orderBy(F.desc("parts"))
-        return cls(n_shards, settings.contexts, dict(split.limit(MAX_SPLIT_SHARDS).collect()))
-
-    @property
-    def tasks(self) -> int:
-        """The number of parts of all shards."""
-        return self.n_shards + sum(self.parts.values()) - len(self.parts)
+    def _wave(self, texts: DataFrame, splits: dict[int, int], wave: int) -> DataFrame:
+        """The sums over some of the cells. Each part of a cell gets some of its questions and all of its model."""
+        n_cells, waves = self.n_bands**2, self.settings.waves
+        questions = texts.mapInArrow(partial(_ask, self.n_bands, wave, waves), QUESTIONS)
+        model = _with_bands(self.cells, self.bands, self.n_bands).where(F.col("cell") % waves == wave)
+        rows = questions.withColumn("role", F.lit(QUESTION)).unionByName(model, allowMissingColumns=True)
 
-    def grouped(self, packets: DataFrame) -> GroupedData:
-        """The packets by shard and part, in as many tasks as there are parts."""
-        return packets.repartition(self.tasks, "shard", "part").groupBy("shard", "part")
+        split = literal_rows(texts.sparkSession, list(splits.items()), "cell bigint, parts bigint")
+        parts, is_question = F.coalesce("parts", F.lit(1)).cast("int"), F.col("role") == QUESTION
+        part = F.when(is_question, F.array(salt(parts, F.get("doc_ids", 0)))).otherwise(F.sequence(F.lit(0), parts - 1))
+        rows = rows.join(F.broadcast(split), "cell", "left").withColumn("part", F.explode(part))
+        rows = rows.withColumn("group", F.col("cell") + F.col("part").cast("bigint") * n_cells)
 
-    def with_parts(self, rows: DataFrame) -> DataFrame:
-        """Add the number of ``parts`` of each row's shard."""
-        parts = literal_rows(rows.sparkSession, list(self.parts.items()), "shard bigint, parts bigint")
-        return rows.join(F.broadcast(parts), "shard", "left").fillna(1, ["parts"])
+        schema = ", ".join(f"{name} bigint" for name in ("doc_id", *SUMS))
+        tasks = n_cells + sum(splits.values())
+        return _per_document(_per_group(rows, "group", tasks, partial(_answer, self.sweeps), schema))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-
-
-def _text_bytes(texts: DataFrame) -> int:
-    return texts.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
+    """Learn from every token of every row, repeated rows again. The same rows and seed give the same model.
 
+    No word or bigram is pruned. A model of no rows knows no word, and so gives every text the probability 1.
+    """
+    spark, random = docs.sparkSession, np.random.default_rng(settings.seed)
+    texts = docs.select(F.lit(0).alias("doc_id"), valid_text().alias("text"))
+    text_bytes = texts.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    n_bands = max(settings.min_bands, math.ceil(math.sqrt(text_bytes / settings.cell_bytes)))
+    store_cells, store_bands = loop_table(spark, "cells"), loop_table(spark, "bands")
+
+    rows = texts.mapInArrow(partial(_count, n_bands), COUNTS).withColumn("role", F.lit(OWN))
+    bands, sweeps, level = literal_rows(spark, [], BANDS), [], settings.context_level
+    for number in range(1 + settings.burn_in + settings.samples):
+        step = _Step(settings, number, sweeps[-1] if sweeps else None)
+        with tuned(spark, TUNING):
+            cells = store_cells(_per_group(rows, "cell", n_bands**2, step.reseat if number else step.seat, CELLS))
+            totals = cells.mapInArrow(partial(_totals, n_bands), "band bigint, role int, packet binary")
+            totals = totals.union(bands.select("band", F.lit(OWN), "packet"))
+            bands = store_bands(_per_group(totals, "band", 2 * n_bands, step.seat_parent, BANDS))
+        summaries = bands.select("band", "totals", "evidence").collect()
+        if number:
+            level = level.draw_strength([row.evidence for row in sorted(summaries)], random)
+        sums = sum((np.array(row.totals) for row in summaries), np.zeros(4, np.int64))
+        sweeps.append(Sweep(level, settings.parent_level, *sums.tolist()))
+        rows = _with_bands(cells, bands, n_bands)
+    return LanguageModel(cells, bands, n_bands, sweeps[-settings.samples :], settings)
 
-def _count(texts: DataFrame, routes: _Routes, settings: Settings) -> DataFrame:
-    """One row per shard with a first seating. The parts of a split shard are merged in a tree."""
 
-    def merge(packets: pa.Table) -> pa.Table:
-        counts = (Bigrams.from_packet(packet.as_py())[0] for packet in packets["packet"])
-        bare = Shard(Bigrams.merged(counts, settings.contexts), [], settings.contexts)
-        seated = replace(bare, seatings=[bare.first_seating(settings.context_level, settings.parent_level)])
-        return pa.table(_shard_row(packets["shard"][0].as_py(), packets["part"][0].as_py() // FAN_IN, seated))
+@dataclass(frozen=True)
+class _Step:
+    """What the tasks do in sweep ``number``. Sweep 0 counts the bigrams and lays out a seating to start from."""
 
-    open_parts, finished, reach = texts.select("text").mapInArrow(partial(_send, routes, False), PACKETS), [], 1
-    while True:
-        merged = routes.with_parts(materialize(routes.grouped(open_parts).applyInArrow(merge, SHARDS), "bigrams"))
-        finished.append(merged.where(F.col("parts") <= reach).drop("parts"))
-        if reach >= max(routes.parts.values(), default=1):
-            return reduce(DataFrame.union, finished)
-        open_parts, reach = merged.where(F.col("parts") > reach).select("shard", "part", "packet"), reach * FAN_IN
+    settings: Settings
+    number: int
+    last: Sweep | None
+
+    def seat(self, cell: int, batches: Batches) -> Batches:
+        """Add up a cell's counts as they arrive."""
+        bigrams = reduce(lambda known, batch: known.plus(*_bigrams_in(batch)), batches, Bigrams.empty())
+        seated = Cell(bigrams, [self.settings.context_level.first_tables(bigrams.counts)])
+        yield pa.record_batch({"cell": [cell], "packet": [seated.to_packet()]})
+
+    def reseat(self, cell: int, batches: Batches) -> Batches:
+        """Draw a cell's tables anew."""
+        packets = dict(_packets(batches))
+        if OWN in packets:
+            before, row, column = _unpacked(packets)
+            tables = before.draw_tables(row, column, self.last, self._random(0, cell))
+            reseated = Cell(before.bigrams, [*self._samples(before.seatings), tables])
+            yield pa.record_batch({"cell": [cell], "packet": [reseated.to_packet()]})
+
+    def seat_parent(self, band: int, batches: Batches) -> Batches:
+        """Add up the cells' tables for each word of a band, and draw the parent's tables for these customers."""
+        packets, level = (Band.from_packet(packet) for _, packet in _packets(batches)), self.settings.parent_level
+        before = next(packets).seatings if self.last else []
+        words, counts, (seating,) = Band.summed(packets)
+        customers = seating.parent_customers
+        if self.last:
+            own, uniform = before[-1].parent_tables, np.full(len(words), self.last.uniform)
+            start, others = np.minimum(own, customers), self.last.parent_tables - own
+            tables = level.draw_tables(customers, start, others, uniform, self._random(1, band))
+        else:
+            tables = level.first_tables(customers)
+        seated = Band(words, counts, [*self._samples(before), seating._replace(parent_tables=tables)])
+        yield pa.record_batch(
+            {
+                "band": [band],
+                "packet": [seated.to_packet()],
+                "totals": [[len(words), counts.sum(), customers.sum(), tables.sum()]],
+                "evidence": [self.settings.context_level.evidence(counts, seating.tables)],
+            }
+        )
+
+    def _samples(self, seatings: Sequence) -> Sequence:
+        return seatings if self.number > self.settings.burn_in + 1 else []
+
+    def _random(self, level: int, place: int) -> np.random.Generator:
+        """A task that is run again draws the same numbers."""
+        return np.random.default_rng([self.settings.seed, self.number, level, place])
+
+
+def _per_group(rows: DataFrame, key: str, tasks: int, run: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
+    """Stream each group's rows through ``run`` in the order of their ``role``, so that no group is held whole."""
+
+    def run_all(batches: Batches) -> Batches:
+        for value, group in groups_of(batches, key):
+            yield from run(value, group)
+
+    return rows.repartition(tasks, key).sortWithinPartitions(key, "role").mapInArrow(run_all, schema)
+
+
+def _with_bands(cells: DataFrame, bands: DataFrame, n_bands: int) -> DataFrame:
+    """The cells, and each band addressed to the cells of its row and of its column."""
+    own, other = F.col("band"), F.col("other")
+    crossed = bands.select("band", "packet", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("other"))
+    places = F.stack(F.lit(2), own * n_bands + other, F.lit(ROW), other * n_bands + own, F.lit(COLUMN))
+    return cells.select("cell", F.lit(OWN).alias("role"), "packet").union(crossed.select(places, "packet"))
+
+
+def _per_document(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in SUMS))
+
+
+def _packets(batches: Batches) -> Iterator[tuple[int, bytes]]:
+    for batch in batches:
+        yield from zip(batch["role"].to_pylist(), batch["packet"].to_pylist())
 
 
-def _add_totals(shards: DataFrame, n_shards: int, contexts: int) -> Totals:
-    """Add up in a tree, whose last few packets are collected."""
+def _unpacked(packets: dict[int, bytes], samples: int = 0) -> tuple[Cell, Band, Band]:
+    kinds = {OWN: Cell, ROW: Band, COLUMN: Band}
+    return tuple(kind.from_packet(packets.get(role), samples) for role, kind in kinds.items())
 
-    def add(packets: pa.Table) -> pa.Table:
-        total = Totals.summed(packets["totals"].to_pylist(), contexts)
-        return pa.table({"shard": packets["shard"][:1], "totals": [total.to_packet()]})
 
-    totals = shards.select("shard", "totals")
-    while n_shards > FAN_IN:
-        groups = totals.withColumn("shard", F.expr(f"shard DIV {FAN_IN}")).groupBy("shard")
-        totals, n_shards = groups.applyInArrow(add, "shard bigint, totals binary"), math.ceil(n_shards / FAN_IN)
-    return Totals.summed((packet for _, packet in totals.collect()), contexts)
+def _bigrams_in(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch[name].flatten().to_numpy() for name in ("contexts", "words", "counts")]
 
 
-def _shard_row(number: int, part: int, shard: Shard) -> dict[str, list]:
-    return {"shard": [number], "part": [part], "packet": [shard.to_packet()], "totals": [shard.totals().to_packet()]}
+def _ask(n_bands: int, wave: int, waves: int, batches: Batches) -> Batches:
+    for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
+        yield deal_bigrams(chunk, n_bands, wave, waves)
 
 
-def _sight(n_shards: int, contexts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        shards = bigrams_by_shard(chunk["text"], contexts, n_shards)
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "tokens": len(rows)} for shard, _, rows in shards])
+def _count(n_bands: int, batches: Batches) -> Batches:
+    for dealt in _ask(n_bands, 0, 1, batches):
+        yield dealt.drop_columns("doc_ids")
 
 
-def _send(routes: _Routes, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One packet per chunk and shard. ``with_ids`` attaches its documents, and which of them each token is in."""
-    # All that a task has for a shard goes to one part, and to the same one if the task is run again.
-    origin = TaskContext.get().partitionId()
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        packets = []
-        for shard, bigrams, rows in bigrams_by_shard(chunk["text"], routes.contexts, routes.n_shards):
-            attached = []
-            if with_ids:
-                is_present = np.bincount(rows, minlength=len(chunk)) > 0
-                attached = [chunk["doc_id"].to_numpy()[is_present], (np.cumsum(is_present) - 1)[rows]]
-            part = origin % routes.parts.get(shard, 1)
-            packets.append({"shard": shard, "part": part, "packet": bigrams.to_packet(*attached)})
-        yield pa.RecordBatch.from_pylist(packets)
+def _totals(n_bands: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for cell, packet in zip(batch["cell"].to_pylist(), batch["packet"].to_pylist()):
+            packets = [band.to_packet() for band in Cell.from_packet(packet).totals()]
+            roles = pa.array([ROW, COLUMN], pa.int32())
+            yield pa.record_batch({"band": divmod(cell, n_bands), "role": roles, "packet": packets})
 
 
-def _reseat(
-    sweep: Sweep, number: int, settings: Settings, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Sweep ``number`` of each shard. Seatings from after the burn-in are kept as samples."""
+def _answer(sweeps: Sequence[Sweep], _: int, batches: Batches) -> Batches:
+    """Sum a cell's tokens per document."""
+    packets, predictor = {}, None
     for batch in batches:
-        for shard_number, packet in zip(batch["shard"].to_pylist(), batch["packet"]):
-            shard = Shard.from_packet(packet.as_py(), settings.contexts)
-            seating = shard.next_seating(sweep, np.random.default_rng([settings.seed, number, shard_number]))
-            earlier = shard.seatings if number > settings.burn_in else []
-            yield pa.record_batch(_shard_row(shard_number, 0, replace(shard, seatings=[*earlier, seating])))
-
-
-def _answering(sweeps: Sequence[Sweep], contexts: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that sums a shard's tokens per document, and packs these sums by bucket of documents."""
-
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        no_words = Bigrams.merged([], contexts).to_packet(*np.zeros((2 * len(sweeps), 0)))
-        packet = stored["packet"][0].as_py() if len(stored) else no_words
-        predictor = Predictor(Shard.from_packet(packet, contexts), sweeps)
-
-        ids, sums = [np.zeros(0, np.int64)], [np.zeros((len(SUMS), 0), np.int64)]
-        for question in questions["packet"]:
-            asked, (own_ids, rows) = Bigrams.from_packet(question.as_py())
-            is_known, *probabilities = predictor.predict(asked)
-            own_sums = np.zeros((len(SUMS), len(own_ids)), np.int64)
-            for total, values in zip(own_sums, (asked.counts > 0, is_known, *np.log10(probabilities) / LOG_UNIT)):
-                np.add.at(total, rows, np.repeat(np.rint(values).astype(np.int64), asked.counts))
-            ids.append(own_ids)
-            sums.append(own_sums)
-
-        ids, sums = np.concatenate(ids), np.hstack(sums)
-        bucket_of = (scramble(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket_of, kind="stable")
-        starts = np.flatnonzero(run_starts(bucket_of[order]))
-        packets = [pack(ids[chosen], *sums[:, chosen]) for chosen in np.split(order, starts)[1:]]
-        return pa.table({"bucket": bucket_of[order[starts]], "packet": pa.array(packets, pa.binary())})
-
-    return answer
-
-
-def _add_answers(packets: pa.Table) -> pa.Table:
-    answers = np.hstack([np.stack(unpack(packet.as_py())) for packet in packets["packet"]])
-    ids, sums = sum_by_key(answers[0], answers[1:])
-    return pa.table([ids, *map(np.ascontiguousarray, sums)], ["doc_id", *SUMS])
+        packets.update(_packets([batch]))
+        if QUESTION not in packets:
+            continue
+        predictor = predictor or Predictor(*_unpacked(packets, len(sweeps)), sweeps)
+        contexts, words, counts = _bigrams_in(batch)
+        is_known, *probabilities = predictor.predict(contexts, words)
+        ids = batch["doc_ids"].flatten().dictionary_encode()
+        sums = np.zeros((len(SUMS), len(ids.dictionary)), np.int64)
+        for total, values in zip(sums, (counts > 0, is_known, *np.log10(probabilities) / LOG_UNIT)):
+            np.add.at(total, ids.indices.to_numpy(), np.repeat(np.rint(values).astype(np.int64), counts))
+        yield pa.record_batch([ids.dictionary, *sums], ["doc_id", *SUMS])

@@ -1,142 +1,138 @@
-"""The two levels of restaurants of a bigram model, as one shard of the vocabulary sees them.
+"""The two levels of restaurants of a bigram model, as one cell or one band of the grid sees them.
 
-Every token is a customer in the restaurant of its context, and every table there is a customer in the one
-parent restaurant. A shard holds all tables that serve its words, on both levels. Of the other shards it
-needs only the :class:`Totals` of each restaurant.
+Every word has a restaurant of its own, whose customers are the tokens that follow it. Every table there is
+in turn a customer in the one parent restaurant. A cell holds the tables of its bigrams. A band holds
+the totals of its words' restaurants, and the parent's tables that serve these words.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from bidweave.llm.bigrams import Bigrams, find, pack, unpack
-from bidweave.llm.chunks import run_starts
+from bidweave.llm.bigrams import Bigrams, find, pack, sum_by_key, unpack
 from bidweave.llm.seating import PitmanYor
 
 # What the unigram model, against which the hierarchical one can be measured, adds to every count.
 UNIGRAM_SMOOTHING = 0.5
 
 
-class Totals(NamedTuple):
-    """The customers and tables of each context, and the dishes and tables of the parent."""
+class Seating(NamedTuple):
+    """For each word of a band: the tables in its own restaurant, and its customers and tables in the parent."""
 
-    customers: np.ndarray
     tables: np.ndarray
-    words: int
-    parent_tables: int
+    parent_customers: np.ndarray
+    parent_tables: np.ndarray
 
-    def to_packet(self) -> bytes:
-        """The totals, compressed."""
-        return pack(self.customers, self.tables, np.array([self.words, self.parent_tables]))
 
-    @classmethod
-    def summed(cls, packets: Iterable[bytes], contexts: int) -> "Totals":
-        """The sum of the totals in any number of packets."""
-        total = sum((np.concatenate(unpack(packet)) for packet in packets), np.zeros(2 * contexts + 2, np.int64))
-        return cls(total[:contexts], total[contexts:-2], *total[-2:].tolist())
+class Sweep(NamedTuple):
+    """The few numbers that all cells share after a sweep of the sampler."""
+
+    context_level: PitmanYor
+    parent_level: PitmanYor
+    n_words: int
+    n_tokens: int
+    parent_customers: int
+    parent_tables: int
 
     @property
     def uniform(self) -> float:
         """What the parent draws its dishes from: all known words, and one more for any other."""
-        return 1 / (self.words + 1)
+        return 1 / (self.n_words + 1)
 
+    def parent_probabilities(self, seating: Seating) -> np.ndarray:
+        """What the parent predicts for each word of a band, and last for an unknown one."""
+        own = self.parent_level.own_share(seating.parent_customers, seating.parent_tables, self.parent_customers)
+        new_table = self.parent_level.parent_share(self.parent_tables, self.parent_customers)
+        return np.append(own, 0) + new_table * self.uniform
 
-class Sweep(NamedTuple):
-    """All that the shards share after a sweep of the sampler."""
 
-    context_level: PitmanYor
-    parent_level: PitmanYor
-    packed_totals: bytes
+class Band(NamedTuple):
+    """Ascending words with their counts, and samples of their seating."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    seatings: Sequence[Seating]
 
+    @classmethod
+    def from_packet(cls, packet: bytes | None, samples: int = 0) -> "Band":
+        """The band that :meth:`to_packet` compressed. Without a packet, ``samples`` seatings of no word."""
+        words, counts, *rest = unpack(packet) if packet else np.zeros((2 + 3 * samples, 0), np.int64)
+        return cls(words, counts, list(map(Seating, rest[::3], rest[1::3], rest[2::3])))
 
-class Seating(NamedTuple):
-    """A shard's tables: for each bigram in its context's restaurant, and for each word in the parent."""
+    def to_packet(self) -> bytes:
+        """The band, compressed."""
+        return pack([self.words], [self.counts, *(array for seating in self.seatings for array in seating)])
 
-    tables: np.ndarray
-    parent_tables: np.ndarray
+    @classmethod
+    def summed(cls, parts: Iterable["Band"]) -> "Band":
+        """The sum of any number of bands with one seating each."""
+        words, sums = np.zeros(0, np.int64), np.zeros((4, 0), np.int64)
+        for part in parts:
+            words, sums = sum_by_key(np.append(words, part.words), np.hstack([sums, [part.counts, *part.seatings[0]]]))
+        return cls(words, sums[0], [Seating(*sums[1:])])
 
 
-@dataclass(frozen=True)
-class Shard:
-    """A shard's counts, with one or more samples of their seating."""
+class Cell(NamedTuple):
+    """Bigram counts, and samples of the number of tables that serve each."""
 
     bigrams: Bigrams
-    seatings: Sequence[Seating]
-    contexts: int
+    seatings: Sequence[np.ndarray]
 
     @classmethod
-    def from_packet(cls, packet: bytes, contexts: int) -> "Shard":
-        """The shard that :meth:`to_packet` compressed; a packet of bare counts has no seating."""
-        bigrams, attached = Bigrams.from_packet(packet)
-        return cls(bigrams, list(map(Seating, attached[::2], attached[1::2])), contexts)
+    def from_packet(cls, packet: bytes | None, samples: int = 0) -> "Cell":
+        """The cell that :meth:`to_packet` compressed. Without a packet, ``samples`` seatings of no bigram."""
+        arrays = unpack(packet) if packet else list(np.zeros((4 + samples, 0), np.int64))
+        return cls(Bigrams(*arrays[:4]), arrays[4:])
 
     def to_packet(self) -> bytes:
-        """The counts and seatings, compressed."""
-        return self.bigrams.to_packet(*(tables for seating in self.seatings for tables in seating))
-
-    def first_seating(self, context_level: PitmanYor, parent_level: PitmanYor) -> Seating:
-        """A seating for the sampler to start from."""
-        tables = context_level.first_tables(self.bigrams.counts)
-        return Seating(tables, parent_level.first_tables(self.per_word(tables)))
-
-    def next_seating(self, sweep: Sweep, random: np.random.Generator) -> Seating:
-        """One Gibbs sweep on from the last seating: the contexts given their parent, then the parent given them."""
-        totals, last = Totals.summed([sweep.packed_totals], self.contexts), self.seatings[-1]
-        parent = self.parent_probabilities(last, sweep.parent_level, totals)[self.bigrams.keys // self.contexts]
-        other_tables = totals.tables[self.bigrams.keys % self.contexts] - last.tables
-        tables = sweep.context_level.draw_tables(self.bigrams.counts, last.tables, other_tables, parent, random)
-
-        customers = self.per_word(tables)
-        start, other_tables = np.minimum(last.parent_tables, customers), totals.parent_tables - last.parent_tables
-        uniform = np.full(len(customers), totals.uniform)
-        return Seating(tables, sweep.parent_level.draw_tables(customers, start, other_tables, uniform, random))
-
-    def totals(self) -> Totals:
-        """This shard's part of the totals, in its last seating."""
-        last, context = self.seatings[-1], self.bigrams.keys % self.contexts
-        customers, tables = (np.bincount(context, part, self.contexts) for part in (self.bigrams.counts, last.tables))
-        return Totals(customers, tables, len(self.bigrams.words), int(last.parent_tables.sum()))
-
-    def parent_probabilities(self, seating: Seating, level: PitmanYor, totals: Totals) -> np.ndarray:
-        """What the parent predicts for each of the shard's words, and last for an unknown one."""
-        all_customers = totals.tables.sum()
-        own = level.own_share(self.per_word(seating.tables), seating.parent_tables, all_customers)
-        return np.append(own, 0) + level.parent_share(totals.parent_tables, all_customers) * totals.uniform
-
-    def per_word(self, per_bigram: np.ndarray) -> np.ndarray:
-        """Sum over each word's contexts."""
-        return np.add.reduceat(per_bigram, self._word_starts)
-
-    @cached_property
-    def _word_starts(self) -> np.ndarray:
-        return np.flatnonzero(run_starts(self.bigrams.keys // self.contexts))
+        """The cell, compressed."""
+        *ascending, counts = self.bigrams
+        return pack(ascending, [counts, *self.seatings])
+
+    def draw_tables(self, row: Band, column: Band, sweep: Sweep, random: np.random.Generator) -> np.ndarray:
+        """The Gibbs step of the contexts' restaurants, given their totals and the parent as they last were."""
+        (contexts, words, _, counts), (context, word), last = self.bigrams, self.bigrams.places(), self.seatings[-1]
+        all_tables = row.seatings[-1].tables[find(row.words, contexts)][context]
+        parent = sweep.parent_probabilities(column.seatings[-1])[find(column.words, words)][word]
+        return sweep.context_level.draw_tables(counts, last, all_tables - last, parent, random)
+
+    def totals(self) -> tuple[Band, Band]:
+        """What the last seating adds to the band of the cell's row, and to that of its column."""
+        (contexts, words, _, counts), (context, word), last = self.bigrams, self.bigrams.places(), self.seatings[-1]
+        as_context = Seating(np.bincount(context, last), np.zeros_like(contexts), np.zeros_like(contexts))
+        as_dish = Seating(np.zeros_like(words), np.bincount(word, last), np.zeros_like(words))
+        return Band(contexts, np.zeros_like(contexts), [as_context]), Band(words, np.bincount(word, counts), [as_dish])
 
 
 class Predictor:
-    """Looks bigrams up in a shard. The last element of each of its arrays stands for what the shard lacks."""
+    """Looks bigrams up in a cell. The last element of each of its arrays stands for what was never seen."""
+
+    def __init__(self, cell: Cell, row: Band, column: Band, sweeps: Sequence[Sweep]):
+        self._known, self._contexts, self._words = cell.bigrams, row.words, column.words
+        self._word_counts = np.append(column.counts, 0)
+        self._smoothed_tokens = sweeps[0].n_tokens + UNIGRAM_SMOOTHING * (sweeps[0].n_words + 1)
 
-    def __init__(self, shard: Shard, sweeps: Sequence[Sweep]):
-        self._known, self._contexts = shard.bigrams, shard.contexts
-        self._word_counts = np.append(shard.per_word(shard.bigrams.counts), 0)
-        self._own_share = np.zeros(len(shard.bigrams.keys) + 1)
+        levels = [sweep.context_level for sweep in sweeps]
+        all_customers = row.counts[find(row.words, cell.bigrams.contexts)][cell.bigrams.places()[0]]
+        self._own_shares = np.zeros(len(all_customers) + 1)
         self._backoffs = []
-        for seating, (level, parent_level, packet) in zip(shard.seatings, sweeps, strict=True):
-            totals = Totals.summed([packet], shard.contexts)
-            all_customers = totals.customers[shard.bigrams.keys % shard.contexts]
-            self._own_share[:-1] += level.own_share(shard.bigrams.counts, seating.tables, all_customers)
-            parent_share = level.parent_share(totals.tables, totals.customers)
-            self._backoffs.append((parent_share, shard.parent_probabilities(seating, parent_level, totals)))
-        self._smoothed_tokens = totals.customers.sum() + UNIGRAM_SMOOTHING * (totals.words + 1)
-
-    def predict(self, asked: Bigrams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        for level, tables, seating in zip(levels, cell.seatings, row.seatings, strict=True):
+            self._own_shares[:-1] += level.own_share(cell.bigrams.counts, tables, all_customers)
+            self._backoffs.append(np.append(level.parent_share(seating.tables, row.counts), 1))
+        self._parents = list(map(Sweep.parent_probabilities, sweeps, column.seatings))
+
+    def predict(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each bigram: whether its word is known, its unigram probability, and the mean over all seatings."""
-        places = find(self._known.words, asked.words)
-        keys = asked.keys_among(places, self._contexts)
-        word, context = np.divmod(keys, self._contexts)
-        through_parent = sum(share[context] * parent[word] for share, parent in self._backoffs)
-        mean = (self._own_share[find(self._known.keys, keys)] + through_parent) / len(self._backoffs)
+        context, own_context = _places(contexts, self._contexts, self._known.contexts)
+        word, own_word = _places(words, self._words, self._known.words)
+        keys = np.where(own_context < 0, -1, own_word * len(self._known.contexts) + own_context)
+        through_parent = sum(backoff[context] * parent[word] for backoff, parent in zip(self._backoffs, self._parents))
+        mean = (self._own_shares[find(self._known.keys, keys)] + through_parent) / len(self._parents)
         counts = self._word_counts[word]
         return counts > 0, (counts + UNIGRAM_SMOOTHING) / self._smoothed_tokens, mean
+
+
+def _places(wanted: np.ndarray, *ordered: np.ndarray) -> list[np.ndarray]:
+    different, which = np.unique(wanted, return_inverse=True)
+    return [find(known, different)[which] for known in ordered]

@@ -10,6 +10,7 @@ where S is a generalised Stirling number, p the dish's probability in the parent
 tables of all other dishes. A draw costs time logarithmic in c, so even the commonest dish is cheap.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -20,6 +21,8 @@ from bidweave.llm.chunks import offsets_of
 # How many table counts compete in one draw, and by what factor each further draw looks closer.
 CANDIDATES = 16
 ZOOM = 4
+# Bounds the memory that the candidates take.
+DISHES_AT_ONCE = 1 << 16
 # Stirling numbers are tabulated up to this many customers. Beyond it they come from an alternating series while
 # its terms grow by no more than about exp(SERIES_REACH), and else from a saddle-point expansion.
 EXACT_CUSTOMERS = 512
@@ -65,6 +68,18 @@ class PitmanYor:
         A large dish first chooses among counts that lie a stride apart over its whole range, and then in ever
         finer windows placed at random around its choice. Each of these is a Gibbs step of its own.
         """
+        cuts = range(DISHES_AT_ONCE, len(customers), DISHES_AT_ONCE)
+        blocks = zip(*(np.split(values, cuts) for values in (customers, tables, other_tables, parent)))
+        return np.concatenate([self._draw_block(*block, random) for block in blocks])
+
+    def _draw_block(
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        other_tables: np.ndarray,
+        parent: np.ndarray,
+        random: np.random.Generator,
+    ) -> np.ndarray:
         tables = tables.copy()
         dishes = np.flatnonzero(customers > 1)
         strides = -(-customers[dishes] // CANDIDATES)
@@ -86,14 +101,17 @@ class PitmanYor:
             steps_below = random.integers(CANDIDATES, size=len(dishes))
         return tables
 
-    def draw_strength(self, customers: np.ndarray, tables: np.ndarray, random: np.random.Generator) -> "PitmanYor":
-        """Draw the strength given the customers and tables of each restaurant."""
+    def evidence(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The log likelihood of each of ``STRENGTHS``, given the customers and tables of some restaurants."""
         table_totals, table_repeats = np.unique(tables[customers > 1], return_counts=True)
         customer_totals, customer_repeats = np.unique(customers[customers > 1], return_counts=True)
         strengths = STRENGTHS[:, None]
-        weights = _log_rising(strengths / self.discount, table_totals) @ table_repeats
-        weights -= _log_rising(strengths, customer_totals) @ customer_repeats
-        return replace(self, strength=float(STRENGTHS[np.argmax(weights + random.gumbel(size=len(STRENGTHS)))]))
+        opened = _log_rising(strengths / self.discount, table_totals) @ table_repeats
+        return opened - _log_rising(strengths, customer_totals) @ customer_repeats
+
+    def draw_strength(self, evidence: Iterable[Sequence[float]], random: np.random.Generator) -> "PitmanYor":
+        """Draw the strength given the :meth:`evidence` of all restaurants, in any number of parts."""
+        return replace(self, strength=float(STRENGTHS[np.argmax(sum(evidence, random.gumbel(size=len(STRENGTHS))))]))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:

@@ -11,14 +11,14 @@ import pytest
 import xxhash
 
 from bidweave.llm import language_model, queries
-from bidweave.llm.bigrams import END_WORD, START_CONTEXT
+from bidweave.llm.bigrams import END
 from bidweave.llm.language_model import Settings, train_language_model
-from bidweave.llm.restaurants import Shard
+from bidweave.llm.restaurants import Band, Cell
 from bidweave.llm.seating import PitmanYor, log_stirling
 from tests.comparing import bag
 from tests.llm.corpus import documents, prose, stored_texts, with_clashing_columns, words_of
 
-SMALL = Settings(burn_in=1, samples=2, contexts=1 << 10, min_shards=3)
+SMALL = Settings(burn_in=1, samples=2, waves=2)
 TEXTS = ["The cat sat on the mat", "the cat ate", "a dog sat on the cat", "the dog sat"] * 5
 
 
@@ -63,19 +63,23 @@ def test_scores_follow_from_the_stored_seatings(spark, model):
     def token(word: str) -> int:
         return xxhash.xxh3_64_intdigest(word.encode()) >> 1
 
-    shards = [Shard.from_packet(row.packet, SMALL.contexts) for row in model.shards.collect()]
+    cells = [Cell.from_packet(row.packet) for row in model.cells.collect()]
+    bands = [Band.from_packet(row.packet) for row in model.bands.collect()]
+    counted = Counter(pair for text in TEXTS for pair in pairwise([END, *map(token, words_of(text)), END]))
 
     def probability(sample: int, previous: int, word: int) -> float:
-        customers, tables, parent_customers, parent_tables = Counter(), Counter(), Counter(), Counter()
-        context = START_CONTEXT if previous == END_WORD else 1 + previous % (SMALL.contexts - 1)
-        for shard in shards:
-            (words, keys, counts), seating = shard.bigrams, shard.seatings[sample]
-            parent_tables.update(dict(zip(words, seating.parent_tables)))
-            for key, count, n_tables in zip(keys, counts, seating.tables):
+        customers, tables, parent_customers, stored = Counter(), Counter(), Counter(), Counter()
+        for bigrams, seatings in cells:
+            for row, column, count, n_tables in zip(*bigrams.places(), bigrams.counts, seatings[sample]):
+                context, dish = bigrams.contexts[row], bigrams.words[column]
                 assert 1 <= n_tables <= count
-                parent_customers[dish := words[key // SMALL.contexts]] += n_tables
-                if key % SMALL.contexts == context:
+                stored[context, dish] += count
+                parent_customers[dish] += n_tables
+                if context == previous:
                     customers[dish], tables[dish] = count, n_tables
+        assert stored == counted
+        served = (zip(band.words, band.seatings[sample].parent_tables) for band in bands)
+        parent_tables = Counter({dish: n_tables for band in served for dish, n_tables in band})
 
         result, sweep = 1 / (len(parent_tables) + 1), model.sweeps[sample]
         for level, seated, laid in zip(sweep[1::-1], (parent_customers, customers), (parent_tables, tables)):
@@ -84,10 +88,10 @@ def test_scores_follow_from_the_stored_seatings(spark, model):
             result = (own + from_parent) / (level.strength + seated.total())
         return result
 
-    texts = ["the cat sat on the mat", "mat the on sat cat the", "the unseen dog"]
+    texts = ["the cat sat on the mat", "mat the on sat cat the", "the unseen dog", "dog dog a ate unseen unseen"]
     scores = [row.score for row in sorted(model.score(documents(spark, enumerate(texts))).collect())]
     for text, score in zip(texts, scores):
-        pairs = pairwise([END_WORD, *map(token, text.split()), END_WORD])
+        pairs = pairwise([END, *map(token, text.split()), END])
         means = (np.mean([probability(sample, *pair) for sample in range(SMALL.samples)]) for pair in pairs)
         assert score == pytest.approx(sum(map(math.log10, means)))
     assert scores[0] > scores[1] + 3
@@ -108,16 +112,17 @@ def test_a_model_of_no_rows_knows_no_word(spark):
     assert bag(blank.score(documents(spark, [(1, "two words")]))) == bag([(1, 3, 0, 0, 0, 1)])
 
 
-def test_splitting_the_shard_of_a_very_common_word_changes_no_score(spark, monkeypatch):
+def test_splitting_the_cell_of_a_very_common_bigram_changes_no_score(spark, monkeypatch, setting):
     docs = documents(spark, [(number, prose(number, 20) + " a" * 150) for number in range(200)]).repartition(6)
-    settings = replace(SMALL, shard_bytes=20_000, burn_in=0, samples=1)
+    settings = replace(SMALL, cell_bytes=10_000, burn_in=0, samples=1)
     monkeypatch.setattr(language_model, "SIGHTING_RATE", 1)
-    monkeypatch.setattr(language_model, "FAN_IN", 2)
-    assert max(language_model._Routes.plan(docs, 5, settings).parts.values()) > 4
-    split = bag(train_language_model(docs, settings).score(docs))
+    model = train_language_model(docs, settings)
+    assert max(model._splits(docs).values()) > 4
+    split = bag(model.score(docs))
 
-    monkeypatch.setattr(language_model, "MAX_SPLIT_SHARDS", 0)
-    assert bag(train_language_model(docs, settings).score(docs)) == split
+    monkeypatch.setattr(language_model, "MAX_SPLIT_CELLS", 0)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    assert bag(train_language_model(docs.repartition(2), replace(settings, waves=1)).score(docs)) == split
 
 
 def test_the_query_has_exact_unigram_scores_and_beats_them_on_held_out_texts(spark, sample_tables):
