@@ -37,52 +37,44 @@ class Bigrams(NamedTuple):
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each bigram, the place of its context and that of its word."""
-        return np.divmod(self.keys, len(self.contexts))[::-1]
+        word = self.keys // max(len(self.contexts), 1)
+        return self.keys - word * len(self.contexts), word
 
     def plus(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> "Bigrams":
         """These counts and further ones, which may come in any order and repeat."""
         context, word = self.places()
         contexts, context = _extended(self.contexts, context, contexts)
         words, word = _extended(self.words, word, words)
-        return Bigrams(contexts, words, *sum_by_key(word * len(contexts) + context, np.append(self.counts, counts)))
+        keys = word * len(contexts) + context
+        order = keys.argsort(kind="stable")
+        starts = np.flatnonzero(run_starts(keys := keys[order]))
+        return Bigrams(contexts, words, keys[starts], np.add.reduceat(np.append(self.counts, counts)[order], starts))
 
 
-def deal_bigrams(chunk: pa.RecordBatch, bands: int, wave: int = 0, waves: int = 1) -> pa.RecordBatch:
-    """A row for each ``cell`` of a wave: its different bigrams, their counts, and the document of each occurrence.
+def deal_bigrams(chunk: pa.RecordBatch, bands: int) -> pa.RecordBatch:
+    """A row for each ``cell`` with its different bigrams and their counts, and the ``doc_id``, if any, of each token.
 
     The tokens of a text are its words, with A to Z in lower case, and then its end.
     """
-    split = split_words(pc.ascii_lower(chunk["text"]))
-    hashes = np.append((hash_strings(split.vocabulary) >> np.uint64(1)).astype(np.int64), END)
-    vocabulary, ranks = np.unique(hashes, return_inverse=True)
-    band = (vocabulary >> 32) * bands >> 31
-
-    tokens = np.insert(ranks[split.codes], np.cumsum(split.counts), ranks[-1])
-    columns = band[tokens]
-    chosen = np.flatnonzero((np.roll(columns, 1) * bands + columns) % waves == wave)
-    keys = (columns[chosen - 1] * len(vocabulary) + tokens[chosen]) * len(vocabulary) + tokens[chosen - 1]
-    order = np.argsort(keys)
-    chosen, starts = chosen[order], np.flatnonzero(run_starts(keys[order]))
-
-    contexts, words = tokens[chosen[starts] - 1], tokens[chosen[starts]]
-    cells = band[contexts] * bands + band[words]
-    cuts, starts = np.append(np.flatnonzero(run_starts(cells)), len(cells)), np.append(starts, len(chosen))
-    return pa.record_batch(
-        {
-            "cell": cells[cuts[:-1]],
-            "contexts": lists(vocabulary[contexts], cuts),
-            "words": lists(vocabulary[words], cuts),
-            "counts": lists(np.diff(starts).astype(np.int32), cuts),
-            "doc_ids": lists(np.repeat(chunk["doc_id"].to_numpy(), split.counts + 1)[chosen], starts[cuts]),
-        }
-    )
-
-
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys, ascending, and the sums of their values along the last axis."""
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], np.add.reduceat(values[..., order], starts, axis=-1)
+    vocabulary, codes, _, lengths = split_words(pc.ascii_lower(chunk["text"]))
+    hashes = np.append((hash_strings(vocabulary) >> np.uint64(1)).astype(np.int64), END)
+    hashes, ranks = np.unique(hashes, return_inverse=True)
+    tokens = ranks.astype(np.int32)[np.insert(codes, np.cumsum(lengths), -1)]
+
+    band, bits = (hashes >> 32) * bands >> 31, len(hashes).bit_length()
+    keys = (band << 2 * bits | np.arange(len(hashes)))[np.roll(tokens, 1)]
+    keys |= np.left_shift(tokens, bits, dtype=np.int64)
+    ids = np.repeat(chunk["doc_id"].to_numpy(), lengths + 1)[keys.argsort()] if "doc_id" in chunk.column_names else None
+    keys.sort()
+    starts = np.append(np.flatnonzero(run_starts(keys)), len(keys))
+    keys = keys[starts[:-1]]
+
+    contexts, words = keys & (1 << bits) - 1, keys >> bits & (1 << bits) - 1
+    cells = (keys >> 2 * bits) * bands + band[words]
+    cuts = np.append(np.flatnonzero(run_starts(cells)), len(cells))
+    columns = {"contexts": hashes[contexts], "words": hashes[words], "counts": np.diff(starts).astype(np.int32)}
+    dealt = pa.record_batch({"cell": cells[cuts[:-1]]} | {name: lists(each, cuts) for name, each in columns.items()})
+    return dealt if ids is None else dealt.append_column("doc_ids", lists(ids, starts[cuts]))
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -91,23 +83,23 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1) if len(ordered) else places
 
 
-def pack(ascending: list[np.ndarray], others: list[np.ndarray]) -> bytes:
-    """Compress integer arrays. Ascending ones are stored as steps, and all bytes go by significance."""
-    arrays = [*(np.diff(array, prepend=0) for array in ascending), *others]
-    header = np.array([len(ascending), len(arrays), *map(len, arrays)], np.int64).tobytes()
-    planes = (np.ascontiguousarray(array, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for array in arrays)
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    return b"".join([stream.compress(header), *map(stream.compress, planes), stream.flush()])
+def pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Compress whole numbers that are not negative. Ascending ones are stored as steps, and bytes by significance."""
+    values = (np.diff(values, prepend=0) if ascending else values).astype("<i8", copy=False)
+    width = int(values.max(initial=0)).bit_length() // 8 + 1
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T[:width])
+    return bytes([ascending, width]) + zstandard.compress(planes, 1)
 
 
-def unpack(packet: bytes) -> list[np.ndarray]:
-    """The arrays that :func:`pack` was given."""
-    stream = zstandard.ZstdDecompressor().stream_reader(packet)
-    n_ascending, n_arrays = np.frombuffer(stream.read(16), np.int64)
-    lengths = np.frombuffer(stream.read(8 * n_arrays), np.int64)
-    planes = (np.frombuffer(stream.read(8 * length), np.uint8).reshape(8, length) for length in lengths)
-    arrays = [plane.T.flatten().view(np.int64) for plane in planes]
-    return [*map(np.cumsum, arrays[:n_ascending]), *arrays[n_ascending:]]
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that :func:`pack` was given. No bytes stand for no numbers."""
+    if not packed:
+        return np.zeros(0, np.int64)
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(packed[1], -1)
+    values = np.zeros(planes.shape[1], "<i8")
+    for place, plane in enumerate(planes):
+        values.view(np.uint8)[place::8] = plane
+    return np.cumsum(values, out=values) if packed[0] else values
 
 
 def _extended(known: np.ndarray, places: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

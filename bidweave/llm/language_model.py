@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
-from bidweave.llm.bigrams import Bigrams, deal_bigrams
+from bidweave.llm.bigrams import Bigrams, deal_bigrams, pack
 from bidweave.llm.chunks import Batches, groups_of, text_chunks
 from bidweave.llm.documents import identified, valid_text
-from bidweave.llm.restaurants import Band, Cell, Predictor, Sweep
+from bidweave.llm.restaurants import Band, Cell, Predictor, Seating, Sweep, add_totals
 from bidweave.llm.seating import PitmanYor
 from bidweave.session import tuned
 from bidweave.sources.literals import literal_rows
@@ -28,20 +28,20 @@ from bidweave.sources.workspace import loop_table, materialize
 
 COUNTS = "cell bigint, contexts array<bigint>, words array<bigint>, counts array<int>"
 QUESTIONS = f"{COUNTS}, doc_ids array<bigint>"
-CELLS = "cell bigint, packet binary"
-BANDS = "band bigint, packet binary, totals array<bigint>, evidence array<double>"
+CELLS = "cell bigint, packed array<binary>, per_context array<binary>, per_word array<binary>"
+BANDS = "band bigint, packed array<binary>, totals array<bigint>, evidence array<double>"
 SUMS = ("n_tokens", "n_known", "unigram_score", "score")
 # What a row is to the cell or band that it is sent to. Rows arrive in this order.
 OWN, ROW, COLUMN, QUESTION = range(4)
 
-CHUNK_BYTES = 8 << 20
+BATCH_BYTES = 8 << 20
 # One text in this many is looked at to find the cells of very common bigrams, and at most this many are split.
 SIGHTING_RATE = 100
 MAX_SPLIT_CELLS = 100_000
 # Logarithms are added up as multiples of this, so that the order of addition cannot change a score.
 LOG_UNIT = 2.0**-32
 TUNING = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
     # Every step ends in a shared table, so its shuffle files are never needed again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -59,7 +59,7 @@ class Settings:
     # The text behind one cell.
     cell_bytes: int = 20 << 20
     min_bands: int = 3
-    # Scoring takes the cells in this many turns. Each reads the texts, and needs only its share of shuffle space.
+    # All documents are scored, in this many turns that each need only their share of the space for shuffles.
     waves: int = 3
     seed: int = 0
 
@@ -93,25 +93,24 @@ class LanguageModel:
         added up as one document. Rows without an id are left out, and other columns are ignored.
         """
         texts = identified(docs).select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-        splits = self._splits(texts)
+        splits, turn = self._splits(texts), F.pmod(F.xxhash64("doc_id"), self.settings.waves)
+        waves = (self._sums(texts.where(turn == wave), splits) for wave in range(self.settings.waves))
         with tuned(docs.sparkSession, TUNING):
-            waves = [materialize(self._wave(texts, splits, wave), "scores") for wave in range(self.settings.waves)]
-        sums = _per_document(reduce(DataFrame.union, waves))
+            sums = reduce(DataFrame.union, (materialize(wave, "scores") for wave in waves))
         scores = sums.withColumns({name: F.col(name) * LOG_UNIT for name in ("unigram_score", "score")})
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def _splits(self, texts: DataFrame) -> dict[int, int]:
         """Into how many parts to cut the cells with over twice the usual tokens. No score depends on this."""
-        sighted = texts.sample(1 / SIGHTING_RATE, seed=0).mapInArrow(partial(_ask, self.n_bands, 0, 1), QUESTIONS)
+        sighted = texts.sample(1 / SIGHTING_RATE, seed=0).mapInArrow(partial(_deal, self.n_bands), QUESTIONS)
         parts = F.ceil(F.sum(F.size("doc_ids")) * SIGHTING_RATE * 3 / self.settings.cell_bytes).alias("parts")
         split = sighted.groupBy("cell").agg(parts).where(F.col("parts") > 1)
         return dict(split.orderBy(F.desc("parts")).limit(MAX_SPLIT_CELLS).collect())
 
-    def _wave(self, texts: DataFrame, splits: dict[int, int], wave: int) -> DataFrame:
-        """The sums over some of the cells. Each part of a cell gets some of its questions and all of its model."""
-        n_cells, waves = self.n_bands**2, self.settings.waves
-        questions = texts.mapInArrow(partial(_ask, self.n_bands, wave, waves), QUESTIONS)
-        model = _with_bands(self.cells, self.bands, self.n_bands).where(F.col("cell") % waves == wave)
+    def _sums(self, texts: DataFrame, splits: dict[int, int]) -> DataFrame:
+        """The sums per document. Each part of a cell gets some of its questions and all of its model."""
+        questions = texts.mapInArrow(partial(_deal, self.n_bands), QUESTIONS)
+        model, n_cells = _with_bands(self.cells, self.bands, self.n_bands), self.n_bands**2
         rows = questions.withColumn("role", F.lit(QUESTION)).unionByName(model, allowMissingColumns=True)
 
         split = literal_rows(texts.sparkSession, list(splits.items()), "cell bigint, parts bigint")
@@ -121,8 +120,8 @@ class LanguageModel:
         rows = rows.withColumn("group", F.col("cell") + F.col("part").cast("bigint") * n_cells)
 
         schema = ", ".join(f"{name} bigint" for name in ("doc_id", *SUMS))
-        tasks = n_cells + sum(splits.values())
-        return _per_document(_per_group(rows, "group", tasks, partial(_answer, self.sweeps), schema))
+        answers = _per_group(rows, "group", n_cells + sum(splits.values()), partial(_answer, self.sweeps), schema)
+        return answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -131,19 +130,18 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     No word or bigram is pruned. A model of no rows knows no word, and so gives every text the probability 1.
     """
     spark, random = docs.sparkSession, np.random.default_rng(settings.seed)
-    texts = docs.select(F.lit(0).alias("doc_id"), valid_text().alias("text"))
+    texts = docs.select(valid_text().alias("text"))
     text_bytes = texts.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_bands = max(settings.min_bands, math.ceil(math.sqrt(text_bytes / settings.cell_bytes)))
     store_cells, store_bands = loop_table(spark, "cells"), loop_table(spark, "bands")
 
-    rows = texts.mapInArrow(partial(_count, n_bands), COUNTS).withColumn("role", F.lit(OWN))
+    rows = texts.mapInArrow(partial(_deal, n_bands), COUNTS).withColumn("role", F.lit(OWN))
     bands, sweeps, level = literal_rows(spark, [], BANDS), [], settings.context_level
     for number in range(1 + settings.burn_in + settings.samples):
         step = _Step(settings, number, sweeps[-1] if sweeps else None)
         with tuned(spark, TUNING):
             cells = store_cells(_per_group(rows, "cell", n_bands**2, step.reseat if number else step.seat, CELLS))
-            totals = cells.mapInArrow(partial(_totals, n_bands), "band bigint, role int, packet binary")
-            totals = totals.union(bands.select("band", F.lit(OWN), "packet"))
+            totals = _with_totals(bands, cells, n_bands)
             bands = store_bands(_per_group(totals, "band", 2 * n_bands, step.seat_parent, BANDS))
         summaries = bands.select("band", "totals", "evidence").collect()
         if number:
@@ -165,42 +163,43 @@ class _Step:
     def seat(self, cell: int, batches: Batches) -> Batches:
         """Add up a cell's counts as they arrive."""
         bigrams = reduce(lambda known, batch: known.plus(*_bigrams_in(batch)), batches, Bigrams.empty())
-        seated = Cell(bigrams, [self.settings.context_level.first_tables(bigrams.counts)])
-        yield pa.record_batch({"cell": [cell], "packet": [seated.to_packet()]})
+        yield self._seated(cell, Cell.of(bigrams), self.settings.context_level.first_tables(bigrams.counts))
 
     def reseat(self, cell: int, batches: Batches) -> Batches:
         """Draw a cell's tables anew."""
-        packets = dict(_packets(batches))
-        if OWN in packets:
-            before, row, column = _unpacked(packets)
-            tables = before.draw_tables(row, column, self.last, self._random(0, cell))
-            reseated = Cell(before.bigrams, [*self._samples(before.seatings), tables])
-            yield pa.record_batch({"cell": [cell], "packet": [reseated.to_packet()]})
+        received = dict(_by_role(batches))
+        if OWN in received:
+            own, row, column = _cell_and_bands(received)
+            yield self._seated(cell, own, own.draw_tables(row, column, self.last, self._random(0, cell)))
 
     def seat_parent(self, band: int, batches: Batches) -> Batches:
         """Add up the cells' tables for each word of a band, and draw the parent's tables for these customers."""
-        packets, level = (Band.from_packet(packet) for _, packet in _packets(batches)), self.settings.parent_level
-        before = next(packets).seatings if self.last else []
-        words, counts, (seating,) = Band.summed(packets)
-        customers = seating.parent_customers
+        received, level = (packed for _, packed in _by_role(batches)), self.settings.parent_level
         if self.last:
-            own, uniform = before[-1].parent_tables, np.full(len(words), self.last.uniform)
-            start, others = np.minimum(own, customers), self.last.parent_tables - own
-            tables = level.draw_tables(customers, start, others, uniform, self._random(1, band))
+            own = Band(next(received))
+            words, (counts, tables, customers) = add_totals(own.words, received)
+            before, uniform = own.seating().parent_tables, np.full(len(words), self.last.uniform)
+            start, others = np.minimum(before, customers), self.last.parent_tables - before
+            parent_tables = level.draw_tables(customers, start, others, uniform, self._random(1, band))
         else:
-            tables = level.first_tables(customers)
-        seated = Band(words, counts, [*self._samples(before), seating._replace(parent_tables=tables)])
+            words, (counts, tables, customers) = add_totals(np.zeros(0, np.int64), received)
+            own, parent_tables = Band([pack(words, ascending=True), pack(counts)]), level.first_tables(customers)
         yield pa.record_batch(
             {
                 "band": [band],
-                "packet": [seated.to_packet()],
-                "totals": [[len(words), counts.sum(), customers.sum(), tables.sum()]],
-                "evidence": [self.settings.context_level.evidence(counts, seating.tables)],
+                "packed": [own.with_seating(Seating(tables, customers, parent_tables), self._earlier_samples).packed],
+                "totals": [[len(words), counts.sum(), customers.sum(), parent_tables.sum()]],
+                "evidence": [self.settings.context_level.evidence(counts, tables)],
             }
         )
 
-    def _samples(self, seatings: Sequence) -> Sequence:
-        return seatings if self.number > self.settings.burn_in + 1 else []
+    def _seated(self, number: int, cell: Cell, tables: np.ndarray) -> pa.RecordBatch:
+        row = number, cell.with_seating(tables, self._earlier_samples).packed, *cell.totals(tables)
+        return pa.record_batch([[value] for value in row], ["cell", "packed", "per_context", "per_word"])
+
+    @property
+    def _earlier_samples(self) -> int:
+        return max(self.number - self.settings.burn_in - 1, 0)
 
     def _random(self, level: int, place: int) -> np.random.Generator:
         """A task that is run again draws the same numbers."""
@@ -220,55 +219,48 @@ def _per_group(rows: DataFrame, key: str, tasks: int, run: Callable[[int, Batche
 def _with_bands(cells: DataFrame, bands: DataFrame, n_bands: int) -> DataFrame:
     """The cells, and each band addressed to the cells of its row and of its column."""
     own, other = F.col("band"), F.col("other")
-    crossed = bands.select("band", "packet", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("other"))
+    crossed = bands.select("band", "packed", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("other"))
     places = F.stack(F.lit(2), own * n_bands + other, F.lit(ROW), other * n_bands + own, F.lit(COLUMN))
-    return cells.select("cell", F.lit(OWN).alias("role"), "packet").union(crossed.select(places, "packet"))
+    return cells.select("cell", F.lit(OWN).alias("role"), "packed").union(crossed.select(places, "packed"))
 
 
-def _per_document(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in SUMS))
+def _with_totals(bands: DataFrame, cells: DataFrame, n_bands: int) -> DataFrame:
+    """The bands, and each cell's contexts and words with their totals, addressed to the band that they are in."""
+    contexts, words = (F.slice("packed", place, 1) for place in (1, 2))
+    to_row = F.floor(F.col("cell") / n_bands), F.lit(ROW), F.concat(contexts, "per_context")
+    to_column = F.col("cell") % n_bands, F.lit(COLUMN), F.concat(words, "per_word")
+    totals = cells.select(F.stack(F.lit(2), *to_row, *to_column))
+    return bands.select("band", F.lit(OWN).alias("role"), "packed").union(totals)
 
 
-def _packets(batches: Batches) -> Iterator[tuple[int, bytes]]:
+def _by_role(batches: Batches) -> Iterator[tuple[int, list[bytes]]]:
     for batch in batches:
-        yield from zip(batch["role"].to_pylist(), batch["packet"].to_pylist())
+        yield from zip(batch["role"].to_pylist(), batch["packed"].to_pylist())
 
 
-def _unpacked(packets: dict[int, bytes], samples: int = 0) -> tuple[Cell, Band, Band]:
-    kinds = {OWN: Cell, ROW: Band, COLUMN: Band}
-    return tuple(kind.from_packet(packets.get(role), samples) for role, kind in kinds.items())
+def _cell_and_bands(received: dict[int, list[bytes]], samples: int = 0) -> tuple[Cell, Band, Band]:
+    """What was not received is empty."""
+    own, row, column = (received.get(role, [b""] * (4 + 3 * samples)) for role in (OWN, ROW, COLUMN))
+    return Cell(own), Band(row), Band(column)
 
 
 def _bigrams_in(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [batch[name].flatten().to_numpy() for name in ("contexts", "words", "counts")]
 
 
-def _ask(n_bands: int, wave: int, waves: int, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
-        yield deal_bigrams(chunk, n_bands, wave, waves)
-
-
-def _count(n_bands: int, batches: Batches) -> Batches:
-    for dealt in _ask(n_bands, 0, 1, batches):
-        yield dealt.drop_columns("doc_ids")
-
-
-def _totals(n_bands: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for cell, packet in zip(batch["cell"].to_pylist(), batch["packet"].to_pylist()):
-            packets = [band.to_packet() for band in Cell.from_packet(packet).totals()]
-            roles = pa.array([ROW, COLUMN], pa.int32())
-            yield pa.record_batch({"band": divmod(cell, n_bands), "role": roles, "packet": packets})
+def _deal(n_bands: int, batches: Batches) -> Batches:
+    for chunk in text_chunks(batches, 2 * BATCH_BYTES):
+        yield deal_bigrams(chunk, n_bands)
 
 
 def _answer(sweeps: Sequence[Sweep], _: int, batches: Batches) -> Batches:
     """Sum a cell's tokens per document."""
-    packets, predictor = {}, None
+    received, predictor = {}, None
     for batch in batches:
-        packets.update(_packets([batch]))
-        if QUESTION not in packets:
+        received.update(_by_role([batch]))
+        if QUESTION not in received:
             continue
-        predictor = predictor or Predictor(*_unpacked(packets, len(sweeps)), sweeps)
+        predictor = predictor or Predictor(*_cell_and_bands(received, len(sweeps)), sweeps)
         contexts, words, counts = _bigrams_in(batch)
         is_known, *probabilities = predictor.predict(contexts, words)
         ids = batch["doc_ids"].flatten().dictionary_encode()

@@ -6,11 +6,13 @@ the totals of its words' restaurants, and the parent's tables that serve these w
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from bidweave.llm.bigrams import Bigrams, find, pack, sum_by_key, unpack
+from bidweave.llm.bigrams import Bigrams, find, pack, unpack
 from bidweave.llm.seating import PitmanYor
 
 # What the unigram model, against which the hierarchical one can be measured, adds to every count.
@@ -47,62 +49,88 @@ class Sweep(NamedTuple):
         return np.append(own, 0) + new_table * self.uniform
 
 
-class Band(NamedTuple):
-    """Ascending words with their counts, and samples of their seating."""
+@dataclass(frozen=True)
+class Band:
+    """Compressed arrays: ascending words, their counts, and three for each sample of their :class:`Seating`."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    seatings: Sequence[Seating]
+    packed: Sequence[bytes]
 
-    @classmethod
-    def from_packet(cls, packet: bytes | None, samples: int = 0) -> "Band":
-        """The band that :meth:`to_packet` compressed. Without a packet, ``samples`` seatings of no word."""
-        words, counts, *rest = unpack(packet) if packet else np.zeros((2 + 3 * samples, 0), np.int64)
-        return cls(words, counts, list(map(Seating, rest[::3], rest[1::3], rest[2::3])))
+    @cached_property
+    def words(self) -> np.ndarray:
+        return unpack(self.packed[0])
 
-    def to_packet(self) -> bytes:
-        """The band, compressed."""
-        return pack([self.words], [self.counts, *(array for seating in self.seatings for array in seating)])
+    @cached_property
+    def counts(self) -> np.ndarray:
+        return unpack(self.packed[1])
 
-    @classmethod
-    def summed(cls, parts: Iterable["Band"]) -> "Band":
-        """The sum of any number of bands with one seating each."""
-        words, sums = np.zeros(0, np.int64), np.zeros((4, 0), np.int64)
-        for part in parts:
-            words, sums = sum_by_key(np.append(words, part.words), np.hstack([sums, [part.counts, *part.seatings[0]]]))
-        return cls(words, sums[0], [Seating(*sums[1:])])
+    def seating(self, sample: int = -1) -> Seating:
+        """One sample, by default the last."""
+        return Seating(*(unpack(self.packed[first::3][sample]) for first in (2, 3, 4)))
 
+    def with_seating(self, seating: Seating, earlier: int) -> "Band":
+        """The band with so many of its samples, and then this one."""
+        return Band([*self.packed[: 2 + 3 * earlier], *map(pack, seating)])
 
-class Cell(NamedTuple):
-    """Bigram counts, and samples of the number of tables that serve each."""
 
-    bigrams: Bigrams
-    seatings: Sequence[np.ndarray]
+@dataclass(frozen=True)
+class Cell:
+    """Compressed arrays: the four of its :class:`Bigrams`, and for each sample the tables that serve each bigram."""
+
+    packed: Sequence[bytes]
 
     @classmethod
-    def from_packet(cls, packet: bytes | None, samples: int = 0) -> "Cell":
-        """The cell that :meth:`to_packet` compressed. Without a packet, ``samples`` seatings of no bigram."""
-        arrays = unpack(packet) if packet else list(np.zeros((4 + samples, 0), np.int64))
-        return cls(Bigrams(*arrays[:4]), arrays[4:])
+    def of(cls, bigrams: Bigrams) -> "Cell":
+        """A cell that has no seating yet."""
+        return cls([*(pack(values, ascending=True) for values in bigrams[:3]), pack(bigrams.counts)])
+
+    @cached_property
+    def bigrams(self) -> Bigrams:
+        return Bigrams(*map(unpack, self.packed[:4]))
 
-    def to_packet(self) -> bytes:
-        """The cell, compressed."""
-        *ascending, counts = self.bigrams
-        return pack(ascending, [counts, *self.seatings])
+    @cached_property
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.bigrams.places()
+
+    def seating(self, sample: int = -1) -> np.ndarray:
+        """One sample, by default the last."""
+        return unpack(self.packed[4:][sample])
+
+    def with_seating(self, tables: np.ndarray, earlier: int) -> "Cell":
+        """The cell with so many of its samples, and then this one."""
+        return Cell([*self.packed[: 4 + earlier], pack(tables)])
 
     def draw_tables(self, row: Band, column: Band, sweep: Sweep, random: np.random.Generator) -> np.ndarray:
         """The Gibbs step of the contexts' restaurants, given their totals and the parent as they last were."""
-        (contexts, words, _, counts), (context, word), last = self.bigrams, self.bigrams.places(), self.seatings[-1]
-        all_tables = row.seatings[-1].tables[find(row.words, contexts)][context]
-        parent = sweep.parent_probabilities(column.seatings[-1])[find(column.words, words)][word]
-        return sweep.context_level.draw_tables(counts, last, all_tables - last, parent, random)
-
-    def totals(self) -> tuple[Band, Band]:
-        """What the last seating adds to the band of the cell's row, and to that of its column."""
-        (contexts, words, _, counts), (context, word), last = self.bigrams, self.bigrams.places(), self.seatings[-1]
-        as_context = Seating(np.bincount(context, last), np.zeros_like(contexts), np.zeros_like(contexts))
-        as_dish = Seating(np.zeros_like(words), np.bincount(word, last), np.zeros_like(words))
-        return Band(contexts, np.zeros_like(contexts), [as_context]), Band(words, np.bincount(word, counts), [as_dish])
+        (contexts, words, _, counts), tables = self.bigrams, self.seating()
+        repeated = np.flatnonzero(counts > 1)
+        context, word, last = (values[repeated] for values in (*self.places, tables))
+        all_tables = row.seating().tables[np.searchsorted(row.words, contexts)][context]
+        parent = sweep.parent_probabilities(column.seating())[np.searchsorted(column.words, words)][word]
+        tables[repeated] = sweep.context_level.draw_tables(counts[repeated], last, all_tables - last, parent, random)
+        return tables
+
+    def totals(self, tables: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """What the cell gives to :func:`add_totals` for each of its contexts, and for each of its words."""
+        context, word = self.places
+        as_dish = [pack(np.bincount(word, self.bigrams.counts)), b"", pack(np.bincount(word, tables))]
+        return [b"", pack(np.bincount(context, tables)), b""], as_dish
+
+
+def add_totals(words: np.ndarray, totals: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """All words, and the sums of their counts, their restaurants' tables and their customers in the parent.
+
+    Each of ``totals`` is compressed: some words, and then what it adds to each of the three, if anything.
+    """
+    sums = np.zeros((3, len(words)), np.int64)
+    for some, *parts in (map(unpack, packed) for packed in totals):
+        places = find(words, some)
+        if len(new := some[places < 0]):
+            before = np.searchsorted(words, new)
+            words, sums = np.insert(words, before, new), np.insert(sums, before, 0, axis=1)
+            places = np.searchsorted(words, some)
+        for total, part in zip(sums, parts):
+            total[places[: len(part)]] += part
+    return words, sums
 
 
 class Predictor:
@@ -113,14 +141,14 @@ class Predictor:
         self._word_counts = np.append(column.counts, 0)
         self._smoothed_tokens = sweeps[0].n_tokens + UNIGRAM_SMOOTHING * (sweeps[0].n_words + 1)
 
-        levels = [sweep.context_level for sweep in sweeps]
-        all_customers = row.counts[find(row.words, cell.bigrams.contexts)][cell.bigrams.places()[0]]
+        all_customers = row.counts[np.searchsorted(row.words, cell.bigrams.contexts)][cell.bigrams.places()[0]]
         self._own_shares = np.zeros(len(all_customers) + 1)
-        self._backoffs = []
-        for level, tables, seating in zip(levels, cell.seatings, row.seatings, strict=True):
-            self._own_shares[:-1] += level.own_share(cell.bigrams.counts, tables, all_customers)
-            self._backoffs.append(np.append(level.parent_share(seating.tables, row.counts), 1))
-        self._parents = list(map(Sweep.parent_probabilities, sweeps, column.seatings))
+        self._backoffs, self._parents = [], []
+        for sample, sweep in enumerate(sweeps):
+            level = sweep.context_level
+            self._own_shares[:-1] += level.own_share(cell.bigrams.counts, cell.seating(sample), all_customers)
+            self._backoffs.append(np.append(level.parent_share(row.seating(sample).tables, row.counts), 1))
+            self._parents.append(sweep.parent_probabilities(column.seating(sample)))
 
     def predict(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each bigram: whether its word is known, its unigram probability, and the mean over all seatings."""

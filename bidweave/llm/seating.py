@@ -22,7 +22,7 @@ from bidweave.llm.chunks import offsets_of
 CANDIDATES = 16
 ZOOM = 4
 # Bounds the memory that the candidates take.
-DISHES_AT_ONCE = 1 << 16
+DISHES_AT_ONCE = 1 << 15
 # Stirling numbers are tabulated up to this many customers. Beyond it they come from an alternating series while
 # its terms grow by no more than about exp(SERIES_REACH), and else from a saddle-point expansion.
 EXACT_CUSTOMERS = 512

@@ -63,22 +63,22 @@ def test_scores_follow_from_the_stored_seatings(spark, model):
     def token(word: str) -> int:
         return xxhash.xxh3_64_intdigest(word.encode()) >> 1
 
-    cells = [Cell.from_packet(row.packet) for row in model.cells.collect()]
-    bands = [Band.from_packet(row.packet) for row in model.bands.collect()]
+    cells = [Cell(row.packed) for row in model.cells.collect()]
+    bands = [Band(row.packed) for row in model.bands.collect()]
     counted = Counter(pair for text in TEXTS for pair in pairwise([END, *map(token, words_of(text)), END]))
 
     def probability(sample: int, previous: int, word: int) -> float:
         customers, tables, parent_customers, stored = Counter(), Counter(), Counter(), Counter()
-        for bigrams, seatings in cells:
-            for row, column, count, n_tables in zip(*bigrams.places(), bigrams.counts, seatings[sample]):
-                context, dish = bigrams.contexts[row], bigrams.words[column]
+        for cell in cells:
+            for row, column, count, n_tables in zip(*cell.places, cell.bigrams.counts, cell.seating(sample)):
+                context, dish = cell.bigrams.contexts[row], cell.bigrams.words[column]
                 assert 1 <= n_tables <= count
                 stored[context, dish] += count
                 parent_customers[dish] += n_tables
                 if context == previous:
                     customers[dish], tables[dish] = count, n_tables
         assert stored == counted
-        served = (zip(band.words, band.seatings[sample].parent_tables) for band in bands)
+        served = (zip(band.words, band.seating(sample).parent_tables) for band in bands)
         parent_tables = Counter({dish: n_tables for band in served for dish, n_tables in band})
 
         result, sweep = 1 / (len(parent_tables) + 1), model.sweeps[sample]
