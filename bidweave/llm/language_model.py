@@ -7,7 +7,7 @@ models", 2009). To be scored, a text's bigrams travel to their cells, and sums p
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
 from bidweave.llm.bigrams import Bigrams, deal_bigrams, pack
-from bidweave.llm.chunks import Batches, groups_of, text_chunks
+from bidweave.llm.chunks import Batches, groups_of, lists, run_starts, scramble, text_chunks
 from bidweave.llm.documents import identified, valid_text
 from bidweave.llm.restaurants import Band, Cell, Predictor, Seating, Sweep, add_totals
 from bidweave.llm.seating import PitmanYor
@@ -30,7 +30,9 @@ COUNTS = "cell bigint, contexts array<bigint>, words array<bigint>, counts array
 QUESTIONS = f"{COUNTS}, doc_ids array<bigint>"
 CELLS = "cell bigint, packed array<binary>, per_context array<binary>, per_word array<binary>"
 BANDS = "band bigint, packed array<binary>, totals array<bigint>, evidence array<double>"
-SUMS = ("n_tokens", "n_known", "unigram_score", "score")
+SUM_COLUMNS = ("doc_id", "n_tokens", "n_known", "unigram_score", "score")
+SUMS = ", ".join(f"{name} bigint" for name in SUM_COLUMNS)
+ANSWERS = ", ".join(["bucket bigint", *(f"{name} array<bigint>" for name in SUM_COLUMNS)])
 # What a row is to the cell or band that it is sent to. Rows arrive in this order.
 OWN, ROW, COLUMN, QUESTION = range(4)
 
@@ -119,9 +121,9 @@ class LanguageModel:
         rows = rows.join(F.broadcast(split), "cell", "left").withColumn("part", F.explode(part))
         rows = rows.withColumn("group", F.col("cell") + F.col("part").cast("bigint") * n_cells)
 
-        schema = ", ".join(f"{name} bigint" for name in ("doc_id", *SUMS))
-        answers = _per_group(rows, "group", n_cells + sum(splits.values()), partial(_answer, self.sweeps), schema)
-        return answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in SUMS))
+        tasks = n_cells + sum(splits.values())
+        answers = _per_group(rows, "group", tasks, partial(_answer, self.sweeps, n_cells), ANSWERS)
+        return _per_group(answers.withColumn("role", F.lit(OWN)), "bucket", n_cells, _add_answers, SUMS)
 
 
 def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -253,8 +255,8 @@ def _deal(n_bands: int, batches: Batches) -> Batches:
         yield deal_bigrams(chunk, n_bands)
 
 
-def _answer(sweeps: Sequence[Sweep], _: int, batches: Batches) -> Batches:
-    """Sum a cell's tokens per document."""
+def _answer(sweeps: Sequence[Sweep], n_buckets: int, _: int, batches: Batches) -> Batches:
+    """Sum a cell's tokens per document, and list these sums in one row per bucket of documents."""
     received, predictor = {}, None
     for batch in batches:
         received.update(_by_role([batch]))
@@ -263,8 +265,29 @@ def _answer(sweeps: Sequence[Sweep], _: int, batches: Batches) -> Batches:
         predictor = predictor or Predictor(*_cell_and_bands(received, len(sweeps)), sweeps)
         contexts, words, counts = _bigrams_in(batch)
         is_known, *probabilities = predictor.predict(contexts, words)
-        ids = batch["doc_ids"].flatten().dictionary_encode()
-        sums = np.zeros((len(SUMS), len(ids.dictionary)), np.int64)
-        for total, values in zip(sums, (counts > 0, is_known, *np.log10(probabilities) / LOG_UNIT)):
-            np.add.at(total, ids.indices.to_numpy(), np.repeat(np.rint(values).astype(np.int64), counts))
-        yield pa.record_batch([ids.dictionary, *sums], ["doc_id", *SUMS])
+        per_bigram = (counts > 0, is_known, *np.rint(np.log10(probabilities) / LOG_UNIT))
+        per_token = (np.repeat(values.astype(np.int64), counts) for values in per_bigram)
+        ids, *sums = _per_document(batch["doc_ids"].flatten(), per_token)
+
+        buckets = (scramble(ids.view(np.uint64)) % np.uint64(n_buckets)).astype(np.int64)
+        order = buckets.argsort()
+        cuts = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+        listed = (lists(values[order], cuts) for values in (ids, *sums))
+        yield pa.record_batch([buckets[order[cuts[:-1]]], *listed], ["bucket", *SUM_COLUMNS])
+
+
+def _add_answers(_: int, batches: Batches) -> Batches:
+    """A bucket has the documents of about one cell's worth of text, and at most one sum for each of their tokens."""
+    answers = pa.Table.from_batches(batches)
+    ids, *parts = (answers[name].combine_chunks().flatten() for name in SUM_COLUMNS)
+    yield pa.record_batch(_per_document(ids, (part.to_numpy() for part in parts)), SUM_COLUMNS)
+
+
+def _per_document(ids: pa.Array, columns: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The different ids, and then the sums of each column for them."""
+    encoded = ids.dictionary_encode()
+    result = [encoded.dictionary.to_numpy()]
+    for values in columns:
+        result.append(np.zeros(len(encoded.dictionary), np.int64))
+        np.add.at(result[-1], encoded.indices.to_numpy(), values)
+    return result
