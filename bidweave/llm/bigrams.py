@@ -38,17 +38,19 @@ class Bigrams(NamedTuple):
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each bigram, the place of its context and that of its word."""
         word = self.keys // max(len(self.contexts), 1)
-        return self.keys - word * len(self.contexts), word
+        return (self.keys - word * len(self.contexts)).astype(np.int32), word.astype(np.int32)
 
     def plus(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> "Bigrams":
         """These counts and further ones, which may come in any order and repeat."""
-        context, word = self.places()
-        contexts, context = _extended(self.contexts, context, contexts)
-        words, word = _extended(self.words, word, words)
-        keys = word * len(contexts) + context
-        order = keys.argsort(kind="stable")
-        starts = np.flatnonzero(run_starts(keys := keys[order]))
-        return Bigrams(contexts, words, keys[starts], np.add.reduceat(np.append(self.counts, counts)[order], starts))
+        contexts, moved_contexts, context = _united(self.contexts, contexts)
+        words, moved_words, word = _united(self.words, words)
+        keys = sum(map(np.take, (moved_contexts, moved_words * len(contexts)), self.places()))
+        added, which = np.unique(word * len(contexts) + context, return_inverse=True)
+        new = added[find(keys, added) < 0]
+        before = np.searchsorted(keys, new)
+        keys, sums = np.insert(keys, before, new), np.insert(self.counts, before, 0)
+        sums[np.searchsorted(keys, added)] += np.bincount(which, counts).astype(np.int64)
+        return Bigrams(contexts, words, keys, sums)
 
 
 def deal_bigrams(chunk: pa.RecordBatch, bands: int) -> pa.RecordBatch:
@@ -102,7 +104,7 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(values, out=values) if packed[0] else values
 
 
-def _extended(known: np.ndarray, places: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of ``known`` and ``more``, and where ``known[places]`` and then ``more`` stand in it."""
-    united, moved = np.unique(np.append(known, more), return_inverse=True)
-    return united, np.append(moved[places], moved[len(known) :])
+def _united(known: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending union, and where each of ``known`` and each of ``more`` stands in it."""
+    united, places = np.unique(np.append(known, more), return_inverse=True)
+    return united, places[: len(known)], places[len(known) :]

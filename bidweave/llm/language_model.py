@@ -213,6 +213,8 @@ def _per_group(rows: DataFrame, key: str, tasks: int, run: Callable[[int, Batche
 
     def run_all(batches: Batches) -> Batches:
         for value, group in groups_of(batches, key):
+            # Workers are reused, and Arrow would go on holding the memory that earlier tasks needed for texts.
+            pa.default_memory_pool().release_unused()
             yield from run(value, group)
 
     return rows.repartition(tasks, key).sortWithinPartitions(key, "role").mapInArrow(run_all, schema)
