@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidweave.operators.key_filter import thin_by_key
+from bidweave.operators.skew import broadcast_or_salt
+from bidweave.sources.workspace import materialize
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -60,8 +62,21 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return thin_by_key(docs.select("doc_id", "text"), ids, "doc_id", ids.count()).join(ids, "doc_id", "left_semi")
 
 
-def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` in ``wanted``; of several, the first by a hash of the row."""
-    by_content = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(wanted.select("doc_id"), "doc_id", "left_semi")
-    return rows.withColumn("place", F.row_number().over(by_content)).where(F.col("place") == 1).select("row.*")
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One whole row for each id; of several, the first by a hash of the row. Unless an id repeats, no text moves."""
+    docs = identified(docs)
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return docs
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return by_id(docs).withColumn("place", place).where(F.col("place") == 1).select("row.*")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose id is not in ``dropped``. Texts are shuffled only if those ids are too many to broadcast."""
+    ids = materialize(dropped.select("doc_id"), "dropped-ids")
+    return broadcast_or_salt(by_id(docs), ids, ["doc_id"], "left_anti").select("row.*")
+
+
+def by_id(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` beside its whole ``row``, in which no column can clash with those of another table."""
+    return docs.select("doc_id", F.struct("*").alias("row"))

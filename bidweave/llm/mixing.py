@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidweave.llm.documents import identified, one_row_each, whole_text, word_count
+from bidweave.llm.documents import by_id, identified, one_row_each, whole_text, word_count
 from bidweave.llm.quotas import Pattern, Source, capped_targets, cheapest_supply
 from bidweave.sources.literals import literal_rows
 from bidweave.sources.workspace import materialize
@@ -109,7 +109,7 @@ def mix_sources(
     """The mix of :func:`plan_mix` itself: one whole row of ``docs`` for every copy that it takes."""
     copies = plan_mix(docs, recipe, sources, size).picks.select("doc_id", F.size("taken_for").alias("copies"))
     copies = materialize(copies.where(F.col("copies") > 0), "copies")
-    rows = one_row_each(docs, copies).select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
+    rows = by_id(one_row_each(docs)).join(copies, "doc_id")
     return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 

@@ -47,6 +47,17 @@ def test_only_a_to_z_are_folded_and_one_whole_row_stays(spark):
     assert bag(kept) == bag(docs.where("doc_id > 1").distinct())
 
 
+def test_a_repeated_id_lets_no_copy_through(spark):
+    rows = [(0, "copy"), *((number, text) for number in range(1, 30) for text in ("copy", f"own {number}"))]
+    kept = drop_exact_duplicates(documents(spark, rows)).collect()
+    assert len(kept) == len({row.text for row in kept}) == len({row.doc_id for row in kept}) > 1
+
+
+def test_a_few_copies_go_without_a_shuffle_of_the_other_texts(spark):
+    kept = drop_exact_duplicates(documents(spark, [(1, "a"), (2, "a"), (3, "b")]))
+    assert "hashpartitioning" not in plan_of(kept) and bag(kept, "doc_id") == bag([(1,), (3,)])
+
+
 def test_an_empty_table_and_an_unknown_choice(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="newest"):
