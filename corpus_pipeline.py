@@ -1,6 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of the tables.
+Each stage takes a session, the documents that the stage before kept, and the folder of the tables. Stages that
+hand texts to Python bound the size of the session's Arrow batches, unless it has a bound of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,13 @@ from bidweave.llm.documents import read_documents
 from bidweave.llm.queries import RECIPE
 from bidweave.sources.workspace import materialize
 
+# Spark's default of 64 MB is buffered several times for each task, all of it outside the executor's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1536k"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that a classifier trained on their own weak labels accepts. Null and blank texts go."""
+    _bound_batches(spark)
     return quality.drop_low_quality(docs)
 
 
@@ -30,6 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without words are linked to nothing and stay, and rows without an id go.
     """
+    _bound_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -46,6 +52,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids and decodes to the empty text.
     """
+    _bound_batches(spark)
     rows = docs.select("doc_id", "lang", "source", "text")
     encoded = bpe.encode(rows, bpe.Vocabulary.load(), round_trip=True).withColumnRenamed("decoded", "text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
@@ -69,3 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """The setting has to stay, since a stage's result is computed only after the stage has returned."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, None) or BATCH_BYTES)
