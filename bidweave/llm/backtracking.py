@@ -14,7 +14,7 @@ from functools import lru_cache
 import ahocorasick
 
 # How many entries of the pair-compatibility table are kept; the others are derived again when needed.
-PAIR_TABLE_SIZE = 1 << 18
+PAIR_TABLE_SIZE = 1 << 16
 NONE = -1
 
 

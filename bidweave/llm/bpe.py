@@ -22,7 +22,7 @@ from bidweave.llm.pieces import split_pieces
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # A worker remembers the ids of this many recent pieces, if they are no longer than a word.
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 17
 CACHED_PIECE_BYTES = 48
 CHUNK_TOKENS = 1 << 20
 
