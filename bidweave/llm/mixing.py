@@ -109,7 +109,8 @@ def mix_sources(
     """The mix of :func:`plan_mix` itself: one whole row of ``docs`` for every copy that it takes."""
     copies = plan_mix(docs, recipe, sources, size).picks.select("doc_id", F.size("taken_for").alias("copies"))
     copies = materialize(copies.where(F.col("copies") > 0), "copies")
-    rows = by_id(one_row_each(docs)).join(copies, "doc_id")
+    # This table lists most of the corpus, so it is never broadcast. The shuffle also interleaves the sources.
+    rows = by_id(one_row_each(docs)).join(copies.hint("merge"), "doc_id")
     return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
