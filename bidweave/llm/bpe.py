@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from bidweave.llm.backtracking import BacktrackingEncoder
 from bidweave.llm.chunks import cut_bytes, lists, offsets_of, raw_bytes, slices, text_chunks
-from bidweave.llm.documents import column, valid_text
+from bidweave.llm.documents import valid_text
 from bidweave.llm.pieces import split_pieces
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -113,6 +113,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     return _convert(docs, "text", valid_text(), added, run, vocabulary)
 
 
+def count(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As :func:`encode`, but ``text`` is replaced by ``n_tokens``, the number of its ids."""
+
+    def run(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            lengths = vocabulary.encode(chunk["text"]).value_lengths().cast(pa.int64())
+            yield chunk.append_column("n_tokens", lengths).drop_columns("text")
+
+    return _convert(docs, "text", valid_text(), "n_tokens bigint", run, vocabulary)
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``ids`` by their ``text``, special tokens included.
 
@@ -131,10 +142,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _convert(rows: DataFrame, name: str, value: Column, added: str, run: Callable, vocabulary: Vocabulary) -> DataFrame:
     """Broadcast the vocabulary without its caches, so that each worker builds its own and keeps them between tasks."""
     shared, added = rows.sparkSession.sparkContext.broadcast(replace(vocabulary)), StructType.fromDDL(added)
-    # The other columns travel under plain names, since ``mapInArrow`` cannot take one with a dot.
-    others = rows.drop(name, *added.names).columns
-    sent = rows.select(*(column(other).alias(f"_{place}") for place, other in enumerate(others)), value.alias(name))
-    converted = sent.mapInArrow(lambda batches: run(batches, shared.value), StructType([*sent.schema[:-1], *added]))
+    # The other columns travel under plain names, since ``mapInArrow`` cannot take one with a dot or one name twice.
+    rows = rows.drop(*added.names)
+    others = rows.drop(name).columns
+    plain = rows.toDF(*(f"_{place}" if each in others else name for place, each in enumerate(rows.columns)))
+    schema = StructType([*plain.drop(name).schema, *added])
+    converted = plain.withColumn(name, value).mapInArrow(lambda batches: run(batches, shared.value), schema)
     return converted.toDF(*others, *added.names)
 
 

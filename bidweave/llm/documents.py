@@ -20,11 +20,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{data_dir}/documents.parquet")
 
 
-def column(name: str) -> Column:
-    """The column of exactly that name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def whole_text() -> Column:
     """The ``text``, with null as empty."""
     return F.coalesce("text", F.lit(""))

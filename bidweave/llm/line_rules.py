@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.llm.documents import WORD, column, whole_text, words
+from bidweave.llm.documents import WORD, whole_text, words
 
 SYMBOL = r"[#*$%&|<>]"
 # A full stop, question or exclamation mark that ends a word, perhaps inside quotes or brackets.
@@ -165,4 +165,4 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def _with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add a struct's fields as columns. A generator keeps later filters from evaluating the struct anew."""
     names = docs.select(fields).schema[0].dataType.names
-    return docs.select(*map(column, docs.drop(*names).columns), F.inline(F.array(fields)))
+    return docs.drop(*names).select("*", F.inline(F.array(fields)))

@@ -61,7 +61,8 @@ def assign_shards(docs: DataFrame, table: ShardTable, key: str = "doc_id") -> Da
 def write_shards(docs: DataFrame, table: ShardTable, folder: str, key: str = "doc_id") -> DataFrame:
     """Write the rows of :func:`assign_shards` to ``shard=N`` in a new folder, and return them as stored.
 
-    A large shard is written by several tasks. A table without rows leaves a folder without shards.
+    A large shard is written by several tasks. A table without rows leaves a folder without shards. Parquet
+    cannot hold two columns of one name, so Spark refuses such a table before it writes a row.
     """
     placed = assign_shards(docs, table, key)
     with tuned(docs.sparkSession):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.llm import bpe
-from bidweave.llm.documents import column, whole_text, word_count
+from bidweave.llm.documents import whole_text, word_count
 from bidweave.sources.files import Files
 from bidweave.sources.literals import no_rows
 
@@ -26,16 +26,15 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, bpe.Vocabulary | None
 
     A null or empty text has 0 tokens. Every row is counted, and keeps its columns but those of these names.
     """
+    docs = docs.drop("n_tokens", "tokenizer")
 
     def counted(vocabulary: bpe.Vocabulary | None) -> DataFrame:
         if vocabulary is None:
             return docs.withColumn("n_tokens", word_count(whole_text())).drop("text")
-        others = F.struct(*map(column, docs.drop("text", "n_tokens").columns))
-        encoded = bpe.encode(docs.select(others.alias("others"), "text"), vocabulary)
-        return encoded.select("others.*", F.size("ids").cast("bigint").alias("n_tokens"))
+        return bpe.count(docs, vocabulary)
 
     versions = (counted(vocabulary).withColumn("tokenizer", F.lit(name)) for name, vocabulary in tokenizers.items())
-    return reduce(DataFrame.unionByName, versions)
+    return reduce(DataFrame.union, versions)
 
 
 class TokenTotals:
