@@ -6,6 +6,7 @@ corpus behind the totals has become.
 
 import hashlib
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from functools import reduce
 
@@ -19,6 +20,8 @@ from bidweave.sources.literals import no_rows
 
 GROUP = ("source", "lang", "tokenizer")
 TOTALS_SCHEMA = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint"
+# Commits are numbered from 0 without gaps, with this many digits.
+DIGITS = 12
 
 
 def count_tokens(docs: DataFrame, tokenizers: Mapping[str, bpe.Vocabulary | None]) -> DataFrame:
@@ -38,10 +41,13 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, bpe.Vocabulary | None
 
 
 class TokenTotals:
-    """The totals stored under ``root``, for one writer at a time.
+    """The totals stored under ``root``.
 
-    Each commit writes the new totals to a folder of their own and then a note that names the batch and that
-    folder. The note appears whole or not at all, so a batch counts once however often it is tried.
+    Each commit writes the new totals to a folder of their own and then the next numbered note, which names the batch
+    and that folder. The note appears whole or not at all, so a batch counts once however often it is tried.
+
+    A writer that another has overtaken gets an ``OSError`` and can try again. Writers that finish in the same instant
+    need a file system that never renames over an existing file, such as HDFS.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,11 +56,7 @@ class TokenTotals:
 
     def read(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` of each group as of the last commit. A group at zero has no row."""
-        commits = self._files.glob("commits/*.json")
-        if not commits:
-            return no_rows(self._spark, TOTALS_SCHEMA)
-        folder = self._files.read_note(commits[-1])["totals"]
-        return self._spark.read.schema(TOTALS_SCHEMA).parquet(f"{self._files.root}/{folder}")
+        return self._totals_after(self._count_commits())
 
     def commit(
         self,
@@ -71,22 +73,42 @@ class TokenTotals:
         Null is a source, language or version like any other, and a null count is 0. Each row counts, repeated
         ones too. An empty batch changes nothing but is remembered. Other columns are ignored.
         """
-        name = hashlib.sha256(batch_id.encode()).hexdigest()
-        commits = self._files.glob("commits/*.json")
-        if any(commit.endswith(f"-{name}.json") for commit in commits):
+        commits = self._count_commits()
+        if commits:
+            # A batch gets its receipt before the next one is tried, so no stop can leave an earlier batch without.
+            self._files.mark_complete(_receipt(self._files.read_note(_note(commits - 1))["batch"]))
+        if self._files.exists(_receipt(batch_id)):
             return False
 
         tokens = F.zeroifnull("n_tokens")
         changes = [(inserted, 1, tokens), (deleted, -1, -tokens), (revised, 0, tokens - F.zeroifnull("old_n_tokens"))]
         deltas = (_signed(rows, docs, change) for rows, docs, change in changes if rows is not None)
-        totals = reduce(DataFrame.union, deltas, self.read()).groupBy(*GROUP)
+        totals = reduce(DataFrame.union, deltas, self._totals_after(commits)).groupBy(*GROUP)
         totals = totals.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
 
         folder = f"totals/{uuid.uuid4().hex}"
         totals.where((F.col("n_docs") != 0) | (F.col("n_tokens") != 0)).write.parquet(f"{self._files.root}/{folder}")
-        self._files.write_note(f"commits/{len(commits):012d}-{name}.json", {"batch": batch_id, "totals": folder})
+        self._files.write_note(_note(commits), {"batch": batch_id, "totals": folder})
         return True
 
+    def _count_commits(self) -> int:
+        """By bisection, since listing the notes would take longer with every batch."""
+        return bisect_left(range(10**DIGITS), True, key=lambda number: not self._files.exists(_note(number)))
+
+    def _totals_after(self, commits: int) -> DataFrame:
+        if not commits:
+            return no_rows(self._spark, TOTALS_SCHEMA)
+        folder = self._files.read_note(_note(commits - 1))["totals"]
+        return self._spark.read.schema(TOTALS_SCHEMA).parquet(f"{self._files.root}/{folder}")
+
+
+def _note(number: int) -> str:
+    return f"commits/{number:0{DIGITS}d}.json"
+
+
+def _receipt(batch_id: str) -> str:
+    return f"batches/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+
 
 def _signed(rows: DataFrame, docs: int, tokens: Column) -> DataFrame:
     return rows.select(*(F.col(name).cast("string") for name in GROUP), F.lit(docs), tokens.cast("bigint"))

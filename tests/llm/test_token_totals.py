@@ -1,5 +1,6 @@
 """Counting tokens, and keeping their totals through changes and stops."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidweave.llm.bpe import Vocabulary
@@ -53,3 +54,20 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path):
     tries = [TokenTotals(spark, str(tmp_path)).commit(name, inserted=batch) for name in ("load", "load", "empty")]
     assert tries == [True, False, False]
     assert bag(totals.read()) == bag([("a", "en", "v1", 1, 10)])
+
+
+def test_a_writer_that_is_overtaken_fails_and_loses_nothing_by_trying_again(spark, tmp_path, monkeypatch):
+    slow, fast = (TokenTotals(spark, str(tmp_path)) for _ in range(2))
+    batch = counts(spark, ("a", "en", "v1", 10))
+
+    def overtaken(files, *note):
+        monkeypatch.undo()
+        assert fast.commit("fast", inserted=counts(spark, ("a", "en", "v1", 5)))
+        files.write_note(*note)
+
+    monkeypatch.setattr(Files, "write_note", overtaken)
+    with pytest.raises(OSError):
+        slow.commit("slow", inserted=batch)
+    assert bag(slow.read()) == bag([("a", "en", "v1", 1, 5)])
+    assert slow.commit("slow", inserted=batch) and not slow.commit("fast", inserted=batch)
+    assert bag(fast.read()) == bag([("a", "en", "v1", 2, 15)])
