@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
 from bidweave.llm.bigrams import Bigrams, deal_bigrams, pack
-from bidweave.llm.chunks import Batches, groups_of, lists, run_starts, scramble, text_chunks
+from bidweave.llm.chunks import Batches, lists, run_starts, scramble, text_chunks
 from bidweave.llm.documents import identified, valid_text
+from bidweave.llm.grid import COLUMN, OWN, QUESTION, ROW, by_role, per_group, with_bands, with_excerpts, with_totals
 from bidweave.llm.restaurants import Band, Cell, Predictor, Seating, Sweep, add_totals
 from bidweave.llm.seating import PitmanYor
 from bidweave.session import tuned
@@ -33,8 +34,6 @@ BANDS = "band bigint, packed array<binary>, totals array<bigint>, evidence array
 SUM_COLUMNS = ("doc_id", "n_tokens", "n_known", "unigram_score", "score")
 SUMS = ", ".join(f"{name} bigint" for name in SUM_COLUMNS)
 ANSWERS = ", ".join(["bucket bigint", *(f"{name} array<bigint>" for name in SUM_COLUMNS)])
-# What a row is to the cell or band that it is sent to. Rows arrive in this order.
-OWN, ROW, COLUMN, QUESTION = range(4)
 
 BATCH_BYTES = 8 << 20
 # One text in this many is looked at to find the cells of very common bigrams, and at most this many are split.
@@ -61,6 +60,8 @@ class Settings:
     # The text behind one cell.
     cell_bytes: int = 20 << 20
     min_bands: int = 3
+    # A band of up to this many words goes whole to each of its cells. Of a larger one, a cell gets what it asks for.
+    whole_band_words: int = 2_000_000
     # All documents are scored, in this many turns that each need only their share of the space for shuffles.
     waves: int = 3
     seed: int = 0
@@ -69,6 +70,10 @@ class Settings:
         if self.burn_in < 0 or min(self.samples, self.min_bands, self.waves) < 1:
             raise ValueError(f"impossible settings in {self}")
 
+    def sends_whole(self, n_words: int, n_bands: int) -> bool:
+        """Whether the bands of a vocabulary are small enough to be copied. No result depends on this."""
+        return n_words <= n_bands * self.whole_band_words
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -109,10 +114,18 @@ class LanguageModel:
         split = sighted.groupBy("cell").agg(parts).where(F.col("parts") > 1)
         return dict(split.orderBy(F.desc("parts")).limit(MAX_SPLIT_CELLS).collect())
 
+    def _model_for(self, texts: DataFrame) -> DataFrame:
+        """The cells, each with as much of its two bands as it needs to score these texts."""
+        if self.settings.sends_whole(self.sweeps[0].n_words, self.n_bands):
+            return with_bands(self.cells, self.bands, self.n_bands)
+        counts = _dealt_counts(texts, self.n_bands)
+        asking = per_group(counts, "cell", self.n_bands**2, _list_words, "cell bigint, packed array<binary>")
+        return with_excerpts(self.cells, self.bands, self.n_bands, asking)
+
     def _sums(self, texts: DataFrame, splits: dict[int, int]) -> DataFrame:
         """The sums per document. Each part of a cell gets some of its questions and all of its model."""
         questions = texts.mapInArrow(partial(_deal, self.n_bands), QUESTIONS)
-        model, n_cells = _with_bands(self.cells, self.bands, self.n_bands), self.n_bands**2
+        model, n_cells = self._model_for(texts), self.n_bands**2
         rows = questions.withColumn("role", F.lit(QUESTION)).unionByName(model, allowMissingColumns=True)
 
         split = literal_rows(texts.sparkSession, list(splits.items()), "cell bigint, parts bigint")
@@ -122,8 +135,8 @@ class LanguageModel:
         rows = rows.withColumn("group", F.col("cell") + F.col("part").cast("bigint") * n_cells)
 
         tasks = n_cells + sum(splits.values())
-        answers = _per_group(rows, "group", tasks, partial(_answer, self.sweeps, n_cells), ANSWERS)
-        return _per_group(answers.withColumn("role", F.lit(OWN)), "bucket", n_cells, _add_answers, SUMS)
+        answers = per_group(rows, "group", tasks, partial(_answer, self.sweeps, n_cells), ANSWERS)
+        return per_group(answers.withColumn("role", F.lit(OWN)), "bucket", n_cells, _add_answers, SUMS)
 
 
 def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -137,20 +150,21 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     n_bands = max(settings.min_bands, math.ceil(math.sqrt(text_bytes / settings.cell_bytes)))
     store_cells, store_bands = loop_table(spark, "cells"), loop_table(spark, "bands")
 
-    rows = texts.mapInArrow(partial(_deal, n_bands), COUNTS).withColumn("role", F.lit(OWN))
+    rows = _dealt_counts(texts, n_bands)
     bands, sweeps, level = literal_rows(spark, [], BANDS), [], settings.context_level
     for number in range(1 + settings.burn_in + settings.samples):
         step = _Step(settings, number, sweeps[-1] if sweeps else None)
         with tuned(spark, TUNING):
-            cells = store_cells(_per_group(rows, "cell", n_bands**2, step.reseat if number else step.seat, CELLS))
-            totals = _with_totals(bands, cells, n_bands)
-            bands = store_bands(_per_group(totals, "band", 2 * n_bands, step.seat_parent, BANDS))
+            cells = store_cells(per_group(rows, "cell", n_bands**2, step.reseat if number else step.seat, CELLS))
+            totals = with_totals(bands, cells, n_bands)
+            bands = store_bands(per_group(totals, "band", 2 * n_bands, step.seat_parent, BANDS))
         summaries = bands.select("band", "totals", "evidence").collect()
         if number:
             level = level.draw_strength([row.evidence for row in sorted(summaries)], random)
         sums = sum((np.array(row.totals) for row in summaries), np.zeros(4, np.int64))
         sweeps.append(Sweep(level, settings.parent_level, *sums.tolist()))
-        rows = _with_bands(cells, bands, n_bands)
+        is_whole = settings.sends_whole(sweeps[-1].n_words, n_bands)
+        rows = with_bands(cells, bands, n_bands) if is_whole else with_excerpts(cells, bands, n_bands, asking=cells)
     return LanguageModel(cells, bands, n_bands, sweeps[-settings.samples :], settings)
 
 
@@ -164,19 +178,19 @@ class _Step:
 
     def seat(self, cell: int, batches: Batches) -> Batches:
         """Add up a cell's counts as they arrive."""
-        bigrams = reduce(lambda known, batch: known.plus(*_bigrams_in(batch)), batches, Bigrams.empty())
+        bigrams = _added_up(batches)
         yield self._seated(cell, Cell.of(bigrams), self.settings.context_level.first_tables(bigrams.counts))
 
     def reseat(self, cell: int, batches: Batches) -> Batches:
         """Draw a cell's tables anew."""
-        received = dict(_by_role(batches))
+        received = dict(by_role(batches))
         if OWN in received:
             own, row, column = _cell_and_bands(received)
             yield self._seated(cell, own, own.draw_tables(row, column, self.last, self._random(0, cell)))
 
     def seat_parent(self, band: int, batches: Batches) -> Batches:
         """Add up the cells' tables for each word of a band, and draw the parent's tables for these customers."""
-        received, level = (packed for _, packed in _by_role(batches)), self.settings.parent_level
+        received, level = (packed for _, packed in by_role(batches)), self.settings.parent_level
         if self.last:
             own = Band(next(received))
             words, (counts, tables, customers) = add_totals(own.words, received)
@@ -208,40 +222,6 @@ class _Step:
         return np.random.default_rng([self.settings.seed, self.number, level, place])
 
 
-def _per_group(rows: DataFrame, key: str, tasks: int, run: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
-    """Stream each group's rows through ``run`` in the order of their ``role``, so that no group is held whole."""
-
-    def run_all(batches: Batches) -> Batches:
-        for value, group in groups_of(batches, key):
-            # Workers are reused, and Arrow would go on holding the memory that earlier tasks needed for texts.
-            pa.default_memory_pool().release_unused()
-            yield from run(value, group)
-
-    return rows.repartition(tasks, key).sortWithinPartitions(key, "role").mapInArrow(run_all, schema)
-
-
-def _with_bands(cells: DataFrame, bands: DataFrame, n_bands: int) -> DataFrame:
-    """The cells, and each band addressed to the cells of its row and of its column."""
-    own, other = F.col("band"), F.col("other")
-    crossed = bands.select("band", "packed", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("other"))
-    places = F.stack(F.lit(2), own * n_bands + other, F.lit(ROW), other * n_bands + own, F.lit(COLUMN))
-    return cells.select("cell", F.lit(OWN).alias("role"), "packed").union(crossed.select(places, "packed"))
-
-
-def _with_totals(bands: DataFrame, cells: DataFrame, n_bands: int) -> DataFrame:
-    """The bands, and each cell's contexts and words with their totals, addressed to the band that they are in."""
-    contexts, words = (F.slice("packed", place, 1) for place in (1, 2))
-    to_row = F.floor(F.col("cell") / n_bands), F.lit(ROW), F.concat(contexts, "per_context")
-    to_column = F.col("cell") % n_bands, F.lit(COLUMN), F.concat(words, "per_word")
-    totals = cells.select(F.stack(F.lit(2), *to_row, *to_column))
-    return bands.select("band", F.lit(OWN).alias("role"), "packed").union(totals)
-
-
-def _by_role(batches: Batches) -> Iterator[tuple[int, list[bytes]]]:
-    for batch in batches:
-        yield from zip(batch["role"].to_pylist(), batch["packed"].to_pylist())
-
-
 def _cell_and_bands(received: dict[int, list[bytes]], samples: int = 0) -> tuple[Cell, Band, Band]:
     """What was not received is empty."""
     own, row, column = (received.get(role, [b""] * (4 + 3 * samples)) for role in (OWN, ROW, COLUMN))
@@ -252,6 +232,20 @@ def _bigrams_in(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [batch[name].flatten().to_numpy() for name in ("contexts", "words", "counts")]
 
 
+def _added_up(batches: Batches) -> Bigrams:
+    return reduce(lambda known, batch: known.plus(*_bigrams_in(batch)), batches, Bigrams.empty())
+
+
+def _list_words(cell: int, batches: Batches) -> Batches:
+    """The different contexts and words among a cell's bigrams."""
+    packed = [pack(values, ascending=True) for values in _added_up(batches)[:2]]
+    yield pa.record_batch({"cell": [cell], "packed": [packed]})
+
+
+def _dealt_counts(texts: DataFrame, n_bands: int) -> DataFrame:
+    return texts.select("text").mapInArrow(partial(_deal, n_bands), COUNTS).withColumn("role", F.lit(OWN))
+
+
 def _deal(n_bands: int, batches: Batches) -> Batches:
     for chunk in text_chunks(batches, 2 * BATCH_BYTES):
         yield deal_bigrams(chunk, n_bands)
@@ -261,7 +255,7 @@ def _answer(sweeps: Sequence[Sweep], n_buckets: int, _: int, batches: Batches) -
     """Sum a cell's tokens per document, and list these sums in one row per bucket of documents."""
     received, predictor = {}, None
     for batch in batches:
-        received.update(_by_role([batch]))
+        received.update(by_role([batch]))
         if QUESTION not in received:
             continue
         predictor = predictor or Predictor(*_cell_and_bands(received, len(sweeps)), sweeps)

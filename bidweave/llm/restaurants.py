@@ -71,6 +71,16 @@ class Band:
         """The band with so many of its samples, and then this one."""
         return Band([*self.packed[: 2 + 3 * earlier], *map(pack, seating)])
 
+    def excerpt(self, words: np.ndarray) -> "Band":
+        """The band with only those of some ascending words that it has."""
+        places = find(self._arrays[0], words)
+        known, *others = (values[places[places >= 0]] for values in self._arrays)
+        return Band([pack(known, ascending=True), *map(pack, others)])
+
+    @cached_property
+    def _arrays(self) -> list[np.ndarray]:
+        return list(map(unpack, self.packed))
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -141,7 +151,8 @@ class Predictor:
         self._word_counts = np.append(column.counts, 0)
         self._smoothed_tokens = sweeps[0].n_tokens + UNIGRAM_SMOOTHING * (sweeps[0].n_words + 1)
 
-        all_customers = row.counts[np.searchsorted(row.words, cell.bigrams.contexts)][cell.bigrams.places()[0]]
+        # A context that an excerpt of the row leaves out is never asked about, so any count will do for it.
+        all_customers = np.append(row.counts, 1)[find(row.words, cell.bigrams.contexts)][cell.bigrams.places()[0]]
         self._own_shares = np.zeros(len(all_customers) + 1)
         self._backoffs, self._parents = [], []
         for sample, sweep in enumerate(sweeps):

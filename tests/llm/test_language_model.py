@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from bidweave.llm import language_model, queries
+from bidweave.llm import grid, language_model, queries
 from bidweave.llm.bigrams import END
 from bidweave.llm.language_model import Settings, train_language_model
 from bidweave.llm.restaurants import Band, Cell
@@ -125,6 +125,24 @@ def test_splitting_the_cell_of_a_very_common_bigram_changes_no_score(spark, monk
     assert bag(train_language_model(docs.repartition(2), replace(settings, waves=1)).score(docs)) == split
 
 
+def test_excerpts_of_large_bands_and_fewer_tasks_change_no_score(spark, model, monkeypatch):
+    docs = documents(spark, enumerate(["the cat sat", "the unseen dog", None, prose(0)]))
+    expected = bag(model.score(docs))
+
+    monkeypatch.setattr(grid, "MAX_TASKS", 2)
+    monkeypatch.delattr(language_model, "with_bands")
+    sparing = train_language_model(documents(spark, enumerate(TEXTS)), replace(SMALL, whole_band_words=0))
+    assert bag(sparing.score(docs)) == expected
+
+
+def test_an_excerpt_holds_just_the_words_of_its_cell(model):
+    rows = grid.with_excerpts(model.cells, model.bands, model.n_bands, asking=model.cells).collect()
+    cells = {row.cell: Cell(row.packed).bigrams for row in rows if row.role == grid.OWN}
+    for role, side in ((grid.ROW, "contexts"), (grid.COLUMN, "words")):
+        sent = {row.cell: Band(row.packed).words.tolist() for row in rows if row.role == role}
+        assert sent == {cell: getattr(bigrams, side).tolist() for cell, bigrams in cells.items()}
+
+
 def test_the_query_has_exact_unigram_scores_and_beats_them_on_held_out_texts(spark, sample_tables):
     tokens = {doc_id: [*words_of(text), None] for doc_id, text in stored_texts(sample_tables / "sf0.01").items()}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 5 == 1}
