@@ -5,7 +5,8 @@ So m(m - 1)/2 tables cost the hashing of m half keys: 276 tables of 8 minhashes
 
 Candidates are never listed as pairs. Each bucket names a *pivot*, and all buckets of a pivot form one
 *neighbourhood*. Tasks compare the full sets of a neighbourhood in tiles of bounded size and report only
-enough links to span it.
+enough links to span it. Texts that only share a template can fill a huge neighbourhood without being linked,
+and would need a square number of tiles. These are first regrouped by their rarest shingles, which loses no link.
 """
 
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     different = signed.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "halves")
     different = materialize(different.agg(F.min("doc_id").alias("doc_id")), "different-sets")
     search = _Search(similarity, block_load, signed.count())
-    members = search.neighbourhoods(different)
+    members = search.neighbourhoods(search.table_entries(different))
     sets = search.full_sets(docs, different.join(members, "doc_id", "left_semi"))
 
     components = connected_components(search.links(members, sets))
@@ -86,18 +87,20 @@ class _Search:
         """A join that spreads hot keys. No key here has more rows than there are documents."""
         return lookup_join(rows, table, [key], how, rows_per_task, max_rows=self.n_docs)
 
-    def neighbourhoods(self, different: DataFrame) -> DataFrame:
-        """The members of each ``pivot``'s neighbourhood, beside its ``load`` and the size of its ``smallest`` set.
-
-        Any two documents that share a table key are in a common neighbourhood.
-        """
+    def table_entries(self, different: DataFrame) -> DataFrame:
+        """Each document in the ``bucket`` of each table key that it may share, beside how much ``company`` it has."""
         # A half key that only one document has cannot be part of a shared table key.
         halves = different.select("doc_id", "n_shingles", F.explode("halves").alias("half"))
         shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1), "shared-halves")
         held = self.join(halves, shared, "half").groupBy("doc_id", "n_shingles")
         held = held.agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("company"))
-        entries = materialize(held, "held-halves").withColumn("bucket", F.explode(_table_keys("halves"))).drop("halves")
+        return materialize(held, "held-halves").withColumn("bucket", F.explode(_table_keys("halves"))).drop("halves")
 
+    def neighbourhoods(self, entries: DataFrame) -> DataFrame:
+        """The members of each ``pivot``'s neighbourhood, beside its ``load`` and the size of its ``smallest`` set.
+
+        Any two documents that share a bucket are in a common neighbourhood.
+        """
         # The member with the most company is the most typical one, so a group's buckets agree on their pivot.
         rank = F.struct((-F.col("company")).alias("order"), "doc_id")
         buckets = entries.groupBy("bucket").agg(F.min(rank).alias("pivot"), F.count("*").alias("members"))
@@ -121,28 +124,56 @@ class _Search:
         sets = texts.mapInArrow(partial(_shingle, self.similarity), "doc_id bigint, shingles array<bigint>")
         return materialize(sets, "shingle-sets")
 
-    def links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def links(self, members: DataFrame, sets: DataFrame, regroup: bool = True) -> DataFrame:
         """Pairs of ids that connect the same documents as all links within the neighbourhoods do."""
         is_crowded = F.col("load") > self.block_load
         crowd = self._compare_with_pivot(self._hopeful(members.where(is_crowded), sets), sets)
-        whole = members.where(~is_crowded).select("pivot", "doc_id", F.lit(0).alias("low"), F.lit(0).alias("high"))
+        links = crowd.where("linked").select("doc_id", "pivot")
 
+        mixed = crowd.where(~F.col("linked")).groupBy("pivot").agg(F.sum(_load()).alias("load")).where(is_crowded)
+        if regroup and not mixed.isEmpty():
+            mixed = materialize(mixed, "mixed-neighbourhoods")
+            entries = self._rare_entries(self.join(crowd, mixed, "pivot", "left_semi"), sets)
+            links = links.union(self.links(self.neighbourhoods(entries), sets, regroup=False))
+            crowd = materialize(self.join(crowd, mixed, "pivot", "left_anti"), "uniform-neighbourhoods")
+
+        whole = members.where(~is_crowded).select("pivot", "doc_id", F.lit(0).alias("low"), F.lit(0).alias("high"))
         tile = ["pivot", "low", "high"]
         tiles = whole.union(self._tiles(crowd)).join(sets, "doc_id").repartition(*tile).groupBy(*tile)
         tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("doc_id", "shingles"))).alias("members"))
         spanning = tiles.select("members").mapInArrow(partial(_span, self.similarity), "a bigint, b bigint")
-        return spanning.union(crowd.where("linked").select("doc_id", "pivot"))
+        return spanning.union(links)
 
     def _hopeful(self, crowd: DataFrame, sets: DataFrame) -> DataFrame:
         """Drop members with too many shingles that no other member has, such as pages that only share a footer."""
         shingles = sets.join(crowd, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
         holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         private = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("private"))
-        shareable = F.col("n_shingles") - F.zeroifnull("private")
-        at_best = self._is_link(shareable, F.col("n_shingles"), F.greatest("smallest", shareable))
+        at_best = self._may_link(F.col("n_shingles") - F.zeroifnull("private"), F.col("smallest"))
         hopeful = crowd.join(private, "doc_id", "left").where(at_best)
         return materialize(hopeful.select("pivot", "doc_id", "n_shingles"), "hopeful-members")
 
+    def _rare_entries(self, crowd: DataFrame, sets: DataFrame) -> DataFrame:
+        """As :meth:`table_entries`, with a bucket for each shingle that can be the rarest one shared by a linked pair.
+
+        Such a pair shares at most that shingle and those that are commoner, so a template's shingles come too late
+        (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+        """
+        shingles = sets.join(crowd, "doc_id", "left_semi").select(
+            "doc_id", F.size("shingles").cast("bigint").alias("n_shingles"), F.explode("shingles").alias("bucket")
+        )
+        shared = materialize(shingles.groupBy("bucket").count().where(F.col("count") > 1), "shared-shingles")
+        commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
+        ranked = self.join(shingles, shared, "bucket").groupBy("doc_id", "n_shingles")
+        ranked = ranked.agg(commonest_first.alias("ranked"), (F.sum("count") / F.col("n_shingles")).alias("company"))
+
+        shareable = F.col("commoner").cast("bigint") + 1
+        entries = ranked.select("doc_id", "n_shingles", "company", F.posexplode("ranked").alias("commoner", "bucket"))
+        entries = materialize(entries.where(self._may_link(shareable, F.lit(0))), "rare-shingles")
+        smallest = materialize(entries.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), "smallest-sets")
+        hopeful = self.join(entries, smallest, "bucket").where(self._may_link(shareable, F.col("smallest")))
+        return materialize(hopeful.drop("commoner", "smallest"), "rare-entries")
+
     def _compare_with_pivot(self, crowd: DataFrame, sets: DataFrame) -> DataFrame:
         """Add whether each member is ``linked`` to its pivot, which settles a group of close copies in linear time."""
         pivots = sets.toDF("pivot", "pivot_shingles").join(crowd.select("pivot").distinct(), "pivot")
@@ -171,6 +202,10 @@ class _Search:
         )
         return placed.select("pivot", "doc_id", F.least("own", "other"), F.greatest("own", "other"))
 
+    def _may_link(self, shareable: Column, smallest: Column) -> Column:
+        """Whether a set that can share so many shingles may be linked to one of the ``smallest`` size or more."""
+        return self._is_link(shareable, F.col("n_shingles"), F.greatest(smallest, shareable))
+
     def _is_link(self, common: Column, size: Column, other_size: Column) -> Column:
         return (100 + self.similarity.min_percent) * common >= self.similarity.min_percent * (size + other_size)
 

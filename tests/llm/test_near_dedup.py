@@ -64,9 +64,25 @@ def test_crowded_neighbourhoods_and_chains_lose_no_link(spark):
     assert bag(result) == bag(by_all_pairs(texts, TRIPLES))
 
 
-def test_a_large_group_of_close_copies_needs_no_tile(spark, monkeypatch):
-    tiles, deal = [], near_dedup._Search._tiles
-    monkeypatch.setattr(near_dedup._Search, "_tiles", lambda *args: tiles.append(deal(*args)) or tiles[0])
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """The rows that are dealt into the tiles of crowded neighbourhoods, one table for each time that is done."""
+    dealt, deal = [], near_dedup._Search._tiles
+    monkeypatch.setattr(near_dedup._Search, "_tiles", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    return dealt
+
+
+def test_families_that_only_share_a_template_are_not_compared_with_each_other(spark, tiles):
+    template = numbered(0, 150)
+    texts = [f"{template} {prose(number, 40)} {ending}" for number in range(200) for ending in ("print", "mobile")]
+    texts += [f"{template} {prose(family, 40)} visitor{number}" for family in (500, 501) for number in range(100)]
+    texts = dict(enumerate(texts))
+    result = near_duplicates(documents(spark, texts.items()), TRIPLES, block_load=6000)
+    assert bag(result) == bag(by_all_pairs(texts, TRIPLES)) and len(bag(result, "component_id")) == 202
+    assert [dealt.count() for dealt in tiles] == [0, 0]
+
+
+def test_a_large_group_of_close_copies_needs_no_tile(spark, tiles):
     copies = documents(spark, [(number, f"{numbered(0, 100)} visitor{number}") for number in range(3000)])
     assert bag(near_duplicates(copies, block_load=50_000), "component_id") == {(0,): 3000}
     assert tiles[0].isEmpty()
