@@ -10,13 +10,16 @@ from bidweave.commands import effects, logs, streams
 from bidweave.plans.match import ShortLinesError
 from bidweave.queries.catalog import named_queries
 from bidweave.session import build_session
+from bidweave.sources.workspace import scratch_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command, remove its working tables, and return its exit status."""
     args = _parser().parse_args(arguments)
     try:
-        args.run(build_session(f"bidweave {args.command}"), args)
+        spark = build_session(f"bidweave {args.command}")
+        with scratch_tables(spark):
+            args.run(spark, args)
     except (ValueError, ShortLinesError) as refusal:
         print(f"bidweave {args.command}: {refusal}", file=sys.stderr)
         return 1

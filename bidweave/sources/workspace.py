@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidweave.session import tuned
 
+# The folders of the working tables that this thread has made in its innermost scratch block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unnamed."""
@@ -29,7 +34,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table, which cuts lineage and outlives any executor."""
-    return _store(rows, new_folder(rows.sparkSession, purpose))
+    return _store(rows, _table_folder(rows.sparkSession, purpose))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and remove the working tables that it made on the way."""
+    folder = _table_folder(spark, purpose)
+    with scratch_tables(spark):
+        return _store(compute(), folder)
 
 
 def loop_table(spark: SparkSession, purpose: str) -> Callable[[DataFrame], DataFrame]:
@@ -37,10 +49,33 @@ def loop_table(spark: SparkSession, purpose: str) -> Callable[[DataFrame], DataF
 
     Two folders take turns, so a result stays readable only until the next but one is stored.
     """
-    folders = cycle([new_folder(spark, purpose), new_folder(spark, purpose)])
+    folders = cycle([_table_folder(spark, purpose), _table_folder(spark, purpose)])
     return lambda rows: _store(rows, next(folders))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that this thread stores within a block once that ends, whether it fails or not.
+
+    Earlier tables stay, and so does all that was written to a :func:`new_folder`.
+    """
+    made = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _table_folder(spark: SparkSession, purpose: str) -> str:
+    folder = new_folder(spark, purpose)
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     with tuned(rows.sparkSession):
         rows.write.mode("overwrite").parquet(folder)

@@ -6,10 +6,22 @@ import pytest
 
 from bidweave.execution import cached, concurrently
 from bidweave.session import TUNING, tuned
-from bidweave.sources.workspace import materialize, shared_folder
+from bidweave.sources.files import Files
+from bidweave.sources.workspace import (
+    loop_table,
+    materialize,
+    materialize_alone,
+    new_folder,
+    scratch_tables,
+    shared_folder,
+)
 from tests.comparing import values
 
 
+def is_stored(table) -> bool:
+    return Files(table.sparkSession, table.inputFiles()[0]).exists()
+
+
 def test_tuning_yields_to_the_caller_and_is_taken_back(spark):
     session = spark.newSession()
     own, *others = TUNING
@@ -27,6 +39,27 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark):
+    earlier, steps = materialize(spark.range(3), "earlier"), []
+
+    def compute():
+        steps.append(materialize(earlier.selectExpr("id + 1 AS id"), "step"))
+        steps.append(loop_table(spark, "loop")(steps[-1].selectExpr("id * 2 AS id")))
+        steps.append(materialize_alone(spark, lambda: steps[-1], "nested"))
+        return steps[-1]
+
+    assert values(materialize_alone(spark, compute, "result"), "id") == [2, 4, 6]
+    assert is_stored(earlier) and not any(map(is_stored, steps))
+
+
+def test_a_failed_block_leaves_its_output_but_no_working_table(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables(spark):
+        output, working = new_folder(spark, "output"), materialize(spark.range(2), "working")
+        working.write.parquet(output)
+        raise ZeroDivisionError
+    assert values(spark.read.parquet(output), "id") == [0, 1] and not is_stored(working)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
