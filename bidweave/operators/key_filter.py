@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from bidweave.operators.skew import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup_join
 from bidweave.sources.files import Files
-from bidweave.sources.literals import literal_rows
 
 # At most 3.2 stored bytes per key, and about one absent key in 120 passes.
 KEYS_PER_WORD = 5
@@ -73,8 +72,7 @@ def thin_by_key(
     At most ``max_bytes`` are broadcast: the hashes of the ``wanted_count`` rows if they fit, or else a
     :class:`KeyFilter`. If that is too large as well, the rows are left to the exact join that follows.
     """
-    wanted = wanted.select(key)
-    wanted = wanted.union(literal_rows(rows.sparkSession, [(None,)], wanted.schema.toNullable().toDDL()))
+    wanted = wanted.select(key).union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(None)))
     if wanted_count * ROW_OVERHEAD_BYTES <= max_bytes:
         hashes = wanted.select(F.xxhash64(key).alias("_hash"))
         return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.functions.salt import salt
-from bidweave.sources.literals import literal_rows
+from bidweave.sources.literals import inline_rows, literal_rows
 
 # The rows that one key may bring to, or produce in, a single task.
 ROWS_PER_TASK = 100_000
@@ -151,7 +151,7 @@ def join_in_parts(
 def _in_parts(left: DataFrame, right: DataFrame, on: Sequence[str], cuts: list[Cut]) -> tuple[DataFrame, DataFrame]:
     """Put each row into one part of its own side, and copy it to every part of the other side."""
     schema = f"{left.select(*on).schema.toDDL()}, _left_parts int, _right_parts int"
-    parts = F.broadcast(literal_rows(left.sparkSession, [(*key, *counts) for key, *counts in cuts], schema))
+    parts = F.broadcast(inline_rows(left.sparkSession, [(*key, *counts) for key, *counts in cuts], schema))
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         cut = _join(rows, parts, on, "left").fillna(1, PART_COUNTS)

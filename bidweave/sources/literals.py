@@ -1,10 +1,13 @@
 """Small DataFrames that are part of the plan, so that the optimizer knows their size."""
 
+import json
+from base64 import b64encode
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -15,6 +18,18 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], struct.names), struct)
 
 
+def inline_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """As :func:`literal_rows`, from SQL functions alone. Values are texts, numbers, dates, bytes or lists of them."""
+
+    def as_text(value: object) -> str:
+        return b64encode(value).decode() if isinstance(value, bytes | bytearray) else str(value)
+
+    struct = StructType.fromDDL(schema)
+    listed = F.lit(json.dumps([dict(zip(struct.names, row)) for row in rows], default=as_text))
+    parsed = F.from_json(listed, ArrayType(struct), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame."""
     return spark.createDataFrame([], schema).limit(0)

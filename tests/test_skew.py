@@ -1,5 +1,6 @@
 """Heavy keys are spread over tasks, and no result changes for it."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.range_join import range_join
 from bidweave.operators.skew import broadcast_or_salt, cut_heavy_keys, lookup_join, mark_heavy_groups
 from bidweave.sources.literals import literal_rows
+from bidweave.sources.workspace import materialize
 from tests.comparing import bag, largest_share, plan_of, values
 
 
@@ -68,6 +70,14 @@ def test_even_identical_rows_are_spread(spark, as_with_large_tables):
     assert largest_share(lookup_join(copies, keyed(spark, a=1), ["key"], rows_per_task=50)) < 0.4
 
 
+@pytest.mark.parametrize("key", ['"\\\x00\U0001f600', "", b"\x00\xff", -(2**63), ["a", ""], date(2024, 2, 29)], ids=repr)
+def test_heavy_keys_of_every_type_are_spread(spark, as_with_large_tables, key):
+    copies = spark.range(0, 1600, numPartitions=4).select(F.lit(key).alias("key"), "id")
+    rows = materialize(copies, "copies")
+    joined = lookup_join(rows, rows.where("id = 0").select("key"), ["key"], rows_per_task=50)
+    assert joined.count() == 1600 and largest_share(joined) < 0.4
+
+
 def test_only_the_heavy_side_of_a_heavy_key_is_cut(spark):
     cuts = cut_heavy_keys(keyed(spark, a=1000, b=40, c=3), keyed(spark, b=40, c=3, d=1000), ["key"], rows_per_task=100)
     assert sorted(cuts) == [(("a",), 10, 1), (("b",), 4, 4), (("d",), 1, 10)]
