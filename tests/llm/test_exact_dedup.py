@@ -58,6 +58,13 @@ def test_a_few_copies_go_without_a_shuffle_of_the_other_texts(spark):
     assert "hashpartitioning" not in plan_of(kept) and bag(kept, "doc_id") == bag([(1,), (3,)])
 
 
+def test_a_hot_group_is_spread_without_a_table_made_in_python(spark, monkeypatch):
+    docs = spark.range(300).selectExpr("id AS doc_id", "if(id < 200, 'copy', string(id)) AS text")
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    groups = exact_duplicates(docs, copies_per_task=10)
+    assert bag(groups, "group_size", "kept") == {(200, True): 1, (200, False): 199, (1, True): 100}
+
+
 def test_an_empty_table_and_an_unknown_choice(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="newest"):
