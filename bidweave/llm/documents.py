@@ -1,5 +1,6 @@
 """The documents table, and the text expressions and selections that the corpus operators share."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bidweave.operators.key_filter import thin_by_key
 from bidweave.operators.skew import broadcast_or_salt
-from bidweave.sources.workspace import materialize
+from bidweave.sources.workspace import materialize_alone
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -66,9 +67,13 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     return by_id(docs).withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows whose id is not in ``dropped``. Texts are shuffled only if those ids are too many to broadcast."""
-    ids = materialize(dropped.select("doc_id"), "dropped-ids")
+def kept_by(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One whole row for each id that ``judge`` marks as ``kept``. Its working tables are removed afterwards.
+
+    Texts are shuffled only if the other ids are too many to broadcast.
+    """
+    docs = one_row_each(docs)
+    ids = materialize_alone(docs.sparkSession, lambda: judge(docs).where("NOT kept").select("doc_id"), "dropped-ids")
     return broadcast_or_salt(by_id(docs), ids, ["doc_id"], "left_anti").select("row.*")
 
 

@@ -6,7 +6,7 @@ Only ids and digests are shuffled for the whole corpus. A text moves only if its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidweave.llm.documents import ascii_lower, identified, one_row_each, texts_of, whole_text, without
+from bidweave.llm.documents import ascii_lower, identified, kept_by, texts_of, whole_text
 from bidweave.operators.skew import lookup_join
 from bidweave.sources.workspace import materialize
 
@@ -60,5 +60,4 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, fold_case: bool = False, keep: str = "smallest") -> DataFrame:
     """The documents that :func:`exact_duplicates` keeps, with all their columns. One row stands for each id."""
-    docs = one_row_each(docs)
-    return without(docs, exact_duplicates(docs, fold_case, keep).where(~F.col("kept")))
+    return kept_by(docs, lambda rows: exact_duplicates(rows, fold_case, keep))

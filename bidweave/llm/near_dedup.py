@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidweave.llm.chunks import lists, offsets_of, text_chunks
-from bidweave.llm.documents import identified, one_row_each, texts_of, valid_text, without
+from bidweave.llm.documents import identified, kept_by, texts_of, valid_text
 from bidweave.llm.shingles import ShingleSets, Similarity
 from bidweave.operators.components import connected_components
 from bidweave.operators.skew import ROWS_PER_TASK, lookup_join
@@ -69,8 +69,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that :func:`near_duplicates` keeps, with all their columns. One row stands for each id."""
-    docs = one_row_each(docs)
-    return without(docs, near_duplicates(docs, similarity).where(~F.col("kept")))
+    return kept_by(docs, lambda rows: near_duplicates(rows, similarity))
 
 
 @dataclass(frozen=True)

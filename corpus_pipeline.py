@@ -4,13 +4,15 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 hand texts to Python bound the size of the session's Arrow batches, unless it has a bound of its own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidweave.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from bidweave.llm.documents import read_documents
 from bidweave.llm.queries import RECIPE
-from bidweave.sources.workspace import materialize
+from bidweave.sources.workspace import materialize_alone
 
 # Spark's default of 64 MB is buffered several times for each task, all of it outside the executor's heap.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1536k"
@@ -71,10 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, each reading the Parquet that the last one wrote.
 
     Every stage takes texts of any length whole, passes an empty table on, and is not affected by further columns.
+    Its result stays in the shared folder, and its working tables are removed before the next stage starts.
     """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

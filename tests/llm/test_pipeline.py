@@ -28,7 +28,10 @@ def test_every_stage_takes_effect_on_null_empty_long_and_repeated_rows(spark):
     assert bag(docs, "doc_id", "text") == {(key, clean[key]): count for key, count in kept["source_mix"].items()}
 
 
-def test_an_empty_table_passes_through(spark, tmp_path):
+def test_an_empty_table_passes_through_and_only_the_stages_results_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bidweave.sources.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and {"doc_id", "ids", "n_tokens"} <= set(result.columns)
+    left = [folder.name.rpartition("-")[0] for folder in tmp_path.glob("shared/*/*")]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
