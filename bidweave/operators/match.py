@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from bidweave.functions.clock import hour_label
 from bidweave.functions.records import append_section
 from bidweave.operators.key_filter import thin_by_key
+from bidweave.operators.logs import parse_conversions, parse_video_bids
 from bidweave.operators.range_join import each_hour, range_join
-from bidweave.operators.skew import lookup_join
+from bidweave.operators.skew import lookup_join, sightings
 from bidweave.periods import check_lookback
 from bidweave.sources.workspace import materialize
 
@@ -41,10 +42,20 @@ def match_conversions(
     return attach_bids(conversions, with_served_hours(bids, lookback, min_lag))
 
 
+def match_logs(conversion_log: DataFrame, bid_log: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+    """:func:`match_conversions` for raw logs. The search for heavy keys parses only the lines that it samples."""
+
+    def parsed(conversion_lines: DataFrame, bid_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        served = with_served_hours(parse_video_bids(bid_lines), lookback)
+        return _join_sides(parse_conversions(conversion_lines), served)
+
+    sighted = parsed(sightings(conversion_log), sightings(bid_log))
+    return range_join(*parsed(conversion_log, bid_log), ["uuid"], "left", sighted=sighted).drop("hour")
+
+
 def attach_bids(conversions: DataFrame, served: DataFrame, how: str = "left") -> DataFrame:
     """:func:`match_conversions` for bids that already say which hours they serve; ``inner`` gives only the pairs."""
-    lines = conversions.select(*KEY_AND_HOUR, "pday", "phour", "line")
-    return range_join(lines, served.select("uuid", "first_hour", "last_hour", "bid"), ["uuid"], how).drop("hour")
+    return range_join(*_join_sides(conversions, served), ["uuid"], how).drop("hour")
 
 
 def offer_counts(served: DataFrame) -> DataFrame:
@@ -94,3 +105,8 @@ def latest_bid(conversions: DataFrame, bids: DataFrame, lookback: int = DEFAULT_
         hour_label(F.col("winner.bid_hour")).alias("bid_hour"),
         "winner.bid",
     )
+
+
+def _join_sides(conversions: DataFrame, served: DataFrame) -> tuple[DataFrame, DataFrame]:
+    lines = conversions.select(*KEY_AND_HOUR, "pday", "phour", "line")
+    return lines, served.select("uuid", "first_hour", "last_hour", "bid")

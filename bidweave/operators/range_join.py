@@ -18,13 +18,23 @@ BLOCK_HOURS = 24
 
 
 def range_join(
-    rows: DataFrame, ranges: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    ranges: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+    sighted: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """The ``inner`` or ``left`` join on equal keys where ``hour`` lies from ``first_hour`` to ``last_hour``."""
+    """The ``inner`` or ``left`` join on equal keys where ``hour`` lies from ``first_hour`` to ``last_hour``.
+
+    Heavy keys are looked for in ``sighted``, the ``skew.sightings`` of both sides, if the caller has drawn these.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"a range join is inner or left, not {how}")
-    ranges = ranges.where(F.col("first_hour") <= F.col("last_hour"))
-    cuts = cut_heavy_keys(rows, each_hour(ranges), on, rows_per_task, per=["hour"])
+    is_filled = F.col("first_hour") <= F.col("last_hour")
+    seen_rows, seen_ranges = sighted or (rows, ranges)
+    ranges, seen_hours = ranges.where(is_filled), each_hour(seen_ranges.where(is_filled))
+    cuts = cut_heavy_keys(seen_rows, seen_hours, on, rows_per_task, per=["hour"], sighted=sighted is not None)
     busy_keys = {cut.key for cut in cuts}
 
     def in_blocks(side: DataFrame, block: Column) -> DataFrame:

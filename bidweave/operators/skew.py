@@ -80,7 +80,7 @@ def mark_heavy_groups(rows: DataFrame, keys: Sequence[str], heavy_rows: int) ->
 
     A group is marked whole. A light one that shares its bucket with a heavy one counts as heavy.
     """
-    weight = max(heavy_rows // SIGHTINGS, 1)
+    weight = _weight(heavy_rows)
     sighted = rows.sample(1 / weight, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
     buckets = sighted.where(F.col("count") * weight >= heavy_rows).select(F.pmod("group", GROUP_BUCKETS)).distinct()
     if not (found := buckets.collect()):
@@ -90,20 +90,27 @@ def mark_heavy_groups(rows: DataFrame, keys: Sequence[str], heavy_rows: int) ->
     return rows.join(listed, is_listed, "left").withColumn("is_heavy", F.isnotnull("_bucket")).drop("_bucket")
 
 
+def sightings(side: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The sample that :func:`cut_heavy_keys` needs of one of two sides, to be drawn before keys are computed."""
+    return side.sample(1 / _weight(math.isqrt(rows_per_task)), seed=0)
+
+
 def cut_heavy_keys(
     left: DataFrame,
     right: DataFrame | None,
     on: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
     per: Sequence[str] = (),
+    sighted: bool = False,
 ) -> list[Cut]:
     """The keys whose join is too much for one task. Without ``right``, each key has one row on that side.
 
     Sizes are scaled up from one row in ``weight``, so that the search shuffles next to nothing. A side
     on which a key was not seen may still hold about ``weight`` rows of it, and is never cut. If the join
-    is also on the columns ``per``, a key is cut as its busiest values of these need it.
+    is also on the columns ``per``, a key is cut as its busiest values of these need it. With ``sighted``,
+    the two sides are already their :func:`sightings`.
     """
-    weight = max((rows_per_task if right is None else math.isqrt(rows_per_task)) // SIGHTINGS, 1)
+    weight = _weight(rows_per_task if right is None else math.isqrt(rows_per_task))
     keys = left.select(*on, *per, F.lit(True).alias("is_left"))
     if right is not None:
         keys = keys.union(right.select(*on, *per, F.lit(False)))
@@ -114,7 +121,7 @@ def cut_heavy_keys(
     right_rows = F.lit(1) if right is None else estimate(~F.col("is_left"))
     work = F.col("left_rows") * F.col("right_rows").cast("double")
     heavy = (
-        keys.sample(1 / weight, seed=0)
+        (keys if sighted else keys.sample(1 / weight, seed=0))
         .groupBy(*on, *per)
         .agg(estimate(F.col("is_left")).alias("left_rows"), right_rows.alias("right_rows"))
         .where(work > rows_per_task)
@@ -161,6 +168,11 @@ def _in_parts(left: DataFrame, right: DataFrame, on: Sequence[str], cuts: list[C
     return place(left, "left", "right"), place(right, "right", "left").drop(*PART_COUNTS)
 
 
+def _weight(heavy_rows: int) -> int:
+    """How many rows each sampled row stands for."""
+    return max(heavy_rows // SIGHTINGS, 1)
+
+
 def _cut(key: tuple, left_rows: int, right_rows: int, rows_per_task: int) -> Cut:
     """Parts are square when both sides are large, which copies the fewest rows."""
     pairs_per_part = max(rows_per_task, left_rows * right_rows // MAX_PARTS)

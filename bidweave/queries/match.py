@@ -122,7 +122,7 @@ def unmatched_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversion beside each bid that it matches, or beside null, as columns and not as joined text."""
-    pairs = match.match_conversions(*conversions_and_bids(spark, data_dir))
+    pairs = match.match_logs(*read_logs(spark, data_dir))
     return pairs.select("pday", "phour", F.col("uuid").alias("bid_uuid"), "line", "bid")
 
 

@@ -4,12 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidweave.operators.logs import parse_conversions, parse_video_bids
-from bidweave.operators.match import latest_bid, match_conversions, matched_lines, unmatched_lines, wanted_bids
+from bidweave.operators.match import (
+    latest_bid,
+    match_conversions,
+    match_logs,
+    matched_lines,
+    unmatched_lines,
+    wanted_bids,
+)
 from bidweave.operators.match_stats import fanout_top_keys, lookback_sweep, match_rate
 from bidweave.operators.playback import playback_funnel, unconverted_bids
 from bidweave.periods import shift_hour
 from bidweave.queries.inputs import conversions_and_bids
-from tests.comparing import bag, plan_of, values
+from tests.comparing import bag, largest_share, plan_of, values
 from tests.rows import HOUR, bid, conversion, enriched, impression, log
 
 
@@ -47,6 +54,14 @@ def test_each_side_is_shuffled_once_and_stays_in_the_jvm(spark, sample_tables, s
     assert not any(name in plan for name in ("NestedLoop", "Cartesian", "Python", "file_name", "landed_at"))
 
 
+def test_a_key_that_is_heavy_in_a_sample_of_raw_lines_is_spread(spark):
+    conversion_log = log(spark, [(HOUR, conversion(key)) for key in [""] * 1500 + ["rare", "absent"]])
+    bid_log = log(spark, [(HOUR, impression(bid(key))) for key in [""] * 1500 + ["rare"]])
+    pairs = match_logs(conversion_log, bid_log)
+    assert bag(pairs.groupBy("uuid").agg(F.count("bid"))) == bag([("", 1500**2), ("rare", 1), ("absent", 0)])
+    assert "_left_part" in plan_of(pairs) and largest_share(pairs) < 0.5
+
+
 def test_reports_count_ten_billion_pairs_without_forming_them(spark):
     def copies(line: str):
         return log(spark, [(HOUR, line)]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
