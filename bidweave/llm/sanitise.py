@@ -2,7 +2,8 @@
 
 Masking a protected entity is not enough if other terms give it away. An entity e carries the information
 IC(e) = -log p(e), of which a term t discloses PMI(e; t) = log p(e | t) - log p(e). These probabilities are
-shares of all documents. A term is *revealing* if it discloses IC(e) / strictness or more of some entity.
+shares of all documents, and a term occurs with an entity if one document holds both, however far apart.
+A term is *revealing* if it discloses IC(e) / strictness or more of some entity.
 Wherever it occurs it is then replaced by a broader term, or removed if even that one is revealing.
 """
 
@@ -29,7 +30,6 @@ RESULT_SCHEMA = (
     "doc_id bigint, sanitised_text string, spans array<struct<kind: string, start: int, end: int, replacement: string>>"
 )
 SPANS_TYPE = pa.list_(pa.struct(zip(Span._fields, (pa.string(), pa.int32(), pa.int32(), pa.string()))))
-MENTION_TYPE = pa.struct({"text_key": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -43,17 +43,16 @@ class Policy:
     protected: Sequence[str] = ()
     # At 1 a term must disclose all of an entity, and so never occur without it. Larger values take more terms.
     strictness: float = 1.0
-    # A term occurs with an entity if it stands within this many words of it.
-    window: int = 20
-    # The two must do so in this many different texts. One is enough for a rare name to lead a search to its owner.
+    # A term and an entity must share this many different texts. Larger values hold back pairs that met by chance,
+    # but one text is enough for a rare name to lead a search to its owner.
     min_texts: int = 1
     # A broader term for some terms. Any other is generalised to its first characters.
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_chars: int = 3
 
     def __post_init__(self):
-        if self.strictness < 1 or self.window < 0 or self.min_texts < 1:
-            raise ValueError("strictness and min_texts must be at least 1, and the window not negative")
+        if self.strictness < 1 or self.min_texts < 1:
+            raise ValueError("strictness and min_texts must be at least 1")
 
     def entities(self, text: str) -> list[Span]:
         """Where a text names a protected entity."""
@@ -95,29 +94,39 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _revealing_terms(texts: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
     """The hashes of the terms and generalisations that disclose too much of some entity."""
 
-    def supported(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(count), F.count("*").alias("texts"))
-        return materialize(counted.where(F.col("texts") >= policy.min_texts).drop("texts"), count)
+    def supported(rows: DataFrame, keys: list[str], count: str, *others: Column) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(count), F.count("*").alias("texts"), *others)
+        return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
 
     mentions = texts.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        partial(_mentions, policy), "text_key bigint, entity string, terms array<bigint>"
+        partial(_mentions, policy), "text_key bigint, entities array<string>, terms array<bigint>"
     )
     # Only its hash is stored, so that no working table holds an identifier.
-    mentions = mentions.groupBy("text_key", F.xxhash64("entity").alias("entity"), "terms")
-    mentions = materialize(mentions.agg(F.count("*").alias("copies")), "mentions")
-    known = lookup_join(mentions, supported(mentions, ["entity"], "with_entity"), ["entity"])
-    pairs = supported(known.withColumn("term", F.explode("terms")), ["entity", "with_entity", "term"], "with_both")
+    mentions = mentions.withColumn("entities", F.transform("entities", lambda name: F.xxhash64(name)))
+    mentions = materialize(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies")), "mentions")
+    named = mentions.select("text_key", "copies", F.explode("entities").alias("entity"))
+    beside = mentions.select("text_key", F.explode("terms").alias("term"))
 
-    wanted = materialize(pairs.select("term").distinct(), "nearby-terms")
+    # Entities that occur in just the same texts have the same counts with every term, so one stands for them all.
+    entities = supported(named, ["entity"], "with_entity", F.bit_xor("text_key").alias("text_set"))
+    entities = entities.groupBy("text_set", "with_entity").agg(F.min("entity").alias("entity")).drop("text_set")
+    named = lookup_join(named, materialize(entities, "with_entity"), ["entity"])
+
+    wanted = materialize(beside.select("term").distinct(), "terms-with-entities")
     frequencies = thin_by_key(terms, wanted, "term", wanted.count()).groupBy("term")
     frequencies = materialize(frequencies.agg(F.count("*").alias("with_term")), "with_term")
-    revealing = lookup_join(pairs, frequencies, ["term"]).where(_discloses_too_much(texts.count(), policy.strictness))
-    return materialize(revealing.select("term").distinct(), "revealing-terms")
+
+    # A pair shares at most the documents of its rarer side. If even that would disclose too little, it needs no count.
+    too_much = partial(_discloses_too_much, texts.count(), policy.strictness)
+    pairs = lookup_join(beside, frequencies, ["term"]).join(named, "text_key")
+    pairs = pairs.where(too_much(F.least("with_entity", "with_term")))
+    pairs = supported(pairs, ["entity", "with_entity", "term", "with_term"], "with_both")
+    return materialize(pairs.where(too_much(F.col("with_both"))).select("term").distinct(), "revealing-terms")
 
 
-def _discloses_too_much(n_docs: int, strictness: float) -> Column:
+def _discloses_too_much(n_docs: int, strictness: float, with_both: Column) -> Column:
     information = F.log(n_docs / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_term"))
+    disclosed = information + F.log(with_both / F.col("with_term"))
     return (disclosed > 0) & (disclosed >= information / strictness)
 
 
@@ -139,45 +148,40 @@ class _Terms:
 
 
 class _Text(_Terms):
-    """The words of one text with their places. Those that an entity touches do not count as terms."""
+    """The words of one text with their places. Those that an entity touches are not replaced as terms."""
 
     def __init__(self, text: str, entities: list[Span], policy: Policy):
         super().__init__(pa.array([text]), policy)
         self.starts, self.ends = np.array([word.span() for word in re.finditer(WORD, text)]).reshape(-1, 2).T.copy()
         for entity in entities:
-            self.is_term[self.around(entity, 0)] = False
+            first, last = np.searchsorted(self.ends, entity.start, "right"), np.searchsorted(self.starts, entity.end)
+            self.is_term[first:last] = False
 
-    def around(self, span: Span, window: int) -> slice:
-        """The words that a span touches, and ``window`` more on each side."""
-        first, last = np.searchsorted(self.ends, span.start, "right"), np.searchsorted(self.starts, span.end)
-        return slice(max(first - window, 0), last + window)
+
+def _different_terms(texts: pa.Array, policy: Policy) -> pa.Array:
+    """For each text, the hashes of its different terms and generalisations, in ascending order."""
+    words = _Terms(texts, policy)
+    hashes, ranks = np.unique(words.hashes, return_inverse=True)
+    width = max(len(hashes), 1)
+    cells = np.sort(np.append(words.rows * width + ranks[words.term], words.rows * width + ranks[words.general]))
+    rows, places = np.divmod(cells[run_starts(cells)], width)
+    return lists(hashes[places], np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
 def _terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's different terms and generalisations."""
     for chunk in text_chunks(batches):
-        words = _Terms(chunk["text"], policy)
-        width = max(len(words.hashes), 1)
-        cells = np.sort(np.append(words.rows * width + words.term, words.rows * width + words.general))
-        rows, places = np.divmod(cells[run_starts(cells)], width)
-        terms = lists(words.hashes[places], np.searchsorted(rows, np.arange(len(chunk) + 1)))
-        yield pa.record_batch({"row_key": chunk["row_key"], "terms": terms})
+        yield pa.record_batch({"row_key": chunk["row_key"], "terms": _different_terms(chunk["text"], policy)})
 
 
 def _mentions(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each text and entity in it, with the different terms and generalisations near that entity."""
+    """The rows that hold an entity, each with its different entities and all its terms and generalisations."""
     for chunk in text_chunks(batches):
-        mentions = []
-        for key, text in zip(chunk["text_key"].to_pylist(), chunk["text"].to_pylist()):
-            if entities := policy.entities(text):
-                words, nearby = _Text(text, entities, policy), {}
-                for entity in entities:
-                    near = words.around(entity, policy.window)
-                    places = np.stack([words.term[near], words.general[near]])[:, words.is_term[near]]
-                    name = text[entity.start : entity.end].lower()
-                    nearby.setdefault(name, set()).update(words.hashes[places].ravel().tolist())
-                mentions += [(key, name, sorted(terms)) for name, terms in nearby.items()]
-        yield pa.RecordBatch.from_struct_array(pa.array(mentions, MENTION_TYPE))
+        texts = chunk["text"].to_pylist()
+        names = [sorted({text[span.start : span.end].lower() for span in policy.entities(text)}) for text in texts]
+        if any(names):
+            held = chunk.append_column("entities", pa.array(names)).filter(list(map(bool, names)))
+            yield held.append_column("terms", _different_terms(held["text"], policy)).drop_columns("text")
 
 
 def _rewrite(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

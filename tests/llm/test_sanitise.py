@@ -36,8 +36,8 @@ def by_plain_patterns(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, form, fits in kinds for match in re.finditer(form, text) if fits(match[0])]
 
 
-def revealing_spans(texts: dict[int, str], window: int) -> dict[int, list[tuple]]:
-    """The terms that stand near one and the same identifier in every document that has them."""
+def revealing_spans(texts: dict[int, str]) -> dict[int, list[tuple]]:
+    """The terms that occur with one and the same identifier in every document that has them."""
     holders, beside, free_words = defaultdict(set), defaultdict(set), {}
     for doc_id, text in texts.items():
         words = list(zip(words_of(text), re.finditer(r"[^\x20\x09-\x0D]+", text)))
@@ -50,9 +50,8 @@ def revealing_spans(texts: dict[int, str], window: int) -> dict[int, list[tuple]
         ]
         free = [n for n, term in enumerate(terms) if term and not any(n in places for _, places in touched)]
         free_words[doc_id] = [(terms[n], words[n][1].start() + words[n][0].index(terms[n])) for n in free]
-        for (entity, places), n in product(touched, free):
-            if places[0] - window <= n <= places[-1] + window:
-                beside[entity, terms[n]].add(doc_id)
+        for (entity, _), term in product(touched, terms):
+            beside[entity, term].add(doc_id)
     revealing = {term for (_, term), docs in beside.items() if docs == holders[term]}
     return {
         doc_id: [("term", start, start + len(term)) for term, start in words if term in revealing]
@@ -86,14 +85,33 @@ def test_a_term_that_never_occurs_without_an_entity_is_generalised_or_removed(sp
     ]
 
 
-def test_a_rare_name_goes_with_its_identifier_in_every_copy_but_only_near_it(spark):
+def test_a_rare_name_goes_with_its_identifier_in_every_copy(spark):
     signed = "Faraway is the place of Quillfeather, kim@mail.example"
-    assert sanitised(spark, [signed, signed, "What is the place of a quirk?"], Policy(window=5)) == [
-        *["Faraway is the place of qui…, [EMAIL]"] * 2,
+    assert sanitised(spark, [signed, signed, "What is the place of a quirk?"], Policy()) == [
+        *[" is the place of qui…, [EMAIL]"] * 2,
         "What is the place of a quirk?",
     ]
 
 
+def test_a_name_counts_however_far_it_stands_from_the_identifier(spark):
+    bodies = ["so " * words for words in (1, 21, 5000)]
+    letters = [f"Dear Quillfeather, {body}kim@mail.example" for body in bodies]
+    assert sanitised(spark, [*letters, "Dear me, so quiet"], Policy()) == [
+        *(f"Dear qui…, {body}[EMAIL]" for body in bodies),
+        "Dear me, so quiet",
+    ]
+
+
+def test_a_word_within_an_entity_occurs_with_that_entity(spark):
+    texts = ["ask Kim Quillfeather", "ask Kim Quillfeather, ask Quillfeather", "ask quietly"]
+    assert sanitised(spark, texts, Policy(protected=["kim quillfeather"]))[1] == "ask [PROTECTED], ask qui…"
+
+
+def test_a_directory_of_thousands_of_names_and_addresses_is_sanitised_whole(spark):
+    directory = " ".join(f"Name{n} box{n}@mail.example" for n in range(5000))
+    assert sanitised(spark, [directory, "namely"], Policy()) == [" ".join(["nam… [EMAIL]"] * 5000), "namely"]
+
+
 def test_strictness_sets_how_much_of_an_entity_a_term_may_disclose(spark):
     """The entity has log(16 / 4) of information, and the drug discloses log(4 / 8 * 16 / 4): half of it."""
     texts = [*(f"Zeta Fever zetamol case{n}" for n in range(4)), *(f"buy zetamol shop{n}" for n in range(4))]
@@ -119,7 +137,7 @@ def test_the_query_equals_brute_force_and_leaves_documents_without_identifiers_a
         return ",".join(":".join(map(str, span)) for span in spans)
 
     texts = stored_texts(sample_tables / "sf0.01")
-    terms = revealing_spans(texts, Policy().window)
+    terms = revealing_spans(texts)
     rows = queries.personal_data(spark, str(sample_tables / "sf0.01")).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts) and any(terms.values())
     for row in rows:
