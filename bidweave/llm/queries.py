@@ -12,6 +12,8 @@ from bidweave.sources.workspace import new_folder
 
 RECIPE = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), epochs=1.5, max_epochs=2)
 SHARDS = 64
+# Four fifths of an entity's information make a term revealing, so that a stray occurrence does not clear a name.
+PRIVACY = sanitise.Policy(strictness=1.25, spare_clean_texts=True)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return sanitise.sanitise(read_documents(spark, data_dir)).select(
+    return sanitise.sanitise(read_documents(spark, data_dir), PRIVACY).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),

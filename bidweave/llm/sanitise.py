@@ -4,7 +4,8 @@ Masking a protected entity is not enough if other terms give it away. An entity
 IC(e) = -log p(e), of which a term t discloses PMI(e; t) = log p(e | t) - log p(e). These probabilities are
 shares of all documents, and a term occurs with an entity if one document holds both, however far apart.
 A term is *revealing* if it discloses IC(e) / strictness or more of some entity.
-Wherever it occurs it is then replaced by a broader term, or removed if even that one is revealing.
+It is then replaced by a broader term, or removed if even that one is revealing: wherever it occurs, or
+only in the documents that hold an entity.
 """
 
 import re
@@ -49,6 +50,8 @@ class Policy:
     # A broader term for some terms. Any other is generalised to its first characters.
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_chars: int = 3
+    # Leave the documents without any entity as they are. They still count in the probabilities.
+    spare_clean_texts: bool = False
 
     def __post_init__(self):
         if self.strictness < 1 or self.min_texts < 1:
@@ -80,32 +83,41 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     again in the probabilities, but not towards ``min_texts``. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-    texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    terms = texts.drop("doc_id").mapInArrow(partial(_terms, policy), "row_key bigint, terms array<bigint>")
-    terms = terms.select("row_key", F.explode("terms").alias("term"))
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    terms = _each_term(texts.drop("doc_id").mapInArrow(partial(_terms, policy), "text_key bigint, terms array<bigint>"))
+    mentions = _texts_with_entities(texts, policy)
 
-    revealing = _revealing_terms(texts, terms, policy)
-    found = broadcast_or_salt(terms, revealing, ["term"], "left_semi").groupBy("row_key")
+    revealing = _revealing_terms(mentions, terms, texts.count(), policy)
+    replaceable = _each_term(mentions) if policy.spare_clean_texts else terms
+    found = broadcast_or_salt(replaceable, revealing, ["term"], "left_semi").groupBy("text_key")
     found = materialize(found.agg(F.collect_set("term").alias("revealing")), "terms-to-replace")
-    marked = broadcast_or_salt(texts, found, ["row_key"], "left").drop("row_key")
+    marked = broadcast_or_salt(texts, found, ["text_key"], "left").drop("text_key")
     return marked.mapInArrow(partial(_rewrite, policy), RESULT_SCHEMA)
 
 
-def _revealing_terms(texts: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """The hashes of the terms and generalisations that disclose too much of some entity."""
+def _each_term(texts: DataFrame) -> DataFrame:
+    return texts.select("text_key", F.explode("terms").alias("term"))
 
-    def supported(rows: DataFrame, keys: list[str], count: str, *others: Column) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(count), F.count("*").alias("texts"), *others)
-        return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
 
-    mentions = texts.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+def _texts_with_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """One row for each different text that holds an entity: its ``entities``, ``terms`` and ``copies``."""
+    mentions = texts.drop("doc_id").mapInArrow(
         partial(_mentions, policy), "text_key bigint, entities array<string>, terms array<bigint>"
     )
     # Only its hash is stored, so that no working table holds an identifier.
     mentions = mentions.withColumn("entities", F.transform("entities", lambda name: F.xxhash64(name)))
-    mentions = materialize(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies")), "mentions")
+    return materialize(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies")), "mentions")
+
+
+def _revealing_terms(mentions: DataFrame, terms: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """The hashes of the terms and generalisations that disclose too much of some entity."""
+
+    def supported(rows: DataFrame, keys: list[str], count: str, *others: Column) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(count), F.count("*").alias("texts"), *others)
+        return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
+
     named = mentions.select("text_key", "copies", F.explode("entities").alias("entity"))
-    beside = mentions.select("text_key", F.explode("terms").alias("term"))
+    beside = _each_term(mentions)
 
     # Entities that occur in just the same texts have the same counts with every term, so one stands for them all.
     entities = supported(named, ["entity"], "with_entity", F.bit_xor("text_key").alias("text_set"))
@@ -117,7 +129,7 @@ def _revealing_terms(texts: DataFrame, terms: DataFrame, policy: Policy) -> Data
     frequencies = materialize(frequencies.agg(F.count("*").alias("with_term")), "with_term")
 
     # A pair shares at most the documents of its rarer side. If even that would disclose too little, it needs no count.
-    too_much = partial(_discloses_too_much, texts.count(), policy.strictness)
+    too_much = partial(_discloses_too_much, n_docs, policy.strictness)
     pairs = lookup_join(beside, frequencies, ["term"]).join(named, "text_key")
     pairs = pairs.where(too_much(F.least("with_entity", "with_term")))
     pairs = supported(pairs, ["entity", "with_entity", "term", "with_term"], "with_both")
@@ -171,7 +183,7 @@ def _different_terms(texts: pa.Array, policy: Policy) -> pa.Array:
 def _terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's different terms and generalisations."""
     for chunk in text_chunks(batches):
-        yield pa.record_batch({"row_key": chunk["row_key"], "terms": _different_terms(chunk["text"], policy)})
+        yield pa.record_batch({"text_key": chunk["text_key"], "terms": _different_terms(chunk["text"], policy)})
 
 
 def _mentions(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

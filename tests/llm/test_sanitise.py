@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 from itertools import product
+from math import log
 from string import punctuation
 
 from hypothesis import given, settings
@@ -36,9 +37,9 @@ def by_plain_patterns(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, form, fits in kinds for match in re.finditer(form, text) if fits(match[0])]
 
 
-def revealing_spans(texts: dict[int, str]) -> dict[int, list[tuple]]:
-    """The terms that occur with one and the same identifier in every document that has them."""
-    holders, beside, free_words = defaultdict(set), defaultdict(set), {}
+def revealing_spans(texts: dict[int, str], strictness: float) -> dict[int, list[tuple]]:
+    """The terms whose mutual information with an identifier reaches that one's information over ``strictness``."""
+    holders, naming, beside, free_words = defaultdict(set), defaultdict(set), defaultdict(set), {}
     for doc_id, text in texts.items():
         words = list(zip(words_of(text), re.finditer(r"[^\x20\x09-\x0D]+", text)))
         terms = [word.strip(punctuation) for word, _ in words]
@@ -52,7 +53,12 @@ def revealing_spans(texts: dict[int, str]) -> dict[int, list[tuple]]:
         free_words[doc_id] = [(terms[n], words[n][1].start() + words[n][0].index(terms[n])) for n in free]
         for (entity, _), term in product(touched, terms):
             beside[entity, term].add(doc_id)
-    revealing = {term for (_, term), docs in beside.items() if docs == holders[term]}
+            naming[entity].add(doc_id)
+    revealing = set()
+    for (entity, term), docs in beside.items():
+        share = len(naming[entity]) / len(texts)
+        if log(len(docs) / len(holders[term]) / share) >= -log(share) / strictness:
+            revealing.add(term)
     return {
         doc_id: [("term", start, start + len(term)) for term, start in words if term in revealing]
         for doc_id, words in free_words.items()
@@ -132,12 +138,25 @@ def test_null_empty_long_and_repeated_rows(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
 
+def test_a_stray_occurrence_does_not_clear_a_name_and_clean_documents_stay_untouched(spark, tmp_path):
+    signed = ["Quillfeather Marrowby kim@mail.example"] * 999
+    strays = ["Quillfeather", "Marrowby +1 555 010 0100"]
+    docs = documents(spark, enumerate([*signed, *strays, *["quiet market"] * 1000]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row.spans for row in sorted(queries.personal_data(spark, str(tmp_path)).collect())] == [
+        *["email:22:38,term:0:12,term:13:21"] * 999,
+        "",
+        "phone:9:24,term:0:8",
+        *[""] * 1000,
+    ]
+
+
 def test_the_query_equals_brute_force_and_leaves_documents_without_identifiers_alone(spark, sample_tables):
     def listed(spans: list[tuple]) -> str:
         return ",".join(":".join(map(str, span)) for span in spans)
 
     texts = stored_texts(sample_tables / "sf0.01")
-    terms = revealing_spans(texts)
+    terms = revealing_spans(texts, queries.PRIVACY.strictness)
     rows = queries.personal_data(spark, str(sample_tables / "sf0.01")).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts) and any(terms.values())
     for row in rows:
